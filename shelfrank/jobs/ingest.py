@@ -79,9 +79,10 @@ def read_rejected_lines(spark: SparkSession, target: str) -> DataFrame:
 
 
 def as_review_table(staged: DataFrame) -> DataFrame:
-    """Staged rows in the shape of the ``reviews`` table, the row number serving as ``review_id``."""
+    """Staged or merged rows in the shape of the ``reviews`` table. A ``row_id`` serves as ``review_id``."""
     posted_at = F.timestamp_micros(F.try_multiply("posted_ms", F.lit(1000)))
-    return staged.withColumns({"review_id": F.col("row_id"), "posted_at": posted_at}).select(REVIEWS.names)
+    identified = staged.withColumnRenamed("row_id", "review_id")
+    return identified.withColumn("posted_at", posted_at).select(REVIEWS.names)
 
 
 def export_shards(reviews: DataFrame, target: str, shards: int = EXPORT_SHARDS) -> DataFrame:

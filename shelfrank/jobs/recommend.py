@@ -19,6 +19,7 @@ from shelfrank.search.index import VectorIndex
 from shelfrank.search.neighbors import nearest_neighbors
 from shelfrank.search.rules import Search
 from shelfrank.sources.product_table import ProductTable
+from shelfrank.sources.vector_store import read_vectors
 
 _log = logging.getLogger(__name__)
 
@@ -73,9 +74,8 @@ def recommend_from_files(
 ) -> DataFrame:
     """Recommend from a Parquet vector store and catalog, and log how many vectors were fit to search."""
     spark = queries.sparkSession
-    stored = spark.read.schema(REVIEW_VECTORS).parquet(vectors_path)
     searched = Observation()
-    vectors = stored.where(is_usable(F.col("embedding"), encoder.dimension))
+    vectors = read_vectors(spark, vectors_path).where(is_usable(F.col("embedding"), encoder.dimension))
     counted = vectors.observe(searched, F.count("*").alias("vectors"))
     best = Recommender(encoder, counted, k).recommend(queries, spark.read.parquet(products_path), n)
     _log.info("Searched %d usable vectors of dimension %d", searched.get["vectors"], encoder.dimension)

@@ -49,6 +49,10 @@ class VectorIndex:
         _log.info("Built an index of %d cells at %s", len(layout.centres), path)
         return index
 
+    def exists(self) -> bool:
+        """Whether a build got as far as storing entries. :meth:`add` completes one that stopped there."""
+        return filesystem.exists(self.spark, f"{self.path}/entries")
+
     @cached_property
     def layout(self) -> CellLayout:
         return CellLayout(read_matrix(self.spark, f"{self.path}/centres").astype("float32"))

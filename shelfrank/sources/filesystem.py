@@ -40,18 +40,22 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Create a small JSON file. It appears under its name complete, or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It appears under its name complete, or not at all."""
     draft = unique_name(f"{path}.draft")
     system, location = _resolve(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, path)
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    write_bytes(spark, path, json.dumps(value).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """The content of a small JSON file, or ``None`` if there is no such file."""
     system, location = _resolve(spark, path)

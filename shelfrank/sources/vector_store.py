@@ -22,6 +22,11 @@ _log = logging.getLogger(__name__)
 _LABEL = "id_range"
 
 
+def read_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """All review vectors at ``path``, be it a store or any other Parquet file or folder."""
+    return spark.read.schema(REVIEW_VECTORS).parquet(path).select(REVIEW_VECTORS.names)
+
+
 class VectorStore:
     """The store at ``path``. An empty one is created if there is none."""
 
