@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_ROWS = 8192
+SEARCH_BLOCK_ROWS = 32_768  # for searches with many queries, which merge their hits after every block
+_CACHED_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -55,9 +57,12 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> tuple[np.n
         raw = byte_matrix(vectors)
         return np.ones(len(raw), bool), raw.view(f"<f{raw.shape[1] // dimension}")
 
-    usable = pc.list_value_length(vectors).fill_null(-1).to_numpy() == dimension
-    values = (vectors if usable.all() else vectors.take(np.flatnonzero(usable))).flatten()
-    matrix = values.to_numpy(zero_copy_only=False).reshape(-1, dimension)
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    usable = lengths == dimension
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    if lengths[~usable].any():
+        values = values[np.repeat(usable, lengths)]
+    matrix = values.reshape(-1, dimension)
     finite = np.isfinite(matrix).all(axis=1)
     usable[usable] = finite
     return usable, matrix if finite.all() else matrix[finite]
@@ -108,15 +113,36 @@ def byte_matrix(packed: pa.Array) -> np.ndarray:
     return np.frombuffer(data, np.uint8, len(packed) * width, start).reshape(-1, width)
 
 
+def cached_slices(rows: int) -> Iterator[slice]:
+    """Runs of rows short enough for their temporary arrays to stay in the processor's cache."""
+    return (slice(start, start + _CACHED_ROWS) for start in range(0, rows, _CACHED_ROWS))
+
+
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     """Each row's sum of squares in double precision. Equal rows give equal sums wherever they stand."""
-    return np.square(matrix, dtype=np.float64).sum(axis=1)
+    lengths = np.empty(len(matrix))
+    for part in cached_slices(len(matrix)):
+        lengths[part] = np.square(matrix[part], dtype=np.float64).sum(axis=1)
+    return lengths
+
+
+def pair_distances(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
+    """The squared distance, in double precision, of each pair of a left and a right row."""
+    distances = np.empty(len(left_rows))
+    for part in cached_slices(len(distances)):
+        gaps = left.take(left_rows[part], axis=0).astype(np.float64, copy=False)
+        gaps -= right.take(right_rows[part], axis=0)
+        distances[part] = np.square(gaps, out=gaps).sum(axis=1)
+    return distances
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to unit length, as 32-bit floats. A zero row stays zero."""
     lengths = np.sqrt(squared_lengths(matrix))
-    return (matrix / np.where(lengths > 0, lengths, 1.0)[:, None]).astype(np.float32)
+    divisors = np.where(lengths > 0, lengths, 1.0)[:, None]
+    return np.divide(matrix, divisors, out=np.empty(matrix.shape, np.float32))
 
 
 def group_codes(values: pa.ChunkedArray) -> np.ndarray:

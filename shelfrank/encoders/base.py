@@ -5,7 +5,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.blocks import list_array, unit_rows
@@ -38,7 +38,6 @@ class ModelEncoder:
     def encode(self, rows: DataFrame, id_column: str) -> DataFrame:
         load_model, dimension = self.load_model, self.dimension
 
-        @F.arrow_udf(VECTOR)
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = load_model()
             for texts in batches:
@@ -50,7 +49,16 @@ class ModelEncoder:
                 present = texts.is_valid().to_numpy(zero_copy_only=False)
                 yield unit_vector_array(matrix[coded.indices.drop_null().to_numpy()], present)
 
-        return rows.withColumn("embedding", embed(F.nullif("text", F.lit("")))).drop("text")
+        return with_embedding(rows, embed, F.nullif("text", F.lit("")))
+
+
+def with_embedding(
+    rows: DataFrame, embed: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], argument: Column
+) -> DataFrame:
+    """Replace ``text`` by the vectors that ``embed`` makes of batches of ``argument``."""
+    # Otherwise the optimizer would run the encoder a second time for any later filter on its result.
+    function = F.arrow_udf(embed, VECTOR).asNondeterministic()
+    return rows.withColumn("embedding", function(argument)).drop("text")
 
 
 def unit_vector_array(matrix: np.ndarray, present: np.ndarray) -> pa.Array:

@@ -9,17 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.blocks import to_block
 from shelfrank.defaults import DIMENSION
-from shelfrank.encoders.base import unit_vector_array
+from shelfrank.encoders.base import unit_vector_array, with_embedding
 from shelfrank.execution import collect_if_small
 from shelfrank.functions.text import words
 from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.pooling import unit_mean_vectors
-from shelfrank.schemas import VECTOR
 
 # Every text gets this token once, so that a text without known words still has a direction.
 START_TOKEN = "<start>"
@@ -36,15 +35,10 @@ class TokenEncoder:
         self.weights, self.dimension = weights.select("token", "embedding"), dimension
 
     def encode(self, rows: DataFrame, id_column: str) -> DataFrame:
-        tokens = F.concat(F.array(F.lit(START_TOKEN)), words(F.col("text")))
         shared = self._shared_weights
         if shared is None:
-            weighted = join_lookup(rows.select(id_column, F.explode(tokens).alias("token")), self.weights, "token")
-            sums = unit_mean_vectors(weighted, id_column, self.dimension).drop("vector_count")
-            directions = sums.where(F.exists("embedding", lambda value: value != 0))
-            return rows.join(directions, id_column, "left").select(*rows.drop("text").columns, "embedding")
+            return self._encode_by_join(rows, id_column)
 
-        @F.arrow_udf(VECTOR)
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary, weights = shared.value
             for token_lists in batches:
@@ -52,7 +46,7 @@ class TokenEncoder:
                 sums = weighted_sums(bags.text, bags.token, bags.count, weights, len(token_lists))
                 yield unit_vector_array(sums, np.ones(len(sums), bool))
 
-        return rows.withColumn("embedding", embed(tokens)).drop("text")
+        return with_embedding(rows, embed, tokens_of(F.col("text")))
 
     def count_words(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Per row, how many ``words`` its text has and how many of them are ``unknown_words``."""
@@ -62,6 +56,12 @@ class TokenEncoder:
             F.count("token").alias("words"), (F.count("token") - F.count("known")).alias("unknown_words")
         )
 
+    def _encode_by_join(self, rows: DataFrame, id_column: str) -> DataFrame:
+        tokens = rows.select(id_column, F.explode(tokens_of(F.col("text"))).alias("token"))
+        sums = unit_mean_vectors(join_lookup(tokens, self.weights, "token"), id_column, self.dimension)
+        directions = sums.where(F.exists("embedding", lambda value: value != 0))
+        return rows.join(directions, id_column, "left").select(*rows.drop("text").columns, "embedding")
+
     @cached_property
     def _shared_weights(self) -> Broadcast | None:
         table = collect_if_small(self.weights, row_bytes=4 * self.dimension)
@@ -74,6 +74,11 @@ class TokenEncoder:
         return self.weights.sparkSession.sparkContext.broadcast((vocabulary, weights.matrix))
 
 
+def tokens_of(text: Column) -> Column:
+    """The start token and the words of a text. Null for null or empty text."""
+    return F.concat(F.array(F.lit(START_TOKEN)), words(text))
+
+
 class TokenCounts(NamedTuple):
     """A sparse matrix of texts by tokens, sorted by text and then by token."""
 

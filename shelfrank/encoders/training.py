@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.blocks import list_array
 from shelfrank.defaults import DIMENSION
-from shelfrank.encoders.tokens import START_TOKEN, count_tokens, weighted_sums
+from shelfrank.encoders.tokens import START_TOKEN, count_tokens, tokens_of, weighted_sums
 from shelfrank.execution import materialize_counted, spread
-from shelfrank.functions.text import has_text, words
+from shelfrank.functions.text import has_text
 from shelfrank.operators.pooling import sum_matrices
 
 _log = logging.getLogger(__name__)
@@ -40,8 +40,7 @@ def train_token_weights(
     ``vocabulary_size`` is the size of the model, and bounds all that is collected or sent to tasks.
     """
     texts = spread(reviews.where(has_text(F.col("text"))).select("text"))
-    tokens = F.concat(F.array(F.lit(START_TOKEN)), words(F.col("text")))
-    documents, count = materialize_counted(texts.select(tokens.alias("tokens")))
+    documents, count = materialize_counted(texts.select(tokens_of(F.col("text")).alias("tokens")))
     vocabulary, idf = _vocabulary(documents, count, vocabulary_size)
 
     rank = min(dimension, len(vocabulary))
@@ -55,7 +54,8 @@ def train_token_weights(
     weights = np.zeros((len(vocabulary), dimension), np.float32)
     weights[:, :rank] = idf[:, None] * basis * emphasis
     _log.info("Learned %d token weights from %d reviews", len(vocabulary), count)
-    return reviews.sparkSession.createDataFrame(pa.table({"token": vocabulary, "embedding": list_array(weights)}))
+    table = pa.table({"token": vocabulary, "embedding": list_array(weights)})
+    return reviews.sparkSession.createDataFrame(table)
 
 
 def _vocabulary(documents: DataFrame, count: int, size: int) -> tuple[pa.Array, np.ndarray]:
@@ -72,12 +72,15 @@ def _times_gram(documents: DataFrame, vocabulary: pa.Array, idf: np.ndarray, bas
     basis = basis.astype(np.float32)
 
     def products(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        total = np.zeros(basis.shape)
         for batch in batches:
             text, token, count = count_tokens(batch["tokens"], vocabulary)
             value = (1 + np.log(count)) * idf[token]
             value /= np.sqrt(np.bincount(text, value * value))[text]
             projected = weighted_sums(text, token, value, basis, batch.num_rows)
-            by_token = np.argsort(token, kind="stable")
-            yield weighted_sums(token[by_token], text[by_token], value[by_token], projected, len(basis))
+            order = np.argsort(token, kind="stable")
+            used, slot = np.unique(token[order], return_inverse=True)
+            total[used] += weighted_sums(slot, text[order], value[order], projected, len(used))
+        yield total
 
     return sum_matrices(documents, products, basis.shape)

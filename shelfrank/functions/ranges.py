@@ -25,6 +25,11 @@ def is_among(column: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
 
 
+def integer_array(numbers: Iterable[int]) -> Column:
+    """A constant array of one or more numbers. Unlike ``lit``, quick to build for a long list."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+
+
 def shard_label(shard: Column, size: int) -> Column:
     """A shard's first row and exclusive end, such as ``0_7000000``."""
     return F.concat_ws("_", shard * size, (shard + 1) * size)

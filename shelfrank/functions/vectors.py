@@ -41,7 +41,8 @@ def squared_distance(left: Column, right: Column, dimension: int = DIMENSION) ->
         gaps = np.subtract(left_matrix[both[left_usable]], right_matrix[both[right_usable]], dtype=np.float64)
         return _scatter(squared_lengths(gaps), both)
 
-    return distance(left, right)
+    # Otherwise the optimizer would compute it a second time for a filter on the result.
+    return distance.asNondeterministic()(left, right)
 
 
 def normalized(vector: Column, dimension: int = DIMENSION) -> Column:

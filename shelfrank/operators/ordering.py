@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.execution import materialize
+from shelfrank.functions.ranges import integer_array
 
 Columns = Sequence[Column | str]
 
@@ -48,9 +49,8 @@ def number_stored_rows(stored: DataFrame, name: str, start: int = 0) -> DataFram
     """
     sizes = dict(stored.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect())
     firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=start)
-    first_numbers = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return stored.withColumn(name, F.get(first_numbers, F.spark_partition_id()) + position)
+    return stored.withColumn(name, F.get(integer_array(firsts), F.spark_partition_id()) + position)
 
 
 def number_within_groups(rows: DataFrame, group: str, name: str) -> DataFrame:

@@ -25,7 +25,7 @@ from shelfrank.blocks import (
 )
 from shelfrank.defaults import DIMENSION
 from shelfrank.functions.ratings import comparable
-from shelfrank.functions.vectors import is_usable, squared_distance
+from shelfrank.functions.vectors import squared_distance
 from shelfrank.operators.joins import join_lookup
 from shelfrank.schemas import VECTOR, struct_of
 from shelfrank.session import max_broadcast_bytes, stage_width
@@ -55,9 +55,8 @@ def typical_and_unusual(vectors: DataFrame, key: str, dimension: int = DIMENSION
     Both ties go to the lower review id.
     """
     means = mean_vectors(vectors, key, dimension).select(key, F.col("embedding").alias("mean"))
-    usable = vectors.where(is_usable(F.col("embedding"), dimension))
     distance = squared_distance(F.col("embedding"), F.col("mean"), dimension)
-    measured = join_lookup(usable, means, key).select(key, "review_id", distance.alias("distance"))
+    measured = join_lookup(vectors, means, key).select(key, "review_id", distance.alias("distance")).dropna()
     compared = comparable(F.col("distance"))
     return measured.groupBy(key).agg(
         F.count("*").alias("vector_count"),

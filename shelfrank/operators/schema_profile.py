@@ -1,20 +1,25 @@
 """Which fields and types a delivery really has: schema inference and drift between files."""
 
-from collections import defaultdict
+import json
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
 from shelfrank.defaults import SCHEMA_SAMPLE_RECORDS
-from shelfrank.execution import materialize, materialize_measured, spread
+from shelfrank.execution import materialize, materialize_counted, spread
 from shelfrank.functions.json_values import json_object, json_type, members
 from shelfrank.operators.ordering import first_rows
 from shelfrank.schemas import struct_of
+from shelfrank.session import stage_width
 
 MAX_SCHEMA_PATHS = 10_000
 
-_LEVELS_PER_PASS = 3
+_PYTHON_TYPES = {bool: "boolean", dict: "object", float: "float", list: "array", str: "string"}
 _SCALAR_TYPES = {
     "boolean": BooleanType(),
     "float": DoubleType(),
@@ -25,21 +30,18 @@ _SCALAR_TYPES = {
 
 
 def leading_objects(lines: DataFrame, count: int = SCHEMA_SAMPLE_RECORDS) -> DataFrame:
-    """``line_id`` and parsed ``value`` of the lines up to the ``count``-th that is a JSON object.
+    """The first ``count`` lines that are JSON objects.
 
     Only a leading stretch of the delivery is parsed, and a longer one if that holds too few objects.
     """
-
-    def parsed(some_lines: DataFrame) -> DataFrame:
-        return spread(some_lines).select("line_id", json_object(F.col("line")).alias("value"))
-
+    is_object = json_object(F.col("line")).isNotNull()
     total, stretch = lines.count(), 2 * count
     if total <= count:
-        return parsed(lines)
+        return lines.where(is_object)
     while True:
-        head, found = materialize_measured(parsed(first_rows(lines, "line_id", stretch)), F.count("value"))
+        objects, found = materialize_counted(first_rows(lines, "line_id", stretch).where(is_object))
         if found >= count or stretch >= total:
-            return first_rows(head.where(F.col("value").isNotNull()), "line_id", count)
+            return first_rows(objects, "line_id", count)
         stretch *= 4
 
 
@@ -49,12 +51,10 @@ def profile_paths(lines: DataFrame, count: int = SCHEMA_SAMPLE_RECORDS) -> DataF
     ``seen_types`` lists the types of its non-null values, and ``records`` counts the lines with any.
     ``inferred_type`` is the only type, ``float`` for a mix of numbers, ``null`` or ``conflict``.
     """
-    typed = F.col("type") != "null"
-    values = _nested_values(leading_objects(lines, count))
-    seen = values.groupBy(_path_text(F.col("steps")).alias("path")).agg(
-        F.concat_ws(",", F.sort_array(F.collect_set(F.when(typed, F.col("type"))))).alias("seen_types"),
-        F.count_distinct(F.when(typed, F.col("line_id"))).alias("records"),
-    )
+    all_types = F.sort_array(F.array_distinct(F.flatten(F.collect_set("types"))))
+    records = F.sum(F.when(F.array_size("types") > 0, F.col("lines")).otherwise(0))
+    paths = _tally_paths(leading_objects(lines, count)).groupBy("path")
+    seen = paths.agg(F.concat_ws(",", all_types).alias("seen_types"), records.alias("records"))
     types = F.col("seen_types")
     inferred = F.when(types == "", "null").when(types == "float,integer", "float")
     inferred = inferred.when(types.contains(","), "conflict").otherwise(types)
@@ -66,20 +66,20 @@ def infer_schema(lines: DataFrame, count: int = SCHEMA_SAMPLE_RECORDS) -> Struct
 
     Where types conflict the commonest wins, and ingest will reject the lines with another.
     """
-    tally = _nested_values(leading_objects(lines, count)).groupBy("steps", "type").count()
+    tally = _tally_paths(leading_objects(lines, count)).groupBy("steps", "types").sum("lines")
     found = tally.limit(MAX_SCHEMA_PATHS + 1).collect()
     if len(found) > MAX_SCHEMA_PATHS:
         raise ValueError(f"The records have over {MAX_SCHEMA_PATHS} paths and types; state their schema")
-    types: dict[tuple, dict[str, int]] = defaultdict(dict)
-    for steps, name, values in found:
-        types[tuple(steps)][name] = 0 if name == "null" else values
+    types: dict[tuple, Counter] = defaultdict(Counter)
+    for steps, names, records in found:
+        types[tuple(steps)].update(dict.fromkeys(names, records))
 
     def struct_at(path: tuple) -> StructType:
         names = sorted(steps[-1] for steps in types if steps[:-1] == path and steps[-1] is not None)
         return struct_of(**{name: type_at((*path, name)) for name in names})
 
     def type_at(path: tuple) -> DataType:
-        counts = dict(types.get(path, {"null": 0}))
+        counts = dict(types.get(path) or {"null": 0})
         if "float" in counts:
             counts["float"] += counts.pop("integer", 0)
         commonest = max(sorted(counts), key=counts.get)
@@ -130,37 +130,41 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def _nested_values(objects: DataFrame) -> DataFrame:
-    """``line_id``, ``steps`` and ``type`` of every value at any depth. A null step enters an array.
+def _tally_paths(objects: DataFrame) -> DataFrame:
+    """Per task, how many ``lines`` have exactly these non-null ``types`` at a ``path``.
 
-    Each pass opens a few levels, and passes go on while any value is still unopened.
+    ``steps`` spells the path out, a null step entering an array. Records may nest to any depth, which
+    column expressions cannot follow, so this walk runs in Python.
     """
-    no_steps = F.array().cast("array<string>")
-    nodes = objects.select("line_id", no_steps.alias("steps"), F.lit("object").alias("type"), "value")
-    unopened = 1
-    while unopened:
-        for _ in range(_LEVELS_PER_PASS):
-            nodes = nodes.select("line_id", F.inline(_node_and_children()))
-        nodes, unopened = materialize_measured(nodes, F.count("value"))
-    return nodes.where(F.array_size("steps") > 0).drop("value")
-
-
-def _node_and_children() -> Column:
-    """A node, now opened, and its children. Only unopened objects and arrays keep their ``value``."""
-
-    def child(step: Column, value: Column) -> Column:
-        steps, kind = F.array_append("steps", step), json_type(value)
-        unopened = F.when(kind.isin("object", "array"), value)
-        return F.struct(steps.alias("steps"), kind.alias("type"), unopened.alias("value"))
-
-    value = F.col("value")
-    opened = F.array(F.struct("steps", "type", F.lit(None).cast("variant").alias("value")))
-    named = F.transform(F.map_entries(members(value)), lambda entry: child(entry["key"], entry["value"]))
-    no_name = F.lit(None).cast("string")
-    listed = F.transform(value.try_cast("array<variant>"), lambda element: child(no_name, element))
-    return F.concat(opened, F.coalesce(named, listed, F.array()))
-
-
-def _path_text(steps: Column) -> Column:
-    spelled = F.transform(steps, lambda step: F.coalesce(F.concat(F.lit("."), step), F.lit("[]")))
-    return F.substr(F.array_join(spelled, ""), F.lit(2))
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, steps_of = Counter(), {}
+        for line in (line for batch in batches for line in batch["line"].to_pylist()):
+            found = defaultdict(set)
+            waiting = [(name, (name,), value) for name, value in json.loads(line).items()]
+            for path, steps, value in waiting:
+                steps_of[path] = steps
+                found[path].add(_type_of(value))
+                if isinstance(value, dict):
+                    waiting += [(f"{path}.{name}", (*steps, name), member) for name, member in value.items()]
+                elif isinstance(value, list):
+                    waiting += [(f"{path}[]", (*steps, None), element) for element in value]
+            counts.update((path, frozenset(types)) for path, types in found.items())
+        strings = pa.list_(pa.string())
+        yield pa.record_batch(
+            {
+                "path": pa.array([path for path, _ in counts], pa.string()),
+                "steps": pa.array([steps_of[path] for path, _ in counts], strings),
+                "types": pa.array([sorted(types - {"null"}) for _, types in counts], strings),
+                "lines": pa.array(counts.values(), pa.int64()),
+            }
+        )
+
+    lines = objects.select("line").repartition(stage_width(objects.sparkSession))
+    return lines.mapInArrow(tally, "path string, steps array<string>, types array<string>, lines bigint")
+
+
+def _type_of(value: Any) -> str:
+    if type(value) is int:
+        return "integer" if -(2**63) <= value < 2**63 else "float"
+    return _PYTHON_TYPES.get(type(value), "null")

@@ -10,13 +10,13 @@ from shelfrank.jobs import similarity
 from shelfrank.jobs.recommend import Recommender
 from shelfrank.operators.packing import pack_vectors
 from shelfrank.plans._inputs import LOADED_BATCHES, query_vector_hits, stored, token_encoder, usable_query_ids
-from shelfrank.search.clustering import assign_cells, first_distinct_vectors, refine_centres
+from shelfrank.search.clustering import assign_cells, centres_table, first_distinct_vectors, refine_centres
 from shelfrank.search.compression import CompressedStore
 from shelfrank.search.evaluation import hit_overlap, probe_recall
 from shelfrank.search.index import VectorIndex
 from shelfrank.session import scratch_folder
 from shelfrank.sources.dataset import Dataset
-from shelfrank.sources.parquet import write_grouped, write_matrix
+from shelfrank.sources.parquet import write_grouped
 
 TOPIC_CELLS = 32
 TOPIC_ITERATIONS = 10
@@ -27,7 +27,7 @@ def cluster_review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the review vectors into 32 cells by k-means, and store the centres and each cell's vectors."""
     centres, members = _topic_cells(Dataset(spark, data_dir))
     folder = scratch_folder(spark, "topic_cells")
-    write_matrix(spark, centres, f"{folder}/centres")
+    centres_table(spark, centres).write.parquet(f"{folder}/centres")
     return write_grouped(members, "cell", f"{folder}/members").select("review_id", "cell", "distance")
 
 

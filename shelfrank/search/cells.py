@@ -1,8 +1,8 @@
 """Approximate search that visits only the cells nearest to a query (an inverted file; Jégou et al., 2011).
 
-A store of ``n`` vectors is divided into about ``sqrt(n)`` *cells* by k-means. Cells are numbered so that
-neighbours in space get nearby numbers, and runs of them form *zones*. Zones are the unit of storage and
-of shuffling: a query visits many cells, but these lie in few zones.
+A store of ``n`` vectors is divided into about ``sqrt(n)`` *cells* by k-means, and neighbouring cells form
+*zones*. Zones are the unit of storage and of shuffling: a query visits many cells, but these lie in few
+zones.
 """
 
 import math
@@ -11,33 +11,38 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 from shelfrank.blocks import list_array, packed_array, read_blocks, squared_lengths
 from shelfrank.execution import materialize, materialize_counted, spread
+from shelfrank.functions.ranges import integer_array
 from shelfrank.operators.ordering import first_per_group
 from shelfrank.operators.packing import pack_vectors
 from shelfrank.schemas import concat_schemas, struct_of
-from shelfrank.search.clustering import assign_cells, first_distinct_vectors, refine_centres
+from shelfrank.search.clustering import assign_cells, centres_table, first_distinct_vectors, refine_centres
 from shelfrank.search.neighbors import nearest_neighbors
 from shelfrank.search.rules import Search
 
 MAX_CELLS = 16_384  # bounds the centres that every task receives
-EXACT_PAIRS = 2 * 10**9  # up to this many queries times items, comparing all is faster than building cells
+EXACT_PAIRS = 10**9  # up to this many queries times items, comparing all is faster than building cells
 _TRAINING_ROWS_PER_CELL = 64
 _TRAINING_ITERATIONS = 3
-_MIN_PROBES = 16
+_ZONE_ROWS = 32_768
+_MIN_PROBES = 10
+_MIN_ROWS_PER_HIT = 7
 _PAIRS_PER_PRODUCT = 2**21
+_USUAL_K = 10  # stands in for a k that differs from query to query
 _MAX_PROBED_K = 256  # a query that wants more hits than this is searched exactly
 
 
 @dataclass(frozen=True)
 class CellLayout:
-    """The centres of the cells, in the order of their numbers."""
+    """The centre and the zone of each cell, in the order of the cells' numbers."""
 
     centres: np.ndarray
+    zones: np.ndarray
 
     @classmethod
     def train(cls, vectors: DataFrame, count: int, id_column: str, dimension: int) -> "CellLayout":
@@ -49,22 +54,32 @@ class CellLayout:
         sample = materialize(pack_vectors(drawn, dimension))
         start = first_distinct_vectors(sample, luck, cells, dimension).astype(np.float32)
         if not len(start):
-            return cls(np.zeros((1, dimension), np.float32))
-        return cls(_in_spatial_order(refine_centres(sample, start, _TRAINING_ITERATIONS)))
+            return cls(np.zeros((1, dimension), np.float32), np.zeros(1, np.int32))
+        centres = refine_centres(sample, start, _TRAINING_ITERATIONS)
+        groups = _neighborhoods(centres, _ZONE_ROWS * cells // count)
+        zones = np.repeat(np.arange(len(groups), dtype=np.int32), [len(group) for group in groups])
+        return cls(np.concatenate(groups), zones)
 
-    @property
-    def cells_per_zone(self) -> int:
-        """Cells hold about as many vectors as there are cells, so this puts some 16,000 in a zone."""
-        return max(1, MAX_CELLS // len(self.centres))
+    def save(self, spark: SparkSession, path: str) -> None:
+        centres_table(spark, self.centres, zone=self.zones).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CellLayout":
+        stored = spark.read.schema("cell int, zone int, embedding array<float>").parquet(path)
+        table = stored.toArrow().sort_by("cell")
+        return cls(np.stack(table["embedding"].to_numpy()), table["zone"].to_numpy())
 
     def default_probes(self, k: int) -> int:
-        """How many cells a query visits: more in a larger store, but an ever smaller share of it."""
-        return max(_MIN_PROBES, math.ceil(math.sqrt(len(self.centres)) * max(1.0, math.log10(k))))
+        """How many cells a query for ``k`` hits visits: more in a larger store, but a smaller share of it."""
+        cells = len(self.centres)
+        # A cell holds about as many vectors as there are cells.
+        to_choose_from = _MIN_ROWS_PER_HIT * k / cells
+        return math.ceil(max(_MIN_PROBES, to_choose_from, math.sqrt(cells) * math.log10(max(k, 5))))
 
     def place(self, items: DataFrame) -> DataFrame:
         """The usable items, packed, with their ``cell`` and ``zone``."""
         placed = assign_cells(items, self.centres).drop("distance")
-        return placed.withColumn("zone", self._zone_of(F.col("cell")))
+        return placed.withColumn("zone", F.get(integer_array(self.zones), F.col("cell")).cast("int"))
 
     def route(self, queries: DataFrame, probes: int) -> DataFrame:
         """The usable queries, packed, with the ``cells`` that they visit and the ``zones`` of those."""
@@ -82,10 +97,8 @@ class CellLayout:
 
         added = struct_of(embedding=BinaryType(), cells=ArrayType(IntegerType()))
         routed = queries.mapInArrow(add_cells, concat_schemas(queries.drop("embedding").schema, added))
-        return routed.withColumn("zones", F.array_distinct(F.transform("cells", self._zone_of)))
-
-    def _zone_of(self, cell: Column) -> Column:
-        return F.floor(cell / self.cells_per_zone).cast("int")
+        zone_of = integer_array(self.zones).cast("array<int>")
+        return routed.withColumn("zones", F.array_distinct(F.transform("cells", lambda cell: zone_of[cell])))
 
 
 def approximate_neighbors(
@@ -124,14 +137,14 @@ def _search_stored(
     queries: DataFrame, query_count: int, items: DataFrame, item_count: int, search: Search, exact_pairs: int
 ) -> DataFrame:
     if query_count * item_count <= exact_pairs:
-        return nearest_neighbors(queries, items, search)
+        return nearest_neighbors(queries, items, search, query_count)
     fixed_k = isinstance(search.k, int)
     most = search.k if fixed_k else _MAX_PROBED_K
     reachable, count = materialize_counted(_without_surplus_copies(items, search, most))
     layout = CellLayout.train(reachable, count, search.item_id, search.dimension)
     probing = spread(queries.where(_wanted(search) <= most))
-    routed = layout.route(probing, layout.default_probes(search.k if fixed_k else 1))
-    hits = nearest_neighbors(routed, materialize(layout.place(reachable)), search)
+    routed = layout.route(probing, layout.default_probes(search.k if fixed_k else _USUAL_K))
+    hits = nearest_neighbors(routed, materialize(layout.place(reachable)), search, query_count)
     return complete_short_lists(hits, queries, items, search)
 
 
@@ -154,10 +167,18 @@ def _without_surplus_copies(items: DataFrame, search: Search, k: int) -> DataFra
     return first_per_group(items, ["embedding"], [search.item_id], k)
 
 
-def _in_spatial_order(centres: np.ndarray) -> np.ndarray:
-    """Halve the centres along their direction of greatest spread, again and again."""
-    if len(centres) <= 2:
-        return centres
+def _neighborhoods(centres: np.ndarray, size: int) -> list[np.ndarray]:
+    """Groups of at most ``size`` nearby centres, or single ones, by dividing in two again and again."""
+    if len(centres) <= max(size, 1):
+        return [centres]
     direction = np.linalg.svd(centres - centres.mean(axis=0, dtype=np.float64), full_matrices=False).Vh[0]
-    halves = np.array_split(centres[np.argsort(centres @ direction)], 2)
-    return np.concatenate([_in_spatial_order(half) for half in halves])
+    # Both halves keep a tenth at least, which bounds the depth of the recursion.
+    cut, least = len(centres) // 2, math.ceil(len(centres) / 10)
+    for _ in range(_TRAINING_ITERATIONS):
+        centres = centres[np.argsort(centres @ direction)]
+        low, high = (half.mean(axis=0, dtype=np.float64) for half in (centres[:cut], centres[cut:]))
+        direction = high - low
+        nearer_to_low = np.count_nonzero((centres - (low + high) / 2) @ direction < 0)
+        cut = np.clip(nearer_to_low, least, len(centres) - least)
+    centres = centres[np.argsort(centres @ direction)]
+    return _neighborhoods(centres[:cut], size) + _neighborhoods(centres[cut:], size)

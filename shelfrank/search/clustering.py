@@ -7,14 +7,16 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, IntegerType
 
 from shelfrank.blocks import (
     Block,
     concat_blocks,
+    list_array,
     packed_array,
+    pair_distances,
     positions_by_group,
     read_blocks,
     squared_lengths,
@@ -23,7 +25,6 @@ from shelfrank.blocks import (
 from shelfrank.defaults import DIMENSION
 from shelfrank.operators.pooling import sum_matrices
 from shelfrank.schemas import concat_schemas, struct_of
-from shelfrank.search.shortlist import exact_distances
 
 _PAIRS_PER_PRODUCT = 2**20
 _ROWS_PER_PRODUCT = 512
@@ -76,13 +77,20 @@ def assign_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches, dimension):
             cells = nearest_centres(block.matrix, centres)
-            distances = exact_distances(block.matrix, np.arange(len(block)), centres, cells)
+            distances = pair_distances(block.matrix, np.arange(len(block)), centres, cells)
             yield from block.with_columns(embedding=packed_array(block.matrix), cell=cells, distance=distances)
 
     added = struct_of(embedding=BinaryType(), cell=IntegerType(), distance=DoubleType())
     return vectors.mapInArrow(assign, concat_schemas(vectors.drop("embedding").schema, added))
 
 
+def centres_table(spark: SparkSession, centres: np.ndarray, **columns: np.ndarray) -> DataFrame:
+    """A table of each ``cell`` number, any further ``columns``, and the cell's centre as ``embedding``."""
+    cells = np.arange(len(centres), dtype=np.int32)
+    table = pa.table({"cell": cells, **columns, "embedding": list_array(centres)})
+    return spark.createDataFrame(table).coalesce(1)
+
+
 def nearest_centres(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each row, the number of its nearest centre; the lower one on a tie."""
     lengths, doubled = squared_lengths(centres), -2 * centres.T

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.defaults import NEIGHBORS
 from shelfrank.functions.vectors import is_usable
+from shelfrank.search.clustering import centres_table
 from shelfrank.search.neighbors import nearest_neighbors
 from shelfrank.search.rules import Search
-from shelfrank.sources.parquet import matrix_table
 
 
 def hit_overlap(query_ids: DataFrame, hits: DataFrame, other_hits: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def probe_recall(
     the vectors in the visited cells, and ``found`` those of the ``hit_count`` true hits among them.
     """
     dimension = centres.shape[1]
-    cells = matrix_table(queries.sparkSession, centres).withColumnRenamed("row", "home")
+    cells = centres_table(queries.sparkSession, centres).withColumnRenamed("cell", "home")
     visits = nearest_neighbors(queries, cells, Search(k=max(probes), item_id="home", dimension=dimension))
     housed = members.select("review_id", F.col("cell").alias("home"), "embedding")
     hits = nearest_neighbors(queries, housed, Search(k=k, dimension=dimension))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import DIMENSION, NEIGHBORS
-from shelfrank.execution import materialize
+from shelfrank.execution import materialize_counted
 from shelfrank.operators.joins import join_lookup
 from shelfrank.schemas import REVIEW_VECTORS
 from shelfrank.search.cells import CellLayout, complete_short_lists
@@ -25,7 +25,7 @@ from shelfrank.search.neighbors import nearest_neighbors
 from shelfrank.search.rules import Search
 from shelfrank.session import unique_name
 from shelfrank.sources import filesystem
-from shelfrank.sources.parquet import PACKED_VECTOR_FORMAT, read_matrix, write_matrix
+from shelfrank.sources.parquet import PACKED_VECTOR_FORMAT
 
 _log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ class VectorIndex:
         """Lay out cells for ``vectors`` and store all the usable ones in a new index."""
         index = cls(vectors.sparkSession, path)
         layout = CellLayout.train(vectors, vectors.count(), "review_id", dimension)
-        write_matrix(index.spark, layout.centres, f"{path}/centres")
+        layout.save(index.spark, f"{path}/centres")
         index._append(vectors, layout)
         _log.info("Built an index of %d cells at %s", len(layout.centres), path)
         return index
@@ -55,7 +55,7 @@ class VectorIndex:
 
     @cached_property
     def layout(self) -> CellLayout:
-        return CellLayout(read_matrix(self.spark, f"{self.path}/centres").astype("float32"))
+        return CellLayout.load(self.spark, f"{self.path}/centres")
 
     def add(self, vectors: DataFrame) -> None:
         """Index the usable vectors of reviews that are not in the index yet."""
@@ -82,9 +82,9 @@ class VectorIndex:
         is searched against the whole index instead.
         """
         search = Search(k=k, dimension=self.layout.centres.shape[1])
-        routed = materialize(self.layout.route(queries, probes or self.layout.default_probes(k)))
+        routed, count = materialize_counted(self.layout.route(queries, probes or self.layout.default_probes(k)))
         entries = self.entries().drop("addition")
-        hits = nearest_neighbors(routed, entries, search)
+        hits = nearest_neighbors(routed, entries, search, count)
         return complete_short_lists(hits, routed.drop("cells", "zones"), entries, search)
 
     def _append(self, vectors: DataFrame, layout: CellLayout) -> None:

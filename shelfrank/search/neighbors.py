@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructType
 
-from shelfrank.blocks import Block, read_blocks, to_block
+from shelfrank.blocks import BLOCK_ROWS, SEARCH_BLOCK_ROWS, Block, read_blocks, to_block
 from shelfrank.defaults import DIMENSION
 from shelfrank.execution import collect_if_small, materialize, spread
 from shelfrank.functions.ranges import is_among
@@ -30,7 +30,7 @@ from shelfrank.search.rules import Search
 from shelfrank.search.shortlist import find_hits
 from shelfrank.search.tiles import map_tiles
 
-_TASK_QUERIES = 16_384  # most queries that one task works on
+_TASK_QUERIES = 32_768  # most queries that one task works on
 _TASK_HIT_BYTES = 128 * 2**20  # memory that a task's hits may take
 _HIT_BYTES = 64
 _BUSY_QUERIES = 1024  # with this many queries, comparing an item costs far more than moving it
@@ -39,9 +39,14 @@ _MAX_SCAN_TASKS = 20_000  # bounds the hits that are ranked per query, however l
 _ROUTING_COLUMNS = ("zone", "cell")
 
 
-def nearest_neighbors(queries: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
-    """Each query's nearest items: ``query_id``, ``rank`` from 1, the item's columns and ``distance``."""
-    hits = _task_hits(queries, items, search)
+def nearest_neighbors(
+    queries: DataFrame, items: DataFrame, search: Search = Search(), query_count: int = 0
+) -> DataFrame:
+    """Each query's nearest items: ``query_id``, ``rank`` from 1, the item's columns and ``distance``.
+
+    A caller that knows the ``query_count`` can pass it, which spares a vain attempt to fetch too many.
+    """
+    hits = _task_hits(queries, items, search, query_count)
     order = ["distance", search.item_id]
     if search.one_per:
         hits = first_per_group(hits.repartition("query_id"), ["query_id", search.one_per], order)
@@ -61,7 +66,7 @@ def _carried_query_columns(search: Search) -> list[str]:
     return ["query_id", search.k] if isinstance(search.k, str) else ["query_id"]
 
 
-def _task_hits(queries: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+def _task_hits(queries: DataFrame, items: DataFrame, search: Search, query_count: int = 0) -> DataFrame:
     queries, items = of_dimension(queries, search.dimension), of_dimension(items, search.dimension)
     schema = concat_schemas(
         queries.select(*_carried_query_columns(search)).schema,
@@ -69,10 +74,12 @@ def _task_hits(queries: DataFrame, items: DataFrame, search: Search) -> DataFram
         struct_of(embedding=BinaryType()) if search.keep_vectors else StructType(),
         struct_of(distance=DoubleType()),
     ).toNullable()
-    few = collect_if_small(queries, row_bytes=8 * search.dimension, max_rows=_queries_per_task(search))
+    most = _queries_per_task(search)
+    few = collect_if_small(queries, 4 * search.dimension, most) if query_count <= most else None
     if few is None:
         return _search_tiles(queries, items, search, schema)
-    return _search_by_broadcast(to_block(few, search.dimension), items, search, schema)
+    # Sorted queries make each task's hits arrive in the order that the ranking needs.
+    return _search_by_broadcast(to_block(few.sort_by("query_id"), search.dimension), items, search, schema)
 
 
 def _queries_per_task(search: Search) -> int:
@@ -94,12 +101,14 @@ def _search_by_broadcast(queries: Block, items: DataFrame, search: Search, schem
     if "cells" in queries.rows.column_names:
         for column, visited in (("zone", "zones"), ("cell", "cells")):
             items = items.where(is_among(column, pc.list_flatten(queries.rows[visited]).unique().to_pylist()))
-    if len(queries) >= _BUSY_QUERIES:
+    busy = len(queries) >= _BUSY_QUERIES
+    if busy:
         items = spread(items)
     shared, columns = items.sparkSession.sparkContext.broadcast((queries.rows, queries.matrix)), schema.names
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _named_hits(Block(*shared.value), read_blocks(batches, search.dimension), search, columns)
+        blocks = read_blocks(batches, search.dimension, SEARCH_BLOCK_ROWS if busy else BLOCK_ROWS)
+        return _named_hits(Block(*shared.value), blocks, search, columns)
 
     return items.coalesce(_MAX_SCAN_TASKS).mapInArrow(scan, schema)
 

@@ -6,17 +6,26 @@ equal vectors tie exactly, and neither depends on how rows were divided among ta
 """
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.blocks import Block, equal_pairs, group_codes, packed_array, positions_by_group, squared_lengths
+from shelfrank.blocks import (
+    Block,
+    equal_pairs,
+    group_codes,
+    packed_array,
+    pair_distances,
+    positions_by_group,
+    squared_lengths,
+)
 from shelfrank.search.rules import Search
 
 _PAIRS_PER_PRODUCT = 2**21  # estimated in one matrix product
-_PAIRS_PER_MERGE = 2**19  # measured before they are merged into the hits so far
-_PAIRS_PER_SUBTRACTION = 256  # measured at once, so that their differences stay in cache
+_ITEMS_PER_PRODUCT = 8192
+_PAIRS_PER_MERGE = 2**21  # screened pairs that may wait to be measured
 _SINGLE_PRECISION_LIMIT = 1e30  # squared lengths beyond this could overflow a 32-bit product
 
 
@@ -33,16 +42,12 @@ def find_hits(queries: Block, items: Iterable[Block], search: Search) -> Iterato
         yield shortlist.hits
 
 
-def exact_distances(
-    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
-) -> np.ndarray:
-    """The squared distance of each pair of a row of ``left`` and a row of ``right``."""
-    distances = np.empty(len(left_rows))
-    for start in range(0, len(distances), _PAIRS_PER_SUBTRACTION):
-        part = slice(start, start + _PAIRS_PER_SUBTRACTION)
-        gaps = np.subtract(left[left_rows[part]], right[right_rows[part]], dtype=np.float64)
-        distances[part] = np.square(gaps, out=gaps).sum(axis=1)
-    return distances
+class _Estimates(NamedTuple):
+    """Pairs that passed the screen, by position of query and item."""
+
+    query: np.ndarray
+    item: np.ndarray
+    distance: np.ndarray
 
 
 class _Shortlist:
@@ -65,10 +70,8 @@ class _Shortlist:
             lengths = np.einsum("ij,ij->i", part.matrix, part.matrix)
             step = max(1, _PAIRS_PER_PRODUCT // len(part))
             for start in range(0, len(query_rows), step):
-                some = query_rows[start : start + step]
-                rows, columns = self._screen(some, part, lengths)
-                found.append((some[rows], item_rows[columns]))
-                waiting += len(rows)
+                found.append(self._screen(query_rows[start : start + step], part, item_rows, lengths))
+                waiting += len(found[-1].query)
                 if waiting >= _PAIRS_PER_MERGE:
                     yield self._measure(items, found)
                     found, waiting = [], 0
@@ -102,20 +105,23 @@ class _Shortlist:
     def _meetings(self, items: Block) -> Iterator[tuple[np.ndarray, np.ndarray, Block]]:
         """Which queries meet which items: all of them, or cell by cell those that visit the cell."""
         if self.visitors is None:
-            yield np.arange(len(self.queries)), np.arange(len(items)), items
+            for start in range(0, len(items), _ITEMS_PER_PRODUCT):
+                part = items.slice(start, start + _ITEMS_PER_PRODUCT)
+                yield np.arange(len(self.queries)), np.arange(start, start + len(part)), part
             return
         for cell, item_rows in positions_by_group(items.column("cell")).items():
             if cell in self.visitors:
                 yield self.visitors[cell], item_rows, items.take(item_rows)
 
-    def _screen(self, some: np.ndarray, items: Block, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions in ``some`` and in ``items`` of the pairs that may be within reach."""
+    def _screen(self, some: np.ndarray, items: Block, places: np.ndarray, lengths: np.ndarray) -> _Estimates:
+        """The pairs of ``some`` queries and ``items``, which lie at ``places``, that may be within reach."""
         scores = self._scores(some, items, lengths)
         near = self._within_reach(some, scores)
         if np.count_nonzero(near) > 2 * self.wanted[some].sum():
             self._shorten_reach(some, scores, items)
             near = self._within_reach(some, scores)
-        return np.divmod(np.flatnonzero(near), len(items))
+        rows, columns = np.divmod(np.flatnonzero(near), len(items))
+        return _Estimates(some[rows], places[columns], scores[rows, columns] + self.lengths[some[rows]])
 
     def _scores(self, some: np.ndarray, items: Block, lengths: np.ndarray) -> np.ndarray:
         """Estimated distances less the query's own squared length; infinite for forbidden pairs."""
@@ -137,7 +143,7 @@ class _Shortlist:
         return scores <= np.minimum(limit, np.finfo(scores.dtype).max).astype(scores.dtype)[:, None]
 
     def _shorten_reach(self, some: np.ndarray, scores: np.ndarray, items: Block) -> None:
-        """A query that finds enough items in this block need not look beyond the last of them."""
+        """A query that finds enough items in this product need not look beyond the last of them."""
         if self.search.one_per:
             starts = np.flatnonzero(np.diff(group_codes(items.rows[self.search.one_per]), prepend=-1))
             scores = np.minimum.reduceat(scores, starts, axis=1)
@@ -145,9 +151,10 @@ class _Shortlist:
         filled = np.flatnonzero(wanted <= scores.shape[1])
         most = wanted[filled].max(initial=1)
         smallest = np.sort(np.partition(scores, most - 1, axis=1)[:, :most], axis=1)
-        queries = some[filled]
-        last = np.maximum(smallest[filled, wanted[filled] - 1] + self.lengths[queries], 0)
-        self.reach[queries] = np.minimum(self.reach[queries], self._with_margin(queries, last))
+        self._limit_reach(some[filled], smallest[filled, wanted[filled] - 1] + self.lengths[some[filled]])
+
+    def _limit_reach(self, some: np.ndarray, last_estimate: np.ndarray) -> None:
+        self.reach[some] = np.minimum(self.reach[some], self._with_margin(some, np.maximum(last_estimate, 0)))
 
     def _with_margin(self, some: np.ndarray, distance: np.ndarray) -> np.ndarray:
         """``distance`` plus the most by which an estimate of it can be off.
@@ -158,9 +165,24 @@ class _Shortlist:
         scale = 4 * (self.search.dimension + 4)
         return distance + scale * (float(single.eps) * (self.lengths[some] + distance) + float(single.tiny))
 
-    def _measure(self, items: Block, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
-        query_rows, item_rows = map(np.concatenate, zip(*found))
-        distances = exact_distances(self.queries.matrix, query_rows, items.matrix, item_rows)
+    def _best_estimates(self, pairs: _Estimates) -> np.ndarray:
+        """Which pairs remain within reach once each query's estimates from all products are compared."""
+        everyone = np.arange(len(self.queries))
+        if not self.search.one_per:
+            # Floats that are not negative order like their bits, so one integer sort orders both fields.
+            bits = np.clip(pairs.distance, 0, _SINGLE_PRECISION_LIMIT).astype(np.float32).view(np.uint32)
+            ordered = np.sort(pairs.query << 32 | bits).astype(np.uint32).view(np.float32)
+            counts = np.bincount(pairs.query, minlength=len(everyone))
+            filled = everyone[counts >= self.wanted]
+            last = ordered[(np.cumsum(counts) - counts + self.wanted - 1)[filled]]
+            self._limit_reach(filled, np.where(last < _SINGLE_PRECISION_LIMIT / 2, last, np.inf))
+        return pairs.distance <= self._with_margin(everyone, self.reach)[pairs.query]
+
+    def _measure(self, items: Block, found: list[_Estimates]) -> pa.Table:
+        screened = _Estimates(*map(np.concatenate, zip(*found)))
+        best = self._best_estimates(screened)
+        query_rows, item_rows = screened.query[best], screened.item[best]
+        distances = pair_distances(self.queries.matrix, query_rows, items.matrix, item_rows)
         near = distances <= self.reach[query_rows]
         pairs = items.rows.take(item_rows[near])
         if self.search.keep_vectors:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.blocks import Block, concat_blocks, read_blocks
+from shelfrank.blocks import SEARCH_BLOCK_ROWS, Block, concat_blocks, read_blocks
 from shelfrank.operators.packing import pack_vectors
 
 TileFunction = Callable[[Block, Iterable[Block]], Iterable[pa.RecordBatch]]
@@ -56,7 +56,7 @@ def map_tiles(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current: dict[int, Block] = {}
         for (tile, is_item), pieces in groupby(_pieces(batches), itemgetter(0)):
-            blocks = read_blocks(map(itemgetter(1), pieces), dimension)
+            blocks = read_blocks(map(itemgetter(1), pieces), dimension, SEARCH_BLOCK_ROWS)
             if not is_item:
                 current = {tile: concat_blocks(list(blocks))}
             elif tile in current:
@@ -74,26 +74,20 @@ def map_tiles(
 def _grids(queries: DataFrame, items: DataFrame, slice_queries: int) -> tuple[DataFrame, int]:
     """Each zone's slice counts and first tile number, and the number of tiles.
 
-    There is at most one zone per cell, which bounds this table. Slices shrink while there are too few
-    tiles for the session's cores.
+    There is at most one zone per cell, which bounds this table. Slices are smaller than allowed where
+    there would otherwise be fewer tiles than cores.
     """
     spark = queries.sparkSession
     sides = queries.select("zone", F.lit(True).alias("is_query")).union(items.select("zone", F.lit(False)))
     counted = sides.groupBy("zone").agg(F.count_if("is_query"), F.count_if(~F.col("is_query"))).collect()
     sizes = {zone: (asking, stored) for zone, asking, stored in counted if asking and stored}
 
-    slice_items = MAX_SLICE_ITEMS
-    while True:
-        heights = [math.ceil(asking / slice_queries) for asking, _ in sizes.values()]
-        widths = [math.ceil(stored / slice_items) for _, stored in sizes.values()]
-        firsts = list(accumulate(map(math.prod, zip(heights, widths)), initial=0))
-        enough = firsts[-1] >= spark.sparkContext.defaultParallelism
-        if enough or max(slice_queries, slice_items) <= _MIN_SLICE_ROWS:
-            break
-        if slice_queries > _MIN_SLICE_ROWS:
-            slice_queries //= 2
-        else:
-            slice_items //= 2
+    pairs_per_core = sum(map(math.prod, sizes.values())) / spark.sparkContext.defaultParallelism
+    slice_queries = min(slice_queries, max(_MIN_SLICE_ROWS, math.sqrt(pairs_per_core)))
+    slice_items = min(MAX_SLICE_ITEMS, max(_MIN_SLICE_ROWS, pairs_per_core / slice_queries))
+    heights = [math.ceil(asking / slice_queries) for asking, _ in sizes.values()]
+    widths = [math.ceil(stored / slice_items) for _, stored in sizes.values()]
+    firsts = list(accumulate(map(math.prod, zip(heights, widths)), initial=0))
 
     columns = {"zone": sizes, "_first_tile": firsts[:-1], "_query_slices": heights, "_item_slices": widths}
     table = pa.table({name: pa.array(list(values), pa.int64()) for name, values in columns.items()})

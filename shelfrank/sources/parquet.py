@@ -1,11 +1,8 @@
-"""Parquet output: staged data, result tables and small matrices."""
+"""Parquet output: staged data and result tables."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from shelfrank.blocks import list_array
 from shelfrank.functions.ranges import range_number, shard_label
 
 # The format of staged data: zstd at level 5, pages of 1 MiB, at most 100,000 rows per row group.
@@ -48,18 +45,3 @@ def write_grouped(rows: DataFrame, group: str, path: str) -> DataFrame:
     """Like :func:`write_table`, with a folder per ``group``. A large group is shared between tasks."""
     rows.hint("rebalance", group).write.options(**PACKED_VECTOR_FORMAT).partitionBy(group).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def matrix_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
-    """A small matrix as a table of ``row`` numbers and double-precision ``embedding`` values."""
-    numbers = np.arange(len(matrix), dtype=np.int32)
-    return spark.createDataFrame(pa.table({"row": numbers, "embedding": list_array(matrix.astype(float))}))
-
-
-def write_matrix(spark: SparkSession, matrix: np.ndarray, path: str) -> None:
-    matrix_table(spark, matrix).coalesce(1).write.parquet(path)
-
-
-def read_matrix(spark: SparkSession, path: str) -> np.ndarray:
-    table = spark.read.schema("row int, embedding array<double>").parquet(path).toArrow().sort_by("row")
-    return np.array(table["embedding"].to_numpy().tolist())

@@ -6,7 +6,8 @@ from importlib.util import find_spec
 import pytest
 
 from shelfrank.plans.registry import named_queries
-from tests.helpers import assert_same_table, run_sql
+from tests.awkward_tables import awkward_tables, write_tables
+from tests.helpers import assert_same_table, run_sql, session_settings
 
 QUERIES = named_queries()
 
@@ -19,6 +20,18 @@ def sql_for(name: str) -> str | None:
 WITH_SQL = [name for name in QUERIES if sql_for(name)]
 
 
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_the_sample_tables(spark, data_root, name):
+    folder = str(data_root / "sf0.001")
+    assert_same_table(QUERIES[name](spark, folder), run_sql(sql_for(name), folder))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(sql_for(name), data_dir))
+def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, no_broadcast, name):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+        assert_same_table(QUERIES[name](spark, awkward_dir), run_sql(sql_for(name), awkward_dir))
