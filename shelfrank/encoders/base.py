@@ -21,8 +21,8 @@ class Encoder(Protocol):
 
     dimension: int
 
-    def encode(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """Replace ``text`` by ``embedding``, a unit vector of 32-bit floats, in rows with a unique id.
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``embedding``, a unit vector of 32-bit floats.
 
         No row is dropped. Null or empty text, and text that the model maps to zero, get a null vector.
         """
@@ -35,7 +35,7 @@ class ModelEncoder:
     def __init__(self, load_model: Callable[[], SentenceModel], dimension: int = DIMENSION):
         self.load_model, self.dimension = load_model, dimension
 
-    def encode(self, rows: DataFrame, id_column: str) -> DataFrame:
+    def encode(self, rows: DataFrame) -> DataFrame:
         load_model, dimension = self.load_model, self.dimension
 
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -16,7 +16,7 @@ from shelfrank.blocks import to_block
 from shelfrank.defaults import DIMENSION
 from shelfrank.encoders.base import unit_vector_array, with_embedding
 from shelfrank.execution import collect_if_small
-from shelfrank.functions.text import words
+from shelfrank.functions.text import digest, words
 from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.pooling import unit_mean_vectors
 
@@ -34,10 +34,10 @@ class TokenEncoder:
     def __init__(self, weights: DataFrame, dimension: int = DIMENSION):
         self.weights, self.dimension = weights.select("token", "embedding"), dimension
 
-    def encode(self, rows: DataFrame, id_column: str) -> DataFrame:
+    def encode(self, rows: DataFrame) -> DataFrame:
         shared = self._shared_weights
         if shared is None:
-            return self._encode_by_join(rows, id_column)
+            return self._encode_by_join(rows)
 
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary, weights = shared.value
@@ -56,11 +56,13 @@ class TokenEncoder:
             F.count("token").alias("words"), (F.count("token") - F.count("known")).alias("unknown_words")
         )
 
-    def _encode_by_join(self, rows: DataFrame, id_column: str) -> DataFrame:
-        tokens = rows.select(id_column, F.explode(tokens_of(F.col("text"))).alias("token"))
-        sums = unit_mean_vectors(join_lookup(tokens, self.weights, "token"), id_column, self.dimension)
-        directions = sums.where(F.exists("embedding", lambda value: value != 0))
-        return rows.join(directions, id_column, "left").select(*rows.drop("text").columns, "embedding")
+    def _encode_by_join(self, rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_digest", digest(F.col("text")))
+        texts = keyed.select("_digest", "text").distinct()
+        tokens = texts.select("_digest", F.explode(tokens_of(F.col("text"))).alias("token"))
+        sums = unit_mean_vectors(join_lookup(tokens, self.weights, "token"), "_digest", self.dimension)
+        directions = sums.where(F.exists("embedding", lambda value: value != 0)).drop("vector_count")
+        return join_lookup(keyed, directions, "_digest", "left").drop("_digest", "text")
 
     @cached_property
     def _shared_weights(self) -> Broadcast | None:

@@ -16,6 +16,11 @@ def words(text: Column) -> Column:
     return F.when(has_text(text), F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0))
 
 
+def digest(text: Column) -> Column:
+    """A short key that stands for a text of any length."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def comma_joined(strings: Column) -> Column:
     """A list joined by commas, without escaping. A null element leaves an empty place."""
     return F.array_join(strings, ",", "")

@@ -23,10 +23,10 @@ def embed_all(reviews: DataFrame, encoder: Encoder, store: VectorStore) -> int:
     """Encode every review into the store, one file per batch, and count the rows."""
     texts = _texts(reviews)
     if is_narrow(texts):
-        return store.replace(encoder.encode(spread(texts), "review_id"))
+        return store.replace(encoder.encode(spread(texts)))
     # With enough batches for all cores, each is encoded by the task that writes it. The shuffle then
     # carries texts, which are a tenth the size of their vectors.
-    return store.replace(encoder.encode(store.gather(texts), "review_id"), gathered=True)
+    return store.replace(encoder.encode(store.gather(texts)), gathered=True)
 
 
 def embed_batches(reviews: DataFrame, encoder: Encoder, store: VectorStore, batches: Collection[int]) -> int:
@@ -34,7 +34,7 @@ def embed_batches(reviews: DataFrame, encoder: Encoder, store: VectorStore, batc
     if not batches:
         return 0
     texts = store.rows_for(_texts(reviews), batches).repartition(stage_width(store.spark), "review_id")
-    return store.replace(encoder.encode(texts, "review_id"), batches)
+    return store.replace(encoder.encode(texts), batches)
 
 
 def resume_embedding(reviews: DataFrame, encoder: Encoder, store: VectorStore) -> DataFrame:
@@ -75,7 +75,7 @@ def repair_store(reviews: DataFrame, encoder: Encoder, store: VectorStore) -> Da
     in_place = F.col("reviewed") & F.col("stored") & F.col("same_product")
     still_null = in_place & ~F.col("has_vector") & F.col("embedding").isNull()
     edits, changed = materialize_measured(
-        encoder.encode(to_encode, "review_id"), F.collect_set(F.when(~still_null, store.batch_of()))
+        encoder.encode(to_encode), F.collect_set(F.when(~still_null, store.batch_of()))
     )
     fresh = edits.where(F.col("reviewed") & ~F.col("usable"))
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.defaults import NEIGHBORS, PRIOR_QUANTILE, TOP_PRODUCTS
 from shelfrank.encoders.base import Encoder
-from shelfrank.functions.text import has_text
+from shelfrank.execution import materialize_counted
+from shelfrank.functions.text import digest, has_text
 from shelfrank.functions.vectors import is_usable
 from shelfrank.operators.candidates import recommend, recommend_catalog_rows
 from shelfrank.operators.catalog import flatten_products
@@ -38,7 +39,7 @@ class Recommender:
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The nearest reviews of each ``query_id`` and ``text``. Null or empty text hits nothing."""
-        encoded = self.encoder.encode(queries.select("query_id", "text"), "query_id")
+        encoded = self.encoder.encode(queries.select("query_id", "text"))
         if isinstance(self.vectors, VectorIndex):
             return self.vectors.search(encoded, self.k)
         search = Search(k=self.k, dimension=self.encoder.dimension)
@@ -57,7 +58,7 @@ class Recommender:
 
         Popular texts recur very often, so each distinct text is searched once, under its digest.
         """
-        asked = requests.where(has_text(F.col("text"))).withColumn("query_id", F.unhex(F.sha2("text", 256)))
+        asked = requests.where(has_text(F.col("text"))).withColumn("query_id", digest(F.col("text")))
         hits = self.search(asked.select("query_id", "text").distinct())
         answers = recommend(hits, products, n, self.quantile)
         answered = join_lookup(asked.select("request_id", "query_id").distinct(), answers, "query_id")
@@ -77,9 +78,11 @@ def recommend_from_files(
     searched = Observation()
     vectors = read_vectors(spark, vectors_path).where(is_usable(F.col("embedding"), encoder.dimension))
     counted = vectors.observe(searched, F.count("*").alias("vectors"))
-    best = Recommender(encoder, counted, k).recommend(queries, spark.read.parquet(products_path), n)
-    _log.info("Searched %d usable vectors of dimension %d", searched.get["vectors"], encoder.dimension)
-    return best
+    hits, hit_count = materialize_counted(Recommender(encoder, counted, k).search(queries))
+    # Adaptive execution drops a stage that gave no rows from the plan, and its observation with it.
+    usable = searched.get["vectors"] if hit_count else vectors.count()
+    _log.info("Searched %d usable vectors of dimension %d", usable, encoder.dimension)
+    return recommend_catalog_rows(hits, spark.read.parquet(products_path), n)
 
 
 def product_exposure(answers: DataFrame, requests: DataFrame, products: DataFrame) -> DataFrame:

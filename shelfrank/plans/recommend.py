@@ -100,7 +100,7 @@ def product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_with_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each query text its five best products within its category and price limit."""
     data = Dataset(spark, data_dir)
-    queries = token_encoder(data).encode(data["search_queries"], "query_id")
+    queries = token_encoder(data).encode(data["search_queries"])
     return recommend_filtered(queries, data["review_vectors"], data["products"])
 
 

@@ -58,10 +58,9 @@ def search_unreviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = token_encoder(data)
     reviewed = data["reviews"].select("parent_asin").distinct()
     wording = product_wording(join_lookup(data["products"], reviewed, "parent_asin", "left_anti"))
-    items = encoder.encode(wording.withColumn("wording", F.struct("parent_asin", "text")), "wording")
-    queries = encoder.encode(data["search_queries"].select("query_id", "text"), "query_id")
+    queries = encoder.encode(data["search_queries"].select("query_id", "text"))
     search = Search(k=TOP_PRODUCTS, item_id="parent_asin", one_per="parent_asin")
-    return nearest_neighbors(queries, items.drop("wording"), search)
+    return nearest_neighbors(queries, encoder.encode(wording), search)
 
 
 def refine_queries_by_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +94,7 @@ def encoder_change_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     as_stored = join_lookup(vectors, texts.drop("text"), "review_id")
     in_store = join_lookup(spread(texts), vectors.select("review_id"), "review_id", "left_semi")
 
-    queries = materialize(encoder.encode(data["search_queries"].select("query_id", "text"), "query_id"))
+    queries = materialize(encoder.encode(data["search_queries"].select("query_id", "text")))
     before = nearest_neighbors(queries, as_stored)
-    after = nearest_neighbors(queries, encoder.encode(in_store, "review_id"))
+    after = nearest_neighbors(queries, encoder.encode(in_store))
     return hit_overlap(queries.dropna().select("query_id"), before, after).drop("product_count")

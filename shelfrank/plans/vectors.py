@@ -37,7 +37,7 @@ def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = token_encoder(data)
     requests = data["search_requests"].select("request_id", "text").distinct()
     counted = requests.join(encoder.count_words(requests, "request_id"), "request_id")
-    return encoder.encode(counted, "request_id").select("request_id", "embedding", "words", "unknown_words")
+    return encoder.encode(counted).select("request_id", "embedding", "words", "unknown_words")
 
 
 def resume_embedding(spark: SparkSession, data_dir: str) -> DataFrame:

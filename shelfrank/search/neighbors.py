@@ -67,7 +67,7 @@ def _carried_query_columns(search: Search) -> list[str]:
 
 
 def _task_hits(queries: DataFrame, items: DataFrame, search: Search, query_count: int = 0) -> DataFrame:
-    queries, items = of_dimension(queries, search.dimension), of_dimension(items, search.dimension)
+    queries = of_dimension(queries, search.dimension)
     schema = concat_schemas(
         queries.select(*_carried_query_columns(search)).schema,
         items.drop("embedding", *_ROUTING_COLUMNS).schema,
@@ -110,7 +110,7 @@ def _search_by_broadcast(queries: Block, items: DataFrame, search: Search, schem
         blocks = read_blocks(batches, search.dimension, SEARCH_BLOCK_ROWS if busy else BLOCK_ROWS)
         return _named_hits(Block(*shared.value), blocks, search, columns)
 
-    return items.coalesce(_MAX_SCAN_TASKS).mapInArrow(scan, schema)
+    return of_dimension(items, search.dimension).coalesce(_MAX_SCAN_TASKS).mapInArrow(scan, schema)
 
 
 def _search_tiles(queries: DataFrame, items: DataFrame, search: Search, schema: StructType) -> DataFrame:

@@ -60,7 +60,7 @@ class VectorIntake:
         new = reviews.join(self.store.read(touched), "review_id", "left_anti")
         # Ranges of ids keep all cores busy and still leave few files per batch.
         ranges = new.repartitionByRange(self.store.spark.sparkContext.defaultParallelism, "review_id")
-        self.store.append(self.encoder.encode(ranges, "review_id"))
+        self.store.append(self.encoder.encode(ranges))
 
     def result(self) -> DataFrame:
         return self.store.read()

@@ -20,7 +20,7 @@ def numbered(spark, texts):
 
 
 def assert_encodes(spark, encoder, expected):
-    assert_rows(encoder.encode(numbered(spark, expected).coalesce(1), "id"), list(enumerate(expected.values())))
+    assert_rows(encoder.encode(numbered(spark, expected).coalesce(1)), list(enumerate(expected.values())))
 
 
 def test_token_weights_are_summed_over_the_whole_text(spark, either_plan):
@@ -44,14 +44,14 @@ def test_word_order_does_not_change_a_single_bit(spark):
     words = [f"w{place}" for place in range(40)]
     weights = [(token, (random.normal(size=5) * 10.0 ** random.integers(-9, 9)).tolist()) for token in words]
     encoder = TokenEncoder(table(spark, schemas.ENCODER_TOKENS, [*weights, (START_TOKEN, [1] * 5)]), 5)
-    encoded = encoder.encode(numbered(spark, [" ".join(random.permutation(words)) for _ in range(50)]), "id")
+    encoded = encoder.encode(numbered(spark, [" ".join(random.permutation(words)) for _ in range(50)]))
     assert encoded.select("embedding").distinct().count() == 1
 
 
 def test_damaged_weights_are_refused(spark):
     encoder = TokenEncoder(table(spark, schemas.ENCODER_TOKENS, [(START_TOKEN, [1, 0]), ("soap", [1])]), 2)
     with pytest.raises(ValueError, match="2 finite weights"):
-        encoder.encode(numbered(spark, ["soap"]), "id")
+        encoder.encode(numbered(spark, ["soap"]))
 
 
 def test_words_are_counted_with_repeats(spark):
@@ -60,7 +60,7 @@ def test_words_are_counted_with_repeats(spark):
 
 
 def test_a_filter_on_the_vectors_does_not_encode_twice(spark):
-    encoded = toy_encoder(spark).encode(numbered(spark, ["soap"]), "id")
+    encoded = toy_encoder(spark).encode(numbered(spark, ["soap"]))
     assert plan_of(encoded.where(F.col("embedding").isNotNull())).count("ArrowEvalPython") == 1
 
 
@@ -70,14 +70,14 @@ def test_any_model_sees_each_text_once_and_no_empty_one(spark):
             raise ValueError(texts)
         return np.array([[text.count("a"), text.count(" ")] for text in texts])
 
-    encoded = ModelEncoder(lambda: model, 2).encode(numbered(spark, ["a a", None, "", " ", "x", "a a"]).coalesce(1), "id")
+    encoded = ModelEncoder(lambda: model, 2).encode(numbered(spark, ["a a", None, "", " ", "x", "a a"]).coalesce(1))
     assert_rows(encoded, list(enumerate([unit(2, 1), None, None, unit(0, 1), None, unit(2, 1)])))
 
 
 def test_a_model_of_another_width_is_refused(spark):
     encoder = ModelEncoder(lambda: lambda texts: np.ones((len(texts), 3)), dimension=2)
     with pytest.raises(PythonException, match="gave shape"):
-        encoder.encode(numbered(spark, ["soap"]), "id").collect()
+        encoder.encode(numbered(spark, ["soap"])).collect()
 
 
 def test_a_pretrained_model_reads_long_texts_in_windows_and_ignores_padding(spark, tmp_path):
@@ -100,6 +100,6 @@ def test_learned_weights_bring_unseen_texts_of_one_topic_together(spark):
 
     # The two texts of a topic have no word in common.
     held_out = [" ".join(words[start : start + 2]) for words in topics for start in (0, 6)]
-    encoded = rows_of(TokenEncoder(weights, 4).encode(numbered(spark, held_out), "id"))
+    encoded = rows_of(TokenEncoder(weights, 4).encode(numbered(spark, held_out)))
     matrix = np.array([vector for _, vector in encoded])
     assert (matrix @ matrix.T - 2 * np.eye(6)).argmax(axis=1).tolist() == [1, 0, 3, 2, 5, 4]
