@@ -38,11 +38,10 @@ def collect_if_small(rows: DataFrame, row_bytes: int, max_rows: int | None = Non
     return table if table.num_rows <= most and table.nbytes <= limit else None
 
 
-def is_narrow(rows: DataFrame) -> bool:
-    """Whether a scan has too few partitions to occupy every core."""
-    return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
-
-
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a narrow scan out to all cores ahead of costly per-row work. A wide one is not shuffled."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_narrow(rows) else rows
+    """Deal a scan or checkpoint with too few partitions out to all cores, ahead of costly per-row work.
+
+    Not meant for a plan with a shuffle, which Spark would have to run to count its partitions.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

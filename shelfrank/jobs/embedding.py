@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.defaults import DIMENSION
 from shelfrank.encoders.base import Encoder
-from shelfrank.execution import is_narrow, materialize_measured, spread
-from shelfrank.operators.joins import join_lookup
+from shelfrank.execution import materialize_measured, spread
+from shelfrank.operators.joins import join_on_id
 from shelfrank.operators.packing import of_dimension
 from shelfrank.operators.vector_health import match_with_store
 from shelfrank.schemas import REVIEW_VECTORS
@@ -22,7 +22,7 @@ _log = logging.getLogger(__name__)
 def embed_all(reviews: DataFrame, encoder: Encoder, store: VectorStore) -> int:
     """Encode every review into the store, one file per batch, and count the rows."""
     texts = _texts(reviews)
-    if is_narrow(texts):
+    if texts.count() < store.batch_rows * store.spark.sparkContext.defaultParallelism:
         return store.replace(encoder.encode(spread(texts)))
     # With enough batches for all cores, each is encoded by the task that writes it. The shuffle then
     # carries texts, which are a tenth the size of their vectors.
@@ -82,7 +82,7 @@ def repair_store(reviews: DataFrame, encoder: Encoder, store: VectorStore) -> Da
     if changed:
         keep = (F.col("reviewed") & F.col("usable")).alias("keep")
         verdicts = edits.select("review_id", keep, F.col("parent_asin").alias("right_asin"))
-        judged = join_lookup(store.read(changed), verdicts, "review_id", "left")
+        judged = join_on_id(store.read(changed), verdicts, "review_id", "left")
         key = F.when(F.col("keep"), F.col("right_asin")).otherwise(F.col("parent_asin"))
         reused = judged.where(F.coalesce("keep", F.lit(True))).withColumn("parent_asin", key)
         columns = REVIEW_VECTORS.names

@@ -12,7 +12,7 @@ from shelfrank.functions.ratings import is_rated
 from shelfrank.models.offsets import OffsetModel
 from shelfrank.models.prior_search import compare_priors
 from shelfrank.models.vector_models import CategoryModel, StarsModel
-from shelfrank.operators.joins import Lookup, join_lookup
+from shelfrank.operators.joins import Lookup, join_on_id
 from shelfrank.operators.ordering import number_rows
 from shelfrank.operators.pooling import unit_mean_vectors
 from shelfrank.operators.review_ratings import rated_reviews
@@ -39,13 +39,13 @@ def predict_stars(
     spark, rating = reviews.sparkSession, F.col("rating")
     held_out = F.when(is_rated(rating), _is_held_out(holdout_start))
     role = F.when(held_out, "test").when(~held_out, "train").otherwise("other")
-    labels = Lookup(reviews.select("review_id", role.alias("role"), "rating"))
-    examples = labels.joined_to(vectors.select("review_id", "embedding"), "review_id")
+    labels = Lookup(reviews.select("review_id", role.alias("role"), "rating")).hinted()
+    examples = vectors.select("review_id", "embedding").join(labels, "review_id")
     StarsModel.fit(examples.where(F.col("role") == "train"), dimension).save(spark, model_folder)
 
     model = StarsModel.load(spark, model_folder)
     predicted = vectors.select("review_id", model.predict(F.col("embedding")).alias("predicted_rating"))
-    scored = labels.joined_to(materialize(predicted).dropna(), "review_id")
+    scored = materialize(predicted).dropna().join(labels, "review_id")
     _log_rating_error(scored.where(F.col("role") == "test"), baseline=model.mean)
     return scored.select("review_id", "role", "rating", "predicted_rating")
 
@@ -68,7 +68,7 @@ def predict_categories(
     labelled = keys.where(F.col("main_category").isNotNull()).select("parent_asin")
     places = number_rows(labelled, ["parent_asin"], "place", start=1)
     role = F.when(F.col("place").isNull(), "unlabelled").when(F.col("place") % holdout_every == 0, "test")
-    examples = join_lookup(keys, places, "parent_asin", "left").withColumn("role", role.otherwise("train"))
+    examples = join_on_id(keys, places, "parent_asin", "left").withColumn("role", role.otherwise("train"))
     CategoryModel.fit(examples.where(F.col("role") == "train"), dimension).save(spark, model_folder)
 
     predicted = CategoryModel.load(spark, model_folder).predict(F.col("embedding"))

@@ -11,8 +11,9 @@ from shelfrank.encoders.base import Encoder
 from shelfrank.execution import materialize_counted
 from shelfrank.functions.text import digest, has_text
 from shelfrank.functions.vectors import is_usable
-from shelfrank.operators.candidates import recommend, recommend_catalog_rows
+from shelfrank.operators.candidates import recommend_by_figures, recommend_catalog_rows
 from shelfrank.operators.catalog import flatten_products
+from shelfrank.operators.figures import condensed_figures
 from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.ranking import SCORE
 from shelfrank.schemas import REVIEW_VECTORS
@@ -60,7 +61,8 @@ class Recommender:
         """
         asked = requests.where(has_text(F.col("text"))).withColumn("query_id", digest(F.col("text")))
         hits = self.search(asked.select("query_id", "text").distinct())
-        answers = recommend(hits, products, n, self.quantile)
+        figures = condensed_figures(products, self.k, n, self.quantile)
+        answers = recommend_by_figures(hits, figures, n, self.quantile)
         answered = join_lookup(asked.select("request_id", "query_id").distinct(), answers, "query_id")
         return answered.select("request_id", "rank", "parent_asin", SCORE)
 

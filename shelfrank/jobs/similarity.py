@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.defaults import DIMENSION, TOP_PRODUCTS
 from shelfrank.functions.ratings import is_favourable
-from shelfrank.operators.joins import join_lookup
-from shelfrank.operators.ordering import top_rows
+from shelfrank.operators.joins import join_on_id
 from shelfrank.operators.pooling import unit_mean_vectors
 from shelfrank.schemas import REVIEW_VECTORS
-from shelfrank.search.cells import EXACT_PAIRS, approximate_neighbors, approximate_self_neighbors
+from shelfrank.search.cells import EXACT_PAIRS, approximate_neighbors
 from shelfrank.search.rules import Search
 
 SIMILAR_PRODUCTS = 10
@@ -26,7 +25,7 @@ def similar_products(
     """For every product, the ``n`` others whose pooled review vectors are nearest to its own."""
     products = unit_mean_vectors(vectors, "parent_asin", dimension).drop("vector_count")
     search = Search(k=n, item_id="parent_asin", differ_in="parent_asin", dimension=dimension)
-    hits = approximate_self_neighbors(products, search, exact_pairs)
+    hits = approximate_neighbors(None, products, search, exact_pairs=exact_pairs)
     return hits.select(
         F.col("query_id").alias("parent_asin"), "rank", F.col("parent_asin").alias("similar_asin"), "distance"
     )
@@ -38,7 +37,7 @@ def related_reviews(
     """For every review of a product, the ``n`` nearest reviews of other products."""
     keyed = vectors.select(REVIEW_VECTORS.names).where(F.col("parent_asin").isNotNull())
     search = Search(k=n, differ_in="parent_asin", dimension=dimension)
-    return approximate_self_neighbors(keyed, search, exact_pairs).select(
+    return approximate_neighbors(None, keyed, search, exact_pairs=exact_pairs).select(
         F.col("query_id").alias("review_id"),
         "rank",
         F.col("review_id").alias("related_review_id"),
@@ -54,21 +53,12 @@ def suggestions_for_users(
     dimension: int = DIMENSION,
     exact_pairs: int = EXACT_PAIRS,
 ) -> DataFrame:
-    """For every user, the ``n`` products nearest to their favourable reviews that they have not reviewed.
-
-    A user's search asks for one more hit for each product they know, and those are removed afterwards.
-    So no list of a user's products is ever gathered.
-    """
+    """For every user, the ``n`` products nearest to their favourable reviews that they have not reviewed."""
     signed = reviews.where(F.col("user_id").isNotNull()).withColumnRenamed("user_id", "query_id")
     liked = signed.where(is_favourable(F.col("rating"))).select("review_id", "query_id")
-    tastes = unit_mean_vectors(join_lookup(vectors, liked, "review_id"), "query_id", dimension)
+    tastes = unit_mean_vectors(join_on_id(vectors, liked, "review_id"), "query_id", dimension)
     known = signed.select("query_id", "parent_asin").distinct()
-    wanted = known.groupBy("query_id").agg((F.count("parent_asin") + n).alias("wanted"))
-
-    queries = tastes.join(wanted, "query_id").drop("vector_count")
     products = unit_mean_vectors(vectors, "parent_asin", dimension).drop("vector_count")
-    search = Search(k="wanted", item_id="parent_asin", dimension=dimension)
-    hits = approximate_neighbors(queries, products, search, exact_pairs)
-    unknown = hits.join(known, ["query_id", "parent_asin"], "left_anti")
-    best = top_rows(unknown, ["query_id"], ["distance", "parent_asin"], n)
-    return best.select(F.col("query_id").alias("user_id"), "rank", "parent_asin", "distance")
+    search = Search(k=n, item_id="parent_asin", dimension=dimension)
+    hits = approximate_neighbors(tastes.drop("vector_count"), products, search, known, exact_pairs)
+    return hits.withColumnRenamed("query_id", "user_id")

@@ -3,8 +3,8 @@
 A query's candidates are the catalog rows whose key it hit. Its priors come from those rows alone, so a
 product's score depends on the query. Distance and hit count only decide who takes part.
 
-Catalog keys may repeat any number of times. Rows with the same key and rating figures therefore travel
-as one row with a count of ``copies``, and are told apart only once the ranking is known.
+Rows with the same key and rating figures travel as one (see :mod:`shelfrank.operators.figures`), and are
+told apart only once the ranking is known.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import PRIOR_QUANTILE, TOP_PRODUCTS
-from shelfrank.functions.ratings import best_first, finite
+from shelfrank.functions.ratings import best_first
 from shelfrank.operators.columns import lower_case_names
+from shelfrank.operators.figures import catalog_figures, figure_columns
 from shelfrank.operators.joins import Lookup
-from shelfrank.operators.ordering import number_within_groups, top_rows, total_before
+from shelfrank.operators.ordering import first_per_group, number_within_groups, top_rows, total_before
 from shelfrank.operators.ranking import SCORE, score_column
 
 PER_QUERY = ("query_id",)
@@ -37,20 +38,16 @@ def hit_products(hits: DataFrame) -> DataFrame:
     )
 
 
-def candidate_rows(keys: DataFrame, products: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """Join ``keys`` to the catalog's rating figures, and ``also`` to further columns of it.
-
-    Keys without a catalog row drop out.
-    """
-    figures = products.groupBy(*_figures(), *also).agg(F.count("*").alias("copies"))
-    return keys.join(figures, "parent_asin")
+def candidate_rows(hits: DataFrame, figures: DataFrame) -> DataFrame:
+    """:func:`hit_products` joined to the catalog's ``figures``. Keys without a catalog row drop out."""
+    return hit_products(hits).join(figures, "parent_asin")
 
 
 def candidate_priors(quantile: float = PRIOR_QUANTILE) -> dict[str, Column]:
     """The aggregates that give the priors of one query's candidate rows."""
     return {
-        "prior_rating": F.percentile("average_rating", quantile, F.col("copies")),
-        "prior_weight": F.percentile("rating_number", 0.5, F.col("copies")),
+        "prior_rating": F.percentile("average_rating", quantile, F.col("rating_weight")),
+        "prior_weight": F.percentile("rating_number", 0.5, F.col("count_weight")),
     }
 
 
@@ -67,15 +64,23 @@ def best_candidates(
     scored: DataFrame, n: int = TOP_PRODUCTS, by: Sequence[str] = PER_QUERY, first_by: Sequence[Column] = ()
 ) -> DataFrame:
     """Each query's ``n`` best candidates, ranked from 1. ``first_by`` takes precedence over the score."""
-    copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(n))))
-    return top_rows(scored.withColumn("copy", copy), by, [*first_by, *_order()], n).drop("copy", "copies")
+    order = [*first_by, *_order()]
+    placed = first_per_group(scored, by, order, n).withColumn("_ahead", total_before("copies", by, order))
+    ahead = F.col("_ahead")
+    ranks = F.sequence(ahead + 1, F.least(ahead + F.col("copies"), F.lit(n))).cast("array<int>")
+    return placed.where(ahead < n).withColumn("rank", F.explode(ranks)).drop("_ahead")
 
 
 def recommend(
     hits: DataFrame, products: DataFrame, n: int = TOP_PRODUCTS, quantile: float = PRIOR_QUANTILE
 ) -> DataFrame:
     """The key and score of the ``n`` best products behind each query's hits."""
-    scored = score_candidates(candidate_rows(hit_products(hits), products), quantile=quantile)
+    return recommend_by_figures(hits, catalog_figures(products), n, quantile)
+
+
+def recommend_by_figures(hits: DataFrame, figures: DataFrame, n: int, quantile: float) -> DataFrame:
+    """:func:`recommend`, from a catalog that has been reduced to its figures already."""
+    scored = score_candidates(candidate_rows(hits, figures), quantile=quantile)
     return best_candidates(scored, n).select(*RECOMMENDATION_COLUMNS)
 
 
@@ -87,8 +92,8 @@ def recommend_catalog_rows(
     The ranking reads three catalog columns. The wide ones are fetched by key afterwards.
     """
     products = lower_case_names(products)
-    figures = F.struct(*_figures()).alias("_figures")
-    scored = score_candidates(candidate_rows(hit_products(hits), products), quantile=quantile)
+    figures = F.struct(*figure_columns()).alias("_figures")
+    scored = score_candidates(candidate_rows(hits, catalog_figures(products)), quantile=quantile)
     placed = scored.select(
         "query_id", SCORE, figures, total_before("copies", PER_QUERY, _order()).alias("_ahead")
     )
@@ -117,14 +122,6 @@ def rank_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _figures() -> list[Column]:
-    return [
-        F.col("parent_asin"),
-        finite(F.col("average_rating")).alias("average_rating"),
-        F.col("rating_number"),
-    ]
-
-
 def _order() -> list[Column]:
     return [
         best_first(SCORE),

@@ -25,10 +25,14 @@ class Lookup:
         self.rows, size = materialize_measured(rows, F.sum(_bytes_of(F.struct("*"), rows.schema)))
         self.is_small = (size or 0) <= max_broadcast_bytes(rows.sparkSession)
 
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
     def joined_to(self, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
         """``table.join(lookup, on, how)``, for an inner, left, left_semi or left_anti join."""
         if self.is_small:
-            return table.join(F.broadcast(self.rows), on, how)
+            return table.join(self.hinted(), on, how)
         keys_suffice = how in ("left_semi", "left_anti")
         return salted_join(table, self.rows.select(on).distinct() if keys_suffice else self.rows, on, how)
 
@@ -38,6 +42,11 @@ def join_lookup(table: DataFrame, lookup: DataFrame, on: str, how: str = "inner"
     return Lookup(lookup).joined_to(table, on, how)
 
 
+def join_on_id(table: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """:func:`join_lookup` for a column that is unique in ``table``, where there is nothing to salt."""
+    return table.join(Lookup(lookup).hinted(), on, how)
+
+
 def fetch_columns(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
     """Left-join ``rows`` to a far larger ``table`` with unique keys.
 

@@ -19,7 +19,8 @@ from shelfrank.operators.candidates import (
     recommend,
     score_candidates,
 )
-from shelfrank.operators.joins import fetch_columns, join_lookup
+from shelfrank.operators.figures import catalog_figures
+from shelfrank.operators.joins import fetch_columns, join_on_id
 from shelfrank.operators.ranking import SCORE
 from shelfrank.operators.records import accepted_records
 from shelfrank.plans._inputs import (
@@ -116,7 +117,7 @@ def recommend_from_positive_reviews(spark: SparkSession, data_dir: str) -> DataF
     """Give each query vector its five best products, from verified reviews of four stars or more."""
     data = Dataset(spark, data_dir)
     praise = data["reviews"].where(is_favourable(F.col("rating")) & F.col("verified_purchase"))
-    vectors = join_lookup(data["review_vectors"], praise.select("review_id"), "review_id", "left_semi")
+    vectors = join_on_id(data["review_vectors"], praise.select("review_id"), "review_id", "left_semi")
     return recommend(nearest_neighbors(data["query_vectors"], vectors), data["products"])
 
 
@@ -134,7 +135,7 @@ def neighbor_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each query vector's priors and five best products for 10 to 2,000 reviews, from one search."""
     data, widest = Dataset(spark, data_dir), Search(k=max(SWEPT_NEIGHBOR_COUNTS))
     hits = nearest_neighbors(data["query_vectors"], data["review_vectors"], widest)
-    candidates = candidate_rows(hit_products(hits), data["products"])
+    candidates = candidate_rows(hits, catalog_figures(data["products"]))
     per_k = candidates.withColumn("k", F.explode(F.lit(list(SWEPT_NEIGHBOR_COUNTS))))
     by = ["query_id", "k"]
     best = best_candidates(score_candidates(per_k.where(F.col("first_rank") <= F.col("k")), by), by=by)
@@ -151,4 +152,4 @@ def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candidates(data: Dataset) -> DataFrame:
-    return candidate_rows(hit_products(query_vector_hits(data)), data["products"])
+    return candidate_rows(query_vector_hits(data), catalog_figures(data["products"]))

@@ -9,7 +9,7 @@ from shelfrank.functions.ranges import in_range
 from shelfrank.functions.text import has_text
 from shelfrank.functions.vectors import is_usable
 from shelfrank.operators.catalog import product_wording
-from shelfrank.operators.joins import fetch_columns, join_lookup
+from shelfrank.operators.joins import fetch_columns, join_lookup, join_on_id
 from shelfrank.plans._inputs import (
     LOADED_BATCHES,
     exact_recommender,
@@ -18,7 +18,7 @@ from shelfrank.plans._inputs import (
     usable_query_ids,
 )
 from shelfrank.search.evaluation import hit_overlap
-from shelfrank.search.neighbors import nearest_neighbors, neighbors_within
+from shelfrank.search.neighbors import merge_hits, nearest_neighbors, neighbors_within
 from shelfrank.search.refinement import diverse_products, refine_by_feedback
 from shelfrank.search.rules import Search
 from shelfrank.sources.dataset import Dataset
@@ -80,8 +80,10 @@ def partial_store_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many of each query's reviews and products a search of batches 0 to 9 alone still finds."""
     data = Dataset(spark, data_dir)
     loaded = in_range(F.col("review_id"), LOADED_BATCHES.start * BATCH_ROWS, LOADED_BATCHES.stop * BATCH_ROWS)
-    partial = nearest_neighbors(data["query_vectors"], data["review_vectors"].where(loaded))
-    overlap = hit_overlap(usable_query_ids(data), query_vector_hits(data), partial)
+    queries, vectors = data["query_vectors"], data["review_vectors"]
+    partial = materialize(nearest_neighbors(queries, vectors.where(loaded)))
+    full = merge_hits(partial, nearest_neighbors(queries, vectors.where(~loaded)))
+    overlap = hit_overlap(usable_query_ids(data), full, partial)
     return overlap.withColumnsRenamed({"hit_count": "full_hits", "product_count": "full_products"})
 
 
@@ -91,8 +93,8 @@ def encoder_change_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = token_encoder(data)
     texts = data["reviews"].select("review_id", "parent_asin", "text").where(has_text(F.col("text")))
     vectors = data["review_vectors"].drop("parent_asin").where(is_usable(F.col("embedding")))
-    as_stored = join_lookup(vectors, texts.drop("text"), "review_id")
-    in_store = join_lookup(spread(texts), vectors.select("review_id"), "review_id", "left_semi")
+    as_stored = join_on_id(vectors, texts.drop("text"), "review_id")
+    in_store = join_on_id(spread(texts), vectors.select("review_id"), "review_id", "left_semi")
 
     queries = materialize(encoder.encode(data["search_queries"].select("query_id", "text")))
     before = nearest_neighbors(queries, as_stored)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import normalized
 from shelfrank.jobs import embedding
-from shelfrank.operators.joins import join_lookup
+from shelfrank.operators.joins import join_on_id
 from shelfrank.operators.pooling import typical_and_unusual, unit_mean_vectors
 from shelfrank.operators.vector_health import audit_store, validity_by_batch
 from shelfrank.plans._inputs import LOADED_BATCHES, empty_store, stored, token_encoder, working_store
@@ -51,7 +51,7 @@ def repair_vector_store(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = working_store(data)
     encoded = embedding.repair_store(data["reviews"], token_encoder(data), store)
-    marked = join_lookup(store.read(), encoded.withColumn("reused", F.lit(False)), "review_id", "left")
+    marked = join_on_id(store.read(), encoded.withColumn("reused", F.lit(False)), "review_id", "left")
     return marked.drop("batch").fillna({"reused": True})
 
 

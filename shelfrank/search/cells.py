@@ -11,18 +11,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 from shelfrank.blocks import list_array, packed_array, read_blocks, squared_lengths
 from shelfrank.execution import materialize, materialize_counted, spread
 from shelfrank.functions.ranges import integer_array
+from shelfrank.operators.joins import join_on_id
 from shelfrank.operators.ordering import first_per_group
 from shelfrank.operators.packing import pack_vectors
 from shelfrank.schemas import concat_schemas, struct_of
 from shelfrank.search.clustering import assign_cells, centres_table, first_distinct_vectors, refine_centres
-from shelfrank.search.neighbors import nearest_neighbors
+from shelfrank.search.neighbors import nearest_neighbors, with_spare_hits
 from shelfrank.search.rules import Search
 
 MAX_CELLS = 16_384  # bounds the centres that every task receives
@@ -33,8 +34,7 @@ _ZONE_ROWS = 32_768
 _MIN_PROBES = 10
 _MIN_ROWS_PER_HIT = 7
 _PAIRS_PER_PRODUCT = 2**21
-_USUAL_K = 10  # stands in for a k that differs from query to query
-_MAX_PROBED_K = 256  # a query that wants more hits than this is searched exactly
+_MAX_PROBED_SPARE = 256  # a query with more exclusions than this is searched exactly
 
 
 @dataclass(frozen=True)
@@ -60,13 +60,12 @@ class CellLayout:
         zones = np.repeat(np.arange(len(groups), dtype=np.int32), [len(group) for group in groups])
         return cls(np.concatenate(groups), zones)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        centres_table(spark, self.centres, zone=self.zones).write.parquet(path)
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        return centres_table(spark, self.centres, zone=self.zones)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CellLayout":
-        stored = spark.read.schema("cell int, zone int, embedding array<float>").parquet(path)
-        table = stored.toArrow().sort_by("cell")
+    def from_table(cls, centres: DataFrame) -> "CellLayout":
+        table = centres.toArrow().sort_by("cell")
         return cls(np.stack(table["embedding"].to_numpy()), table["zone"].to_numpy())
 
     def default_probes(self, k: int) -> int:
@@ -102,56 +101,49 @@ class CellLayout:
 
 
 def approximate_neighbors(
-    queries: DataFrame, items: DataFrame, search: Search, exact_pairs: int = EXACT_PAIRS
+    queries: DataFrame | None,
+    items: DataFrame,
+    search: Search,
+    excluded: DataFrame | None = None,
+    exact_pairs: int = EXACT_PAIRS,
 ) -> DataFrame:
-    """Like :func:`nearest_neighbors`, for two tables that are both too large to compare in full.
+    """Like :func:`nearest_neighbors`, for two tables that may both be too large to compare in full.
 
     Distances are true and every query gets all its ``k`` hits, but a few of the nearest may be missed.
+    Without ``queries``, every item is a query under its own id.
     """
-    queries, query_count = materialize_counted(pack_vectors(queries, search.dimension))
     items, item_count = materialize_counted(pack_vectors(items, search.dimension))
-    return _search_stored(queries, query_count, items, item_count, search, exact_pairs)
-
+    if queries is None:
+        queries, query_count = items.withColumn("query_id", F.col(search.item_id)), item_count
+    else:
+        queries, query_count = materialize_counted(pack_vectors(queries, search.dimension))
+    if query_count * item_count <= exact_pairs:
+        return nearest_neighbors(queries, spread(items), search, excluded, query_count)
 
-def approximate_self_neighbors(items: DataFrame, search: Search, exact_pairs: int = EXACT_PAIRS) -> DataFrame:
-    """Like :func:`approximate_neighbors`, with every item as a query under its own id."""
-    items, count = materialize_counted(pack_vectors(items, search.dimension))
-    queries = items.withColumn("query_id", F.col(search.item_id))
-    return _search_stored(queries, count, items, count, search, exact_pairs)
+    probing, most_hits = spread(queries), search.k
+    if excluded is not None:
+        probing = with_spare_hits(probing, excluded).where(F.col("spare") <= _MAX_PROBED_SPARE)
+        most_hits += _MAX_PROBED_SPARE
+    reachable, count = materialize_counted(_without_surplus_copies(items, search, most_hits))
+    layout = CellLayout.train(reachable, count, search.item_id, search.dimension)
+    routed = layout.route(probing, layout.default_probes(search.k))
+    hits = nearest_neighbors(routed, materialize(layout.place(reachable)), search, excluded, query_count)
+    return complete_short_lists(hits, queries, items, search, excluded)
 
 
-def complete_short_lists(hits: DataFrame, queries: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    """Search exactly for those ``queries`` whose cells did not hold ``k`` hits."""
+def complete_short_lists(
+    hits: DataFrame, queries: DataFrame, items: DataFrame, search: Search, excluded: DataFrame | None = None
+) -> DataFrame:
+    """Search exactly for those ``queries`` that have fewer than ``k`` hits from their cells."""
     hits = materialize(hits)
-    found = hits.groupBy("query_id").agg(F.count("*").alias("_found"))
-    counted = queries.drop("embedding").join(found, "query_id", "left")
-    lacking = counted.where(F.coalesce("_found", F.lit(0)) < _wanted(search))
-    short, count = materialize_counted(lacking.select("query_id"))
+    served = hits.where(F.col("rank") == search.k).select("query_id")
+    short, count = materialize_counted(queries.select("query_id").join(served, "query_id", "left_anti"))
     if not count:
         return hits
-    exact = nearest_neighbors(queries.join(short, "query_id", "left_semi"), items, search)
+    exact = nearest_neighbors(join_on_id(queries, short, "query_id", "left_semi"), items, search, excluded, count)
     return hits.join(short, "query_id", "left_anti").unionByName(exact)
 
 
-def _search_stored(
-    queries: DataFrame, query_count: int, items: DataFrame, item_count: int, search: Search, exact_pairs: int
-) -> DataFrame:
-    if query_count * item_count <= exact_pairs:
-        return nearest_neighbors(queries, items, search, query_count)
-    fixed_k = isinstance(search.k, int)
-    most = search.k if fixed_k else _MAX_PROBED_K
-    reachable, count = materialize_counted(_without_surplus_copies(items, search, most))
-    layout = CellLayout.train(reachable, count, search.item_id, search.dimension)
-    probing = spread(queries.where(_wanted(search) <= most))
-    routed = layout.route(probing, layout.default_probes(search.k if fixed_k else _USUAL_K))
-    hits = nearest_neighbors(routed, materialize(layout.place(reachable)), search, query_count)
-    return complete_short_lists(hits, queries, items, search)
-
-
-def _wanted(search: Search) -> Column:
-    return F.col(search.k) if isinstance(search.k, str) else F.lit(search.k)
-
-
 def _without_surplus_copies(items: DataFrame, search: Search, k: int) -> DataFrame:
     """Leave out those copies of a vector that no query can hit, because ``k`` others always come first.
 

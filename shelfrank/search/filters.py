@@ -6,7 +6,7 @@ filter passes everything, a null value fails a filter that is set, and NaN count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.blocks import equal_pairs
@@ -15,9 +15,9 @@ from shelfrank.operators.candidates import (
     RECOMMENDATION_COLUMNS,
     best_candidates,
     candidate_rows,
-    hit_products,
     score_candidates,
 )
+from shelfrank.operators.figures import catalog_figures
 from shelfrank.operators.joins import join_lookup
 from shelfrank.schemas import REVIEW_VECTORS
 from shelfrank.search.neighbors import nearest_neighbors
@@ -25,15 +25,28 @@ from shelfrank.search.rules import Search
 
 
 def filtered_hits(
-    queries: DataFrame, vectors: DataFrame, products: DataFrame, k: int = NEIGHBORS, dimension: int = DIMENSION
+    queries: DataFrame,
+    vectors: DataFrame,
+    products: DataFrame,
+    k: int = NEIGHBORS,
+    dimension: int = DIMENSION,
 ) -> DataFrame:
     """Each query's ``k`` nearest reviews among those of products with a row that passes its filters.
 
-    One scan serves all queries: each vector carries its product's lowest price in each of its categories.
+    One scan serves all queries. Each vector carries its product's *offers*: the lowest price in each
+    category that some query names, and under a null category the lowest price of all.
     """
-    offers = products.groupBy("parent_asin", "main_category").agg(F.min(_known("price")).alias("price"))
-    by_price = Window.partitionBy("parent_asin").orderBy(F.asc_nulls_last("price"), "main_category")
-    offers = offers.withColumn("cheapest", F.row_number().over(by_price) == 1)
+    category = F.explode(F.array("main_category", F.lit(None))).alias("main_category")
+    listed = products.select("parent_asin", category, _known("price").alias("price"))
+    # Inside a struct, null equals null.
+    scope = F.struct("main_category").alias("scope")
+    offers = (
+        join_lookup(listed.select("*", scope), queries.select(scope).distinct(), "scope", "left_semi")
+        .groupBy("parent_asin", "main_category")
+        .agg(F.min("price").alias("price"))
+        .groupBy("parent_asin")
+        .agg(F.collect_list(F.struct("main_category", "price")).alias("offers"))
+    )
     items = join_lookup(vectors.select(REVIEW_VECTORS.names), offers, "parent_asin")
     asking = queries.select("query_id", "main_category", _known("max_price").alias("max_price"), "embedding")
     hits = nearest_neighbors(asking, items, Search(k=k, allowed=_passes_filters, dimension=dimension))
@@ -52,10 +65,11 @@ def recommend_filtered(
     filters = queries.select(
         "query_id", F.col("main_category").alias("wanted_category"), _known("max_price").alias("max_price")
     )
-    keys = hit_products(filtered_hits(queries, vectors, products, k, dimension)).join(filters, "query_id")
+    hits = filtered_hits(queries, vectors, products, k, dimension)
+    candidates = candidate_rows(hits, catalog_figures(products, also=["main_category", "price"]))
     in_category = F.col("wanted_category").isNull() | (F.col("main_category") == F.col("wanted_category"))
     affordable = F.col("max_price").isNull() | (_known("price") <= F.col("max_price"))
-    eligible = candidate_rows(keys, products, also=["main_category", "price"]).where(in_category & affordable)
+    eligible = candidates.join(filters, "query_id").where(in_category & affordable)
     return best_candidates(score_candidates(eligible), n).select(*RECOMMENDATION_COLUMNS)
 
 
@@ -63,10 +77,11 @@ def _known(column: str) -> Column:
     return F.nanvl(F.col(column).cast("double"), F.lit(None))
 
 
-def _passes_filters(queries: pa.Table, offers: pa.Table) -> np.ndarray:
-    """Which offer stands for its review: the one in the query's category, or without one the cheapest."""
-    any_category = queries["main_category"].is_null().to_numpy()[:, None]
-    same_category = equal_pairs(queries["main_category"], offers["main_category"])
+def _passes_filters(queries: pa.Table, items: pa.Table) -> np.ndarray:
+    """Whether an item has an offer in the query's category, null for null, that is within its price."""
+    lists = items["offers"].combine_chunks()
+    offers, counts = pa.Table.from_struct_array(lists.flatten()), lists.value_lengths().to_numpy()
     limit = queries["max_price"].to_numpy()[:, None]
     affordable = np.isnan(limit) | (offers["price"].to_numpy() <= limit)
-    return np.where(any_category, offers["cheapest"].to_numpy(), same_category) & affordable
+    suitable = equal_pairs(queries["main_category"], offers["main_category"]) & affordable
+    return np.logical_or.reduceat(suitable, np.cumsum(counts) - counts, axis=1)

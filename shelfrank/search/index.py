@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.defaults import DIMENSION, NEIGHBORS
 from shelfrank.execution import materialize_counted
-from shelfrank.operators.joins import join_lookup
+from shelfrank.operators.joins import join_on_id
 from shelfrank.schemas import REVIEW_VECTORS
 from shelfrank.search.cells import CellLayout, complete_short_lists
 from shelfrank.search.neighbors import nearest_neighbors
@@ -26,6 +26,7 @@ from shelfrank.search.rules import Search
 from shelfrank.session import unique_name
 from shelfrank.sources import filesystem
 from shelfrank.sources.parquet import PACKED_VECTOR_FORMAT
+from shelfrank.sources.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
 
@@ -38,29 +39,33 @@ class VectorIndex:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._centres = VersionedTable(spark, f"{path}/centres")
 
     @classmethod
     def build(cls, vectors: DataFrame, path: str, dimension: int = DIMENSION) -> "VectorIndex":
         """Lay out cells for ``vectors`` and store all the usable ones in a new index."""
         index = cls(vectors.sparkSession, path)
+        if index.exists():
+            raise FileExistsError(f"There is an index at {path} already")
         layout = CellLayout.train(vectors, vectors.count(), "review_id", dimension)
-        layout.save(index.spark, f"{path}/centres")
+        filesystem.make_folder(index.spark, f"{path}/entries")
+        index._centres.replace(layout.to_table(index.spark))
         index._append(vectors, layout)
         _log.info("Built an index of %d cells at %s", len(layout.centres), path)
         return index
 
     def exists(self) -> bool:
-        """Whether a build got as far as storing entries. :meth:`add` completes one that stopped there."""
-        return filesystem.exists(self.spark, f"{self.path}/entries")
+        """Whether a build has stored its cells. :meth:`add` completes one that stopped after that."""
+        return self._centres.exists()
 
     @cached_property
     def layout(self) -> CellLayout:
-        return CellLayout.load(self.spark, f"{self.path}/centres")
+        return CellLayout.from_table(self._centres.read())
 
     def add(self, vectors: DataFrame) -> None:
         """Index the usable vectors of reviews that are not in the index yet."""
         new_ids = vectors.select("review_id").join(self.entries(), "review_id", "left_anti")
-        self._append(join_lookup(vectors, new_ids, "review_id", "left_semi"), self.layout)
+        self._append(join_on_id(vectors, new_ids, "review_id", "left_semi"), self.layout)
 
     def remove(self, review_ids: DataFrame) -> None:
         """Take the given reviews out of all later searches."""
@@ -84,7 +89,7 @@ class VectorIndex:
         search = Search(k=k, dimension=self.layout.centres.shape[1])
         routed, count = materialize_counted(self.layout.route(queries, probes or self.layout.default_probes(k)))
         entries = self.entries().drop("addition")
-        hits = nearest_neighbors(routed, entries, search, count)
+        hits = nearest_neighbors(routed, entries, search, query_count=count)
         return complete_short_lists(hits, routed.drop("cells", "zones"), entries, search)
 
     def _append(self, vectors: DataFrame, layout: CellLayout) -> None:

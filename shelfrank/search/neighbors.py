@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructType
 
 from shelfrank.blocks import BLOCK_ROWS, SEARCH_BLOCK_ROWS, Block, read_blocks, to_block
-from shelfrank.defaults import DIMENSION
-from shelfrank.execution import collect_if_small, materialize, spread
+from shelfrank.defaults import DIMENSION, NEIGHBORS
+from shelfrank.execution import collect_if_small, materialize
 from shelfrank.functions.ranges import is_among
+from shelfrank.operators.joins import join_on_id
 from shelfrank.operators.ordering import first_per_group, top_rows
 from shelfrank.operators.packing import of_dimension, pack_vectors
 from shelfrank.schemas import concat_schemas, struct_of
@@ -33,26 +34,51 @@ from shelfrank.search.tiles import map_tiles
 _TASK_QUERIES = 32_768  # most queries that one task works on
 _TASK_HIT_BYTES = 128 * 2**20  # memory that a task's hits may take
 _HIT_BYTES = 64
-_BUSY_QUERIES = 1024  # with this many queries, comparing an item costs far more than moving it
+_MANY_QUERIES = 256
 _MAX_SCAN_TASKS = 20_000  # bounds the hits that are ranked per query, however large the store is
 
 _ROUTING_COLUMNS = ("zone", "cell")
 
 
 def nearest_neighbors(
-    queries: DataFrame, items: DataFrame, search: Search = Search(), query_count: int = 0
+    queries: DataFrame,
+    items: DataFrame,
+    search: Search = Search(),
+    excluded: DataFrame | None = None,
+    query_count: int = 0,
 ) -> DataFrame:
     """Each query's nearest items: ``query_id``, ``rank`` from 1, the item's columns and ``distance``.
 
-    A caller that knows the ``query_count`` can pass it, which spares a vain attempt to fetch too many.
+    ``excluded`` lists distinct pairs of a ``query_id`` and an item id that must not be hits. A caller that
+    knows the ``query_count`` can pass it, which spares a vain attempt to fetch too many queries.
     """
-    hits = _task_hits(queries, items, search, query_count)
+    if excluded is None:
+        hits = _task_hits(queries, items, search, query_count)
+    else:
+        found = _task_hits(with_spare_hits(queries, excluded), items, search, query_count)
+        hits = found.join(excluded, ["query_id", search.item_id], "left_anti").select(found.columns)
     order = ["distance", search.item_id]
     if search.one_per:
         hits = first_per_group(hits.repartition("query_id"), ["query_id", search.one_per], order)
-    k = F.col(search.k) if isinstance(search.k, str) else search.k
-    others = [name for name in hits.columns if name not in _carried_query_columns(search)]
-    return top_rows(hits, ["query_id"], order, k).select("query_id", "rank", *others)
+    return top_rows(hits, ["query_id"], order, search.k).select("query_id", "rank", *hits.columns[1:])
+
+
+def with_spare_hits(queries: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Let each query keep one ``spare`` hit per excluded pair, so that ``k`` remain once those are removed.
+
+    This way a task needs a count for a query, and never the list of its exclusions, however long.
+    Queries that have their count already are left alone.
+    """
+    if "spare" in queries.columns:
+        return queries
+    counts = excluded.groupBy("query_id").agg(F.count("*").alias("spare"))
+    return join_on_id(queries, counts, "query_id", "left").fillna({"spare": 0})
+
+
+def merge_hits(hits: DataFrame, more_hits: DataFrame, k: int = NEIGHBORS) -> DataFrame:
+    """The hits of a search over two sets of reviews, from the hits in each. Repeated hits count once."""
+    both = hits.unionByName(more_hits).drop("rank").repartition("query_id").distinct()
+    return top_rows(both, ["query_id"], ["distance", "review_id"], k).select(hits.columns)
 
 
 def neighbors_within(
@@ -62,14 +88,10 @@ def neighbors_within(
     return _task_hits(queries, items, Search(k=None, radius=radius, dimension=dimension))
 
 
-def _carried_query_columns(search: Search) -> list[str]:
-    return ["query_id", search.k] if isinstance(search.k, str) else ["query_id"]
-
-
 def _task_hits(queries: DataFrame, items: DataFrame, search: Search, query_count: int = 0) -> DataFrame:
     queries = of_dimension(queries, search.dimension)
     schema = concat_schemas(
-        queries.select(*_carried_query_columns(search)).schema,
+        queries.select("query_id").schema,
         items.drop("embedding", *_ROUTING_COLUMNS).schema,
         struct_of(embedding=BinaryType()) if search.keep_vectors else StructType(),
         struct_of(distance=DoubleType()),
@@ -84,16 +106,14 @@ def _task_hits(queries: DataFrame, items: DataFrame, search: Search, query_count
 
 def _queries_per_task(search: Search) -> int:
     hit_bytes = _HIT_BYTES + (4 * search.dimension if search.keep_vectors else 0)
-    hits_per_query = search.k if isinstance(search.k, int) else 1
-    return max(1, min(_TASK_QUERIES, _TASK_HIT_BYTES // (hits_per_query * hit_bytes)))
+    return max(1, min(_TASK_QUERIES, _TASK_HIT_BYTES // ((search.k or 1) * hit_bytes)))
 
 
 def _named_hits(
     queries: Block, items: Iterable[Block], search: Search, columns: list[str]
 ) -> Iterator[pa.RecordBatch]:
     for hits in find_hits(queries, items, search):
-        for name in _carried_query_columns(search):
-            hits = hits.append_column(name, queries.rows[name].take(hits["_query"]))
+        hits = hits.append_column("query_id", queries.rows["query_id"].take(hits["_query"]))
         yield from pa.table({name: hits[name] for name in columns}).to_batches(max_chunksize=65_536)
 
 
@@ -101,13 +121,11 @@ def _search_by_broadcast(queries: Block, items: DataFrame, search: Search, schem
     if "cells" in queries.rows.column_names:
         for column, visited in (("zone", "zones"), ("cell", "cells")):
             items = items.where(is_among(column, pc.list_flatten(queries.rows[visited]).unique().to_pylist()))
-    busy = len(queries) >= _BUSY_QUERIES
-    if busy:
-        items = spread(items)
+    block_rows = SEARCH_BLOCK_ROWS if len(queries) >= _MANY_QUERIES else BLOCK_ROWS
     shared, columns = items.sparkSession.sparkContext.broadcast((queries.rows, queries.matrix)), schema.names
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = read_blocks(batches, search.dimension, SEARCH_BLOCK_ROWS if busy else BLOCK_ROWS)
+        blocks = read_blocks(batches, search.dimension, block_rows)
         return _named_hits(Block(*shared.value), blocks, search, columns)
 
     return of_dimension(items, search.dimension).coalesce(_MAX_SCAN_TASKS).mapInArrow(scan, schema)

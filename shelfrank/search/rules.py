@@ -18,7 +18,7 @@ class Search:
     """The rules of a search by squared Euclidean distance.
 
     Attributes:
-        k: Hits per query: a number, the name of a query column that holds one, or ``None`` for no limit.
+        k: Hits per query, or ``None`` for no limit.
         radius: The largest distance of a hit.
         item_id: The item column that breaks ties in distance, lowest first.
         one_per: An item column; a query hits only the nearest item for each of its values.
@@ -28,7 +28,7 @@ class Search:
         dimension: Vectors without exactly this many finite values take no part, on either side.
     """
 
-    k: int | str | None = NEIGHBORS
+    k: int | None = NEIGHBORS
     radius: float = math.inf
     item_id: str = "review_id"
     one_per: str | None = None
@@ -38,7 +38,7 @@ class Search:
     dimension: int = DIMENSION
 
     def __post_init__(self) -> None:
-        if isinstance(self.k, int) and self.k < 1:
+        if self.k is not None and self.k < 1:
             raise ValueError(f"k must be at least 1, not {self.k}")
         if self.k is None and (self.radius == math.inf or self.one_per):
             raise ValueError("A search without k needs a radius, and cannot use one_per")

@@ -30,7 +30,10 @@ _SINGLE_PRECISION_LIMIT = 1e30  # squared lengths beyond this could overflow a 3
 
 
 def find_hits(queries: Block, items: Iterable[Block], search: Search) -> Iterator[pa.Table]:
-    """The hits among ``items``: item columns, ``distance``, and the query's position as ``_query``."""
+    """The hits among ``items``: item columns, ``distance``, and the query's position as ``_query``.
+
+    A query may name the ``cells`` that it visits, and a number of ``spare`` hits to keep beyond ``k``.
+    """
     shortlist = _Shortlist(queries, search)
     for block in items:
         for pairs in shortlist.near_pairs(block):
@@ -58,8 +61,8 @@ class _Shortlist:
         self.hits: pa.Table | None = None
         self.reach = np.full(len(queries), float(search.radius))
         self.lengths = squared_lengths(queries.matrix)
-        per_query = isinstance(search.k, str)
-        self.wanted = queries.column(search.k) if per_query else np.full(len(queries), search.k or 2**31)
+        spare = queries.column("spare") if "spare" in queries.rows.column_names else 0
+        self.wanted = np.full(len(queries), search.k or 2**31) + spare
         self.visitors = _visitors_by_cell(queries) if "cells" in queries.rows.column_names else None
 
     def near_pairs(self, items: Block) -> Iterator[pa.Table]:

@@ -41,16 +41,17 @@ def map_tiles(
     grids, tile_count = _grids(queries, items, slice_queries)
     first, height, width = F.col("_first_tile"), F.col("_query_slices"), F.col("_item_slices")
 
-    def dealt(side: DataFrame, name: str, tiles: Column) -> DataFrame:
-        in_grid = side.join(F.broadcast(grids), "zone")
+    def dealt(side: DataFrame, name: str, own_slice: Column, tiles: Column) -> DataFrame:
+        in_grid = side.join(F.broadcast(grids), "zone").withColumn("_slice", own_slice)
         return in_grid.select(F.explode(tiles).alias("tile"), F.struct(*side.columns).alias(name))
 
     row = F.pmod(F.hash("query_id"), height)
-    column = F.pmod(F.hash(*items.columns), width)
-    along_row = F.sequence(first + row * width, first + (row + 1) * width - 1)
-    down_column = F.sequence(first + column, first + height * width - 1, width)
-    both = dealt(queries, "query", along_row).unionByName(
-        dealt(pack_vectors(items, dimension), "item", down_column), allowMissingColumns=True
+    column = F.pmod(F.hash(*items.drop("embedding").columns, F.spark_partition_id()), width)
+    own = F.col("_slice")
+    along_row = F.sequence(first + own * width, first + (own + 1) * width - 1)
+    down_column = F.sequence(first + own, first + height * width - 1, width)
+    both = dealt(queries, "query", row, along_row).unionByName(
+        dealt(pack_vectors(items, dimension), "item", column, down_column), allowMissingColumns=True
     )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

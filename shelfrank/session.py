@@ -25,7 +25,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings. Results do not depend on them."""
+    """Start or join a session with the recommended settings. The jobs also run in any other."""
     builder = SparkSession.builder.appName("shelfrank")
     if master is not None:
         builder = builder.master(master)

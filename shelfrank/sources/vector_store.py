@@ -20,6 +20,11 @@ from shelfrank.sources import filesystem
 _log = logging.getLogger(__name__)
 
 _LABEL = "id_range"
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    # Row groups of about 12 MB let several tasks share the reading of one batch.
+    "parquet.block.row.count.limit": "8192",
+}
 
 
 def read_vectors(spark: SparkSession, path: str) -> DataFrame:
@@ -89,10 +94,11 @@ class VectorStore:
         rows = vectors.select(REVIEW_VECTORS.names).observe(
             seen, F.count("*").alias("rows"), F.collect_set(self.batch_of()).alias("batches")
         )
-        writer = rows.withColumn(_LABEL, batch_label(self.batch_of(), self.batch_rows)).write
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(_LABEL).parquet(self.path)
-        _log.info("Wrote %d vectors in %d batches to %s", seen.get["rows"], len(seen.get["batches"]), self.path)
-        return seen.get["rows"], set(seen.get["batches"])
+        labelled = rows.withColumn(_LABEL, batch_label(self.batch_of(), self.batch_rows))
+        labelled.write.mode(mode).options(**_WRITE_OPTIONS).partitionBy(_LABEL).parquet(self.path)
+        count, batches = seen.get["rows"], set(seen.get["batches"])
+        _log.info("Wrote %d vectors in %d batches to %s", count, len(batches), self.path)
+        return count, batches
 
     def _scan(self, batches: Collection[int] | None = None) -> DataFrame:
         schema = concat_schemas(REVIEW_VECTORS, struct_of(**{_LABEL: StringType()}))

@@ -8,10 +8,9 @@ from shelfrank.defaults import DIMENSION, NEIGHBORS, TOP_PRODUCTS
 from shelfrank.execution import materialize
 from shelfrank.jobs.recommend import Recommender
 from shelfrank.operators.candidates import recommend
-from shelfrank.operators.ordering import top_rows
 from shelfrank.operators.ranking import SCORE
 from shelfrank.schemas import REVIEW_VECTORS
-from shelfrank.search.neighbors import nearest_neighbors
+from shelfrank.search.neighbors import merge_hits, nearest_neighbors
 from shelfrank.search.rules import Search
 from shelfrank.sources.versioned import VersionedTable
 from shelfrank.streaming.outputs import AppendLog
@@ -67,10 +66,7 @@ class StandingSearches:
 
     def process(self, vectors: DataFrame, micro_batch: int) -> None:
         hits = nearest_neighbors(self.queries, vectors, self.search)
-        if self.hits.exists():
-            both = hits.unionByName(self.hits.read()).drop("rank").distinct()
-            hits = top_rows(both, ["query_id"], ["distance", "review_id"], self.search.k)
-        self.hits.replace(hits)
+        self.hits.replace(merge_hits(hits, self.hits.read(), self.search.k) if self.hits.exists() else hits)
 
         hits = self.hits.read()
         cutoffs = hits.groupBy("query_id").agg(F.max("distance").alias("cutoff_distance"))

@@ -121,8 +121,8 @@ def test_an_extended_index_has_the_late_reviews_and_not_the_withdrawn(spark, dat
 
 
 def test_adding_and_removing_only_append(spark, tmp_path):
-    points = clustered_points(400)
-    everything = vectors(spark, [(place, "p", point) for place, point in enumerate(points.tolist())] + [(999, "p", None)])
+    points = [*clustered_points(400).tolist(), None]
+    everything = vectors(spark, [(place, "p", point) for place, point in enumerate(points)])
     index = VectorIndex.build(everything.where("review_id < 300"), str(tmp_path), dimension=8)
     first_files = set(data_files(tmp_path))
 

@@ -6,7 +6,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
-from pyspark.sql import functions as F
 
 from shelfrank import schemas
 from shelfrank.blocks import Block
@@ -122,11 +121,13 @@ def test_one_product_cannot_crowd_out_the_others(spark, request, in_tiles):
     assert_rows(hits.select("query_id", "rank", "review_id"), expected)
 
 
-def test_each_query_can_ask_for_its_own_number_of_hits(spark, either_plan):
-    items, queries = clustered_points(100), clustered_points(4, seed=1)
-    asking = query_vectors(spark, queries.tolist()).withColumn("wanted", 1 + 40 * F.col("query_id"))
-    hits = nearest_neighbors(asking, numbered(spark, items), Search(k="wanted", dimension=8))
-    expected = [hit for hit in brute_force_hits(queries, items, 100) if hit[1] <= 1 + 40 * hit[0]]
+def test_a_query_gets_its_hits_however_many_items_are_excluded(spark, either_plan):
+    items, queries = clustered_points(100), clustered_points(5, seed=1)
+    ranked = brute_force_hits(queries, items, 100)
+    excluded = table(spark, "query_id long, review_id long", [(q, r) for q, rank, r, _ in ranked if rank <= 33 * q])
+    asking, store = query_vectors(spark, queries.tolist()), numbered(spark, items)
+    hits = nearest_neighbors(asking, store, Search(k=3, dimension=8), excluded)
+    expected = [(q, rank - 33 * q, r, distance) for q, rank, r, distance in ranked if 0 < rank - 33 * q <= 3]
     assert_rows(hits.drop("parent_asin"), expected)
 
 

@@ -7,7 +7,13 @@ import pandas as pd
 import pytest
 
 from shelfrank.operators import review_ratings
-from shelfrank.operators.candidates import rank_changes, recommend, recommend_catalog_rows
+from shelfrank.operators.candidates import (
+    rank_changes,
+    recommend,
+    recommend_by_figures,
+    recommend_catalog_rows,
+)
+from shelfrank.operators.figures import condensed_figures
 from shelfrank.operators.ranking import SCORE, best_per_group, rank_table
 from tests import builders
 from tests.builders import NAN, products, table
@@ -83,6 +89,24 @@ def test_candidate_ranking_matches_pandas(spark, messy_catalog, either_plan):
     assert_rows(recommend(hits, catalog).drop("query_id"), expected[:5])
 
 
+@pytest.mark.parametrize("fewest_votes", [0, -40])
+def test_condensing_a_catalog_changes_no_recommendation(spark, fewest_votes):
+    random = np.random.default_rng(6)
+
+    def rows_for(key, count):
+        ratings = random.choice([*np.arange(10, 51) / 10, NAN, None], count)
+        return [(key, *figures) for figures in zip(ratings, random.choice([*range(fewest_votes, 90), None], count))]
+
+    sizes = {"hot": 6000, "warm": 70, **{f"p{place}": 1 + place % 4 for place in range(30)}}
+    catalog = products(spark, [row for key, count in sizes.items() for row in rows_for(key, count)])
+    often = ["hot"] * 10 + ["warm"] * 10 + list(sizes)
+    hits = hits_on(spark, *(random.choice(often, random.integers(1, 9)).tolist() for _ in range(200)))
+
+    figures = condensed_figures(catalog, k=8, n=5, quantile=0.25)
+    assert_rows(recommend_by_figures(hits, figures, 5, 0.25), rows_of(recommend(hits, catalog)))
+    assert (figures.where("parent_asin = 'hot'").count() < 300) == (fewest_votes == 0)
+
+
 def test_priors_come_from_each_querys_own_candidates(spark):
     found = recommend(hits_on(spark, "abcd", "aaa", [None, "unlisted"]), products(spark, FOUR), n=1)
     assert_rows(found, [(0, *FOUR_RANKED[0]), (1, 1, "a", 5.0)])

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfrank.jobs import deliveries
@@ -12,7 +13,7 @@ from shelfrank.operators.columns import column_fill, rename_by_position
 from shelfrank.schemas import PRODUCTS
 from shelfrank.session import unique_name
 from shelfrank.sources import filesystem, versioned
-from shelfrank.sources.product_table import ProductTable
+from shelfrank.sources.product_table import ProductTable, export_over_jdbc
 from shelfrank.sources.versioned import VersionedTable
 from tests.builders import NAN, lines, products, reviews, table
 from tests.helpers import assert_rows, plan_of, rows_of
@@ -105,6 +106,13 @@ def test_a_key_list_reaches_the_files(published):
     assert "PushedFilters: [In(parent_asin, [a,b])]" in plan_of(published.lookup(["a", "b"]), "formatted")
 
 
+def test_the_jdbc_writer_is_handed_only_scalar_columns(spark, monkeypatch):
+    handed = []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *arguments, **options: handed.append(writer._df))
+    export_over_jdbc(products(spark, CATALOG), "jdbc:example", "products", {})
+    assert {data_type for _, data_type in handed[0].dtypes} == {"string", "double", "bigint"}
+
+
 def test_renaming_needs_one_name_per_column(spark):
     with pytest.raises(ValueError, match="1 names for 2 columns"):
         rename_by_position(table(spark, PAIR, []), ["only"])
@@ -136,8 +144,8 @@ def test_merging_products(spark, published, tmp_path, crash_before_commit):
 
 @pytest.mark.parametrize("compact", [True, False])
 def test_merging_reviews(spark, tmp_path, compact):
-    just_before_1970 = datetime(1969, 12, 31, 23, 59, 59, 999_500, tzinfo=UTC)
-    staged = [(3, "u", "p", just_before_1970, "old"), (5, "u", "p", just_before_1970, "old"), (8, "v", "p", None, "old")]
+    before_1970 = datetime(1969, 12, 31, 23, 59, 59, 999_500, tzinfo=UTC)
+    staged = [(3, "u", "p", before_1970, "old"), (5, "u", "p", before_1970, "old"), (8, "v", "p", None, "old")]
     initial = reviews(spark, "review_id user_id parent_asin posted_at title", [*staged, (9, None, None, None, "old")])
     stored = deliveries.open_review_table(spark, str(tmp_path / "table"), initial)
     resent = {"user_id": "u", "parent_asin": "p", "timestamp": -1}

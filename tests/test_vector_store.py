@@ -67,7 +67,7 @@ def test_loading_checks_only_length_and_opens_only_its_batches(spark, store):
 def test_resuming_rebuilds_batches_whose_ids_differ(spark, store):
     store.append(vectors(spark, [(1, "a", None), (11, "a", OLD), (21, "a", OLD), (41, "a", OLD)]))
     before = files_by_label(store)
-    texts = reviews(spark, COLUMNS, [(1, "a", "soap"), (11, "a", "soap"), (12, "a", ""), (22, "a", "x"), (31, "a", "x")])
+    texts = reviews(spark, COLUMNS, [(1, "a", "x"), (11, "a", "x"), (12, "a", ""), (22, "a", "x"), (31, "a", "x")])
 
     report = embedding.resume_embedding(texts, toy_encoder(spark), store).drop("first_id", "last_id")
     expected = [(0, False, 1, 1, 1), (1, True, 1, 2, 1), (2, True, 1, 1, 0), (3, True, 0, 1, 0), (4, True, 1, 0, 0)]
