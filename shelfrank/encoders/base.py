@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.blocks import list_array, unit_rows
 from shelfrank.defaults import DIMENSION
 from shelfrank.schemas import VECTOR
+from shelfrank.tasks import BatchFunction, map_column
 
 # Takes texts, none of them empty, and returns one row of numbers for each.
 SentenceModel = Callable[[list[str]], np.ndarray]
@@ -52,13 +53,9 @@ class ModelEncoder:
         return with_embedding(rows, embed, F.nullif("text", F.lit("")))
 
 
-def with_embedding(
-    rows: DataFrame, embed: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], argument: Column
-) -> DataFrame:
+def with_embedding(rows: DataFrame, embed: BatchFunction[pa.Array], argument: Column) -> DataFrame:
     """Replace ``text`` by the vectors that ``embed`` makes of batches of ``argument``."""
-    # Otherwise the optimizer would run the encoder a second time for any later filter on its result.
-    function = F.arrow_udf(embed, VECTOR).asNondeterministic()
-    return rows.withColumn("embedding", function(argument)).drop("text")
+    return rows.withColumn("embedding", map_column(argument, embed, VECTOR)).drop("text")
 
 
 def unit_vector_array(matrix: np.ndarray, present: np.ndarray) -> pa.Array:

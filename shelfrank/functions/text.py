@@ -17,7 +17,7 @@ def words(text: Column) -> Column:
 
 
 def digest(text: Column) -> Column:
-    """A short key that stands for a text of any length."""
+    """A short key that stands for a text or binary value of any length."""
     return F.unhex(F.sha2(text, 256))
 
 

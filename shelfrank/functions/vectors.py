@@ -1,5 +1,7 @@
 """Validity, length and distance of vectors."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.blocks import list_array, squared_lengths, to_matrix, unit_rows
 from shelfrank.defaults import DIMENSION
+from shelfrank.tasks import map_column
 
 
 def has_dimension(vector: Column, dimension: int = DIMENSION) -> Column:
@@ -51,13 +54,13 @@ def normalized(vector: Column, dimension: int = DIMENSION) -> Column:
     A zero vector stays zero. Both fields are null for a vector that is not usable.
     """
 
-    @F.arrow_udf("norm double, embedding array<float>")
-    def normalize(vectors: pa.Array) -> pa.Array:
-        usable, matrix = to_matrix(vectors, dimension)
-        fields = [_scatter(np.sqrt(squared_lengths(matrix)), usable), list_array(unit_rows(matrix), usable)]
-        return pa.StructArray.from_arrays(fields, ["norm", "embedding"])
+    def normalize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            usable, matrix = to_matrix(vectors, dimension)
+            fields = [_scatter(np.sqrt(squared_lengths(matrix)), usable), list_array(unit_rows(matrix), usable)]
+            yield pa.StructArray.from_arrays(fields, ["norm", "embedding"])
 
-    return normalize(vector)
+    return map_column(vector, normalize, "norm double, embedding array<float>")
 
 
 def _scatter(values: np.ndarray, present: np.ndarray) -> pa.Array:

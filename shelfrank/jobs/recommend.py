@@ -18,8 +18,7 @@ from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.ranking import SCORE
 from shelfrank.schemas import REVIEW_VECTORS
 from shelfrank.search.index import VectorIndex
-from shelfrank.search.neighbors import nearest_neighbors
-from shelfrank.search.rules import Search
+from shelfrank.search.pruning import exact_neighbors
 from shelfrank.sources.product_table import ProductTable
 from shelfrank.sources.vector_store import read_vectors
 
@@ -43,8 +42,7 @@ class Recommender:
         encoded = self.encoder.encode(queries.select("query_id", "text"))
         if isinstance(self.vectors, VectorIndex):
             return self.vectors.search(encoded, self.k)
-        search = Search(k=self.k, dimension=self.encoder.dimension)
-        return nearest_neighbors(encoded, self.vectors.select(REVIEW_VECTORS.names), search)
+        return exact_neighbors(encoded, self.vectors.select(REVIEW_VECTORS.names), self.k, self.encoder.dimension)
 
     def recommend(self, queries: DataFrame, products: DataFrame, n: int | None = TOP_PRODUCTS) -> DataFrame:
         """Each query's ``n`` best rows of ``products``, or all its candidates, with rank and score."""

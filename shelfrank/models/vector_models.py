@@ -15,6 +15,7 @@ from shelfrank.functions.ratings import clip_rating
 from shelfrank.models.linear import LinearMap, fit_ridge
 from shelfrank.schemas import VECTOR, concat_schemas, struct_of
 from shelfrank.sources import filesystem
+from shelfrank.tasks import map_batches
 
 RIDGE_PENALTY = 0.5
 MAX_CATEGORIES = 1024
@@ -31,7 +32,7 @@ def reduce_vectors(vectors: DataFrame, projection: LinearMap) -> DataFrame:
             )
 
     added = struct_of(centered_square=DoubleType(), reduced=VECTOR)
-    return vectors.mapInArrow(project, concat_schemas(vectors.drop("embedding").schema, added))
+    return map_batches(vectors, project, concat_schemas(vectors.drop("embedding").schema, added))
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from shelfrank.blocks import packed_array, read_blocks
 from shelfrank.defaults import DIMENSION
 from shelfrank.functions.vectors import has_dimension
 from shelfrank.schemas import concat_schemas, struct_of
+from shelfrank.tasks import map_batches
 
 
 def pack_vectors(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
@@ -23,7 +24,7 @@ def pack_vectors(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
             yield from block.with_columns(embedding=packed_array(block.matrix))
 
     schema = concat_schemas(vectors.drop("embedding").schema, struct_of(embedding=BinaryType()))
-    return of_dimension(vectors, dimension).mapInArrow(pack, schema)
+    return map_batches(of_dimension(vectors, dimension), pack, schema)
 
 
 def of_dimension(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:

@@ -29,6 +29,7 @@ from shelfrank.functions.vectors import squared_distance
 from shelfrank.operators.joins import join_lookup
 from shelfrank.schemas import VECTOR, struct_of
 from shelfrank.session import max_broadcast_bytes, stage_width
+from shelfrank.tasks import map_batches
 
 # How many of its most frequent keys a task keeps adding to from one block to the next.
 _CARRIED_KEYS = 256
@@ -86,7 +87,7 @@ def sum_matrices(
         )
 
     tasks = 2 * stage_width(spark)
-    partial = rows.coalesce(tasks).mapInArrow(task_total, _schema("row", LongType(), BinaryType()))
+    partial = map_batches(rows.coalesce(tasks), task_total, _schema("row", LongType(), BinaryType()))
     if tasks * shape[0] * width * 8 > max_broadcast_bytes(spark):
         partial = _merge(partial, "row", width, BinaryType(), lambda sums: packed_array(sums.matrix))
     collected = _sum_by_key(to_block(partial.toArrow(), width), "row")
@@ -105,7 +106,7 @@ def _partial_sums(vectors: DataFrame, key: str, dimension: int) -> DataFrame:
 
     keyed = vectors.where(F.col(key).isNotNull())
     counted = keyed.select(key, F.lit(1).cast("long").alias("vector_count"), "embedding")
-    return counted.mapInArrow(add_up, _schema(key, vectors.schema[key].dataType, BinaryType()))
+    return map_batches(counted, add_up, _schema(key, vectors.schema[key].dataType, BinaryType()))
 
 
 def _merge(
@@ -119,7 +120,7 @@ def _merge(
             yield from sums.with_columns(embedding=finish(sums))
 
     ordered = partial.repartition(key).sortWithinPartitions(key)
-    return ordered.mapInArrow(add_up, _schema(key, partial.schema[key].dataType, vector_type))
+    return map_batches(ordered, add_up, _schema(key, partial.schema[key].dataType, vector_type))
 
 
 def _fold(blocks: Iterable[Block], key: str, carry: Callable[[Block], np.ndarray]) -> Iterator[Block]:

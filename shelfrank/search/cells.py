@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 from shelfrank.blocks import list_array, packed_array, read_blocks, squared_lengths
 from shelfrank.execution import materialize, materialize_counted, spread
 from shelfrank.functions.ranges import integer_array
+from shelfrank.functions.text import digest
 from shelfrank.operators.joins import join_on_id
 from shelfrank.operators.ordering import first_per_group
 from shelfrank.operators.packing import pack_vectors
@@ -25,6 +26,7 @@ from shelfrank.schemas import concat_schemas, struct_of
 from shelfrank.search.clustering import assign_cells, centres_table, first_distinct_vectors, refine_centres
 from shelfrank.search.neighbors import nearest_neighbors, with_spare_hits
 from shelfrank.search.rules import Search
+from shelfrank.tasks import map_batches
 
 MAX_CELLS = 16_384  # bounds the centres that every task receives
 EXACT_PAIRS = 10**9  # up to this many queries times items, comparing all is faster than building cells
@@ -45,9 +47,11 @@ class CellLayout:
     zones: np.ndarray
 
     @classmethod
-    def train(cls, vectors: DataFrame, count: int, id_column: str, dimension: int) -> "CellLayout":
+    def train(
+        cls, vectors: DataFrame, count: int, id_column: str, dimension: int, max_cells: int = MAX_CELLS
+    ) -> "CellLayout":
         """Place the cells for a table of about ``count`` vectors, by k-means on a repeatable sample."""
-        cells = min(MAX_CELLS, max(1, math.isqrt(count)))
+        cells = min(max_cells, max(1, math.isqrt(count)))
         luck = F.xxhash64(id_column)
         share = min(1.0, cells * _TRAINING_ROWS_PER_CELL / max(count, 1))
         drawn = vectors.where(F.abs(luck.cast("double")) <= share * 2**63).select(id_column, "embedding")
@@ -95,9 +99,13 @@ class CellLayout:
                     yield from part.with_columns(embedding=packed_array(part.matrix), cells=cells)
 
         added = struct_of(embedding=BinaryType(), cells=ArrayType(IntegerType()))
-        routed = queries.mapInArrow(add_cells, concat_schemas(queries.drop("embedding").schema, added))
+        schema = concat_schemas(queries.drop("embedding").schema, added)
+        return self.with_zones(map_batches(queries, add_cells, schema))
+
+    def with_zones(self, queries: DataFrame) -> DataFrame:
+        """Add the ``zones`` in which each query's ``cells`` lie."""
         zone_of = integer_array(self.zones).cast("array<int>")
-        return routed.withColumn("zones", F.array_distinct(F.transform("cells", lambda cell: zone_of[cell])))
+        return queries.withColumn("zones", F.array_distinct(F.transform("cells", lambda cell: zone_of[cell])))
 
 
 def approximate_neighbors(
@@ -110,7 +118,7 @@ def approximate_neighbors(
     """Like :func:`nearest_neighbors`, for two tables that may both be too large to compare in full.
 
     Distances are true and every query gets all its ``k`` hits, but a few of the nearest may be missed.
-    Without ``queries``, every item is a query under its own id.
+    Item ids must be unique. Without ``queries``, every item is a query under its own id.
     """
     items, item_count = materialize_counted(pack_vectors(items, search.dimension))
     if queries is None:
@@ -124,10 +132,10 @@ def approximate_neighbors(
     if excluded is not None:
         probing = with_spare_hits(probing, excluded).where(F.col("spare") <= _MAX_PROBED_SPARE)
         most_hits += _MAX_PROBED_SPARE
-    reachable, count = materialize_counted(_without_surplus_copies(items, search, most_hits))
-    layout = CellLayout.train(reachable, count, search.item_id, search.dimension)
+    layout = CellLayout.train(items, item_count, search.item_id, search.dimension)
+    members = materialize(layout.place(_without_surplus_copies(items, search, most_hits)))
     routed = layout.route(probing, layout.default_probes(search.k))
-    hits = nearest_neighbors(routed, materialize(layout.place(reachable)), search, excluded, query_count)
+    hits = nearest_neighbors(routed, members, search, excluded, query_count)
     return complete_short_lists(hits, queries, items, search, excluded)
 
 
@@ -152,11 +160,14 @@ def _without_surplus_copies(items: DataFrame, search: Search, k: int) -> DataFra
     """
     if search.allowed or search.one_per:
         return items
+    copies = items.withColumn("embedding", digest(F.col("embedding")))
     if search.differ_in:
         # A query passes over one value, which is thus left with at most half of the 2k copies.
-        items = first_per_group(items, ["embedding", search.differ_in], [search.item_id], k)
+        copies = first_per_group(copies, ["embedding", search.differ_in], [search.item_id], k)
         k *= 2
-    return first_per_group(items, ["embedding"], [search.item_id], k)
+    needed = first_per_group(copies, ["embedding"], [search.item_id], k)
+    surplus = items.select(search.item_id).join(needed, search.item_id, "left_anti")
+    return join_on_id(items, surplus, search.item_id, "left_anti").select(items.columns)
 
 
 def _neighborhoods(centres: np.ndarray, size: int) -> list[np.ndarray]:

@@ -25,6 +25,7 @@ from shelfrank.blocks import (
 from shelfrank.defaults import DIMENSION
 from shelfrank.operators.pooling import sum_matrices
 from shelfrank.schemas import concat_schemas, struct_of
+from shelfrank.tasks import map_batches
 
 _PAIRS_PER_PRODUCT = 2**20
 _ROWS_PER_PRODUCT = 512
@@ -52,7 +53,7 @@ def first_distinct_vectors(
             yield from block.with_columns(embedding=packed_array(block.matrix))
 
     placed = vectors.select(order.cast("long").alias("place"), "embedding")
-    per_task = placed.mapInArrow(firsts_of_task, "place long, embedding binary")
+    per_task = map_batches(placed, firsts_of_task, "place long, embedding binary")
     chosen = per_task.groupBy("embedding").agg(F.min("place").alias("place")).orderBy("place").limit(count)
     return to_block(chosen.toArrow(), dimension).matrix.astype(np.float64)
 
@@ -81,7 +82,7 @@ def assign_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
             yield from block.with_columns(embedding=packed_array(block.matrix), cell=cells, distance=distances)
 
     added = struct_of(embedding=BinaryType(), cell=IntegerType(), distance=DoubleType())
-    return vectors.mapInArrow(assign, concat_schemas(vectors.drop("embedding").schema, added))
+    return map_batches(vectors, assign, concat_schemas(vectors.drop("embedding").schema, added))
 
 
 def centres_table(spark: SparkSession, centres: np.ndarray, **columns: np.ndarray) -> DataFrame:

@@ -21,6 +21,7 @@ from shelfrank.models.linear import LinearMap, fit_principal_directions
 from shelfrank.schemas import REVIEW_VECTORS, concat_schemas, struct_of
 from shelfrank.search.neighbors import nearest_neighbors
 from shelfrank.search.rules import Search
+from shelfrank.tasks import map_batches
 
 _log = logging.getLogger(__name__)
 
@@ -65,7 +66,7 @@ class CompressedStore:
                 points = packed_array(_decode(byte_matrix(batch["code"])))
                 yield batch.drop_columns("code").append_column("embedding", points)
 
-        items = self.codes().mapInArrow(decode, "review_id bigint, parent_asin string, embedding binary")
+        items = map_batches(self.codes(), decode, "review_id bigint, parent_asin string, embedding binary")
         search = Search(k=k, dimension=self.projection.outputs + 2)
         hits = nearest_neighbors(_map_vectors(queries, self.projection, _query_points), items, search)
         return hits.withColumnRenamed("distance", "estimated_distance")
@@ -84,7 +85,7 @@ def _map_vectors(
             yield from block.with_columns(embedding=packed_array(converted))
 
     schema = concat_schemas(vectors.drop("embedding").schema, struct_of(embedding=BinaryType()))
-    return vectors.mapInArrow(project, schema)
+    return map_batches(vectors, project, schema)
 
 
 def _encode(coordinates: np.ndarray, left_out: np.ndarray) -> np.ndarray:

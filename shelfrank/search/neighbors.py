@@ -30,6 +30,7 @@ from shelfrank.schemas import concat_schemas, struct_of
 from shelfrank.search.rules import Search
 from shelfrank.search.shortlist import find_hits
 from shelfrank.search.tiles import map_tiles
+from shelfrank.tasks import map_batches
 
 _TASK_QUERIES = 32_768  # most queries that one task works on
 _TASK_HIT_BYTES = 128 * 2**20  # memory that a task's hits may take
@@ -128,7 +129,7 @@ def _search_by_broadcast(queries: Block, items: DataFrame, search: Search, schem
         blocks = read_blocks(batches, search.dimension, block_rows)
         return _named_hits(Block(*shared.value), blocks, search, columns)
 
-    return of_dimension(items, search.dimension).coalesce(_MAX_SCAN_TASKS).mapInArrow(scan, schema)
+    return map_batches(of_dimension(items, search.dimension).coalesce(_MAX_SCAN_TASKS), scan, schema)
 
 
 def _search_tiles(queries: DataFrame, items: DataFrame, search: Search, schema: StructType) -> DataFrame:

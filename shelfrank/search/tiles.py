@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from shelfrank.blocks import SEARCH_BLOCK_ROWS, Block, concat_blocks, read_blocks
 from shelfrank.operators.packing import pack_vectors
+from shelfrank.tasks import map_batches
 
 TileFunction = Callable[[Block, Iterable[Block]], Iterable[pa.RecordBatch]]
 
@@ -65,10 +66,9 @@ def map_tiles(
 
     tasks = min(max(tile_count, 1), _MAX_TASKS)
     return (
-        both.repartitionById(tasks, F.pmod("tile", F.lit(tasks)).cast("int"))
+        map_batches(both.repartitionById(tasks, F.pmod("tile", F.lit(tasks)).cast("int"))
         .select((2 * F.col("tile") + F.col("item").isNotNull().cast("int")).alias("slot"), "query", "item")
-        .sortWithinPartitions("slot")
-        .mapInArrow(run, schema)
+        .sortWithinPartitions("slot"), run, schema)
     )
 
 

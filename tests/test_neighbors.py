@@ -13,6 +13,7 @@ from shelfrank.operators.packing import pack_vectors
 from shelfrank.search import neighbors, tiles
 from shelfrank.search.filters import filtered_hits, recommend_filtered
 from shelfrank.search.neighbors import nearest_neighbors, neighbors_within
+from shelfrank.search.pruning import pruned_neighbors
 from shelfrank.search.refinement import diverse_products, refine_by_feedback
 from shelfrank.search.rules import Search
 from shelfrank.search.shortlist import find_hits
@@ -73,6 +74,16 @@ def test_search_is_exact_when_a_third_of_the_vectors_are_copies(spark, request,
     assert_rows(hits.drop("parent_asin"), brute_force_hits(queries, items, 12))
 
 
+@pytest.mark.parametrize("k", [3, 400])
+def test_pruning_by_cells_changes_no_hit(spark, either_plan, k):
+    random = np.random.default_rng(7)
+    items = np.vstack([clustered_points(1200), random.normal(0, 2, (300, 8))]).astype("f4")
+    queries = np.vstack([clustered_points(60, seed=1), random.normal(0, 2, (60, 8))]).astype("f4")
+    items[::3] = queries[0] = items[0]
+    hits = pruned_neighbors(query_vectors(spark, [*queries.tolist(), None]), numbered(spark, items), k, dimension=8)
+    assert_rows(hits.drop("parent_asin"), brute_force_hits(queries, items, k))
+
+
 FLOATS = st.floats(width=32, allow_nan=False, allow_infinity=False) | st.sampled_from([0.0, 1.0, 4096.0, 4096.5])
 
 

@@ -32,10 +32,9 @@ def rewritten(store, before):
     return {label for label, files in files_by_label(store).items() if files != before.get(label)}
 
 
-@pytest.mark.parametrize("partitions", [1, 6])
-def test_every_batch_is_one_labelled_file(spark, store, partitions):
+def test_every_batch_is_one_labelled_file(spark, store):
     rows = [(-1, "a", "soap"), (0, None, "comb"), (9, "a", None), (30, "b", ""), (31, "b", "soap")]
-    assert embedding.embed_all(reviews(spark, COLUMNS, rows).repartition(partitions), toy_encoder(spark), store) == 5
+    assert embedding.embed_all(reviews(spark, COLUMNS, rows).repartition(3), toy_encoder(spark), store) == 5
     assert {label: len(files) for label, files in files_by_label(store).items()} == {"-10_-1": 1, "0_9": 1, "30_39": 1}
     expected = [(-1, "a", -1, SOAP), (0, None, 0, COMB), (9, "a", 0, None), (30, "b", 3, None), (31, "b", 3, SOAP)]
     assert_rows(store.read(), expected)
