@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfrank.session import max_broadcast_bytes, shared_folder
+from shelfrank.session import cores, max_broadcast_bytes, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,5 +43,5 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Not meant for a plan with a shuffle, which Spark would have to run to count its partitions.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    width = cores(rows.sparkSession)
+    return rows.repartition(width) if rows.rdd.getNumPartitions() < width else rows

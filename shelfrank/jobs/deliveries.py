@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.execution import materialize, spread
-from shelfrank.jobs.ingest import judge_lines
+from shelfrank.jobs.ingest import parse_delivery
 from shelfrank.operators.joins import Lookup, join_lookup
 from shelfrank.operators.ordering import number_rows
 from shelfrank.operators.records import accepted_records, accepted_reviews, newest_records, rejected_lines
@@ -37,12 +37,12 @@ def merge_reviews(
     ``updated`` under its id, or ids. New ones are ``inserted`` under the next ids, in the order of their
     lines. With ``compact=False`` only these rows are written, which suits a small delivery to a huge table.
     """
-    judged, _ = judge_lines(spread(lines), REVIEW_RECORD)
-    staging_writer(rejected_lines(judged)).save(f"{report_folder}/rejected")
+    parsed, _ = parse_delivery(spread(lines), REVIEW_RECORD)
+    staging_writer(rejected_lines(parsed)).save(f"{report_folder}/rejected")
 
     # Inside a struct, null equals null.
     identity = F.struct("user_id", "parent_asin", "posted_ms").alias("identity")
-    winners = Lookup(newest_records(accepted_reviews(judged).select("*", identity), "identity"))
+    winners = Lookup(newest_records(accepted_reviews(parsed).select("*", identity), "identity"))
     stored = table.read().select("review_id", identity)
     updated = materialize(winners.joined_to(stored, "identity")).withColumn("action", F.lit("updated"))
     unknown = winners.rows.join(updated.select("line_id").distinct(), "line_id", "left_anti")
@@ -56,10 +56,10 @@ def merge_reviews(
 
 def merge_products(table: ProductTable, lines: DataFrame, report_folder: str) -> DataFrame:
     """Merge a catalog delivery, and return the ``parent_asin`` and ``action`` of each key that it wrote."""
-    judged, _ = judge_lines(spread(lines), PRODUCTS, key="parent_asin")
-    staging_writer(rejected_lines(judged)).save(f"{report_folder}/rejected")
+    parsed, _ = parse_delivery(spread(lines), PRODUCTS, key="parent_asin")
+    staging_writer(rejected_lines(parsed)).save(f"{report_folder}/rejected")
 
-    before, records = table.read(), accepted_records(judged)
+    before, records = table.read(), accepted_records(parsed)
     table.publish(apply_product_records(before, records))
     known = before.select("parent_asin", F.lit("updated").alias("action")).distinct()
     delivered = records.select("parent_asin").distinct()

@@ -13,7 +13,7 @@ from shelfrank.operators.joins import join_on_id
 from shelfrank.operators.packing import of_dimension
 from shelfrank.operators.vector_health import match_with_store
 from shelfrank.schemas import REVIEW_VECTORS
-from shelfrank.session import scratch_folder, stage_width
+from shelfrank.session import cores, scratch_folder
 from shelfrank.sources.vector_store import VectorStore
 
 _log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ _log = logging.getLogger(__name__)
 def embed_all(reviews: DataFrame, encoder: Encoder, store: VectorStore) -> int:
     """Encode every review into the store, one file per batch, and count the rows."""
     texts = _texts(reviews)
-    if texts.count() < store.batch_rows * store.spark.sparkContext.defaultParallelism:
+    if texts.count() < store.batch_rows * cores(store.spark):
         return store.replace(encoder.encode(spread(texts)))
     # With enough batches for all cores, each is encoded by the task that writes it. The shuffle then
     # carries texts, which are a tenth the size of their vectors.
@@ -33,7 +33,7 @@ def embed_batches(reviews: DataFrame, encoder: Encoder, store: VectorStore, batc
     """Make the given batches hold exactly their reviews, encoded on all cores, and count the rows."""
     if not batches:
         return 0
-    texts = store.rows_for(_texts(reviews), batches).repartition(stage_width(store.spark), "review_id")
+    texts = store.rows_for(_texts(reviews), batches).repartition(max(cores(store.spark), len(batches)), "review_id")
     return store.replace(encoder.encode(texts), batches)
 
 
@@ -81,10 +81,10 @@ def repair_store(reviews: DataFrame, encoder: Encoder, store: VectorStore) -> Da
 
     if changed:
         keep = (F.col("reviewed") & F.col("usable")).alias("keep")
-        verdicts = edits.select("review_id", keep, F.col("parent_asin").alias("right_asin"))
-        judged = join_on_id(store.read(changed), verdicts, "review_id", "left")
+        decisions = edits.select("review_id", keep, F.col("parent_asin").alias("right_asin"))
+        marked = join_on_id(store.read(changed), decisions, "review_id", "left")
         key = F.when(F.col("keep"), F.col("right_asin")).otherwise(F.col("parent_asin"))
-        reused = judged.where(F.coalesce("keep", F.lit(True))).withColumn("parent_asin", key)
+        reused = marked.where(F.coalesce("keep", F.lit(True))).withColumn("parent_asin", key)
         columns = REVIEW_VECTORS.names
         store.replace(reused.select(columns).union(store.rows_for(fresh, changed).select(columns)), changed)
     return fresh.select("review_id")

@@ -17,7 +17,7 @@ from shelfrank.execution import materialize_measured, spread
 from shelfrank.operators.ordering import number_rows, number_stored_rows
 from shelfrank.operators.records import accepted_records, accepted_reviews, rejected_lines, sort_out
 from shelfrank.schemas import PRODUCTS, REJECTED_LINES, REVIEW_RECORD, REVIEWS, STAGED_REVIEWS, struct_of
-from shelfrank.session import stage_width
+from shelfrank.session import cores
 from shelfrank.sources.parquet import staging_writer, write_shards
 
 _log = logging.getLogger(__name__)
@@ -30,9 +30,9 @@ class LineCounts(NamedTuple):
 
 def stage_products(lines: DataFrame, target: str, schema: StructType = PRODUCTS) -> LineCounts:
     """Stage a catalog delivery under one ``schema``. Repeated lines and keys all stay."""
-    judged, counts = judge_lines(spread(lines), schema)
-    staging_writer(accepted_records(judged)).save(f"{target}/accepted")
-    staging_writer(rejected_lines(judged)).save(f"{target}/rejected")
+    parsed, counts = parse_delivery(spread(lines), schema)
+    staging_writer(accepted_records(parsed)).save(f"{target}/accepted")
+    staging_writer(rejected_lines(parsed)).save(f"{target}/rejected")
     return counts
 
 
@@ -50,20 +50,20 @@ def stage_review_range(
 ) -> LineCounts:
     """Stage consecutive lines of a review delivery, numbering the accepted ones from ``first_row_id``."""
     # Sorting comes before parsing, or the sample that places the range bounds would parse every line too.
-    ranges = lines.repartitionByRange(stage_width(lines.sparkSession), "line_id")
-    judged, counts = judge_lines(ranges.sortWithinPartitions("line_id"), REVIEW_RECORD)
-    numbered = number_stored_rows(accepted_reviews(judged), "row_id", first_row_id)
+    ranges = lines.repartitionByRange(max(cores(lines.sparkSession), lines.rdd.getNumPartitions()), "line_id")
+    parsed, counts = parse_delivery(ranges.sortWithinPartitions("line_id"), REVIEW_RECORD)
+    numbered = number_stored_rows(accepted_reviews(parsed), "row_id", first_row_id)
     write_shards(numbered, "row_id", shard_rows, accepted_path)
-    staging_writer(rejected_lines(judged)).save(rejected_path)
+    staging_writer(rejected_lines(parsed)).save(rejected_path)
     return counts
 
 
-def judge_lines(lines: DataFrame, schema: StructType, key: str | None = None) -> tuple[DataFrame, LineCounts]:
+def parse_delivery(lines: DataFrame, schema: StructType, key: str | None = None) -> tuple[DataFrame, LineCounts]:
     """Parse every line once, into a checkpoint from which accepted and rejected lines can both be read."""
     tally = F.struct(F.count_if(F.col("reason").isNull()), F.count("reason"))
-    judged, counts = materialize_measured(sort_out(lines, schema, key), tally)
+    parsed, counts = materialize_measured(sort_out(lines, schema, key), tally)
     _log.info("Accepted %d lines and set %d aside", *counts)
-    return judged, LineCounts(*counts)
+    return parsed, LineCounts(*counts)
 
 
 def read_staged_products(spark: SparkSession, target: str) -> DataFrame:

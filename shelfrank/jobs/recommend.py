@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.defaults import NEIGHBORS, PRIOR_QUANTILE, TOP_PRODUCTS
 from shelfrank.encoders.base import Encoder
-from shelfrank.execution import materialize_counted
+from shelfrank.execution import materialize, materialize_counted
 from shelfrank.functions.text import digest, has_text
 from shelfrank.functions.vectors import is_usable
 from shelfrank.operators.candidates import recommend_by_figures, recommend_catalog_rows
@@ -50,7 +50,8 @@ class Recommender:
 
     def recommend_from_table(self, queries: DataFrame, table: ProductTable, n: int | None = None) -> DataFrame:
         """:meth:`recommend` with flattened rows that are fetched from a SQL table by key."""
-        return flatten_products(self.recommend(queries, table.read(), n))
+        hits = materialize(self.search(queries))
+        return flatten_products(recommend_catalog_rows(hits, table.lookup(hits), n, self.quantile))
 
     def answer(self, requests: DataFrame, products: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
         """The ``n`` best keys and scores for each distinct ``request_id`` of a search log.

@@ -18,7 +18,7 @@ from shelfrank.sources import filesystem
 from shelfrank.tasks import map_batches
 
 RIDGE_PENALTY = 0.5
-MAX_CATEGORIES = 1024
+MAX_CATEGORIES = 256  # outputs of the category model; a catalog has about a dozen main categories
 
 
 def reduce_vectors(vectors: DataFrame, projection: LinearMap) -> DataFrame:
@@ -73,11 +73,9 @@ class CategoryModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, dimension: int = DIMENSION) -> "CategoryModel":
-        """Learn from rows with an ``embedding`` and one of a few broad values of ``main_category``."""
-        names = examples.select("main_category").dropna().distinct().limit(MAX_CATEGORIES + 1)
-        categories = sorted(row.main_category for row in names.collect())
-        if len(categories) > MAX_CATEGORIES:
-            raise ValueError(f"Cannot learn more than {MAX_CATEGORIES} main categories")
+        """Learn the commonest values of ``main_category`` from rows that have one and an ``embedding``."""
+        counts = examples.groupBy("main_category").count().orderBy(F.desc("count"), "main_category")
+        categories = [row.main_category for row in counts.limit(MAX_CATEGORIES).collect()]
 
         def memberships(block: Block) -> np.ndarray:
             return block.column("main_category")[:, None] == np.array(categories, object)

@@ -22,7 +22,8 @@ class Lookup:
     """A materialized table of measured size, to be joined to larger ones."""
 
     def __init__(self, rows: DataFrame):
-        self.rows, size = materialize_measured(rows, F.sum(_bytes_of(F.struct("*"), rows.schema)))
+        measures = F.struct(F.count("*"), F.sum(_bytes_of(F.struct("*"), rows.schema)))
+        self.rows, (self.count, size) = materialize_measured(rows, measures)
         self.is_small = (size or 0) <= max_broadcast_bytes(rows.sparkSession)
 
     def hinted(self) -> DataFrame:

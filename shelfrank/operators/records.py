@@ -25,8 +25,8 @@ def sort_out(lines: DataFrame, schema: StructType, key: str | None = None) -> Da
     reason = F.when(record.isNull(), F.when(json_object(line).isNull(), NOT_OBJECT).otherwise(WRONG_TYPE))
     if key is not None:
         reason = reason.when(record[key].isNull(), NO_KEY)
-    judged = lines.withColumn("record", parse_record(line, schema)).withColumn("reason", reason)
-    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), line))
+    parsed = lines.withColumn("record", parse_record(line, schema)).withColumn("reason", reason)
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), line))
 
 
 def accepted_records(sorted_out: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfrank.execution import materialize, materialize_counted, spread
 from shelfrank.functions.json_values import json_object, json_type, members
 from shelfrank.operators.ordering import first_rows
 from shelfrank.schemas import struct_of
-from shelfrank.session import stage_width
+from shelfrank.session import cores
 from shelfrank.tasks import map_batches
 
 MAX_SCHEMA_PATHS = 10_000
@@ -161,7 +161,7 @@ def _tally_paths(objects: DataFrame) -> DataFrame:
             }
         )
 
-    lines = objects.select("line").repartition(stage_width(objects.sparkSession))
+    lines = objects.select("line").repartition(cores(objects.sparkSession))
     return map_batches(lines, tally, "path string, steps array<string>, types array<string>, lines bigint")
 
 

@@ -23,9 +23,9 @@ def validity_by_batch(
         "not_unit": F.abs(euclidean_length(vector) - 1) > UNIT_LENGTH_TOLERANCE,
         "sound": F.lit(True),
     }
-    verdict = F.coalesce(*[F.when(applies, name) for name, applies in classes.items()]).alias("verdict")
-    tally = vectors.groupBy(range_number(F.col("review_id"), batch_rows).alias("batch"), verdict).count()
-    counts = [F.sum(F.col("count") * (F.col("verdict") == name).cast("int")).alias(name) for name in classes]
+    condition = F.coalesce(*[F.when(applies, name) for name, applies in classes.items()]).alias("condition")
+    tally = vectors.groupBy(range_number(F.col("review_id"), batch_rows).alias("batch"), condition).count()
+    counts = [F.sum(F.col("count") * (F.col("condition") == name).cast("int")).alias(name) for name in classes]
     return tally.groupBy("batch").agg(F.sum("count").alias("stored_rows"), *counts)
 
 

@@ -8,7 +8,7 @@ from shelfrank.functions.ratings import best_first, is_favourable
 from shelfrank.jobs import recommend as jobs
 from shelfrank.jobs.deliveries import apply_product_records
 from shelfrank.jobs.end_to_end import recommend_from_deliveries
-from shelfrank.jobs.ingest import judge_lines
+from shelfrank.jobs.ingest import parse_delivery
 from shelfrank.operators.candidates import (
     RECOMMENDATION_COLUMNS,
     best_candidates,
@@ -146,8 +146,8 @@ def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which products enter, leave or move in each top five once the catalog delivery is applied."""
     data = Dataset(spark, data_dir)
     hits, products = materialize(query_vector_hits(data)), data["products"]
-    judged, _ = judge_lines(spread(data["product_lines"]), PRODUCTS)
-    refreshed = apply_product_records(products, accepted_records(judged))
+    parsed, _ = parse_delivery(spread(data["product_lines"]), PRODUCTS)
+    refreshed = apply_product_records(products, accepted_records(parsed))
     return rank_changes(recommend(hits, products), recommend(hits, refreshed))
 
 

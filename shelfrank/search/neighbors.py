@@ -33,7 +33,7 @@ from shelfrank.search.tiles import map_tiles
 from shelfrank.tasks import map_batches
 
 _TASK_QUERIES = 32_768  # most queries that one task works on
-_TASK_HIT_BYTES = 128 * 2**20  # memory that a task's hits may take
+_TASK_HIT_BYTES = 256 * 2**20  # memory that a task's hits may take
 _HIT_BYTES = 64
 _MANY_QUERIES = 256
 _MAX_SCAN_TASKS = 20_000  # bounds the hits that are ranked per query, however large the store is

@@ -23,10 +23,10 @@ from shelfrank.search.neighbors import merge_hits, nearest_neighbors
 from shelfrank.search.rules import Search
 from shelfrank.tasks import map_batches
 
-# Laying out cells costs about as much as comparing every vector with this many queries.
-MIN_QUERIES = 8192
+# Laying out cells and searching twice cost about as much as comparing every vector with this many queries.
+MIN_QUERIES = 12_000
 _MIN_VECTORS = 200_000
-_MAX_CELLS = 1024  # bounds the table of margins, which has an entry for every two cells
+_MAX_CELLS = 512  # bounds the table of margins, which has an entry for every two cells
 _FIRST_PROBES = 4
 _ROUNDING_ALLOWANCE = 1e-9
 
@@ -35,7 +35,7 @@ def exact_neighbors(
     queries: DataFrame, vectors: DataFrame, k: int = NEIGHBORS, dimension: int = DIMENSION
 ) -> DataFrame:
     """Each query's ``k`` nearest reviews: by a plain scan, or with pruning if both tables are large."""
-    queries, count = materialize_counted(queries)
+    count = queries.count()
     if count >= MIN_QUERIES and vectors.count() >= _MIN_VECTORS:
         return pruned_neighbors(queries, vectors, k, dimension)
     return nearest_neighbors(queries, vectors, Search(k=k, dimension=dimension), query_count=count)
@@ -48,7 +48,7 @@ def pruned_neighbors(
     search = Search(k=k, dimension=dimension)
     layout = CellLayout.train(vectors, vectors.count(), "review_id", dimension, _MAX_CELLS)
     members = materialize(layout.place(vectors).hint("rebalance", "cell").sortWithinPartitions("cell"))
-    routed, count = materialize_counted(layout.route(spread(queries), _FIRST_PROBES))
+    routed, count = materialize_counted(layout.route(spread(materialize(queries)), _FIRST_PROBES))
     near_hits = materialize(nearest_neighbors(routed, members, search, query_count=count))
 
     radii = near_hits.where(F.col("rank") == k).select("query_id", F.col("distance").alias("radius"))

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from shelfrank.blocks import SEARCH_BLOCK_ROWS, Block, concat_blocks, read_blocks
 from shelfrank.operators.packing import pack_vectors
+from shelfrank.session import cores
 from shelfrank.tasks import map_batches
 
 TileFunction = Callable[[Block, Iterable[Block]], Iterable[pa.RecordBatch]]
@@ -83,7 +84,7 @@ def _grids(queries: DataFrame, items: DataFrame, slice_queries: int) -> tuple[Da
     counted = sides.groupBy("zone").agg(F.count_if("is_query"), F.count_if(~F.col("is_query"))).collect()
     sizes = {zone: (asking, stored) for zone, asking, stored in counted if asking and stored}
 
-    pairs_per_core = sum(map(math.prod, sizes.values())) / spark.sparkContext.defaultParallelism
+    pairs_per_core = sum(map(math.prod, sizes.values())) / cores(spark)
     slice_queries = min(slice_queries, max(_MIN_SLICE_ROWS, math.sqrt(pairs_per_core)))
     slice_items = min(MAX_SLICE_ITEMS, max(_MIN_SLICE_ROWS, pairs_per_core / slice_queries))
     heights = [math.ceil(asking / slice_queries) for asking, _ in sizes.values()]

@@ -64,6 +64,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def stage_width(spark: SparkSession) -> int:
-    """The number of tasks that keeps the session's cores busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The number of tasks that the session is set up to give a stage over a large table."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.catalog import flatten_products
 from shelfrank.operators.columns import rename_by_position
-from shelfrank.operators.joins import join_lookup
+from shelfrank.operators.joins import Lookup
 from shelfrank.schemas import PRODUCTS
 from shelfrank.sources.parquet import STAGING_FORMAT
 from shelfrank.sources.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
 
+MAX_FILTER_KEYS = 200
+
 _KEYED_FORMAT = {
     **STAGING_FORMAT,
     "parquet.bloom.filter.expected.ndv#parent_asin": STAGING_FORMAT["parquet.block.row.count.limit"],
@@ -62,15 +64,18 @@ class ProductTable:
         return self.spark.table(self.name).columns
 
     def lookup(self, keys: DataFrame | Collection[str]) -> DataFrame:
-        """The rows with one of ``keys``: a table with a ``parent_asin``, or a short list.
+        """The rows with one of ``keys``, which is a list or any table with a ``parent_asin``.
 
-        Keys are data and never become SQL text. A list reaches the files, or a JDBC source, as a filter.
+        Keys are data and never become SQL text. A few reach the files, or a JDBC source, as a filter, and
+        more are joined.
         """
         rows = self.read()
-        if not isinstance(keys, DataFrame):
-            return rows.where(F.col("parent_asin").isin(list(keys)))
-        distinct_keys = keys.select("parent_asin").distinct()
-        return join_lookup(rows, distinct_keys, "parent_asin", "left_semi").select(rows.columns)
+        if isinstance(keys, DataFrame):
+            wanted = Lookup(keys.select("parent_asin").distinct())
+            if not wanted.is_small or wanted.count > MAX_FILTER_KEYS:
+                return wanted.joined_to(rows, "parent_asin", "left_semi").select(rows.columns)
+            keys = [key for (key,) in wanted.rows.collect()]
+        return rows.where(F.col("parent_asin").isin(list(keys)))
 
     def _is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.name)

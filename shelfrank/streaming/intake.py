@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StringType
 
 from shelfrank.encoders.base import Encoder
 from shelfrank.execution import spread
-from shelfrank.jobs.ingest import judge_lines
+from shelfrank.jobs.ingest import parse_delivery
 from shelfrank.operators.records import accepted_records, accepted_reviews, newest_records, rejected_lines
 from shelfrank.schemas import (
     PRODUCTS,
@@ -17,6 +17,7 @@ from shelfrank.schemas import (
     concat_schemas,
     struct_of,
 )
+from shelfrank.session import cores
 from shelfrank.sources.vector_store import VectorStore
 from shelfrank.sources.versioned import VersionedTable
 from shelfrank.streaming.outputs import AppendLog
@@ -34,9 +35,9 @@ class ReviewIntake:
         return lines.writeStream.foreachBatch(self.process)
 
     def process(self, lines: DataFrame, micro_batch: int) -> None:
-        judged, _ = judge_lines(spread(lines), REVIEW_RECORD)
-        self.accepted.append(accepted_reviews(judged), micro_batch)
-        self.rejected.append(rejected_lines(judged), micro_batch)
+        parsed, _ = parse_delivery(spread(lines), REVIEW_RECORD)
+        self.accepted.append(accepted_reviews(parsed), micro_batch)
+        self.rejected.append(rejected_lines(parsed), micro_batch)
 
     def result(self) -> DataFrame:
         return self.accepted.read().drop("source_file")
@@ -59,7 +60,7 @@ class VectorIntake:
         touched = reviews.agg(F.collect_set(self.store.batch_of())).first()[0]
         new = reviews.join(self.store.read(touched), "review_id", "left_anti")
         # Ranges of ids keep all cores busy and still leave few files per batch.
-        ranges = new.repartitionByRange(self.store.spark.sparkContext.defaultParallelism, "review_id")
+        ranges = new.repartitionByRange(cores(self.store.spark), "review_id")
         self.store.append(self.encoder.encode(ranges))
 
     def result(self) -> DataFrame:
@@ -82,9 +83,9 @@ class CatalogIntake:
         return lines.writeStream.foreachBatch(self.process)
 
     def process(self, lines: DataFrame, micro_batch: int) -> None:
-        judged, _ = judge_lines(spread(lines), PRODUCTS, key="parent_asin")
-        self.rejected.append(rejected_lines(judged), micro_batch)
-        arrived = newest_records(accepted_records(judged), "parent_asin")
+        parsed, _ = parse_delivery(spread(lines), PRODUCTS, key="parent_asin")
+        self.rejected.append(rejected_lines(parsed), micro_batch)
+        arrived = newest_records(accepted_records(parsed), "parent_asin")
         applied = self.table.read().select("parent_asin", F.col("line_id").alias("applied_line_id")).dropna()
         is_newer = F.col("applied_line_id").isNull() | (F.col("line_id") > F.col("applied_line_id"))
         newer = arrived.join(applied, "parent_asin", "left").where(is_newer)

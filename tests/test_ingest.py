@@ -65,8 +65,8 @@ def every_fourth_broken(count):
 
 
 def test_only_single_conforming_objects_are_accepted(spark):
-    judged = sort_out(lines(spark, ACCEPTED + WRONG_TYPE + NOT_OBJECT), REVIEW_RECORD)
-    reasons = [reason for _, reason in rows_of(judged.select("line_id", "reason"))]
+    parsed = sort_out(lines(spark, ACCEPTED + WRONG_TYPE + NOT_OBJECT), REVIEW_RECORD)
+    reasons = [reason for _, reason in rows_of(parsed.select("line_id", "reason"))]
     expected = dict.fromkeys(ACCEPTED) | dict.fromkeys(WRONG_TYPE, "wrong_type")
     expected |= dict.fromkeys(NOT_OBJECT, "not_object")
     assert dict(zip(expected, reasons, strict=True)) == expected
