@@ -29,6 +29,9 @@ class Block:
     def column(self, name: str) -> np.ndarray:
         return self.rows[name].to_numpy()
 
+    def column_or(self, name: str, default: float) -> np.ndarray | float:
+        return self.column(name) if name in self.rows.column_names else default
+
     def take(self, positions: np.ndarray) -> "Block":
         return Block(self.rows.take(positions), self.matrix[positions])
 

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from shelfrank.defaults import EXPORT_SHARDS, SHARD_ROWS
-from shelfrank.execution import materialize_measured, spread
+from shelfrank.execution import materialize_measured, scan_width, spread
 from shelfrank.operators.ordering import number_rows, number_stored_rows
 from shelfrank.operators.records import accepted_records, accepted_reviews, rejected_lines, sort_out
 from shelfrank.schemas import PRODUCTS, REJECTED_LINES, REVIEW_RECORD, REVIEWS, STAGED_REVIEWS, struct_of
-from shelfrank.session import cores
 from shelfrank.sources.parquet import staging_writer, write_shards
 
 _log = logging.getLogger(__name__)
@@ -50,7 +49,7 @@ def stage_review_range(
 ) -> LineCounts:
     """Stage consecutive lines of a review delivery, numbering the accepted ones from ``first_row_id``."""
     # Sorting comes before parsing, or the sample that places the range bounds would parse every line too.
-    ranges = lines.repartitionByRange(max(cores(lines.sparkSession), lines.rdd.getNumPartitions()), "line_id")
+    ranges = lines.repartitionByRange(scan_width(lines), "line_id")
     parsed, counts = parse_delivery(ranges.sortWithinPartitions("line_id"), REVIEW_RECORD)
     numbered = number_stored_rows(accepted_reviews(parsed), "row_id", first_row_id)
     write_shards(numbered, "row_id", shard_rows, accepted_path)

@@ -15,6 +15,7 @@ from shelfrank.operators.candidates import recommend_by_figures, recommend_catal
 from shelfrank.operators.catalog import flatten_products
 from shelfrank.operators.figures import condensed_figures
 from shelfrank.operators.joins import join_lookup
+from shelfrank.operators.packing import pack_vectors
 from shelfrank.operators.ranking import SCORE
 from shelfrank.schemas import REVIEW_VECTORS
 from shelfrank.search.index import VectorIndex
@@ -39,10 +40,7 @@ class Recommender:
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The nearest reviews of each ``query_id`` and ``text``. Null or empty text hits nothing."""
-        encoded = self.encoder.encode(queries.select("query_id", "text"))
-        if isinstance(self.vectors, VectorIndex):
-            return self.vectors.search(encoded, self.k)
-        return exact_neighbors(encoded, self.vectors.select(REVIEW_VECTORS.names), self.k, self.encoder.dimension)
+        return self._nearest(self.encoder.encode(queries.select("query_id", "text")))
 
     def recommend(self, queries: DataFrame, products: DataFrame, n: int | None = TOP_PRODUCTS) -> DataFrame:
         """Each query's ``n`` best rows of ``products``, or all its candidates, with rank and score."""
@@ -56,15 +54,24 @@ class Recommender:
     def answer(self, requests: DataFrame, products: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
         """The ``n`` best keys and scores for each distinct ``request_id`` of a search log.
 
-        Popular texts recur very often, so each distinct text is searched once, under its digest.
+        Popular texts recur very often, and different spellings share a vector. So each distinct text is
+        encoded once and each distinct vector is searched once.
         """
-        asked = requests.where(has_text(F.col("text"))).withColumn("query_id", digest(F.col("text")))
-        hits = self.search(asked.select("query_id", "text").distinct())
-        figures = condensed_figures(products, self.k, n, self.quantile)
-        answers = recommend_by_figures(hits, figures, n, self.quantile)
-        answered = join_lookup(asked.select("request_id", "query_id").distinct(), answers, "query_id")
+        asked = requests.where(has_text(F.col("text"))).withColumn("text_id", digest(F.col("text")))
+        encoded = pack_vectors(self.encoder.encode(asked.select("text_id", "text").distinct()), self.encoder.dimension)
+        texts = materialize(encoded.withColumn("query_id", digest(F.col("embedding"))))
+
+        hits = self._nearest(texts.select("query_id", "embedding").distinct())
+        answers = recommend_by_figures(hits, condensed_figures(products, self.k, n, self.quantile), n, self.quantile)
+        by_text = join_lookup(texts.drop("embedding"), answers, "query_id").drop("query_id")
+        answered = join_lookup(asked.select("request_id", "text_id").distinct(), by_text, "text_id")
         return answered.select("request_id", "rank", "parent_asin", SCORE)
 
+    def _nearest(self, encoded: DataFrame) -> DataFrame:
+        if isinstance(self.vectors, VectorIndex):
+            return self.vectors.search(encoded, self.k)
+        return exact_neighbors(encoded, self.vectors.select(REVIEW_VECTORS.names), self.k, self.encoder.dimension)
+
 
 def recommend_from_files(
     queries: DataFrame,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.execution import scan_width
 from shelfrank.functions.vectors import normalized
 from shelfrank.jobs import embedding
 from shelfrank.operators.joins import join_on_id
@@ -35,7 +36,8 @@ def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every logged search, and count its words and those that the encoder does not know."""
     data = Dataset(spark, data_dir)
     encoder = token_encoder(data)
-    requests = data["search_requests"].select("request_id", "text").distinct()
+    log = data["search_requests"].select("request_id", "text")
+    requests = log.distinct().repartition(scan_width(log), "request_id")
     counted = requests.join(encoder.count_words(requests, "request_id"), "request_id")
     return encoder.encode(counted).select("request_id", "embedding", "words", "unknown_words")
 

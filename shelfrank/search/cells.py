@@ -130,7 +130,7 @@ def approximate_neighbors(
 
     probing, most_hits = spread(queries), search.k
     if excluded is not None:
-        probing = with_spare_hits(probing, excluded).where(F.col("spare") <= _MAX_PROBED_SPARE)
+        probing = with_spare_hits(probing, excluded).where(F.col("_spare") <= _MAX_PROBED_SPARE)
         most_hits += _MAX_PROBED_SPARE
     layout = CellLayout.train(items, item_count, search.item_id, search.dimension)
     members = materialize(layout.place(_without_surplus_copies(items, search, most_hits)))

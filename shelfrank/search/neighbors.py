@@ -35,7 +35,7 @@ from shelfrank.tasks import map_batches
 _TASK_QUERIES = 32_768  # most queries that one task works on
 _TASK_HIT_BYTES = 256 * 2**20  # memory that a task's hits may take
 _HIT_BYTES = 64
-_MANY_QUERIES = 256
+_MANY_QUERIES = 256  # from here on, merging hits costs enough to call for larger blocks
 _MAX_SCAN_TASKS = 20_000  # bounds the hits that are ranked per query, however large the store is
 
 _ROUTING_COLUMNS = ("zone", "cell")
@@ -65,15 +65,15 @@ def nearest_neighbors(
 
 
 def with_spare_hits(queries: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Let each query keep one ``spare`` hit per excluded pair, so that ``k`` remain once those are removed.
+    """Let each query keep one spare hit per excluded pair, so that ``k`` remain once those are removed.
 
     This way a task needs a count for a query, and never the list of its exclusions, however long.
     Queries that have their count already are left alone.
     """
-    if "spare" in queries.columns:
+    if "_spare" in queries.columns:
         return queries
-    counts = excluded.groupBy("query_id").agg(F.count("*").alias("spare"))
-    return join_on_id(queries, counts, "query_id", "left").fillna({"spare": 0})
+    counts = excluded.groupBy("query_id").agg(F.count("*").alias("_spare"))
+    return join_on_id(queries, counts, "query_id", "left").fillna({"_spare": 0})
 
 
 def merge_hits(hits: DataFrame, more_hits: DataFrame, k: int = NEIGHBORS) -> DataFrame:
@@ -113,9 +113,10 @@ def _queries_per_task(search: Search) -> int:
 def _named_hits(
     queries: Block, items: Iterable[Block], search: Search, columns: list[str]
 ) -> Iterator[pa.RecordBatch]:
+    query_ids = queries.rows["query_id"].combine_chunks()
     for hits in find_hits(queries, items, search):
-        hits = hits.append_column("query_id", queries.rows["query_id"].take(hits["_query"]))
-        yield from pa.table({name: hits[name] for name in columns}).to_batches(max_chunksize=65_536)
+        for batch in hits.to_batches(max_chunksize=SEARCH_BLOCK_ROWS):
+            yield pa.record_batch([query_ids.take(batch["_query"]), *batch.select(columns[1:]).columns], columns)
 
 
 def _search_by_broadcast(queries: Block, items: DataFrame, search: Search, schema: StructType) -> DataFrame:

@@ -51,8 +51,8 @@ def pruned_neighbors(
     routed, count = materialize_counted(layout.route(spread(materialize(queries)), _FIRST_PROBES))
     near_hits = materialize(nearest_neighbors(routed, members, search, query_count=count))
 
-    radii = near_hits.where(F.col("rank") == k).select("query_id", F.col("distance").alias("radius"))
-    bounded = join_on_id(routed.drop("zones"), radii, "query_id", "left").fillna({"radius": float("inf")})
+    radii = near_hits.where(F.col("rank") == k).select("query_id", F.col("distance").alias("_radius"))
+    bounded = join_on_id(routed.drop("zones"), radii, "query_id", "left").fillna({"_radius": float("inf")})
     rerouted = layout.with_zones(_route_within_radius(bounded, layout, _margins(members, layout)))
     return merge_hits(near_hits, nearest_neighbors(rerouted, members, search, query_count=count), k)
 
@@ -82,7 +82,7 @@ def _margins(members: DataFrame, layout: CellLayout) -> np.ndarray:
 
 
 def _route_within_radius(queries: DataFrame, layout: CellLayout, margins: np.ndarray) -> DataFrame:
-    """Replace each query's visited ``cells`` by all others that may have a member within its ``radius``.
+    """Replace each query's visited ``cells`` by all others that may have a member within its ``_radius``.
 
     The difference of the scores for two centres changes by at most twice their distance for each unit
     that a point moves. So a member whose difference is far from the query's is far from the query.
@@ -93,7 +93,7 @@ def _route_within_radius(queries: DataFrame, layout: CellLayout, margins: np.nda
 
     def reroute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in cached_slices(len(batch))):
-            matrix, radius = to_matrix(part["embedding"], centres.shape[1])[1], part["radius"].to_numpy()
+            matrix, radius = to_matrix(part["embedding"], centres.shape[1])[1], part["_radius"].to_numpy()
             scores = _centre_scores(matrix, centres)
             home = scores.argmin(axis=1)
             gap = margins[home] + scores - scores.min(axis=1, keepdims=True)

@@ -32,7 +32,7 @@ _SINGLE_PRECISION_LIMIT = 1e30  # squared lengths beyond this could overflow a 3
 def find_hits(queries: Block, items: Iterable[Block], search: Search) -> Iterator[pa.Table]:
     """The hits among ``items``: item columns, ``distance``, and the query's position as ``_query``.
 
-    A query may name the ``cells`` that it visits, a ``radius`` of its own, and ``spare`` hits to keep beyond ``k``.
+    A query may name the ``cells`` that it visits, a ``_radius`` of its own, and ``_spare`` hits to keep beyond ``k``.
     """
     shortlist = _Shortlist(queries, search)
     for block in items:
@@ -59,11 +59,10 @@ class _Shortlist:
     def __init__(self, queries: Block, search: Search):
         self.queries, self.search = queries, search
         self.hits: pa.Table | None = None
-        own = queries.rows.column_names
-        self.reach = np.full(len(queries), queries.column("radius") if "radius" in own else search.radius, float)
+        self.reach = np.full(len(queries), queries.column_or("_radius", search.radius), float)
+        self.wanted = np.full(len(queries), search.k or 2**31) + queries.column_or("_spare", 0)
         self.lengths = squared_lengths(queries.matrix)
-        self.wanted = np.full(len(queries), search.k or 2**31) + (queries.column("spare") if "spare" in own else 0)
-        self.visitors = _visitors_by_cell(queries) if "cells" in own else None
+        self.visitors = _visitors_by_cell(queries) if "cells" in queries.rows.column_names else None
 
     def near_pairs(self, items: Block) -> Iterator[pa.Table]:
         """The pairs of a query and one of ``items`` that are within reach, with exact distances."""

@@ -23,7 +23,7 @@ from shelfrank.tasks import map_batches
 
 TileFunction = Callable[[Block, Iterable[Block]], Iterable[pa.RecordBatch]]
 
-MAX_SLICE_ITEMS = 262_144
+_MAX_SLICE_ITEMS = 262_144
 _MIN_SLICE_ROWS = 1024
 _MAX_TASKS = 100_000
 
@@ -66,11 +66,10 @@ def map_tiles(
                 yield from function(current[tile], blocks)
 
     tasks = min(max(tile_count, 1), _MAX_TASKS)
-    return (
-        map_batches(both.repartitionById(tasks, F.pmod("tile", F.lit(tasks)).cast("int"))
-        .select((2 * F.col("tile") + F.col("item").isNotNull().cast("int")).alias("slot"), "query", "item")
-        .sortWithinPartitions("slot"), run, schema)
-    )
+    placed = both.repartitionById(tasks, F.pmod("tile", F.lit(tasks)).cast("int"))
+    # One number that sorts each tile's queries just before its items.
+    slot = (2 * F.col("tile") + F.col("item").isNotNull().cast("int")).alias("slot")
+    return map_batches(placed.select(slot, "query", "item").sortWithinPartitions("slot"), run, schema)
 
 
 def _grids(queries: DataFrame, items: DataFrame, slice_queries: int) -> tuple[DataFrame, int]:
@@ -86,7 +85,7 @@ def _grids(queries: DataFrame, items: DataFrame, slice_queries: int) -> tuple[Da
 
     pairs_per_core = sum(map(math.prod, sizes.values())) / cores(spark)
     slice_queries = min(slice_queries, max(_MIN_SLICE_ROWS, math.sqrt(pairs_per_core)))
-    slice_items = min(MAX_SLICE_ITEMS, max(_MIN_SLICE_ROWS, pairs_per_core / slice_queries))
+    slice_items = min(_MAX_SLICE_ITEMS, max(_MIN_SLICE_ROWS, pairs_per_core / slice_queries))
     heights = [math.ceil(asking / slice_queries) for asking, _ in sizes.values()]
     widths = [math.ceil(stored / slice_items) for _, stored in sizes.values()]
     firsts = list(accumulate(map(math.prod, zip(heights, widths)), initial=0))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from shelfrank.session import scratch_folder
+from shelfrank.execution import scan_width
+from shelfrank.session import scratch_folder, session_settings
 from shelfrank.sources import filesystem
 
 
@@ -60,5 +61,7 @@ def replay(table: DataFrame, job: StreamJob, instalments: int = 2) -> DataFrame:
     filesystem.make_folder(spark, inbox)
     for name in sorted(filesystem.names_in(spark, waiting, "instalment=")):
         filesystem.rename(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-        run_stream(job.writer(arriving_files(spark, inbox, table.schema)), f"{folder}/checkpoint")
+        # Adaptive execution cannot resize a stream's state, so it is sized here to fit the table.
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(scan_width(table))}):
+            run_stream(job.writer(arriving_files(spark, inbox, table.schema)), f"{folder}/checkpoint")
     return job.result()

@@ -7,8 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfrank.session import MAX_BROADCAST_SETTING, build_session
-from tests.helpers import session_settings
+from shelfrank.session import MAX_BROADCAST_SETTING, build_session, session_settings
 
 
 @pytest.fixture(scope="session")

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.functions import ranges, ratings, text, times, vectors
+from shelfrank.session import session_settings
 from tests.builders import INF, NAN, table
-from tests.helpers import assert_rows, session_settings
+from tests.helpers import assert_rows
 
 
 def evaluate(spark, data_type, values, function):

@@ -12,10 +12,11 @@ from shelfrank.jobs.resumable_ingest import ResumableIngest
 from shelfrank.operators.records import conformance_report, sort_out
 from shelfrank.operators.schema_profile import infer_schema, profile_paths, schema_drift
 from shelfrank.schemas import PRODUCTS, REVIEW_RECORD
+from shelfrank.session import session_settings
 from shelfrank.sources.lines import read_line_files
 from shelfrank.sources.parquet import staging_writer
 from tests.builders import lines, reviews
-from tests.helpers import assert_rows, data_files, rows_of, session_settings
+from tests.helpers import assert_rows, data_files, rows_of
 
 ACCEPTED = [
     "{}",

@@ -40,7 +40,7 @@ def numbered(spark, points, key=lambda place: "p"):
 @pytest.fixture
 def tiny_tiles(monkeypatch):
     monkeypatch.setattr(neighbors, "_TASK_QUERIES", 7)
-    monkeypatch.setattr(tiles, "MAX_SLICE_ITEMS", 200)
+    monkeypatch.setattr(tiles, "_MAX_SLICE_ITEMS", 200)
 
 
 def test_ties_go_to_the_lower_id_and_damaged_vectors_take_no_part(spark, either_plan):

@@ -8,9 +8,9 @@ from shelfrank.execution import collect_if_small, spread
 from shelfrank.operators.joins import Lookup, fetch_columns, join_lookup, salted_join
 from shelfrank.operators.ordering import first_rows, number_rows, number_within_groups, top_rows
 from shelfrank.operators.quantiles import Quantile, exact_quantiles
-from shelfrank.session import MAX_BROADCAST_SETTING
+from shelfrank.session import MAX_BROADCAST_SETTING, session_settings
 from tests.builders import INF, NAN, table
-from tests.helpers import assert_rows, plan_of, rows_of, session_settings
+from tests.helpers import assert_rows, plan_of, rows_of
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

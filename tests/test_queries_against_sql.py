@@ -6,8 +6,9 @@ from importlib.util import find_spec
 import pytest
 
 from shelfrank.plans.registry import named_queries
+from shelfrank.session import session_settings
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.helpers import assert_same_table, run_sql, session_settings
+from tests.helpers import assert_same_table, run_sql
 
 QUERIES = named_queries()
 
