@@ -33,7 +33,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 _OPTIONS = {
     "--source": dict(required=True, help="input file or folder"),
     "--target": dict(required=True, help="output folder"),
-    "--format": dict(choices=["jsonl", "parquet"], default="jsonl", help="JSON files, or a table of lines"),
+    "--format": dict(default="jsonl", help="jsonl, lines (a Parquet table of them), or a format such as parquet"),
     "--shard-rows": dict(type=int, default=defaults.SHARD_ROWS, help="rows per shard"),
     "--shards": dict(type=int, default=defaults.EXPORT_SHARDS, help="number of shards"),
     "--parts": dict(type=int, help="work in this many parts, and resume after the last finished one"),
@@ -61,7 +61,8 @@ _OPTIONS = {
     "--output": dict(help="new folder for the result as Parquet; without it the first rows are printed"),
     "name": dict(choices=named_queries(), metavar="name", help="see the list-queries command"),
 }
-_ENCODER = "encoder"
+_PRINTED_ROWS = 50
+_ENCODER = "encoder"  # stands for the choice between --model and --token-weights
 _STREAM = ("--inbox", "--target", "--checkpoint", "--interval")
 _RANKING = ("--neighbors", "--results", "--output")
 
@@ -290,6 +291,12 @@ def _stream(spark: SparkSession, args: Namespace, schema: StructType, job: Strea
     return job.result()
 
 
+def _in_rank_order(result: DataFrame) -> DataFrame:
+    """A ranked result sorted by its columns up to ``rank``, which say what is being ranked."""
+    columns = result.columns
+    return result.orderBy(columns[: columns.index("rank") + 1]) if "rank" in columns else result
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfrank", description="Review search and product ranking.")
     parser.add_argument("--master", help="Spark master, if not the configured one")
@@ -322,4 +329,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if result is not None and args.output:
         write_table(result, args.output)
     elif result is not None:
-        result.show(50, truncate=40)
+        _in_rank_order(result).show(_PRINTED_ROWS, truncate=40)

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from shelfrank.defaults import DIMENSION
 from shelfrank.encoders.base import ModelEncoder
+from shelfrank.sources import filesystem
 
 MODEL_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
@@ -24,7 +25,7 @@ def pretrained_encoder(
     spark: SparkSession, model_folder: str, dimension: int = DIMENSION, window_tokens: int = WINDOW_TOKENS
 ) -> ModelEncoder:
     """Ship a model folder from shared storage to every executor, and encode with it there."""
-    model_folder = model_folder.rstrip("/")
+    model_folder = filesystem.qualified(spark, model_folder)
     spark.sparkContext.addFile(model_folder, recursive=True)
     return ModelEncoder(partial(_load_shipped, os.path.basename(model_folder), window_tokens), dimension)
 

@@ -1,8 +1,11 @@
 """Learn token weights from the reviews themselves, by latent semantic analysis (Deerwester et al., 1990).
 
 Words that occur in the same reviews get similar weights. The leading singular directions of the
-review-by-word TF-IDF matrix are found by subspace iteration (Halko et al., 2011). Each iteration is one
-scan of all texts, and no table of word pairs is ever formed.
+review-by-word matrix are found by subspace iteration (Halko et al., 2011). Each iteration is one scan of
+all texts, and no table of word pairs is ever formed.
+
+Reviews are full of stock sentences, so rarity says little about a word. Its *importance* here is how much
+likelier than usual it is in a review once another review of the same product has it.
 """
 
 import logging
@@ -18,6 +21,7 @@ from shelfrank.defaults import DIMENSION
 from shelfrank.encoders.tokens import START_TOKEN, count_tokens, tokens_of, weighted_sums
 from shelfrank.execution import materialize_counted, spread
 from shelfrank.functions.text import has_text
+from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.pooling import sum_matrices
 
 _log = logging.getLogger(__name__)
@@ -25,7 +29,7 @@ _log = logging.getLogger(__name__)
 VOCABULARY_SIZE = 30_000
 MIN_REVIEWS_PER_WORD = 2
 ITERATIONS = 3
-_START_TOKEN_IDF = 0.1  # just enough to give a text of unknown words a direction
+_LEAST_IMPORTANCE = 0.1  # just enough to give a text of stock or unknown words a direction
 
 
 def train_token_weights(
@@ -39,43 +43,57 @@ def train_token_weights(
 
     ``vocabulary_size`` is the size of the model, and bounds all that is collected or sent to tasks.
     """
-    texts = spread(reviews.where(has_text(F.col("text"))).select("text"))
-    documents, count = materialize_counted(texts.select(tokens_of(F.col("text")).alias("tokens")))
-    vocabulary, idf = _vocabulary(documents, count, vocabulary_size)
+    texts = spread(reviews.where(has_text(F.col("text"))).select("parent_asin", "text"))
+    documents, count = materialize_counted(texts.select("parent_asin", tokens_of(F.col("text")).alias("tokens")))
+    vocabulary, importance = _vocabulary(documents, count, vocabulary_size)
 
     rank = min(dimension, len(vocabulary))
     basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(vocabulary), rank))).Q
     strength = np.ones(rank)
     for _ in range(iterations):
-        basis, strength, _ = np.linalg.svd(_times_gram(documents, vocabulary, idf, basis), full_matrices=False)
+        basis, strength, _ = np.linalg.svd(_times_gram(documents, vocabulary, importance, basis), full_matrices=False)
 
     # Strong directions are topics that many reviews share. Stressing them draws related words together.
     emphasis = (strength / strength[0]) ** 0.25 if strength[0] > 0 else 1.0
     weights = np.zeros((len(vocabulary), dimension), np.float32)
-    weights[:, :rank] = idf[:, None] * basis * emphasis
+    weights[:, :rank] = importance[:, None] * basis * emphasis
     _log.info("Learned %d token weights from %d reviews", len(vocabulary), count)
     table = pa.table({"token": vocabulary, "embedding": list_array(weights)})
     return reviews.sparkSession.createDataFrame(table)
 
 
 def _vocabulary(documents: DataFrame, count: int, size: int) -> tuple[pa.Array, np.ndarray]:
-    """The start token and the words in most reviews, with their inverse document frequencies."""
-    used = documents.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count()
-    common = used.where((F.col("count") >= MIN_REVIEWS_PER_WORD) & (F.col("token") != START_TOKEN))
-    chosen = common.orderBy(F.desc("count"), "token").limit(size - 1).toArrow()
-    idf = np.log1p(count / chosen["count"].to_numpy())
-    return pa.array([START_TOKEN, *chosen["token"].to_pylist()]), np.concatenate([[_START_TOKEN_IDF], idf])
-
-
-def _times_gram(documents: DataFrame, vocabulary: pa.Array, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis``, where each row of ``A`` holds one review's TF-IDF values at unit length."""
+    """The start token and the words in most reviews, with their importance."""
+    token = F.explode(F.array_distinct("tokens")).alias("token")
+    uses = documents.select("parent_asin", token).groupBy("parent_asin", "token").agg(F.count("*").alias("uses"))
+    siblings = documents.groupBy("parent_asin").agg((F.count("*") - 1).alias("siblings")).where("siblings > 0")
+
+    # How often a random other review of the same product has the word too, and how often it would by chance.
+    echoed = F.sum(F.col("uses") * (F.col("uses") - 1.0) / F.col("siblings"))
+    expected = F.sum(F.when(F.col("siblings") > 0, F.col("uses"))) / max(count, 1) * F.sum("uses")
+    lift = F.greatest(F.log((echoed + 1) / (expected + 1)), F.lit(0.0))
+    chosen = (
+        join_lookup(uses.where(F.col("token") != START_TOKEN), siblings, "parent_asin", "left")
+        .groupBy("token")
+        .agg(F.sum("uses").alias("reviews"), lift.alias("lift"))
+        .where(F.col("reviews") >= MIN_REVIEWS_PER_WORD)
+        .orderBy(F.desc("reviews"), "token")
+        .limit(size - 1)
+        .toArrow()
+    )
+    importance = _LEAST_IMPORTANCE + np.concatenate([[0], chosen["lift"].to_numpy()])
+    return pa.array([START_TOKEN, *chosen["token"].to_pylist()]), importance
+
+
+def _times_gram(documents: DataFrame, vocabulary: pa.Array, importance: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``A.T @ A @ basis``, where each row of ``A`` holds one review's weighted word counts at unit length."""
     basis = basis.astype(np.float32)
 
     def products(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         total = np.zeros(basis.shape)
         for batch in batches:
             text, token, count = count_tokens(batch["tokens"], vocabulary)
-            value = (1 + np.log(count)) * idf[token]
+            value = (1 + np.log(count)) * importance[token]
             value /= np.sqrt(np.bincount(text, value * value))[text]
             projected = weighted_sums(text, token, value, basis, batch.num_rows)
             order = np.argsort(token, kind="stable")

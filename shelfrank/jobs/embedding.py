@@ -18,15 +18,19 @@ from shelfrank.sources.vector_store import VectorStore
 
 _log = logging.getLogger(__name__)
 
+_MAX_ENCODING_TASKS = 100_000
+
 
 def embed_all(reviews: DataFrame, encoder: Encoder, store: VectorStore) -> int:
     """Encode every review into the store, one file per batch, and count the rows."""
     texts = _texts(reviews)
-    if texts.count() < store.batch_rows * cores(store.spark):
+    full_batches = texts.count() // store.batch_rows
+    if full_batches < cores(store.spark):
         return store.replace(encoder.encode(spread(texts)))
     # With enough batches for all cores, each is encoded by the task that writes it. The shuffle then
     # carries texts, which are a tenth the size of their vectors.
-    return store.replace(encoder.encode(store.gather(texts)), gathered=True)
+    gathered = store.gather(texts, min(full_batches, _MAX_ENCODING_TASKS))
+    return store.replace(encoder.encode(gathered), gathered=True)
 
 
 def embed_batches(reviews: DataFrame, encoder: Encoder, store: VectorStore, batches: Collection[int]) -> int:

@@ -5,13 +5,14 @@ to one row per user and product. After that every step is a join and an aggregat
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.execution import materialize_measured
+from shelfrank.execution import materialize, materialize_measured
 from shelfrank.functions.ratings import clip_rating
-from shelfrank.operators.joins import Lookup, join_lookup
+from shelfrank.operators.joins import Lookup, hot_keys, join_lookup
 from shelfrank.sources import filesystem
 
 ITERATIONS = 10
@@ -40,15 +41,20 @@ class OffsetModel:
         offset = (unexplained / (count + shrinkage)).alias("offset")
         summary = [count.alias("review_count"), (stars / count).alias("mean_rating"), offset]
 
-        def step(with_other_offset: DataFrame, key: str) -> DataFrame:
-            return Lookup(with_other_offset.groupBy(key).agg(offset)).joined_to(pairs, key)
+        @cache
+        def hot(key: str) -> DataFrame:
+            return materialize(hot_keys(pairs, key))
+
+        def pairs_with(offsets: Lookup, key: str) -> DataFrame:
+            return offsets.joined_to(pairs, key, hot=None if offsets.is_small else hot(key))
 
         with_user_offset = pairs.withColumn("offset", F.lit(0.0))
         for _ in range(iterations - 1):
-            with_user_offset = step(step(with_user_offset, "parent_asin"), "user_id")
+            products = Lookup(with_user_offset.groupBy("parent_asin").agg(offset))
+            users = Lookup(pairs_with(products, "parent_asin").groupBy("user_id").agg(offset))
+            with_user_offset = pairs_with(users, "user_id")
         products = Lookup(with_user_offset.groupBy("parent_asin").agg(*summary))
-        users = products.joined_to(pairs, "parent_asin").groupBy("user_id").agg(*summary)
-        return cls(mean, products.rows, users)
+        return cls(mean, products.rows, pairs_with(products, "parent_asin").groupBy("user_id").agg(*summary))
 
     def adjusted_ratings(self) -> DataFrame:
         """Each product's rating as a user of average temper would give it."""

@@ -30,12 +30,15 @@ class Lookup:
         """The rows, marked for broadcast if they are small."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
-    def joined_to(self, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
-        """``table.join(lookup, on, how)``, for an inner, left, left_semi or left_anti join."""
+    def joined_to(self, table: DataFrame, on: str, how: str = "inner", hot: DataFrame | None = None) -> DataFrame:
+        """``table.join(lookup, on, how)``, for an inner, left, left_semi or left_anti join.
+
+        A caller that joins one table many times can pass its :func:`hot_keys`, so they are counted once.
+        """
         if self.is_small:
             return table.join(self.hinted(), on, how)
-        keys_suffice = how in ("left_semi", "left_anti")
-        return salted_join(table, self.rows.select(on).distinct() if keys_suffice else self.rows, on, how)
+        lookup = self.rows.select(on).distinct() if how in ("left_semi", "left_anti") else self.rows
+        return salted_join(table, lookup, on, how, hot_keys(table, on) if hot is None else hot)
 
 
 def join_lookup(table: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -58,26 +61,27 @@ def fetch_columns(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
     return wanted.rows.join(matches, on, "left").select(*rows.columns, *table.drop(on).columns)
 
 
-def salted_join(
-    table: DataFrame, lookup: DataFrame, on: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """A shuffle join that deals each hot key of ``table`` out to several tasks.
-
-    The lookup rows of a hot key are repeated once per task. A row's salt comes from its input
-    partition, which separates exact copies too and does not change when a task is retried.
-    """
-    key_hash = F.xxhash64(on)
-    hot = (
-        table.groupBy(key_hash.alias("_hot"))
+def hot_keys(table: DataFrame, on: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """The hashes of a table's most frequent keys, each with the number of tasks to deal it out to."""
+    return (
+        table.groupBy(F.xxhash64(on).alias("_hot"))
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_hot")
         .limit(_MAX_HOT_KEYS)
     )
+
+
+def salted_join(table: DataFrame, lookup: DataFrame, on: str, how: str, hot: DataFrame) -> DataFrame:
+    """A shuffle join that deals each of the ``hot`` keys of ``table`` out to several tasks.
+
+    The lookup rows of a hot key are repeated once per task. A row's salt comes from its input
+    partition, which separates exact copies too and does not change when a task is retried.
+    """
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hot", key_hash).join(F.broadcast(hot), "_hot", "left")
+        marked = side.withColumn("_hot", F.xxhash64(on)).join(F.broadcast(hot), "_hot", "left")
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
     left = salted(table, F.pmod(F.xxhash64(F.spark_partition_id()), salts))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
@@ -31,6 +31,7 @@ from shelfrank.tasks import map_batches
 MAX_CELLS = 16_384  # bounds the centres that every task receives
 EXACT_PAIRS = 10**9  # up to this many queries times items, comparing all is faster than building cells
 _TRAINING_ROWS_PER_CELL = 64
+_SEED_ROWS_PER_CELL = 8  # enough to find a distinct vector for every cell to start from
 _TRAINING_ITERATIONS = 3
 _ZONE_ROWS = 32_768
 _MIN_PROBES = 10
@@ -53,10 +54,14 @@ class CellLayout:
         """Place the cells for a table of about ``count`` vectors, by k-means on a repeatable sample."""
         cells = min(max_cells, max(1, math.isqrt(count)))
         luck = F.xxhash64(id_column)
-        share = min(1.0, cells * _TRAINING_ROWS_PER_CELL / max(count, 1))
-        drawn = vectors.where(F.abs(luck.cast("double")) <= share * 2**63).select(id_column, "embedding")
-        sample = materialize(pack_vectors(drawn, dimension))
-        start = first_distinct_vectors(sample, luck, cells, dimension).astype(np.float32)
+
+        def drawn(rows_per_cell: int) -> Column:
+            return F.abs(luck.cast("double")) <= 2**63 * cells * rows_per_cell / max(count, 1)
+
+        chosen = vectors.where(drawn(_TRAINING_ROWS_PER_CELL)).select(id_column, "embedding")
+        sample = materialize(pack_vectors(chosen, dimension).hint("rebalance", id_column))
+        seeds = sample.where(drawn(_SEED_ROWS_PER_CELL))
+        start = first_distinct_vectors(seeds, luck, cells, dimension).astype(np.float32)
         if not len(start):
             return cls(np.zeros((1, dimension), np.float32), np.zeros(1, np.int32))
         centres = refine_centres(sample, start, _TRAINING_ITERATIONS)

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, as Spark's readers and writers understand it."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
     """The names in a folder that start with ``prefix``, in any order; none if it does not exist."""
     system, location = _resolve(spark, folder)

@@ -1,33 +1,38 @@
-"""Deliveries of raw records: files of JSON lines."""
+"""Deliveries of raw records, read as numbered JSON lines."""
 
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.execution import materialize
+from shelfrank.functions.text import compact_json
 from shelfrank.operators.joins import join_lookup
 from shelfrank.schemas import LINES
 
 
 def read_delivery(spark: SparkSession, path: str, file_format: str = "jsonl") -> DataFrame:
-    """A delivery as ``line_id``, ``source_file`` and ``line``, from ``jsonl`` files or a ``parquet`` table."""
-    if file_format == "parquet":
+    """A delivery as ``line_id``, ``source_file`` and ``line``.
+
+    ``file_format`` is ``jsonl`` for plain or compressed files of JSON lines, or ``lines`` for a Parquet table
+    that has those three columns. Any other names a Spark file format, whose records each become a line.
+    """
+    if file_format == "lines":
         return spark.read.schema(LINES).parquet(path)
     if file_format == "jsonl":
-        return read_line_files(spark, path)
-    raise ValueError(f"Unknown delivery format: {file_format}")
+        return _numbered_lines(spark.read.option("lineSep", "\n").text(path), F.col("value"))
+    return _numbered_lines(spark.read.load(path, file_format), compact_json(F.struct("*")))
 
 
-def read_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of plain or compressed text files, numbered from 0 by file name and place in the file.
+def _numbered_lines(files: DataFrame, line: Column) -> DataFrame:
+    """Number a file scan's rows from 0 by file name and place in the file.
 
     The numbers do not depend on how Spark splits the files. One count per split is collected to find
     them, and the lines themselves are not sorted.
     """
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    text = spark.read.option("lineSep", "\n").text(path).select(split, F.col("value").alias("line"))
+    spark, text = files.sparkSession, files.select(split, line.alias("line"))
     lines = materialize(text.withColumn("place", F.monotonically_increasing_id()))
 
     sizes = lines.groupBy("split").agg(F.count("*").alias("size"), F.min("place").alias("first_place"))

@@ -10,6 +10,7 @@ from shelfrank.operators.catalog import flatten_products
 from shelfrank.operators.columns import rename_by_position
 from shelfrank.operators.joins import Lookup
 from shelfrank.schemas import PRODUCTS
+from shelfrank.sources import filesystem
 from shelfrank.sources.parquet import STAGING_FORMAT
 from shelfrank.sources.versioned import VersionedTable
 
@@ -86,7 +87,8 @@ class ProductTable:
         check_product_schema(self.spark.table(self.name))
 
     def _point_at_files(self) -> None:
-        folder = self._files.snapshot_folder()
+        # The catalog would take a relative path to start at the warehouse folder.
+        folder = filesystem.qualified(self.spark, self._files.snapshot_folder())
         if self._is_registered():
             self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [self.name, folder])
             self.spark.catalog.refreshTable(self.name)

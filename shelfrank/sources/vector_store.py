@@ -67,9 +67,9 @@ class VectorStore:
         span = rows.where(in_range(F.col("review_id"), start * self.batch_rows, end * self.batch_rows))
         return span.withColumn("_batch", self.batch_of()).where(is_among("_batch", batches)).drop("_batch")
 
-    def gather(self, rows: DataFrame) -> DataFrame:
+    def gather(self, rows: DataFrame, min_partitions: int = 1) -> DataFrame:
         """Bring each batch's rows into one partition, dealing the batches out evenly."""
-        width = stage_width(self.spark)
+        width = max(stage_width(self.spark), min_partitions)
         return rows.repartitionById(width, F.pmod(self.batch_of(), F.lit(width)).cast("int"))
 
     def replace(self, vectors: DataFrame, batches: Collection[int] = (), gathered: bool = False) -> int:

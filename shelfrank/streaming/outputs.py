@@ -8,7 +8,10 @@ from shelfrank.sources.parquet import staging_writer
 
 
 class AppendLog:
-    """Parquet with one folder per micro-batch. A micro-batch that is run again overwrites its own."""
+    """Parquet with one folder per micro-batch. A micro-batch that is run again overwrites its own.
+
+    A new checkpoint numbers its micro-batches from 0 again, so it needs a new ``path`` as well.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark, self.path, self.schema = spark, path, schema

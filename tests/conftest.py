@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfrank.session import MAX_BROADCAST_SETTING, build_session, session_settings
+from shelfrank.session import build_session, session_settings
+from tests.helpers import NO_BROADCAST
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +39,7 @@ def data_dir(data_root: Path) -> str:
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Makes every job take the plan that it would take for tables too large to broadcast."""
-    with session_settings(spark, {MAX_BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NO_BROADCAST):
         yield
 
 

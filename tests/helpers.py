@@ -11,9 +11,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shelfrank.session import MAX_BROADCAST_SETTING
 from shelfrank.sources.dataset import TABLE_SCHEMAS
 
 TOLERANCE = 1e-7
+NO_BROADCAST = {MAX_BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -26,8 +28,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples of plain values, in a fixed order."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    return sorted(zip(*(column.to_pylist() for column in _as_arrow(table).columns)), key=_sort_key)
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
@@ -38,9 +39,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
     assert len(found) == len(wanted)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, scalar types and rows."""
-    table = actual.toArrow()
+    table = _as_arrow(actual)
     assert table.column_names == expected.column_names
     for got, want in zip(table.schema, expected.schema):
         assert pa.types.is_nested(got.type) or got.type == want.type, f"{got} is not {want}"
@@ -57,6 +58,10 @@ def data_files(folder: Path | str) -> list[Path]:
     return sorted(Path(folder).rglob("part-*.parquet"))
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _sort_key(value: Any) -> tuple:
     if value is None:
         return (0,)

@@ -118,7 +118,7 @@ def test_stream_commands(spark, run, read, tmp_path):
     }
     for name, rows in arrivals.items():
         rows.write.parquet(str(tmp_path / name))
-    run("ingest-products --source @lines --format parquet --target @catalog")
+    run("ingest-products --source @lines --format lines --target @catalog")
     catalog = "--products @catalog/accepted"
 
     stream("reviews", "lines")

@@ -10,6 +10,7 @@ from shelfrank.encoders.base import ModelEncoder
 from shelfrank.encoders.pretrained import pretrained_encoder
 from shelfrank.encoders.tokens import START_TOKEN, TokenEncoder
 from shelfrank.encoders.training import train_token_weights
+from shelfrank.sources.dataset import Dataset
 from tests.builders import reviews, table, toy_encoder, unit
 from tests.helpers import assert_rows, plan_of, rows_of
 from tests.onnx_model import write_model
@@ -91,6 +92,20 @@ def test_a_pretrained_model_reads_long_texts_in_windows_and_ignores_padding(spar
     assert_encodes(spark, pretrained_encoder(spark, str(tmp_path), dimension=4, window_tokens=5), expected)
 
 
+def test_learned_weights_place_held_out_reviews_beside_their_own_category(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    categories = data["products"].groupBy("parent_asin").agg(F.min("main_category").alias("category")).dropna()
+    held_out = F.col("review_id") >= 500_000
+    encoder = TokenEncoder(train_token_weights(data["reviews"].where(~held_out)))
+
+    unseen = data["reviews"].where(held_out).join(categories, "parent_asin").select("parent_asin", "category", "text")
+    found = encoder.encode(unseen).dropna().toPandas()
+    matrix, key, category = np.stack(found.embedding), found.parent_asin.to_numpy(), found.category.to_numpy()
+    nearest_of_another_product = np.where(key[:, None] == key, -1, matrix @ matrix.T).argmax(axis=1)
+    by_chance = (found.category.value_counts(normalize=True) ** 2).sum()
+    assert (category[nearest_of_another_product] == category).mean() >= 3 * by_chance
+
+
 def test_learned_weights_bring_unseen_texts_of_one_topic_together(spark):
     random = np.random.default_rng(5)
     topics = [[f"{topic}{place}" for place in range(12)] for topic in ("hair", "skin", "nail")]

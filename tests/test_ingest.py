@@ -13,9 +13,9 @@ from shelfrank.operators.records import conformance_report, sort_out
 from shelfrank.operators.schema_profile import infer_schema, profile_paths, schema_drift
 from shelfrank.schemas import PRODUCTS, REVIEW_RECORD
 from shelfrank.session import session_settings
-from shelfrank.sources.lines import read_line_files
+from shelfrank.sources.lines import read_delivery
 from shelfrank.sources.parquet import staging_writer
-from tests.builders import lines, reviews
+from tests.builders import lines, reviews, table
 from tests.helpers import assert_rows, data_files, rows_of
 
 ACCEPTED = [
@@ -114,7 +114,16 @@ def test_file_lines_are_numbered_the_same_however_they_are_split(spark, tmp_path
     (tmp_path / "2.jsonl.gz").write_bytes(gzip.compress("\n".join(texts[25:30]).encode()))
     (tmp_path / "3.jsonl").write_text("\n".join(texts[30:]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        assert_rows(read_line_files(spark, str(tmp_path)).drop("source_file"), list(enumerate(texts)))
+        assert_rows(read_delivery(spark, str(tmp_path)).drop("source_file"), list(enumerate(texts)))
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_records_in_other_formats_are_held_to_the_same_schema(spark, tmp_path, file_format):
+    records = table(spark, "rating int, text string, channel string", [(5, "b\n", "app"), (None, "a", None)])
+    records.coalesce(1).write.save(str(tmp_path / "raw"), file_format)
+    ingest.stage_reviews(read_delivery(spark, str(tmp_path / "raw"), file_format), str(tmp_path))
+    staged = ingest.read_staged_reviews(spark, str(tmp_path)).select("row_id", "rating", "text", "title")
+    assert_rows(staged, [(0, 5.0, "b\n", None), (1, None, "a", None)])
 
 
 def test_a_resumed_ingest_redoes_only_unfinished_parts(spark, tmp_path, monkeypatch):

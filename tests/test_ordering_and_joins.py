@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.execution import collect_if_small, spread
-from shelfrank.operators.joins import Lookup, fetch_columns, join_lookup, salted_join
+from shelfrank.operators.joins import Lookup, fetch_columns, hot_keys, join_lookup, salted_join
 from shelfrank.operators.ordering import first_rows, number_rows, number_within_groups, top_rows
 from shelfrank.operators.quantiles import Quantile, exact_quantiles
 from shelfrank.session import MAX_BROADCAST_SETTING, session_settings
@@ -82,14 +82,14 @@ def test_salted_and_broadcast_joins_equal_the_plain_join(spark, how):
     skewed = spark.range(0, 300, numPartitions=6).select(key.alias("key"), "id")
     lookup = table(spark, "key long, value string", [(0, "a"), (0, "b"), (4, "c"), (None, "d"), (99, "e")])
     expected = rows_of(skewed.join(lookup, "key", how))
-    assert_rows(salted_join(skewed, lookup, "key", how, rows_per_salt=10), expected)
+    assert_rows(salted_join(skewed, lookup, "key", how, hot_keys(skewed, "key", rows_per_salt=10)), expected)
     assert_rows(join_lookup(skewed, lookup, "key", how), expected)
 
 
 def test_salting_divides_exact_copies_between_tasks(spark, no_broadcast):
     copies = spark.range(0, 3200, numPartitions=32).select((F.col("id") * 0).alias("key"))
     with session_settings(spark, UNCOALESCED):
-        joined = salted_join(copies, table(spark, "key long", [(0,)]), "key", rows_per_salt=100)
+        joined = salted_join(copies, table(spark, "key long", [(0,)]), "key", "inner", hot_keys(copies, "key", 100))
         sizes = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 3200 and max(sizes) <= 1600
 

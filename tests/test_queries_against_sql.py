@@ -1,5 +1,6 @@
 """Every query that has a statement in SQL returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,7 +9,7 @@ import pytest
 from shelfrank.plans.registry import named_queries
 from shelfrank.session import session_settings
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import NO_BROADCAST, assert_same_table, run_sql
 
 QUERIES = named_queries()
 
@@ -21,18 +22,39 @@ def sql_for(name: str) -> str | None:
 WITH_SQL = [name for name in QUERIES if sql_for(name)]
 
 
+def run_selected(request, spark, folder):
+    """The outcome of each query whose test uses the requesting fixture.
+
+    On tables this small a query mostly waits, so several run at once.
+    """
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow(), run_sql(sql_for(name), folder)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def sample_outcomes(request, spark, data_root):
+    return run_selected(request, spark, str(data_root / "sf0.001"))
+
+
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+def awkward_outcomes(request, spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+    with session_settings(spark, NO_BROADCAST | {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+        return run_selected(request, spark, folder)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, data_root, name):
-    folder = str(data_root / "sf0.001")
-    assert_same_table(QUERIES[name](spark, folder), run_sql(sql_for(name), folder))
+def test_on_the_sample_tables(sample_outcomes, name):
+    assert_same_table(*sample_outcomes[name].result())
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, no_broadcast, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert_same_table(QUERIES[name](spark, awkward_dir), run_sql(sql_for(name), awkward_dir))
+def test_on_awkward_tables_with_the_plans_for_large_data(awkward_outcomes, name):
+    result, expected = awkward_outcomes[name].result()
+    assert expected.num_rows > 0
+    assert_same_table(result, expected)

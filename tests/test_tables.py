@@ -1,5 +1,6 @@
 """Versioned tables, the published catalog, and merging deliveries into them."""
 
+import os
 from datetime import UTC, datetime
 
 import pytest
@@ -81,6 +82,13 @@ def test_a_table_that_the_catalog_forgot_is_found_by_its_files(spark, published)
     assert published.read().count() == len(CATALOG)
 
 
+def test_a_relative_location_starts_at_the_working_folder(spark, tmp_path):
+    catalog = ProductTable(spark, unique_name("products"), os.path.relpath(tmp_path))
+    for rows in (CATALOG, CATALOG[:1]):
+        catalog.publish(products(spark, rows))
+        assert catalog.read().count() == len(rows)
+
+
 def test_publishing_checks_columns_and_types(spark, published):
     damaged = products(spark, CATALOG).drop("videos").withColumn("price", F.lit("free"))
     with pytest.raises(ValueError, match="price is string, expected double; videos is missing"):
