@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.defaults import DIMENSION
 from shelfrank.encoders.base import Encoder
-from shelfrank.execution import materialize_measured, spread
+from shelfrank.execution import materialize_measured
 from shelfrank.operators.joins import join_on_id
 from shelfrank.operators.packing import of_dimension
 from shelfrank.operators.vector_health import match_with_store
@@ -23,22 +23,14 @@ _MAX_ENCODING_TASKS = 100_000
 
 def embed_all(reviews: DataFrame, encoder: Encoder, store: VectorStore) -> int:
     """Encode every review into the store, one file per batch, and count the rows."""
-    texts = _texts(reviews)
-    full_batches = texts.count() // store.batch_rows
-    if full_batches < cores(store.spark):
-        return store.replace(encoder.encode(spread(texts)))
-    # With enough batches for all cores, each is encoded by the task that writes it. The shuffle then
-    # carries texts, which are a tenth the size of their vectors.
-    gathered = store.gather(texts, min(full_batches, _MAX_ENCODING_TASKS))
-    return store.replace(encoder.encode(gathered), gathered=True)
+    return _encode_into(store, _texts(reviews), encoder, reviews.count() // store.batch_rows)
 
 
 def embed_batches(reviews: DataFrame, encoder: Encoder, store: VectorStore, batches: Collection[int]) -> int:
     """Make the given batches hold exactly their reviews, encoded on all cores, and count the rows."""
     if not batches:
         return 0
-    texts = store.rows_for(_texts(reviews), batches).repartition(max(cores(store.spark), len(batches)), "review_id")
-    return store.replace(encoder.encode(texts), batches)
+    return _encode_into(store, store.rows_for(_texts(reviews), batches), encoder, len(batches), batches)
 
 
 def resume_embedding(reviews: DataFrame, encoder: Encoder, store: VectorStore) -> DataFrame:
@@ -118,5 +110,17 @@ def load_batches(store: VectorStore, batches: Collection[int], dimension: int =
     return vectors
 
 
+def _encode_into(
+    store: VectorStore, texts: DataFrame, encoder: Encoder, batch_count: int, batches: Collection[int] = ()
+) -> int:
+    width = cores(store.spark)
+    if batch_count < width:
+        return store.replace(encoder.encode(texts.repartition(width, "review_id")), batches)
+    # With enough batches for all cores, each is encoded by the task that writes it. The shuffle then
+    # carries texts, which are a tenth the size of their vectors.
+    gathered = store.gather(texts, min(batch_count, _MAX_ENCODING_TASKS))
+    return store.replace(encoder.encode(gathered), batches, gathered=True)
+
+
 def _texts(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", "parent_asin", "text")

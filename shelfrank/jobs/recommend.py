@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.defaults import NEIGHBORS, PRIOR_QUANTILE, TOP_PRODUCTS
 from shelfrank.encoders.base import Encoder
-from shelfrank.execution import materialize, materialize_counted
+from shelfrank.execution import materialize, materialize_counted, materialize_measured
 from shelfrank.functions.text import digest, has_text
 from shelfrank.functions.vectors import is_usable
 from shelfrank.operators.candidates import recommend_by_figures, recommend_catalog_rows
@@ -19,7 +19,9 @@ from shelfrank.operators.packing import pack_vectors
 from shelfrank.operators.ranking import SCORE
 from shelfrank.schemas import REVIEW_VECTORS
 from shelfrank.search.index import VectorIndex
-from shelfrank.search.pruning import exact_neighbors
+from shelfrank.search.neighbors import nearest_neighbors
+from shelfrank.search.pruning import pruned_neighbors, pruning_pays
+from shelfrank.search.rules import Search
 from shelfrank.sources.product_table import ProductTable
 from shelfrank.sources.vector_store import read_vectors
 
@@ -59,18 +61,22 @@ class Recommender:
         """
         asked = requests.where(has_text(F.col("text"))).withColumn("text_id", digest(F.col("text")))
         encoded = pack_vectors(self.encoder.encode(asked.select("text_id", "text").distinct()), self.encoder.dimension)
-        texts = materialize(encoded.withColumn("query_id", digest(F.col("embedding"))))
+        keyed = encoded.withColumn("query_id", digest(F.col("embedding")))
+        texts, query_count = materialize_measured(keyed, F.approx_count_distinct("query_id"))
 
-        hits = self._nearest(texts.select("query_id", "embedding").distinct())
+        hits = self._nearest(texts.select("query_id", "embedding").distinct(), query_count)
         answers = recommend_by_figures(hits, condensed_figures(products, self.k, n, self.quantile), n, self.quantile)
         by_text = join_lookup(texts.drop("embedding"), answers, "query_id").drop("query_id")
         answered = join_lookup(asked.select("request_id", "text_id").distinct(), by_text, "text_id")
         return answered.select("request_id", "rank", "parent_asin", SCORE)
 
-    def _nearest(self, encoded: DataFrame) -> DataFrame:
+    def _nearest(self, encoded: DataFrame, query_count: int = 0) -> DataFrame:
         if isinstance(self.vectors, VectorIndex):
             return self.vectors.search(encoded, self.k)
-        return exact_neighbors(encoded, self.vectors.select(REVIEW_VECTORS.names), self.k, self.encoder.dimension)
+        vectors, dimension = self.vectors.select(REVIEW_VECTORS.names), self.encoder.dimension
+        if pruning_pays(query_count, vectors):
+            return pruned_neighbors(encoded, vectors, self.k, dimension)
+        return nearest_neighbors(encoded, vectors, Search(k=self.k, dimension=dimension), query_count=query_count)
 
 
 def recommend_from_files(

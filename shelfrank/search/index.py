@@ -25,7 +25,7 @@ from shelfrank.search.neighbors import nearest_neighbors
 from shelfrank.search.rules import Search
 from shelfrank.session import unique_name
 from shelfrank.sources import filesystem
-from shelfrank.sources.parquet import PACKED_VECTOR_FORMAT
+from shelfrank.sources.parquet import PACKED_VECTOR_FORMAT, appending_writer
 from shelfrank.sources.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ class VectorIndex:
     def remove(self, review_ids: DataFrame) -> None:
         """Take the given reviews out of all later searches."""
         gone = self.entries().select("review_id", "addition").join(review_ids, "review_id", "left_semi")
-        gone.write.mode("append").parquet(f"{self.path}/removed")
+        appending_writer(gone).parquet(f"{self.path}/removed")
 
     def entries(self) -> DataFrame:
         """The live entries."""
@@ -95,5 +95,5 @@ class VectorIndex:
     def _append(self, vectors: DataFrame, layout: CellLayout) -> None:
         entries = layout.place(vectors.select(REVIEW_VECTORS.names))
         clustered = entries.hint("rebalance", "zone").sortWithinPartitions("zone", "cell")
-        writer = clustered.withColumn("addition", F.lit(unique_name("addition"))).write.partitionBy("zone")
-        writer.options(**PACKED_VECTOR_FORMAT).mode("append").parquet(f"{self.path}/entries")
+        writer = appending_writer(clustered.withColumn("addition", F.lit(unique_name("addition"))))
+        writer.options(**PACKED_VECTOR_FORMAT).partitionBy("zone").parquet(f"{self.path}/entries")

@@ -51,7 +51,7 @@ def nearest_neighbors(
     """Each query's nearest items: ``query_id``, ``rank`` from 1, the item's columns and ``distance``.
 
     ``excluded`` lists distinct pairs of a ``query_id`` and an item id that must not be hits. A caller that
-    knows the ``query_count`` can pass it, which spares a vain attempt to fetch too many queries.
+    knows the rough ``query_count`` can pass it, which spares a vain attempt to fetch too many queries.
     """
     if excluded is None:
         hits = _task_hits(queries, items, search, query_count)

@@ -25,20 +25,15 @@ from shelfrank.tasks import map_batches
 
 # Laying out cells and searching twice cost about as much as comparing every vector with this many queries.
 MIN_QUERIES = 12_000
-_MIN_VECTORS = 200_000
+MIN_VECTORS = 200_000
 _MAX_CELLS = 512  # bounds the table of margins, which has an entry for every two cells
 _FIRST_PROBES = 4
 _ROUNDING_ALLOWANCE = 1e-9
 
 
-def exact_neighbors(
-    queries: DataFrame, vectors: DataFrame, k: int = NEIGHBORS, dimension: int = DIMENSION
-) -> DataFrame:
-    """Each query's ``k`` nearest reviews: by a plain scan, or with pruning if both tables are large."""
-    count = queries.count()
-    if count >= MIN_QUERIES and vectors.count() >= _MIN_VECTORS:
-        return pruned_neighbors(queries, vectors, k, dimension)
-    return nearest_neighbors(queries, vectors, Search(k=k, dimension=dimension), query_count=count)
+def pruning_pays(query_count: int, vectors: DataFrame) -> bool:
+    """Whether a search is large enough for :func:`pruned_neighbors` to beat a plain scan."""
+    return query_count >= MIN_QUERIES and vectors.count() >= MIN_VECTORS
 
 
 def pruned_neighbors(

@@ -1,5 +1,7 @@
 """Parquet output: staged data and result tables."""
 
+import secrets
+
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -21,8 +23,17 @@ PACKED_VECTOR_FORMAT = {
 
 
 def staging_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of compressed Parquet that replaces the output of an earlier run."""
-    return rows.write.format("parquet").options(**STAGING_FORMAT).mode("overwrite")
+    """A writer of compressed Parquet that replaces all the output of an earlier run."""
+    return rows.write.format("parquet").options(**STAGING_FORMAT, partitionOverwriteMode="static").mode("overwrite")
+
+
+def appending_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder, and only its own.
+
+    Appends normally share one folder of pending output, so a job would also commit whatever a killed
+    predecessor left there. An attempt number of its own gives this one a separate folder.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
 
 
 def write_shards(rows: DataFrame, position: str, shard_rows: int, path: str) -> None:

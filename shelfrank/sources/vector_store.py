@@ -16,6 +16,7 @@ from shelfrank.functions.ranges import batch_label, in_range, is_among, range_nu
 from shelfrank.schemas import REVIEW_VECTORS, concat_schemas, struct_of
 from shelfrank.session import stage_width
 from shelfrank.sources import filesystem
+from shelfrank.sources.parquet import appending_writer
 
 _log = logging.getLogger(__name__)
 
@@ -40,8 +41,9 @@ class VectorStore:
         filesystem.make_folder(spark, path)
         self._check_batch_rows()
 
-    def batch_of(self, review_id: str = "review_id") -> Column:
-        return range_number(F.col(review_id), self.batch_rows)
+    def batch_of(self) -> Column:
+        """The batch that a row's ``review_id`` belongs to."""
+        return range_number(F.col("review_id"), self.batch_rows)
 
     def read(self, batches: Collection[int] | None = None) -> DataFrame:
         """``review_id``, ``parent_asin``, ``batch`` and ``embedding``. Only the given batches are opened."""
@@ -78,24 +80,26 @@ class VectorStore:
         Any of ``batches`` that does not occur is left without rows. ``gathered`` says that the vectors
         still lie as :meth:`gather` placed them, which saves their shuffle.
         """
-        count, written = self._write(vectors if gathered else self.gather(vectors), "overwrite")
+        count, written = self._write(vectors if gathered else self.gather(vectors), overwrite=True)
         for batch in set(batches) - written:
             first_id = batch * self.batch_rows
             folder = f"{self.path}/{_LABEL}={first_id}_{first_id + self.batch_rows - 1}"
-            vectors.select(REVIEW_VECTORS.names).limit(0).write.mode("overwrite").parquet(folder)
+            if filesystem.exists(self.spark, folder):
+                vectors.select(REVIEW_VECTORS.names).limit(0).write.mode("overwrite").parquet(folder)
         return count
 
     def append(self, vectors: DataFrame) -> int:
         """Add vectors as further files of their batches, without a shuffle, and count the rows."""
-        return self._write(vectors, "append")[0]
+        return self._write(vectors, overwrite=False)[0]
 
-    def _write(self, vectors: DataFrame, mode: str) -> tuple[int, set[int]]:
+    def _write(self, vectors: DataFrame, overwrite: bool) -> tuple[int, set[int]]:
         seen = Observation()
         rows = vectors.select(REVIEW_VECTORS.names).observe(
             seen, F.count("*").alias("rows"), F.collect_set(self.batch_of()).alias("batches")
         )
         labelled = rows.withColumn(_LABEL, batch_label(self.batch_of(), self.batch_rows))
-        labelled.write.mode(mode).options(**_WRITE_OPTIONS).partitionBy(_LABEL).parquet(self.path)
+        writer = labelled.write.mode("overwrite") if overwrite else appending_writer(labelled)
+        writer.options(**_WRITE_OPTIONS).partitionBy(_LABEL).parquet(self.path)
         count, batches = seen.get["rows"], set(seen.get["batches"])
         _log.info("Wrote %d vectors in %d batches to %s", count, len(batches), self.path)
         return count, batches

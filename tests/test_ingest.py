@@ -94,7 +94,8 @@ def test_shards_are_consecutive_and_a_rerun_replaces_them(spark, tmp_path):
     assert_rows(staged, [(row, row // 10, place) for row, place in enumerate(kept)])
     assert labels() == ["row_range=0_10", "row_range=10_20", "row_range=20_30"]
 
-    assert ingest.stage_reviews(lines(spark, ["broken"]), str(tmp_path), shard_rows=10) == (0, 1)
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        assert ingest.stage_reviews(lines(spark, ["broken"]), str(tmp_path), shard_rows=10) == (0, 1)
     assert labels() == [] and ingest.read_staged_reviews(spark, str(tmp_path)).count() == 0
 
 

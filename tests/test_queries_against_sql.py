@@ -6,7 +6,9 @@ from importlib.util import find_spec
 
 import pytest
 
+from shelfrank.operators import figures
 from shelfrank.plans.registry import named_queries
+from shelfrank.search import pruning
 from shelfrank.session import session_settings
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.helpers import NO_BROADCAST, assert_same_table, run_sql
@@ -58,3 +60,11 @@ def test_on_awkward_tables_with_the_plans_for_large_data(awkward_outcomes, name)
     result, expected = awkward_outcomes[name].result()
     assert expected.num_rows > 0
     assert_same_table(result, expected)
+
+
+def test_a_log_long_enough_for_pruning_gets_the_same_answers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pruning, "MIN_QUERIES", 1)
+    monkeypatch.setattr(pruning, "MIN_VECTORS", 1)
+    monkeypatch.setattr(figures, "FEW_ROWS_PER_KEY", 1)
+    name, folder = "recommend_request_log", write_tables(tmp_path, awkward_tables(seed=1))
+    assert_same_table(QUERIES[name](spark, folder), run_sql(sql_for(name), folder))

@@ -46,12 +46,20 @@ def test_a_store_keeps_its_batch_size(spark, store):
         VectorStore(spark, store.path, batch_rows=20)
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, store):
+    rows = vectors(spark, [(1, "a", OLD)])
+    # Where a finished task's output waits for its job to commit.
+    rows.write.parquet(f"{store.path}/_temporary/0/task_202401010000_0001_m_000007/id_range=0_9")
+    store.append(rows)
+    assert_rows(store.read(), [(1, "a", 0, OLD)])
+
+
 def test_rewriting_batches_touches_no_other(spark, store):
     store.append(vectors(spark, [(1, "a", [NAN]), (11, "a", OLD), (12, "a", OLD), (21, "a", OLD)]))
     before = files_by_label(store)
     texts = reviews(spark, COLUMNS, [(1, "a", "soap"), (12, "b", "comb"), (35, "b", "comb")])
-    for _ in range(2):
-        assert embedding.embed_batches(texts, toy_encoder(spark), store, [1, 2]) == 1
+    for batches in ([1, 2], [1, 2, 7, 8, 9]):
+        assert embedding.embed_batches(texts, toy_encoder(spark), store, batches) == 1
         assert_rows(store.read(), [(1, "a", 0, [NAN]), (12, "b", 1, COMB)])
     assert rewritten(store, before) == {"10_19", "20_29"}
 
