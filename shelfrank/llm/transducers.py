@@ -35,10 +35,10 @@ _SPELLED_DIGIT = re.compile(rf"\b(?:{'|'.join(_DIGITS)})\b", re.IGNORECASE)
 _SPELLED_SIGN = re.compile(r"(?P<plus>[pP](?<!\w.)(?i:lus) ?)(?=[0-9])| (?<=[0-9] )(?i:dash|hyphen) (?=[0-9])")
 _SPACED_DIGITS = re.compile(r"[0-9](?<![0-9].)(?:[ -][0-9](?![0-9]))+")
 _BRACKETED = re.compile(rf"[(\[{{<] ?(?i:(?P<at>@|{_AT_NAMES})|\.|{_DOT_NAMES}) ?[)\]}}>] ?")
-_SPACED_SIGN = re.compile(rf"([ _])(?<=[A-Za-z0-9].)(?:(?P<at>@)|(?i:{_DOT_NAMES}))\1(?=[A-Za-z0-9])")
+_SPACED_DOT = re.compile(rf"([ _])(?<=[A-Za-z0-9].)(?i:{_DOT_NAMES})\1(?=[A-Za-z0-9])")
 _LABEL = r"[A-Za-z0-9-]{1,63}+"
 _SPACED_AT = re.compile(
-    rf"([ _])(?<=[A-Za-z0-9].)(?i:{_AT_NAMES})\1"
+    rf"([ _])(?<=[A-Za-z0-9].)(?i:@|{_AT_NAMES})\1"
     rf"(?=(?:{_LABEL}(?:\.|(?P<disguised>[ _(\[{{<]{{1,3}}(?i:{_DOT_NAMES})[ _)\]}}>]{{1,3}}))){{1,16}}"
     r"[A-Za-z]{2,63}+(?![A-Za-z0-9._%+-]{0,64}@))"
 )
@@ -112,9 +112,9 @@ def spaced_digits(text: str) -> Iterator[Edit]:
 
 
 def spaced_at(text: str) -> Iterator[Edit]:
-    """A bare ``at`` ahead of a domain. As it is a common word, the name or a spelled dot must give it away."""
+    """A free-standing ``@`` or ``at`` ahead of a domain. For the common word, the name or a spelled dot must tell."""
     for match in _SPACED_AT.finditer(text):
-        if match["disguised"] or _HANDLE.search(text, max(0, match.start() - 64), match.start()):
+        if "@" in match[0] or match["disguised"] or _HANDLE.search(text, max(0, match.start() - 64), match.start()):
             yield *match.span(), "@"
 
 
@@ -127,9 +127,9 @@ def bracketed_signs(text: str) -> Iterator[Edit]:
         yield match.start() - spaced, done, "@" if match["at"] else "."
 
 
-def spaced_signs(text: str) -> Iterator[Edit]:
-    """A bare ``dot`` or a free-standing ``@`` between two words."""
-    return ((*match.span(), "@" if match["at"] else ".") for match in _SPACED_SIGN.finditer(text))
+def spaced_dots(text: str) -> Iterator[Edit]:
+    """A bare ``dot`` between two words."""
+    return ((*match.span(), ".") for match in _SPACED_DOT.finditer(text))
 
 
 DEOBFUSCATION: tuple[Transducer, ...] = (
@@ -139,5 +139,5 @@ DEOBFUSCATION: tuple[Transducer, ...] = (
     spaced_digits,
     spaced_at,
     bracketed_signs,
-    spaced_signs,
+    spaced_dots,
 )
