@@ -38,6 +38,11 @@ def collect_if_small(rows: DataFrame, row_bytes: int, max_rows: int | None = Non
     return table if table.num_rows <= most and table.nbytes <= limit else None
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at a table's size, from file sizes. Fit to choose a layout, but no bound."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def scan_width(rows: DataFrame) -> int:
     """How many tasks to give costly work on a scan: as many as read it, and at least one per core."""
     return max(cores(rows.sparkSession), rows.rdd.getNumPartitions())

@@ -1,5 +1,7 @@
 """Words of a text, and text forms of nested values."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ def digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def is_one_of(column: str, strings: Iterable[str | None]) -> Column:
+    """Like ``isin``, but quick to build for a long list. Strings are written in hex, so none can be read as SQL."""
+    listed = ", ".join(f"string(X'{string.encode().hex()}')" for string in sorted(set(strings) - {None}))
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+
+
 def comma_joined(strings: Column) -> Column:
     """A list joined by commas, without escaping. A null element leaves an empty place."""
     return F.array_join(strings, ",", "")

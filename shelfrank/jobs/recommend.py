@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.defaults import NEIGHBORS, PRIOR_QUANTILE, TOP_PRODUCTS
 from shelfrank.encoders.base import Encoder
-from shelfrank.execution import materialize, materialize_counted, materialize_measured
+from shelfrank.execution import materialize_measured
 from shelfrank.functions.text import digest, has_text
 from shelfrank.functions.vectors import is_usable
-from shelfrank.operators.candidates import recommend_by_figures, recommend_catalog_rows
+from shelfrank.operators.candidates import hit_products, rank_catalog_rows, recommend, recommend_catalog_rows
 from shelfrank.operators.catalog import flatten_products
-from shelfrank.operators.figures import condensed_figures
-from shelfrank.operators.joins import join_lookup
+from shelfrank.operators.joins import Lookup, join_lookup
 from shelfrank.operators.packing import pack_vectors
 from shelfrank.operators.ranking import SCORE
 from shelfrank.schemas import REVIEW_VECTORS
@@ -50,8 +49,7 @@ class Recommender:
 
     def recommend_from_table(self, queries: DataFrame, table: ProductTable, n: int | None = None) -> DataFrame:
         """:meth:`recommend` with flattened rows that are fetched from a SQL table by key."""
-        hits = materialize(self.search(queries))
-        return flatten_products(recommend_catalog_rows(hits, table.lookup(hits), n, self.quantile))
+        return flatten_products(self.recommend(queries, table.read(), n))
 
     def answer(self, requests: DataFrame, products: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
         """The ``n`` best keys and scores for each distinct ``request_id`` of a search log.
@@ -65,7 +63,7 @@ class Recommender:
         texts, query_count = materialize_measured(keyed, F.approx_count_distinct("query_id"))
 
         hits = self._nearest(texts.select("query_id", "embedding").distinct(), query_count)
-        answers = recommend_by_figures(hits, condensed_figures(products, self.k, n, self.quantile), n, self.quantile)
+        answers = recommend(hits, products, n, self.quantile)
         by_text = join_lookup(texts.drop("embedding"), answers, "query_id").drop("query_id")
         answered = join_lookup(asked.select("request_id", "text_id").distinct(), by_text, "text_id")
         return answered.select("request_id", "rank", "parent_asin", SCORE)
@@ -92,11 +90,11 @@ def recommend_from_files(
     searched = Observation()
     vectors = read_vectors(spark, vectors_path).where(is_usable(F.col("embedding"), encoder.dimension))
     counted = vectors.observe(searched, F.count("*").alias("vectors"))
-    hits, hit_count = materialize_counted(Recommender(encoder, counted, k).search(queries))
+    keys = Lookup(hit_products(Recommender(encoder, counted, k).search(queries)))
     # Adaptive execution drops a stage that gave no rows from the plan, and its observation with it.
-    usable = searched.get["vectors"] if hit_count else vectors.count()
+    usable = searched.get["vectors"] if keys.count else vectors.count()
     _log.info("Searched %d usable vectors of dimension %d", usable, encoder.dimension)
-    return recommend_catalog_rows(hits, spark.read.parquet(products_path), n)
+    return rank_catalog_rows(keys, spark.read.parquet(products_path), n)
 
 
 def product_exposure(answers: DataFrame, requests: DataFrame, products: DataFrame) -> DataFrame:

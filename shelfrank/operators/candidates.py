@@ -3,22 +3,30 @@
 A query's candidates are the catalog rows whose key it hit. Its priors come from those rows alone, so a
 product's score depends on the query. Distance and hit count only decide who takes part.
 
-Rows with the same key and rating figures travel as one (see :mod:`shelfrank.operators.figures`), and are
-told apart only once the ranking is known.
+The catalog is first reduced to the keys that were hit, and what is left is measured. Usually a query then has a few
+hundred rows, which one window ranks. If some key is crowded, a query's rows are never gathered: its priors come from
+banded counts, and its best rows are cut out ahead of the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import PRIOR_QUANTILE, TOP_PRODUCTS
+from shelfrank.execution import materialize_counted
 from shelfrank.functions.ratings import best_first
 from shelfrank.operators.columns import lower_case_names
-from shelfrank.operators.figures import catalog_figures, figure_columns
-from shelfrank.operators.joins import Lookup
-from shelfrank.operators.ordering import first_per_group, number_within_groups, top_rows, total_before
-from shelfrank.operators.ranking import SCORE, score_column
+from shelfrank.operators.figures import condensed_figures, merged_figures, plain_figures
+from shelfrank.operators.joins import Lookup, join_lookup, rows_with_keys
+from shelfrank.operators.ordering import number_within_groups, top_rows
+from shelfrank.operators.ranking import SCORE, priors, score_column
+
+# A key with more rows than this is crowded.
+FEW_ROWS_PER_KEY = 64
+# Up to this many hit keys times catalog rows, no key can be crowded enough to matter.
+FEW_PAIRS = 2**24
 
 PER_QUERY = ("query_id",)
 RECOMMENDATION_COLUMNS = ("query_id", "rank", "parent_asin", SCORE)
@@ -38,76 +46,107 @@ def hit_products(hits: DataFrame) -> DataFrame:
     )
 
 
-def candidate_rows(hits: DataFrame, figures: DataFrame) -> DataFrame:
-    """:func:`hit_products` joined to the catalog's ``figures``. Keys without a catalog row drop out."""
-    return hit_products(hits).join(figures, "parent_asin")
-
-
-def candidate_priors(quantile: float = PRIOR_QUANTILE) -> dict[str, Column]:
-    """The aggregates that give the priors of one query's candidate rows."""
-    return {
-        "prior_rating": F.percentile("average_rating", quantile, F.col("rating_weight")),
-        "prior_weight": F.percentile("rating_number", 0.5, F.col("count_weight")),
-    }
-
-
-def score_candidates(
-    candidates: DataFrame, by: Sequence[str] = PER_QUERY, quantile: float = PRIOR_QUANTILE
-) -> DataFrame:
-    """Add each query's priors, and the score under them, to its candidate rows."""
-    query = Window.partitionBy(*by)
-    own_priors = {name: prior.over(query) for name, prior in candidate_priors(quantile).items()}
-    return candidates.withColumns(own_priors).withColumn(SCORE, score_column())
+@dataclass(frozen=True)
+class Candidates:
+    """``rows``: :func:`hit_products` joined to their :mod:`figures <shelfrank.operators.figures>`.
 
+    Keys without a catalog row drop out. The rows suffice to find each query's ``n`` best, or without ``n`` to rank all.
+    """
 
-def best_candidates(
-    scored: DataFrame, n: int = TOP_PRODUCTS, by: Sequence[str] = PER_QUERY, first_by: Sequence[Column] = ()
-) -> DataFrame:
-    """Each query's ``n`` best candidates, ranked from 1. ``first_by`` takes precedence over the score."""
-    order = [*first_by, *_order()]
-    placed = first_per_group(scored, by, order, n).withColumn("_ahead", total_before("copies", by, order))
-    ahead = F.col("_ahead")
-    ranks = F.sequence(ahead + 1, F.least(ahead + F.col("copies"), F.lit(n))).cast("array<int>")
-    return placed.where(ahead < n).withColumn("rank", F.explode(ranks)).drop("_ahead")
+    rows: DataFrame
+    is_crowded: bool
+    n: int | None
+    quantile: float
+    ties: tuple[str, ...] = ()
+
+    @classmethod
+    def of(
+        cls,
+        hits: DataFrame,
+        products: DataFrame,
+        n: int = TOP_PRODUCTS,
+        quantile: float = PRIOR_QUANTILE,
+        filtered_by: Sequence[str] = (),
+    ) -> "Candidates":
+        """``filtered_by`` names further catalog columns, by which the caller will leave out some of a key's rows."""
+        keys = Lookup(hit_products(hits))
+        figures = plain_figures(rows_with_keys(products, keys, "parent_asin"), filtered_by)
+        return cls.among(keys, *materialize_counted(figures), n, quantile, whole_keys=not filtered_by)
+
+    @classmethod
+    def among(
+        cls, keys: Lookup, figures: DataFrame, count: int, n: int | None, quantile: float, whole_keys: bool = True
+    ) -> "Candidates":
+        """From the hit ``keys`` and the ``count`` stored plain ``figures`` of those."""
+        is_crowded = _has_crowded_key(figures, count * keys.count)
+        if is_crowded and n is not None:
+            fewer = condensed_figures(figures, keys.rows, n, quantile) if whole_keys else merged_figures(figures, n)
+            figures, count = materialize_counted(fewer)
+            is_crowded = _has_crowded_key(figures, count * keys.count)
+        return cls(keys.joined_to(figures, "parent_asin"), is_crowded, n, quantile)
+
+    def changed(self, change: Callable[[DataFrame], DataFrame]) -> "Candidates":
+        return replace(self, rows=change(self.rows))
+
+    def summary(self) -> DataFrame:
+        """Per query, its number of ``candidates`` and the priors that they imply."""
+        by_query, count = self.rows.groupBy("query_id"), F.sum("copies").alias("candidates")
+        if self.is_crowded:
+            return by_query.agg(count).join(priors(self.rows, PER_QUERY, self.quantile, F.col("copies")), "query_id")
+        return by_query.agg(count, *(prior.alias(name) for name, prior in self._gathered_priors().items()))
+
+    def ranked(self, by: Sequence[str] = PER_QUERY, first_by: Sequence[Column] = ()) -> DataFrame:
+        """Each query's best rows with their priors, score and ``rank`` from 1. ``first_by`` precedes the score."""
+        votes, rating = (F.desc_nulls_last(name) for name in ("rating_number", "average_rating"))
+        order = [*first_by, best_first(SCORE), "parent_asin", votes, rating, *self.ties]
+        rows = self.rows.withColumn("_query", F.struct(*by))
+        if self.is_crowded:
+            rows = join_lookup(rows, priors(rows, ["_query"], self.quantile, F.col("copies")), "_query")
+        else:
+            query = Window.partitionBy(*by)
+            rows = rows.withColumns({name: prior.over(query) for name, prior in self._gathered_priors().items()})
+        scored = rows.where("listed").withColumn(SCORE, score_column())
+        if self.n is not None:
+            ranked = top_rows(scored, by, order, self.n)
+        elif self.is_crowded:
+            ranked = number_within_groups(scored, "_query", "rank", order).withColumn("rank", F.col("rank").cast("int"))
+        else:
+            ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        return ranked.drop("_query")
+
+    def _gathered_priors(self) -> dict[str, Column]:
+        return {
+            "prior_rating": F.percentile("average_rating", self.quantile, F.col("copies")),
+            "prior_weight": F.percentile("rating_number", 0.5, F.col("copies")),
+        }
 
 
 def recommend(
     hits: DataFrame, products: DataFrame, n: int = TOP_PRODUCTS, quantile: float = PRIOR_QUANTILE
 ) -> DataFrame:
     """The key and score of the ``n`` best products behind each query's hits."""
-    return recommend_by_figures(hits, catalog_figures(products), n, quantile)
-
-
-def recommend_by_figures(hits: DataFrame, figures: DataFrame, n: int, quantile: float) -> DataFrame:
-    """:func:`recommend`, from a catalog that has been reduced to its figures already."""
-    scored = score_candidates(candidate_rows(hits, figures), quantile=quantile)
-    return best_candidates(scored, n).select(*RECOMMENDATION_COLUMNS)
+    return Candidates.of(hits, products, n, quantile).ranked().select(*RECOMMENDATION_COLUMNS)
 
 
 def recommend_catalog_rows(
     hits: DataFrame, products: DataFrame, n: int | None = TOP_PRODUCTS, quantile: float = PRIOR_QUANTILE
 ) -> DataFrame:
-    """Like :func:`recommend`, with every catalog column in lower case. ``n=None`` ranks all candidates.
+    """Like :func:`recommend`, with every catalog column in lower case. ``n=None`` ranks all candidates."""
+    return rank_catalog_rows(Lookup(hit_products(hits)), products, n, quantile)
 
-    The ranking reads three catalog columns. The wide ones are fetched by key afterwards.
-    """
-    products = lower_case_names(products)
-    figures = F.struct(*figure_columns()).alias("_figures")
-    scored = score_candidates(candidate_rows(hits, catalog_figures(products)), quantile=quantile)
-    placed = scored.select(
-        "query_id", SCORE, figures, total_before("copies", PER_QUERY, _order()).alias("_ahead")
-    )
-    places = Lookup(placed if n is None else placed.where(F.col("_ahead") < n))
 
-    fetched = places.joined_to(products.select("*", figures), "_figures", "left_semi")
-    if n is None:
-        copies = number_within_groups(fetched, "_figures", "_copy")
-    else:
-        copies = top_rows(fetched, ["_figures"], [F.to_json(F.struct(*products.columns))], n, "_copy")
+def rank_catalog_rows(keys: Lookup, products: DataFrame, n: int | None, quantile: float = PRIOR_QUANTILE) -> DataFrame:
+    """:func:`recommend_catalog_rows` from the hit ``keys``.
 
-    rank = (F.col("_ahead") + F.col("_copy")).cast("int").alias("rank")
-    ranked = copies.join(places.rows, "_figures").select("query_id", rank, SCORE, *products.columns)
-    return ranked if n is None else ranked.where(F.col("rank") <= n)
+    The catalog is read once. The ranking carries three of its columns, and the wide ones are joined afterwards.
+    """
+    products = lower_case_names(products)
+    # Rows that tie in all their figures are ranked by a hash of the rest.
+    row = F.struct(F.xxhash64(F.to_json(F.struct("*"))), F.monotonically_increasing_id())
+    fetched = Lookup(rows_with_keys(products, keys, "parent_asin").withColumn("_row", row))
+    candidates = Candidates.among(keys, plain_figures(fetched.rows, ["_row"]), fetched.count, n, quantile)
+    ranked = replace(candidates, ties=("_row",)).ranked().select("query_id", "rank", SCORE, "_row")
+    return fetched.joined_to(ranked, "_row").drop("_row")
 
 
 def rank_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -122,10 +161,6 @@ def rank_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _order() -> list[Column]:
-    return [
-        best_first(SCORE),
-        F.asc("parent_asin"),
-        F.desc_nulls_last("rating_number"),
-        F.desc_nulls_last("average_rating"),
-    ]
+def _has_crowded_key(figures: DataFrame, pairs: int) -> bool:
+    crowded = figures.groupBy("parent_asin").count().where(F.col("count") > FEW_ROWS_PER_KEY)
+    return pairs > FEW_PAIRS and not crowded.isEmpty()

@@ -1,9 +1,9 @@
-"""The catalog as ranking needs it: a key's distinct rating figures, each with a count of its ``copies``.
+"""The catalog as ranking needs it: the rating figures of its rows.
 
-Catalog keys may repeat any number of times. Counting copies takes care of identical rows, and
-:func:`condensed_figures` of a key that has very many different ones.
-
-``rating_weight`` and ``count_weight`` say how often a row's two figures count towards the priors.
+A row of figures plays two parts. It counts ``copies`` times towards the priors, and if it is ``listed`` it can be
+recommended. Catalog keys may repeat any number of times, and for a crowded key the two parts are separated: a few
+rows stand in for all in the priors, and only those that could reach the top are listed. Every query that hits the
+key then handles those few. No step here gathers a key's rows in one task.
 """
 
 from collections.abc import Sequence
@@ -12,78 +12,80 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.ratings import finite
+from shelfrank.operators.joins import ROWS_PER_SALT, Lookup, join_lookup
+from shelfrank.operators.ordering import first_per_group
+from shelfrank.operators.quantiles import Quantile, exact_quantiles
 
-# A catalog in which no key has more rows than this is not worth condensing.
-FEW_ROWS_PER_KEY = 64
+FIGURES = ("parent_asin", "average_rating", "rating_number")
 
 
-def figure_columns() -> list[Column]:
-    return [
-        F.col("parent_asin"),
-        finite(F.col("average_rating")).alias("average_rating"),
-        F.col("rating_number"),
-    ]
+def plain_figures(products: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The figures of each row, and ``also`` some further columns."""
+    rows = products.select(*FIGURES, *also).withColumn("average_rating", finite(F.col("average_rating")))
+    return rows.withColumns({"copies": F.lit(1).cast("long"), "listed": F.lit(True)})
 
 
-def catalog_figures(products: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The distinct figures of every non-null key, kept apart ``also`` by further columns."""
-    counts = [F.count("*").alias(name) for name in ("copies", "rating_weight", "count_weight")]
-    return products.where(F.col("parent_asin").isNotNull()).groupBy(*figure_columns(), *also).agg(*counts)
+def merged_figures(figures: DataFrame, n: int) -> DataFrame:
+    """Plain ``figures`` with equal rows counted together, and at most ``n`` of them listed."""
+    merged = figures.groupBy(*figures.drop("copies").columns).agg(F.count("*").alias("copies"))
+    numbered = merged.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(n)))))
+    return numbered.withColumn("copies", F.when(F.col("_copy") == 1, F.col("copies")).otherwise(0)).drop("_copy")
 
 
-def condensed_figures(products: DataFrame, k: int, n: int, quantile: float) -> DataFrame:
-    """Fewer figures that give any ``k`` keys exactly the same priors and ``n`` best scores.
+def condensed_figures(figures: DataFrame, asked: DataFrame, n: int, quantile: float) -> DataFrame:
+    """Fewer rows than the plain ``figures`` that give exactly the same priors and ``n`` best scores.
 
-    Without this, every query that hits a key with a third of the catalog would sort all of its figures.
+    That holds for the keys of each query in ``asked`` (query_id, parent_asin), and for any subset of them.
     """
-    figures = catalog_figures(products)
-    sizes = products.select("parent_asin").dropna().groupBy("parent_asin").count()
-    largest = [row["count"] for row in sizes.orderBy(F.desc("count")).limit(k).collect()]
-    # With a negative count anywhere, scores no longer rise or fall steadily with the count.
-    if max(largest, default=0) <= FEW_ROWS_PER_KEY or not products.where("rating_number < 0").isEmpty():
-        return figures
-
-    other_rows = sum(largest) - F.sum("copies").over(Window.partitionBy("parent_asin"))
-    weights = {
-        "rating_weight": _weight_near_quantile("average_rating", quantile, other_rows),
-        "count_weight": _weight_near_quantile("rating_number", 0.5, other_rows),
-    }
-    marked = _mark_contenders(figures.withColumns(weights), n)
-    needed = F.col("contender") | (F.col("rating_weight") > 0) | (F.col("count_weight") > 0)
-    return marked.where(needed).select(figures.columns)
-
-
-def _weight_near_quantile(column: str, fraction: float, other_rows: Column) -> Column:
-    """A key's weight, moved onto one row for each value that a pooled quantile could take.
-
-    Pooling with ``other_rows`` more rows shifts the quantile by at most that many of the key's own places.
-    All that matters of the values further out is their side, so they join the outermost value within reach.
+    votes = F.col("rating_number")
+    tallies = {"rows": F.count("*"), "sound": F.count_if(votes >= 0), "negative": F.count_if(votes < 0)}
+    sizes = Lookup(figures.groupBy("parent_asin").agg(*(tally.alias(name) for name, tally in tallies.items())))
+    pools = sizes.joined_to(asked, "parent_asin").groupBy("query_id").sum("rows", "negative")
+    most_rows, most_negative = (most or 0 for most in pools.agg(F.max("sum(rows)"), F.max("sum(negative)")).first())
+    sized = sizes.joined_to(figures, "parent_asin")
+
+    # Scores rise or fall steadily with the votes unless these, or their median, are negative.
+    steady = F.coalesce(votes >= 0, F.lit(True)) & (F.col("sound") > most_negative + 1)
+    listed = _contenders(sized.where(steady), n).unionByName(sized.where(~steady)).select(figures.columns)
+    listed = first_per_group(listed, FIGURES, figures.columns, n).withColumn("copies", F.lit(0))
+    counted = _clamped(sized, most_rows - F.col("rows") + 1, quantile).withColumn("listed", F.lit(False))
+    return listed.unionByName(counted, allowMissingColumns=True)
+
+
+def _clamped(figures: DataFrame, reach: Column, quantile: float) -> DataFrame:
+    """The ``copies`` of each key's figures, once these are moved into the range that a pooled quantile can take.
+
+    Pooling with other rows shifts a quantile by at most their number, under ``reach``, of the key's own places.
+    All that matters of the values further out is their side.
     """
-    key = Window.partitionBy("parent_asin")
-    by_value = key.orderBy(column)
-    counted = F.sum(F.when(F.col(column).isNotNull(), F.col("copies")).otherwise(0))
-    total, through = counted.over(key), counted.over(by_value)
-    before = through - counted.over(by_value.rangeBetween(Window.currentRow, Window.currentRow))
-
-    place = fraction * (total - 1)
-    low, high = F.floor(place) - other_rows, F.ceil(place) + other_rows
-    weight = F.when(through > high, total).otherwise(through) - F.when(before <= low, 0).otherwise(before)
-    first_with_value = F.row_number().over(by_value) == F.rank().over(by_value)
-    return F.when(first_with_value & (through > low) & (before <= high), weight).otherwise(0)
+    fractions = {"average_rating": quantile, "rating_number": 0.5}
+    wanted = {
+        f"{side}_{column}": Quantile(column, fraction, shift)
+        for column, fraction in fractions.items()
+        for side, shift in (("low", -reach), ("high", reach))
+    }
+    rating = F.least(F.greatest("average_rating", "low_average_rating"), "high_average_rating")
+    votes = F.least(F.greatest("rating_number", F.floor("low_rating_number")), F.ceil("high_rating_number"))
+    moved = [F.when(F.col(name).isNotNull(), value).alias(name) for name, value in zip(fractions, (rating, votes))]
+    bounded = join_lookup(figures, exact_quantiles(figures, wanted, ["parent_asin"]), "parent_asin")
+    return bounded.groupBy("parent_asin", *moved).agg(F.count("*").alias("copies"))
 
 
-def _mark_contenders(figures: DataFrame, n: int) -> DataFrame:
-    """Whether some priors could put a row among its key's ``n`` best.
+def _contenders(figures: DataFrame, n: int) -> DataFrame:
+    """At least those rows that some priors could put among their key's ``n`` best.
 
-    More votes help a rating above the prior and harm one below it. So a row is out of the running once,
-    among rows rated at least as well, ``n`` have more votes and ``n`` have fewer.
+    More votes help a rating above the prior and harm one below it. So a row is out of the running once, among rows
+    rated at least as well, ``n`` have more votes and ``n`` have fewer. Any share of the key's rows can show that.
     """
-    same_rating = Window.partitionBy("parent_asin", "average_rating")
-    rated_as_well = Window.partitionBy("parent_asin").orderBy(F.desc_nulls_last("average_rating"))
-    marked = figures.withColumn("contender", F.lit(False))
+    shares = F.ceil(F.col("rows") / ROWS_PER_SALT)
+    share = ["parent_asin", "_share"]
+    same_rating = Window.partitionBy(*share, "average_rating")
+    rated_as_well = Window.partitionBy(*share).orderBy(F.desc_nulls_last("average_rating"))
+    marked = figures.withColumn("_share", F.pmod(F.xxhash64(*FIGURES, F.spark_partition_id()), shares))
+    marked = marked.repartition(*share).withColumn("_contender", F.lit(False))
     for votes in (F.col("rating_number"), -F.col("rating_number")):
-        has_n = F.sum("copies").over(same_rating.orderBy(votes.desc_nulls_last())) >= n
+        has_n = F.row_number().over(same_rating.orderBy(votes.desc_nulls_last())) >= n
         bar = F.max("_reached_by_n").over(rated_as_well)
         marked = marked.withColumn("_reached_by_n", F.when(has_n, votes))
-        marked = marked.withColumn("contender", F.col("contender") | F.coalesce(votes >= bar, F.lit(True)))
-    return marked
+        marked = marked.withColumn("_contender", F.col("_contender") | F.coalesce(votes >= bar, F.lit(True)))
+    return marked.where("_contender").select(figures.columns)

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from shelfrank.execution import materialize_measured
+from shelfrank.functions.text import is_one_of
 from shelfrank.session import max_broadcast_bytes
 
 # A key with more rows than this is split, into parts of about this many rows.
 ROWS_PER_SALT = 100_000
 # Any key beyond this many holds less than a ten-thousandth of the table, and is joined unsplit.
 _MAX_HOT_KEYS = 10_000
+# Up to this many keys are handed to a scan as a filter.
+MAX_FILTER_KEYS = 5_000
 
 
 class Lookup:
@@ -61,6 +64,16 @@ def fetch_columns(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
     return wanted.rows.join(matches, on, "left").select(*rows.columns, *table.drop(on).columns)
 
 
+def rows_with_keys(table: DataFrame, keys: Lookup, on: str) -> DataFrame:
+    """The rows of ``table`` whose string column ``on`` occurs in ``keys``.
+
+    A bounded set of keys becomes a filter, with which files and databases skip most of their rows. More are joined.
+    """
+    if not keys.is_small or keys.count > MAX_FILTER_KEYS:
+        return keys.joined_to(table, on, "left_semi").select(table.columns)
+    return table.where(is_one_of(on, (key for (key,) in keys.rows.select(on).collect())))
+
+
 def hot_keys(table: DataFrame, on: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The hashes of a table's most frequent keys, each with the number of tasks to deal it out to."""
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.execution import materialize
 from shelfrank.functions.ranges import integer_array
+from shelfrank.operators.joins import join_lookup
 
 Columns = Sequence[Column | str]
 
@@ -53,24 +54,35 @@ def number_stored_rows(stored: DataFrame, name: str, start: int = 0) -> DataFram
     return stored.withColumn(name, F.get(integer_array(firsts), F.spark_partition_id()) + position)
 
 
-def number_within_groups(rows: DataFrame, group: str, name: str) -> DataFrame:
-    """Number the rows of each non-null ``group`` from 1, in no particular order.
+def with_total_before(rows: DataFrame, amount: str, order: Columns, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all earlier rows of the table. Only one sum per partition is collected."""
+    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    stored = materialize(rows.orderBy(*order).withColumns(places))
+    sums = dict(stored.groupBy("_part").agg(F.sum(amount)).collect())
+    firsts = accumulate((sums.get(part, 0) for part in range(max(sums, default=0))), initial=0)
+    total = F.get(integer_array(firsts), F.col("_part")) + total_before(amount, ["_part"], ["_place"])
+    return stored.withColumn(name, total).drop(*places)
 
-    Each partition's share of a group is numbered by itself and shifted by the shares before it, so a
-    group of any size stays spread over the cluster.
+
+def number_within_groups(rows: DataFrame, group: str, name: str, order: Columns = ()) -> DataFrame:
+    """Number the rows of each non-null ``group`` from 1 in the given ``order``.
+
+    The whole table is sorted and numbered, so a group of any size stays spread over the cluster.
     """
-    stored = materialize(
-        rows.withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    shares = stored.groupBy(group, "_part").count()
-    offsets = shares.select(group, "_part", total_before("count", [group], ["_part"]).alias("_offset"))
-    within_share = F.row_number().over(Window.partitionBy(group, "_part").orderBy("_place"))
-    numbered = stored.join(offsets, [group, "_part"]).withColumn(name, F.col("_offset") + within_share)
-    return numbered.drop("_part", "_place", "_offset")
+    # The stored position lets the sort divide a large group of copies between tasks.
+    placed = materialize(rows).withColumn("_place", F.monotonically_increasing_id())
+    numbered = number_rows(placed, [group, *order, "_place"], name)
+    shifted = join_lookup(numbered, numbered.groupBy(group).agg(F.min(name).alias("_first")), group)
+    return shifted.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_place", "_first")
 
 
 def first_rows(rows: DataFrame, id_column: str, n: int) -> DataFrame:
-    """The ``n`` rows with the lowest unique ids. Only ids are sorted; the rest is a filter on the scan."""
-    ids = number_rows(rows.select(id_column), [id_column], "position")
-    next_row = ids.where(F.col("position") == n).first()
-    return rows if next_row is None else rows.where(F.col(id_column) < next_row[id_column])
+    """The ``n`` rows with the lowest unique ids, as a filter on the scan.
+
+    The highest of any ``n`` ids bounds the last one wanted, so the search for it skips most files.
+    """
+    row_id = F.col(id_column)
+    ids = rows.select(row_id)
+    bound = ids.limit(n).agg(F.max(row_id)).first()[0]
+    last = ids.where(row_id <= F.lit(bound)).orderBy(row_id).limit(n).agg(F.max(row_id)).first()[0]
+    return rows.where(row_id <= F.lit(last))

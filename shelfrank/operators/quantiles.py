@@ -18,18 +18,25 @@ _BANDS_PER_LOG_UNIT = 2**14
 
 
 class Quantile(NamedTuple):
-    """The value at position ``fraction * (n - 1)`` of a column's ``n`` sorted finite values."""
+    """The value at position ``fraction * (n - 1)`` of a column's ``n`` sorted finite values.
+
+    A ``shift``, which is constant within a group, moves that position by some places, at most to either end.
+    """
 
     column: str
     fraction: float
+    shift: Column | int = 0
 
 
-def exact_quantiles(rows: DataFrame, wanted: Mapping[str, Quantile], by: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, wanted: Mapping[str, Quantile], by: Sequence[str] = (), copies: Column | int = 1
+) -> DataFrame:
     """One row per group with a column for each ``wanted`` quantile, linearly interpolated.
 
-    A quantile is null for a group without finite values. Without ``by`` there is always one row.
+    A row counts ``copies`` times. A quantile is null for a group without finite values. Without ``by`` there is
+    always one row.
     """
-    histogram = _histogram(rows, wanted, by)
+    histogram = _histogram(rows.where(F.lit(copies) > 0), wanted, by, F.lit(copies))
     nearby = histogram.join(_deciding_bands(histogram), ["series", "band"])
     first_position = F.col("before") + total_before("copies", ["series", "band"], ["value"])
     placed = nearby.withColumn("first_position", first_position)
@@ -44,29 +51,31 @@ def exact_quantiles(rows: DataFrame, wanted: Mapping[str, Quantile], by: Sequenc
     return placed.groupBy(*groups).agg(*map(interpolated, wanted))
 
 
-def _histogram(rows: DataFrame, wanted: Mapping[str, Quantile], by: Sequence[str]) -> DataFrame:
+def _histogram(rows: DataFrame, wanted: Mapping[str, Quantile], by: Sequence[str], copies: Column) -> DataFrame:
     """How often each value occurs in each series, a series being one quantile of one group."""
-    readings = [
-        F.struct(
-            F.struct(*by, F.lit(name).alias("quantile"), F.lit(float(p)).alias("fraction")).alias("series"),
-            finite(F.col(column).cast("double")).alias("value"),
-        )
-        for name, (column, p) in wanted.items()
-    ]
+
+    def reading(name: str, column: str, fraction: float, shift: Column | int) -> Column:
+        place = F.lit(float(fraction)).alias("fraction"), F.lit(shift).cast("long").alias("shift")
+        series = F.struct(*by, F.lit(name).alias("quantile"), *place).alias("series")
+        return F.struct(series, finite(F.col(column).cast("double")).alias("value"), copies.alias("copies"))
+
+    readings = F.array(*(reading(name, *quantile) for name, quantile in wanted.items()))
     value = F.coalesce("value", F.lit(0.0))
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    counted = rows.select(F.inline(F.array(*readings))).groupBy("series", "value")
-    return counted.agg(F.count("value").alias("copies")).withColumn("band", F.coalesce(band, F.lit(0)))
+    counted = rows.select(F.inline(readings)).groupBy("series", "value")
+    total = F.sum(F.nvl2("value", "copies", F.lit(0))).alias("copies")
+    return counted.agg(total).withColumn("band", F.coalesce(band, F.lit(0)))
 
 
 def _deciding_bands(histogram: DataFrame) -> DataFrame:
     """The one or two bands per series that hold the values on either side of its quantile."""
     bands = histogram.groupBy("series", "band").agg(F.sum("copies").alias("in_band"))
     total = F.sum("in_band").over(Window.partitionBy("series"))
+    last = F.greatest(total - 1, F.lit(0))
     placed = bands.withColumns(
         {
             "before": total_before("in_band", ["series"], ["band"]),
-            "position": F.col("series.fraction") * F.greatest(total - 1, F.lit(0)),
+            "position": F.greatest(F.least(F.col("series.fraction") * last + F.col("series.shift"), last), F.lit(0)),
             "total": total,
         }
     )

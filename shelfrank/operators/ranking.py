@@ -20,13 +20,15 @@ from shelfrank.operators.quantiles import Quantile, exact_quantiles
 SCORE = "bayes_average_rating"
 
 
-def priors(rated: DataFrame, by: Sequence[str] = (), quantile: float = PRIOR_QUANTILE) -> DataFrame:
-    """The exact ``prior_rating`` and ``prior_weight`` of each group."""
+def priors(
+    rated: DataFrame, by: Sequence[str] = (), quantile: float = PRIOR_QUANTILE, copies: Column | int = 1
+) -> DataFrame:
+    """The exact ``prior_rating`` and ``prior_weight`` of each group. A row counts ``copies`` times."""
     wanted = {
         "prior_rating": Quantile("average_rating", quantile),
         "prior_weight": Quantile("rating_number", 0.5),
     }
-    return exact_quantiles(rated, wanted, by)
+    return exact_quantiles(rated, wanted, by, copies)
 
 
 def approximate_priors(

@@ -4,23 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.execution import materialize, spread
-from shelfrank.functions.ratings import best_first, is_favourable
+from shelfrank.functions.ratings import comparable, is_favourable
 from shelfrank.jobs import recommend as jobs
 from shelfrank.jobs.deliveries import apply_product_records
 from shelfrank.jobs.end_to_end import recommend_from_deliveries
 from shelfrank.jobs.ingest import parse_delivery
-from shelfrank.operators.candidates import (
-    RECOMMENDATION_COLUMNS,
-    best_candidates,
-    candidate_priors,
-    candidate_rows,
-    hit_products,
-    rank_changes,
-    recommend,
-    score_candidates,
-)
-from shelfrank.operators.figures import catalog_figures
-from shelfrank.operators.joins import fetch_columns, join_on_id
+from shelfrank.operators.candidates import RECOMMENDATION_COLUMNS, Candidates, hit_products, rank_changes, recommend
+from shelfrank.operators.joins import Lookup, fetch_columns, join_on_id, rows_with_keys
 from shelfrank.operators.ranking import SCORE
 from shelfrank.operators.records import accepted_records
 from shelfrank.plans._inputs import (
@@ -72,17 +62,16 @@ def recommend_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct products that each query vector hits, and how many catalog rows each has."""
     data = Dataset(spark, data_dir)
-    keys = hit_products(query_vector_hits(data)).drop("review_id")
-    counted = keys.join(data["products"].groupBy("parent_asin").count(), "parent_asin", "left")
-    return counted.select(*keys.columns, F.coalesce("count", F.lit(0)).alias("catalog_rows"))
+    keys = Lookup(hit_products(query_vector_hits(data)).drop("review_id"))
+    sizes = rows_with_keys(data["products"], keys, "parent_asin").groupBy("parent_asin").count()
+    counted = keys.rows.join(sizes, "parent_asin", "left")
+    return counted.select(*keys.rows.columns, F.coalesce("count", F.lit(0)).alias("catalog_rows"))
 
 
 def ranking_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each query vector's number of candidates, and the prior rating and weight that they imply."""
     data = Dataset(spark, data_dir)
-    priors = [prior.alias(name) for name, prior in candidate_priors().items()]
-    found = _candidates(data).groupBy("query_id").agg(F.sum("copies").alias("candidates"), *priors)
-    return usable_query_ids(data).join(found, "query_id", "left").fillna({"candidates": 0})
+    return usable_query_ids(data).join(_candidates(data).summary(), "query_id", "left").fillna({"candidates": 0})
 
 
 def recommend_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +97,7 @@ def recommend_with_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_with_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each query vector its five best products, each with the text of its closest review."""
     data = Dataset(spark, data_dir)
-    best = best_candidates(score_candidates(_candidates(data))).withColumnRenamed("best_distance", "distance")
+    best = _candidates(data).ranked().withColumnRenamed("best_distance", "distance")
     cited = best.select(*RECOMMENDATION_COLUMNS, "hit_count", "review_id", "distance")
     return fetch_columns(cited, data["reviews"].select("review_id", "text"), "review_id")
 
@@ -123,22 +112,19 @@ def recommend_from_positive_reviews(spark: SparkSession, data_dir: str) -> DataF
 
 def recommend_distance_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each query vector five products by their score times the closeness of their nearest review."""
-    # For unit vectors this is the cosine, cut off at zero.
-    closeness = F.greatest(F.lit(0.0), 1 - F.col("best_distance") / 2)
-    scored = score_candidates(_candidates(Dataset(spark, data_dir)))
-    weighted = scored.withColumn("weighted_score", F.col(SCORE) * closeness)
-    best = best_candidates(weighted, first_by=[best_first("weighted_score")])
-    return best.select(*RECOMMENDATION_COLUMNS, "weighted_score")
+    # For unit vectors the closeness is the cosine, cut off at zero.
+    weighted = F.col(SCORE) * F.greatest(F.lit(0.0), 1 - F.col("best_distance") / 2)
+    best = _candidates(Dataset(spark, data_dir)).ranked(first_by=[comparable(weighted).desc_nulls_last()])
+    return best.select(*RECOMMENDATION_COLUMNS, weighted.alias("weighted_score"))
 
 
 def neighbor_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each query vector's priors and five best products for 10 to 2,000 reviews, from one search."""
     data, widest = Dataset(spark, data_dir), Search(k=max(SWEPT_NEIGHBOR_COUNTS))
     hits = nearest_neighbors(data["query_vectors"], data["review_vectors"], widest)
-    candidates = candidate_rows(hits, catalog_figures(data["products"]))
-    per_k = candidates.withColumn("k", F.explode(F.lit(list(SWEPT_NEIGHBOR_COUNTS))))
-    by = ["query_id", "k"]
-    best = best_candidates(score_candidates(per_k.where(F.col("first_rank") <= F.col("k")), by), by=by)
+    k, by = F.explode(F.lit(list(SWEPT_NEIGHBOR_COUNTS))), ["query_id", "k"]
+    candidates = Candidates.of(hits, data["products"])
+    best = candidates.changed(lambda rows: rows.withColumn("k", k).where(F.col("first_rank") <= F.col("k"))).ranked(by)
     return best.select(*by, "rank", "parent_asin", SCORE, "prior_rating", "prior_weight")
 
 
@@ -151,5 +137,5 @@ def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_changes(recommend(hits, products), recommend(hits, refreshed))
 
 
-def _candidates(data: Dataset) -> DataFrame:
-    return candidate_rows(query_vector_hits(data), catalog_figures(data["products"]))
+def _candidates(data: Dataset) -> Candidates:
+    return Candidates.of(query_vector_hits(data), data["products"])

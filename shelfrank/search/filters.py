@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.blocks import equal_pairs
 from shelfrank.defaults import DIMENSION, NEIGHBORS, TOP_PRODUCTS
-from shelfrank.operators.candidates import (
-    RECOMMENDATION_COLUMNS,
-    best_candidates,
-    candidate_rows,
-    score_candidates,
-)
-from shelfrank.operators.figures import catalog_figures
+from shelfrank.operators.candidates import RECOMMENDATION_COLUMNS, Candidates
 from shelfrank.operators.joins import join_lookup
 from shelfrank.schemas import REVIEW_VECTORS
 from shelfrank.search.neighbors import nearest_neighbors
@@ -66,11 +60,11 @@ def recommend_filtered(
         "query_id", F.col("main_category").alias("wanted_category"), _known("max_price").alias("max_price")
     )
     hits = filtered_hits(queries, vectors, products, k, dimension)
-    candidates = candidate_rows(hits, catalog_figures(products, also=["main_category", "price"]))
+    candidates = Candidates.of(hits, products, n, filtered_by=["main_category", "price"])
     in_category = F.col("wanted_category").isNull() | (F.col("main_category") == F.col("wanted_category"))
     affordable = F.col("max_price").isNull() | (_known("price") <= F.col("max_price"))
-    eligible = candidates.join(filters, "query_id").where(in_category & affordable)
-    return best_candidates(score_candidates(eligible), n).select(*RECOMMENDATION_COLUMNS)
+    eligible = candidates.changed(lambda rows: join_lookup(rows, filters, "query_id").where(in_category & affordable))
+    return eligible.ranked().select(*RECOMMENDATION_COLUMNS)
 
 
 def _known(column: str) -> Column:

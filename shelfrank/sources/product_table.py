@@ -6,9 +6,11 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.execution import estimated_bytes
+from shelfrank.functions.text import is_one_of
 from shelfrank.operators.catalog import flatten_products
 from shelfrank.operators.columns import rename_by_position
-from shelfrank.operators.joins import Lookup
+from shelfrank.operators.joins import Lookup, rows_with_keys
 from shelfrank.schemas import PRODUCTS
 from shelfrank.sources import filesystem
 from shelfrank.sources.parquet import STAGING_FORMAT
@@ -16,8 +18,8 @@ from shelfrank.sources.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
 
-MAX_FILTER_KEYS = 200
-
+# A catalog smaller than this fills about one row group, and gains nothing from being dealt into key ranges.
+_SMALL_CATALOG_BYTES = 8 * 2**20
 _KEYED_FORMAT = {
     **STAGING_FORMAT,
     "parquet.bloom.filter.expected.ndv#parent_asin": STAGING_FORMAT["parquet.block.row.count.limit"],
@@ -40,11 +42,11 @@ class ProductTable:
         """Make ``products`` the table's contents, with its 13 columns in alphabetical order.
 
         The rows go to a new folder and the table is then pointed at it, so it is never missing or half
-        written. Files are sorted by key and carry a Bloom filter, which lets a lookup skip most of them.
+        written. Files hold ranges of keys and carry a Bloom filter, which lets a lookup skip most of them.
         """
         check_product_schema(products)
         names = [name.upper() if upper_case else name for name in PRODUCTS.names]
-        rows = rename_by_position(products.select(PRODUCTS.names).sortWithinPartitions("parent_asin"), names)
+        rows = rename_by_position(_by_key(products.select(PRODUCTS.names)), names)
         if self._is_registered():
             self._check_replaceable()
         self._files.replace(rows)
@@ -67,16 +69,11 @@ class ProductTable:
     def lookup(self, keys: DataFrame | Collection[str]) -> DataFrame:
         """The rows with one of ``keys``, which is a list or any table with a ``parent_asin``.
 
-        Keys are data and never become SQL text. A few reach the files, or a JDBC source, as a filter, and
-        more are joined.
+        Some thousand keys reach the files, or a JDBC source, as a filter, and more are joined.
         """
-        rows = self.read()
         if isinstance(keys, DataFrame):
-            wanted = Lookup(keys.select("parent_asin").distinct())
-            if not wanted.is_small or wanted.count > MAX_FILTER_KEYS:
-                return wanted.joined_to(rows, "parent_asin", "left_semi").select(rows.columns)
-            keys = [key for (key,) in wanted.rows.collect()]
-        return rows.where(F.col("parent_asin").isin(list(keys)))
+            return rows_with_keys(self.read(), Lookup(keys.select("parent_asin").distinct()), "parent_asin")
+        return self.read().where(is_one_of("parent_asin", keys))
 
     def _is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -112,3 +109,10 @@ def export_over_jdbc(products: DataFrame, url: str, table: str, properties: Mapp
     """Copy the catalog to a new table of an external warehouse, flattened as JDBC has no nested types."""
     check_product_schema(products)
     flatten_products(products.select(PRODUCTS.names)).write.jdbc(url, table, properties=dict(properties))
+
+
+def _by_key(products: DataFrame) -> DataFrame:
+    if estimated_bytes(products) < _SMALL_CATALOG_BYTES:
+        return products.sortWithinPartitions("parent_asin")
+    # The partition that a row comes from lets the sort divide a crowded key between files.
+    return products.withColumn("_part", F.spark_partition_id()).orderBy("parent_asin", "_part").drop("_part")

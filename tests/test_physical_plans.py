@@ -17,6 +17,24 @@ def operators(rows, name):
     return re.findall(rf"^\(\d+\) {name}\b.*?\n\n", plan_of(rows, "formatted"), re.DOTALL | re.MULTILINE)
 
 
+@pytest.fixture
+def steps_of(spark, data_dir, monkeypatch):
+    """Runs a query, and gives each table that it checkpoints on the way and then its result."""
+    frame, steps = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: steps.append(rows.select("*")) or checkpoint(rows))
+
+    def run(query):
+        result = query(spark, data_dir)
+        return [*steps, result]
+
+    return run
+
+
+def all_operators(steps, name):
+    return [found for step in steps for found in operators(step, name)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -29,21 +47,28 @@ def operators(rows, name):
         vectors.vector_store_audit,
     ],
 )
-def test_the_store_is_scanned_once_and_no_vector_is_shuffled(spark, data_dir, query):
-    result = query(spark, data_dir)
-    assert sum("review_vectors" in scan for scan in operators(result, "Scan parquet")) == 1
-    shuffles = operators(result, "Exchange")
+def test_the_store_is_scanned_once_and_no_vector_is_shuffled(steps_of, query):
+    steps = steps_of(query)
+    assert sum("review_vectors" in scan for scan in all_operators(steps, "Scan parquet")) == 1
+    shuffles = all_operators(steps, "Exchange")
     assert shuffles and not any("embedding" in shuffle or "SinglePartition" in shuffle for shuffle in shuffles)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert not any(re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(step)) for step in steps)
 
 
-def test_a_recommendation_shuffles_its_hits_once_and_reads_three_catalog_columns(spark, data_dir):
-    result = recommend.recommend_by_vector(spark, data_dir)
-    assert sum("query_id" in shuffle for shuffle in operators(result, "Exchange")) == 1
-    (scan,) = [scan for scan in operators(result, "Scan parquet") if "products" in scan]
+def test_a_recommendation_shuffles_its_hits_once_and_reads_three_catalog_columns(steps_of):
+    steps = steps_of(recommend.recommend_by_vector)
+    hits, candidates = all_operators(steps, "Exchange")
+    assert "review_id" in hits and "review_id" not in candidates
+    (scan,) = [scan for scan in all_operators(steps, "Scan parquet") if "products" in scan]
     assert "struct<average_rating:double,parent_asin:string,rating_number:bigint>" in scan
 
 
+@pytest.mark.parametrize("query", [recommend.recommend_from_table, recommend.recommend_from_files])
+def test_the_catalog_is_scanned_once_with_the_hit_keys_as_a_filter(steps_of, query):
+    (scan,) = [scan for scan in all_operators(steps_of(query), "Scan parquet") if "rating_number" in scan]
+    assert "PushedFilters: [In(parent_asin, [" in scan
+
+
 def test_a_radius_search_and_flattening_need_no_shuffle(spark, data_dir):
     for query in (search.reviews_within_radius, catalog.flatten_products):
         assert not operators(query(spark, data_dir), "Exchange")

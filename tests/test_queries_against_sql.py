@@ -6,7 +6,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from shelfrank.operators import figures
+from shelfrank.operators import candidates
 from shelfrank.plans.registry import named_queries
 from shelfrank.search import pruning
 from shelfrank.session import session_settings
@@ -65,6 +65,17 @@ def test_on_awkward_tables_with_the_plans_for_large_data(awkward_outcomes, name)
 def test_a_log_long_enough_for_pruning_gets_the_same_answers(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(pruning, "MIN_QUERIES", 1)
     monkeypatch.setattr(pruning, "MIN_VECTORS", 1)
-    monkeypatch.setattr(figures, "FEW_ROWS_PER_KEY", 1)
+    monkeypatch.setattr(candidates, "FEW_ROWS_PER_KEY", 1)
+    monkeypatch.setattr(candidates, "FEW_PAIRS", 0)
     name, folder = "recommend_request_log", write_tables(tmp_path, awkward_tables(seed=1))
     assert_same_table(QUERIES[name](spark, folder), run_sql(sql_for(name), folder))
+
+
+@pytest.mark.parametrize(
+    "name", ["ranking_priors", "recommend_with_filters", "recommend_distance_weighted", "neighbor_count_sweep"]
+)
+def test_the_plans_for_crowded_keys_give_the_same_answers(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(candidates, "FEW_ROWS_PER_KEY", 1)
+    monkeypatch.setattr(candidates, "FEW_PAIRS", 0)
+    folder = write_tables(tmp_path, awkward_tables(seed=2))
+    assert_same_table(QUERIES[name](spark, folder), run_sql(sql_for(name), folder))

@@ -6,18 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfrank.operators import review_ratings
-from shelfrank.operators.candidates import (
-    rank_changes,
-    recommend,
-    recommend_by_figures,
-    recommend_catalog_rows,
-)
-from shelfrank.operators.figures import condensed_figures
+from shelfrank.operators import candidates, figures, review_ratings
+from shelfrank.operators.candidates import Candidates, rank_changes, recommend, recommend_catalog_rows
 from shelfrank.operators.ranking import SCORE, best_per_group, rank_table
 from tests import builders
 from tests.builders import NAN, products, table
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, plan_of, rows_of
 
 FOUR = [("a", 5.0, 1), ("b", 4.5, 200), ("c", 4.0, 50), ("d", 3.0, 10)]
 FOUR_RANKED = [(1, "b", 1012.5 / 230), (2, "c", 3.90625), (3, "a", 117.5 / 31), (4, "d", 3.5625)]
@@ -47,6 +41,14 @@ def messy_catalog():
     return [(key, ratings[random.integers(6)], votes[random.integers(5)]) for key in keys]
 
 
+@pytest.fixture(params=[False, True], ids=["gathered", "crowded"])
+def either_ranking(request, monkeypatch):
+    """Runs a test once as it is, and once with every repeated key counting as crowded."""
+    if request.param:
+        monkeypatch.setattr(candidates, "FEW_PAIRS", 0)
+        monkeypatch.setattr(candidates, "FEW_ROWS_PER_KEY", 1)
+
+
 def test_one_five_star_rating_does_not_win(spark):
     ranked = rank_table(products(spark, FOUR))
     assert_rows(ranked.select("rank", "parent_asin", SCORE), FOUR_RANKED)
@@ -75,7 +77,7 @@ def test_table_ranking_matches_pandas(spark, messy_catalog):
     assert_rows(ranked.select("rank", "parent_asin", SCORE), ranked_by_pandas(messy_catalog))
 
 
-def test_candidate_ranking_matches_pandas(spark, messy_catalog, either_plan):
+def test_candidate_ranking_matches_pandas(spark, messy_catalog, either_plan, either_ranking):
     titled = [(*row, f"title {place}") for place, row in enumerate(messy_catalog)]
     catalog, keys = products(spark, titled), ["hot", "p1", "hot", None, "unlisted", "p2", "p4"]
     hits = hits_on(spark, keys)
@@ -89,8 +91,8 @@ def test_candidate_ranking_matches_pandas(spark, messy_catalog, either_plan):
     assert_rows(recommend(hits, catalog).drop("query_id"), expected[:5])
 
 
-@pytest.mark.parametrize("fewest_votes", [0, -40])
-def test_condensing_a_catalog_changes_no_recommendation(spark, fewest_votes):
+@pytest.mark.parametrize("fewest_votes", [0, -1, -200])
+def test_condensing_a_catalog_changes_no_recommendation(spark, monkeypatch, fewest_votes):
     random = np.random.default_rng(6)
 
     def rows_for(key, count):
@@ -102,9 +104,30 @@ def test_condensing_a_catalog_changes_no_recommendation(spark, fewest_votes):
     often = ["hot"] * 10 + ["warm"] * 10 + list(sizes)
     hits = hits_on(spark, *(random.choice(often, random.integers(1, 9)).tolist() for _ in range(200)))
 
-    figures = condensed_figures(catalog, k=8, n=5, quantile=0.25)
-    assert_rows(recommend_by_figures(hits, figures, 5, 0.25), rows_of(recommend(hits, catalog)))
-    assert (figures.where("parent_asin = 'hot'").count() < 300) == (fewest_votes == 0)
+    expected = rows_of(recommend(hits, catalog))
+    monkeypatch.setattr(candidates, "FEW_PAIRS", 0)
+    condensed = Candidates.of(hits, catalog)
+    assert_rows(condensed.ranked().select(*candidates.RECOMMENDATION_COLUMNS), expected)
+    left = condensed.rows.where("parent_asin = 'hot'").groupBy("query_id").count().first()["count"]
+    assert (left < 300) == (fewest_votes > -200)
+
+
+def test_keys_with_a_third_of_the_catalog_each_are_never_gathered(spark, monkeypatch):
+    monkeypatch.setattr(candidates, "FEW_PAIRS", 0)
+    monkeypatch.setattr(figures, "ROWS_PER_SALT", 1000)
+    random = np.random.default_rng(8)
+    keys = [("hot", "hotter", f"p{place}")[place % 3] for place in range(30_000)]
+    rows = list(zip(keys, random.uniform(1, 5, len(keys)).tolist(), random.permutation(len(keys)).tolist()))
+    asked = [["hot", "p2", "p5"], ["hot", "hotter"]]
+    found = Candidates.of(hits_on(spark, *asked), products(spark, rows))
+    best = found.ranked().select(*candidates.RECOMMENDATION_COLUMNS)
+
+    plan = plan_of(best)
+    assert found.is_crowded and "percentile" not in plan
+    assert plan.index("Exchange hashpartitioning(query_id") < plan.index("row_number(), 5, Partial")
+    for query, own in enumerate(asked):
+        expected = ranked_by_pandas([row for row in rows if row[0] in own])[:5]
+        assert_rows(best.where(best.query_id == query).drop("query_id"), expected)
 
 
 def test_priors_come_from_each_querys_own_candidates(spark):

@@ -2,6 +2,7 @@
 
 import os
 from datetime import UTC, datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,8 +13,8 @@ from shelfrank.jobs import deliveries
 from shelfrank.jobs.ingest import read_rejected_lines
 from shelfrank.operators.columns import column_fill, rename_by_position
 from shelfrank.schemas import PRODUCTS
-from shelfrank.session import unique_name
-from shelfrank.sources import filesystem, versioned
+from shelfrank.session import session_settings, unique_name
+from shelfrank.sources import filesystem, product_table, versioned
 from shelfrank.sources.product_table import ProductTable, export_over_jdbc
 from shelfrank.sources.versioned import VersionedTable
 from tests.builders import NAN, lines, products, reviews, table
@@ -114,6 +115,15 @@ def test_a_key_list_reaches_the_files(published):
     assert "PushedFilters: [In(parent_asin, [a,b])]" in plan_of(published.lookup(["a", "b"]), "formatted")
 
 
+def test_a_large_catalog_is_published_in_ranges_of_keys(spark, published, monkeypatch):
+    monkeypatch.setattr(product_table, "_SMALL_CATALOG_BYTES", 0)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        published.publish(products(spark, [(f"p{place}", 4.0, 1) for place in range(400)]).repartition(3))
+    bounds = published.read().groupBy(F.input_file_name()).agg(F.min("parent_asin"), F.max("parent_asin"))
+    ranges = sorted(row[1:] for row in bounds.collect())
+    assert len(ranges) == 4 and all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
+
+
 def test_the_jdbc_writer_is_handed_only_scalar_columns(spark, monkeypatch):
     handed = []
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *arguments, **options: handed.append(writer._df))
