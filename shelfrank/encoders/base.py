@@ -17,10 +17,24 @@ from shelfrank.tasks import BatchFunction, map_column
 SentenceModel = Callable[[list[str]], np.ndarray]
 
 
+class EncoderMismatch(ValueError):
+    """Stored vectors were made by another encoder than the one that wants to search them or add to them."""
+
+
+def check_same_encoder(recorded: str | None, offered: str | None, place: str) -> None:
+    """Raise unless the ``offered`` fingerprint is the one ``recorded`` at ``place``, if any is."""
+    if recorded is not None and offered != recorded:
+        raise EncoderMismatch(f"{place} holds vectors of the encoder {recorded}, not of {offered}")
+
+
 class Encoder(Protocol):
-    """Turns texts into vectors. Queries must be encoded in the same space as the reviews they search."""
+    """Turns texts into vectors. Queries must be encoded in the same space as the reviews they search.
+
+    Two encoders with the same ``fingerprint`` give the same vectors. It is ``None`` where that cannot be told.
+    """
 
     dimension: int
+    fingerprint: str | None
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by ``embedding``, a unit vector of 32-bit floats.
@@ -31,16 +45,22 @@ class Encoder(Protocol):
 
 
 class ModelEncoder:
-    """An encoder around any sentence model. Each task calls ``load_model`` once, on its executor."""
+    """An encoder around any sentence model. A Python worker calls ``load_model`` once, for all its tasks of a job."""
 
-    def __init__(self, load_model: Callable[[], SentenceModel], dimension: int = DIMENSION):
-        self.load_model, self.dimension = load_model, dimension
+    def __init__(
+        self, load_model: Callable[[], SentenceModel], dimension: int = DIMENSION, fingerprint: str | None = None
+    ):
+        self.load_model, self.dimension, self.fingerprint = load_model, dimension, fingerprint
 
     def encode(self, rows: DataFrame) -> DataFrame:
         load_model, dimension = self.load_model, self.dimension
+        # A worker keeps its copy of a broadcast value from one task to the next.
+        loaded = rows.sparkSession.sparkContext.broadcast([])
 
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = load_model()
+            if not loaded.value:
+                loaded.value.append(load_model())
+            (model,) = loaded.value
             for texts in batches:
                 coded = texts.dictionary_encode()
                 distinct = coded.dictionary.to_pylist()

@@ -4,7 +4,9 @@ The model's folder holds ``model.onnx`` and ``tokenizer.json``. Executors need t
 ``onnxruntime`` and ``tokenizers``.
 """
 
+import hashlib
 import os
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -27,7 +29,10 @@ def pretrained_encoder(
     """Ship a model folder from shared storage to every executor, and encode with it there."""
     model_folder = filesystem.qualified(spark, model_folder)
     spark.sparkContext.addFile(model_folder, recursive=True)
-    return ModelEncoder(partial(_load_shipped, os.path.basename(model_folder), window_tokens), dimension)
+    name = os.path.basename(model_folder)
+    digests = [_digest_of(os.path.join(SparkFiles.get(name), file)) for file in (MODEL_FILE, TOKENIZER_FILE)]
+    fingerprint = "-".join(["onnx", *digests, str(window_tokens)])
+    return ModelEncoder(partial(_load_shipped, name, window_tokens), dimension, fingerprint)
 
 
 class OnnxSentenceModel:
@@ -50,8 +55,7 @@ class OnnxSentenceModel:
         self.session = onnxruntime.InferenceSession(os.path.join(folder, MODEL_FILE), options)
 
     def __call__(self, texts: list[str]) -> np.ndarray:
-        windows = [(row, ids) for row, text in enumerate(texts) for ids in self._windows(text) if ids]
-        windows.sort(key=lambda window: len(window[1]))
+        windows = sorted(self._windows(texts), key=lambda window: len(window[1]))
         sums = np.zeros((len(texts), self.session.get_outputs()[0].shape[-1]))
         tokens = np.zeros(len(texts))
         for start in range(0, len(windows), _WINDOWS_PER_CALL):
@@ -60,11 +64,11 @@ class OnnxSentenceModel:
             np.add.at(tokens, rows, [len(ids) for ids in id_lists])
         return sums / np.maximum(tokens, 1)[:, None]
 
-    def _windows(self, text: str) -> list[list[int]]:
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        encoding.truncate(self.text_tokens)
-        first = self.tokenizer.post_process(encoding)
-        return [window.ids for window in (first, *first.overflowing)]
+    def _windows(self, texts: list[str]) -> Iterator[tuple[int, list[int]]]:
+        for row, encoding in enumerate(self.tokenizer.encode_batch(texts, add_special_tokens=False)):
+            encoding.truncate(self.text_tokens)
+            first = self.tokenizer.post_process(encoding)
+            yield from ((row, window.ids) for window in (first, *first.overflowing) if len(window))
 
     def _summed_states(self, id_lists: list[list[int]]) -> np.ndarray:
         """Run windows of similar length together, so that little of the work is padding."""
@@ -80,3 +84,8 @@ class OnnxSentenceModel:
 
 def _load_shipped(folder_name: str, window_tokens: int) -> OnnxSentenceModel:
     return OnnxSentenceModel(SparkFiles.get(folder_name), window_tokens, TaskContext.get().cpus())
+
+
+def _digest_of(path: str) -> str:
+    with open(path, "rb") as file:
+        return hashlib.file_digest(file, "sha256").hexdigest()[:32]

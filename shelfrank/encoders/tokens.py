@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,17 +11,27 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.blocks import to_block
+from shelfrank.blocks import positions_by_group, to_block
 from shelfrank.defaults import DIMENSION
 from shelfrank.encoders.base import unit_vector_array, with_embedding
 from shelfrank.execution import collect_if_small
 from shelfrank.functions.text import digest, words
+from shelfrank.functions.vectors import is_usable
 from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.pooling import unit_mean_vectors
 
 # Every text gets this token once, so that a text without known words still has a direction.
 START_TOKEN = "<start>"
 
+_TERMS_PER_PRODUCT = 512
+
+
+class _Weights(NamedTuple):
+    """The sum of the rows' hashes, and the vocabulary and matrix if they are small enough to broadcast."""
+
+    checksum: int
+    shared: Broadcast | None
+
 
 class TokenEncoder:
     """An encoder over a table of ``token`` and ``embedding``. Unknown words add nothing.
@@ -34,8 +43,13 @@ class TokenEncoder:
     def __init__(self, weights: DataFrame, dimension: int = DIMENSION):
         self.weights, self.dimension = weights.select("token", "embedding"), dimension
 
+    @property
+    def fingerprint(self) -> str:
+        """Depends on the tokens and their weights, and not on where or in which order they are stored."""
+        return f"tokens-{self._inspected.checksum % 2**64:016x}"
+
     def encode(self, rows: DataFrame) -> DataFrame:
-        shared = self._shared_weights
+        shared = self._inspected.shared
         if shared is None:
             return self._encode_by_join(rows)
 
@@ -65,15 +79,21 @@ class TokenEncoder:
         return join_lookup(keyed, directions, "_digest", "left").drop("_digest", "text")
 
     @cached_property
-    def _shared_weights(self) -> Broadcast | None:
-        table = collect_if_small(self.weights, row_bytes=4 * self.dimension)
+    def _inspected(self) -> _Weights:
+        damaged = ~is_usable(F.col("embedding"), self.dimension)
+        rows = self.weights.withColumns({"hash": F.xxhash64("token", "embedding"), "damaged": damaged})
+        table = collect_if_small(rows, row_bytes=4 * self.dimension)
         if table is None:
-            return None
-        weights = to_block(table.sort_by("token"), self.dimension)
-        if len(weights) < table.num_rows:
+            checksum, any_damaged = rows.agg(F.sum(F.col("hash").cast("decimal(28)")), F.bool_or("damaged")).first()
+        else:
+            checksum, any_damaged = sum(table["hash"].to_pylist()), any(table["damaged"].to_pylist())
+        if any_damaged:
             raise ValueError(f"Every token needs {self.dimension} finite weights")
+        if table is None:
+            return _Weights(int(checksum or 0), None)
+        weights = to_block(table.sort_by("token"), self.dimension)
         vocabulary = weights.rows["token"].combine_chunks()
-        return self.weights.sparkSession.sparkContext.broadcast((vocabulary, weights.matrix))
+        return _Weights(checksum, self.weights.sparkSession.sparkContext.broadcast((vocabulary, weights.matrix)))
 
 
 def tokens_of(text: Column) -> Column:
@@ -103,11 +123,13 @@ def weighted_sums(
 ) -> np.ndarray:
     """A sparse matrix times a dense one: row ``target[i]`` gains ``factor[i] * matrix[source[i]]``.
 
-    ``target`` must be sorted.
+    ``target`` must be sorted. Rows with equally many terms are summed by one batched product, in which no row's
+    result depends on the others.
     """
     sums = np.zeros((targets, matrix.shape[1]))
-    bounds = np.searchsorted(target, np.arange(targets + 1)).tolist()
-    for row, (start, end) in enumerate(pairwise(bounds)):
-        if end > start:
-            np.dot(factor[start:end], matrix.take(source[start:end], axis=0), out=sums[row])
+    bounds = np.searchsorted(target, np.arange(targets + 1))
+    for length, alike in positions_by_group(np.diff(bounds)).items():
+        for rows in np.array_split(alike, min(len(alike), length * len(alike) // _TERMS_PER_PRODUCT + 1)):
+            terms = bounds[rows, None] + np.arange(length)
+            sums[rows] = (factor[terms][:, None, :] @ matrix.take(terms, axis=0))[:, 0]
     return sums

@@ -4,66 +4,115 @@ Words that occur in the same reviews get similar weights. The leading singular d
 review-by-word matrix are found by subspace iteration (Halko et al., 2011). Each iteration is one scan of
 all texts, and no table of word pairs is ever formed.
 
+The directions are spanned by the commonest words, the *anchors*. Then every word of the corpus, however rare, is
+folded in: it points along the mean of the reviews that use it. That table is built and left on the cluster.
+
 Reviews are full of stock sentences, so rarity says little about a word. Its *importance* here is how much
 likelier than usual it is in a review once another review of the same product has it.
 """
 
 import logging
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.blocks import list_array
+from shelfrank.blocks import packed_array
 from shelfrank.defaults import DIMENSION
-from shelfrank.encoders.tokens import START_TOKEN, count_tokens, tokens_of, weighted_sums
-from shelfrank.execution import materialize_counted, spread
+from shelfrank.encoders.tokens import START_TOKEN, TokenCounts, count_tokens, tokens_of, weighted_sums
+from shelfrank.execution import materialize, materialize_counted, spread
 from shelfrank.functions.text import has_text
-from shelfrank.operators.joins import join_lookup
-from shelfrank.operators.pooling import sum_matrices
+from shelfrank.operators.joins import join_lookup, join_on_id
+from shelfrank.operators.pooling import sum_matrices, unit_mean_vectors
+from shelfrank.schemas import ENCODER_TOKENS, VECTOR
+from shelfrank.tasks import map_batches
 
 _log = logging.getLogger(__name__)
 
-VOCABULARY_SIZE = 30_000
-MIN_REVIEWS_PER_WORD = 2
+ANCHORS = 30_000
 ITERATIONS = 3
 _LEAST_IMPORTANCE = 0.1  # just enough to give a text of stock or unknown words a direction
+_LEAST_STRENGTH = 1e-6
 
 
 def train_token_weights(
-    reviews: DataFrame,
-    dimension: int = DIMENSION,
-    vocabulary_size: int = VOCABULARY_SIZE,
-    iterations: int = ITERATIONS,
-    seed: int = 0,
+    reviews: DataFrame, dimension: int = DIMENSION, anchors: int = ANCHORS, iterations: int = ITERATIONS, seed: int = 0
 ) -> DataFrame:
-    """A table of ``token`` and ``embedding`` for :class:`TokenEncoder`, over the most widely used words.
+    """A table of ``token`` and ``embedding`` for :class:`TokenEncoder`, with every word of the reviews.
 
-    ``vocabulary_size`` is the size of the model, and bounds all that is collected or sent to tasks.
+    The number of ``anchors`` bounds all that is collected or sent to tasks.
     """
     texts = spread(reviews.where(has_text(F.col("text"))).select("parent_asin", "text"))
     documents, count = materialize_counted(texts.select("parent_asin", tokens_of(F.col("text")).alias("tokens")))
-    vocabulary, importance = _vocabulary(documents, count, vocabulary_size)
+    if not count:
+        return reviews.sparkSession.createDataFrame([(START_TOKEN, np.eye(dimension)[0].tolist())], ENCODER_TOKENS)
+    words = materialize(_word_statistics(documents, count))
+    commonest = words.orderBy(F.desc("reviews"), "token").limit(anchors).toArrow()
+    space = _Space.fit(documents, commonest, dimension, iterations, seed)
+
+    partial = map_batches(documents, space.fold_in, "token string, embedding binary")
+    directions = join_on_id(unit_mean_vectors(partial, "token", dimension), words, "token")
+    weights = F.transform("embedding", lambda value: value * F.col("importance")).cast(VECTOR)
+    _log.info("Learned token weights from %d reviews, on %d anchors", count, commonest.num_rows)
+    return directions.select("token", weights.alias("embedding"))
+
+
+class _Space(NamedTuple):
+    """The anchors, their importance, and their coordinates along the learned directions."""
+
+    anchors: pa.Array
+    importance: np.ndarray
+    basis: np.ndarray
+
+    @classmethod
+    def fit(cls, documents: DataFrame, words: pa.Table, dimension: int, iterations: int, seed: int) -> "_Space":
+        anchors, importance = words["token"].combine_chunks(), words["importance"].to_numpy()
+        rank = min(dimension, len(anchors))
+        basis, strength = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(anchors), rank))).Q, np.ones(1)
+        for _ in range(iterations):
+            product = sum_matrices(documents, cls(anchors, importance, basis.astype("f4")).times_gram, basis.shape)
+            basis, strength, _ = np.linalg.svd(product, full_matrices=False)
+        # Folding in multiplies each direction by its strength, and all but the fourth root of that is undone here.
+        # Strong directions are topics that many reviews share, so stressing them draws related words together.
+        damped = basis * np.maximum(strength / strength[0], _LEAST_STRENGTH) ** -0.75
+        return cls(anchors, importance, np.pad(damped, ((0, 0), (0, dimension - rank))).astype("f4"))
+
+    def times_gram(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """``A.T @ A @ basis``, where each row of ``A`` holds one review's weighted anchor counts at unit length."""
+        total = np.zeros(self.basis.shape)
+        for batch in batches:
+            entries = self._entries(batch)
+            used, sums = _by_token(entries, weighted_sums(*entries, self.basis, batch.num_rows))
+            total[used] += sums
+        yield total
+
+    def fold_in(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For every word of each batch, the sum of the coordinates of the reviews that use it."""
+        for batch in batches:
+            words = batch["tokens"].flatten().unique()
+            text, token, count = count_tokens(batch["tokens"], words)
+            places = weighted_sums(*self._entries(batch), self.basis, batch.num_rows)
+            _, sums = _by_token(TokenCounts(text, token, 1 + np.log(count)), places)
+            yield pa.record_batch({"token": words, "embedding": packed_array(sums.astype("f4"))})
 
-    rank = min(dimension, len(vocabulary))
-    basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(vocabulary), rank))).Q
-    strength = np.ones(rank)
-    for _ in range(iterations):
-        basis, strength, _ = np.linalg.svd(_times_gram(documents, vocabulary, importance, basis), full_matrices=False)
+    def _entries(self, batch: pa.RecordBatch) -> TokenCounts:
+        text, token, count = count_tokens(batch["tokens"], self.anchors)
+        value = (1 + np.log(count)) * self.importance[token]
+        return TokenCounts(text, token, value / np.sqrt(np.bincount(text, value * value))[text])
 
-    # Strong directions are topics that many reviews share. Stressing them draws related words together.
-    emphasis = (strength / strength[0]) ** 0.25 if strength[0] > 0 else 1.0
-    weights = np.zeros((len(vocabulary), dimension), np.float32)
-    weights[:, :rank] = importance[:, None] * basis * emphasis
-    _log.info("Learned %d token weights from %d reviews", len(vocabulary), count)
-    table = pa.table({"token": vocabulary, "embedding": list_array(weights)})
-    return reviews.sparkSession.createDataFrame(table)
 
+def _by_token(entries: TokenCounts, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens in ``entries``, and for each the weighted sum of its texts' rows."""
+    order = np.argsort(entries.token, kind="stable")
+    used, slot = np.unique(entries.token[order], return_inverse=True)
+    return used, weighted_sums(slot, entries.text[order], entries.count[order], per_text, len(used))
 
-def _vocabulary(documents: DataFrame, count: int, size: int) -> tuple[pa.Array, np.ndarray]:
-    """The start token and the words in most reviews, with their importance."""
+
+def _word_statistics(documents: DataFrame, count: int) -> DataFrame:
+    """Every ``token`` with the number of ``reviews`` that use it, and its ``importance``."""
     token = F.explode(F.array_distinct("tokens")).alias("token")
     uses = documents.select("parent_asin", token).groupBy("parent_asin", "token").agg(F.count("*").alias("uses"))
     siblings = documents.groupBy("parent_asin").agg((F.count("*") - 1).alias("siblings")).where("siblings > 0")
@@ -72,33 +121,6 @@ def _vocabulary(documents: DataFrame, count: int, size: int) -> tuple[pa.Array,
     echoed = F.sum(F.col("uses") * (F.col("uses") - 1.0) / F.col("siblings"))
     expected = F.sum(F.when(F.col("siblings") > 0, F.col("uses"))) / max(count, 1) * F.sum("uses")
     lift = F.greatest(F.log((echoed + 1) / (expected + 1)), F.lit(0.0))
-    chosen = (
-        join_lookup(uses.where(F.col("token") != START_TOKEN), siblings, "parent_asin", "left")
-        .groupBy("token")
-        .agg(F.sum("uses").alias("reviews"), lift.alias("lift"))
-        .where(F.col("reviews") >= MIN_REVIEWS_PER_WORD)
-        .orderBy(F.desc("reviews"), "token")
-        .limit(size - 1)
-        .toArrow()
-    )
-    importance = _LEAST_IMPORTANCE + np.concatenate([[0], chosen["lift"].to_numpy()])
-    return pa.array([START_TOKEN, *chosen["token"].to_pylist()]), importance
-
-
-def _times_gram(documents: DataFrame, vocabulary: pa.Array, importance: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis``, where each row of ``A`` holds one review's weighted word counts at unit length."""
-    basis = basis.astype(np.float32)
-
-    def products(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        total = np.zeros(basis.shape)
-        for batch in batches:
-            text, token, count = count_tokens(batch["tokens"], vocabulary)
-            value = (1 + np.log(count)) * importance[token]
-            value /= np.sqrt(np.bincount(text, value * value))[text]
-            projected = weighted_sums(text, token, value, basis, batch.num_rows)
-            order = np.argsort(token, kind="stable")
-            used, slot = np.unique(token[order], return_inverse=True)
-            total[used] += weighted_sums(slot, text[order], value[order], projected, len(used))
-        yield total
-
-    return sum_matrices(documents, products, basis.shape)
+    importance = (_LEAST_IMPORTANCE + lift).alias("importance")
+    in_products = join_lookup(uses, siblings, "parent_asin", "left")
+    return in_products.groupBy("token").agg(F.sum("uses").alias("reviews"), importance)

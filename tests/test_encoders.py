@@ -1,5 +1,7 @@
 """Turning texts into vectors."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
@@ -10,9 +12,10 @@ from shelfrank.encoders.base import ModelEncoder
 from shelfrank.encoders.pretrained import pretrained_encoder
 from shelfrank.encoders.tokens import START_TOKEN, TokenEncoder
 from shelfrank.encoders.training import train_token_weights
+from shelfrank.session import session_settings
 from shelfrank.sources.dataset import Dataset
 from tests.builders import reviews, table, toy_encoder, unit
-from tests.helpers import assert_rows, plan_of, rows_of
+from tests.helpers import NO_BROADCAST, assert_rows, plan_of, rows_of
 from tests.onnx_model import write_model
 
 
@@ -49,7 +52,7 @@ def test_word_order_does_not_change_a_single_bit(spark):
     assert encoded.select("embedding").distinct().count() == 1
 
 
-def test_damaged_weights_are_refused(spark):
+def test_damaged_weights_are_refused(spark, either_plan):
     encoder = TokenEncoder(table(spark, schemas.ENCODER_TOKENS, [(START_TOKEN, [1, 0]), ("soap", [1])]), 2)
     with pytest.raises(ValueError, match="2 finite weights"):
         encoder.encode(numbered(spark, ["soap"]))
@@ -111,10 +114,38 @@ def test_learned_weights_bring_unseen_texts_of_one_topic_together(spark):
     topics = [[f"{topic}{place}" for place in range(12)] for topic in ("hair", "skin", "nail")]
     texts = [" ".join(["the", *random.choice(topics[place % 3], 5)]) for place in range(300)]
     weights = train_token_weights(reviews(spark, "text", zip([*texts, None, "", "once"])), dimension=4)
-    assert {token for token, _ in rows_of(weights)} == {START_TOKEN, "the", *sum(topics, [])}
+    assert {token for token, _ in rows_of(weights)} == {START_TOKEN, "the", "once", *sum(topics, [])}
 
     # The two texts of a topic have no word in common.
     held_out = [" ".join(words[start : start + 2]) for words in topics for start in (0, 6)]
     encoded = rows_of(TokenEncoder(weights, 4).encode(numbered(spark, held_out)))
     matrix = np.array([vector for _, vector in encoded])
     assert (matrix @ matrix.T - 2 * np.eye(6)).argmax(axis=1).tolist() == [1, 0, 3, 2, 5, 4]
+
+
+def test_every_word_gets_a_vector_near_its_topic_however_few_the_anchors(spark):
+    texts = [" ".join([("hair", "skin")[place % 2], *(f"w{place}x{n}" for n in range(100))]) for place in range(400)]
+    weights = dict(rows_of(train_token_weights(reviews(spark, "text", zip(texts)), dimension=3, anchors=3)))
+    assert len(weights) == 40_003
+    rare = np.array([weights[f"w{place}x{n}"] for place in range(400) for n in range(100)])
+    topics = np.array([weights["hair"], weights["skin"]])
+    assert ((rare @ topics.T).argmax(axis=1) == np.arange(40_000) // 100 % 2).all()
+
+
+def test_a_fingerprint_depends_on_tokens_and_weights_alone(spark):
+    weights = toy_encoder(spark).weights
+    with session_settings(spark, NO_BROADCAST):
+        reordered = TokenEncoder(weights.orderBy(F.desc("token")), 3).fingerprint
+    changed = (weights.replace("soap", "suds"), weights.withColumn("embedding", F.reverse("embedding")))
+    assert toy_encoder(spark).fingerprint == reordered
+    assert reordered not in {TokenEncoder(other, 3).fingerprint for other in changed}
+
+
+def test_a_worker_loads_a_model_once_for_all_its_tasks(spark):
+    def load():
+        marks = [os.getpid(), np.random.default_rng().uniform(1, 10**5), 10**4]
+        return lambda texts: np.tile(marks, (len(texts), 1))
+
+    texts = spark.range(0, 40, 1, 40).select(F.lit("soap").alias("text"))
+    loads = rows_of(ModelEncoder(load, 3).encode(texts).distinct())
+    assert len(loads) == len({round(process / scale * 10**4) for ((process, _, scale),) in loads}) < 40
