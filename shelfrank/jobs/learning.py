@@ -21,7 +21,7 @@ _log = logging.getLogger(__name__)
 
 HOLDOUT_START = datetime(2023, 1, 1, tzinfo=UTC)
 HOLDOUT_EVERY = 5
-PREDICTION_ITERATIONS = 2  # further ones hardly change the error on held-out reviews
+CONVERGED = 1e-3  # offsets are refitted until what they explain grows by less than this share
 
 
 def predict_stars(
@@ -69,10 +69,10 @@ def predict_categories(
     places = number_rows(labelled, ["parent_asin"], "place", start=1)
     role = F.when(F.col("place").isNull(), "unlabelled").when(F.col("place") % holdout_every == 0, "test")
     examples = join_on_id(keys, places, "parent_asin", "left").withColumn("role", role.otherwise("train"))
-    CategoryModel.fit(examples.where(F.col("role") == "train"), dimension).save(spark, model_folder)
+    CategoryModel.fit(examples.where(F.col("role") == "train"), dimension).save(model_folder)
 
-    predicted = CategoryModel.load(spark, model_folder).predict(F.col("embedding"))
-    scored = examples.select("parent_asin", "role", "main_category", predicted.alias("predicted_category"))
+    predicted = CategoryModel.load(spark, model_folder).predict(keys, "parent_asin", dimension)
+    scored = examples.select("parent_asin", "role", "main_category").join(predicted, "parent_asin", "left")
     right = (F.col("predicted_category") == F.col("main_category")).cast("double")
     scored, accuracy = materialize_measured(scored, F.avg(F.when(F.col("role") == "test", right)))
     _log.info("Accuracy on held-out products: %s", accuracy)
@@ -85,7 +85,7 @@ def predict_personal_ratings(
     """A ``predicted_rating`` for every review from ``holdout_start`` on, from the earlier stars alone."""
     spark, held_out = reviews.sparkSession, _is_held_out(holdout_start)
     signed = rated_reviews(reviews).where(F.col("user_id").isNotNull())
-    OffsetModel.fit(signed.where(~held_out), PREDICTION_ITERATIONS).save(spark, model_folder)
+    OffsetModel.fit(signed.where(~held_out), iterations=None, tolerance=CONVERGED).save(spark, model_folder)
 
     model = OffsetModel.load(spark, model_folder)
     later = signed.where(held_out).select("review_id", "user_id", "parent_asin", "rating")

@@ -70,6 +70,12 @@ def fit_principal_directions(vectors: DataFrame, count: int, dimension: int = DI
     return LinearMap(mean, np.ascontiguousarray(directions), np.zeros(count))
 
 
+def fit_whitening(vectors: DataFrame, penalty: float, dimension: int = DIMENSION) -> LinearMap:
+    """Centring, then the inverse of the damped scatter: all that ridge regressions on these vectors share."""
+    mean, scatter = _moments(vectors.select("embedding"), dimension, lambda block: [], 0)
+    return LinearMap(mean, np.linalg.inv(scatter + penalty * np.eye(dimension)), np.zeros(dimension))
+
+
 def fit_ridge(
     examples: DataFrame,
     targets: Callable[[Block], np.ndarray],

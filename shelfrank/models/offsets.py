@@ -6,8 +6,9 @@ to one row per user and product. After that every step is a join and an aggregat
 
 from dataclasses import dataclass
 from functools import cache
+from itertools import count as count_from
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.execution import materialize, materialize_measured
@@ -28,10 +29,20 @@ class OffsetModel:
     users: DataFrame
 
     @classmethod
-    def fit(cls, reviews: DataFrame, iterations: int = ITERATIONS, shrinkage: float = SHRINKAGE) -> "OffsetModel":
-        """Learn from reviews that all have a ``user_id``, a ``parent_asin`` and a ``rating``."""
-        if iterations < 1:
-            raise ValueError("Offsets need at least one iteration")
+    def fit(
+        cls,
+        reviews: DataFrame,
+        iterations: int | None = ITERATIONS,
+        shrinkage: float = SHRINKAGE,
+        tolerance: float | None = None,
+    ) -> "OffsetModel":
+        """Learn from reviews that all have a ``user_id``, a ``parent_asin`` and a ``rating``.
+
+        Fitting stops after ``iterations``, or once one raises the explained sum of squares by no more than the share
+        ``tolerance``. Either may be ``None``.
+        """
+        if (iterations or 0) < 1 and not tolerance:
+            raise ValueError("Offsets need at least one iteration, or a tolerance")
         totals = reviews.groupBy("user_id", "parent_asin").agg(
             F.count("*").alias("reviews"), F.sum("rating").alias("stars")
         )
@@ -48,13 +59,21 @@ class OffsetModel:
         def pairs_with(offsets: Lookup, key: str) -> DataFrame:
             return offsets.joined_to(pairs, key, hot=None if offsets.is_small else hot(key))
 
-        with_user_offset = pairs.withColumn("offset", F.lit(0.0))
-        for _ in range(iterations - 1):
-            products = Lookup(with_user_offset.groupBy("parent_asin").agg(offset))
-            users = Lookup(pairs_with(products, "parent_asin").groupBy("user_id").agg(offset))
+        def squares(offsets: Lookup, factor: Column | float) -> float:
+            return offsets.rows.agg(F.sum(factor * F.col("offset") ** 2)).first()[0] or 0.0
+
+        with_user_offset, explained = pairs.withColumn("offset", F.lit(0.0)), 0.0
+        for iteration in count_from(1):
+            products = Lookup(with_user_offset.groupBy("parent_asin").agg(*summary))
+            users = Lookup(pairs_with(products, "parent_asin").groupBy("user_id").agg(*summary))
+            before = explained
+            if tolerance:
+                # By how much the penalised squared error lies below that of the mean alone.
+                explained = squares(users, F.col("review_count") + shrinkage) - squares(products, shrinkage)
+                explained += products.rows.agg(F.sum(_gain(mean))).first()[0] or 0.0
+            if iteration == iterations or (tolerance and explained - before <= tolerance * explained):
+                return cls(mean, products.rows, users.rows)
             with_user_offset = pairs_with(users, "user_id")
-        products = Lookup(with_user_offset.groupBy("parent_asin").agg(*summary))
-        return cls(mean, products.rows, pairs_with(products, "parent_asin").groupBy("user_id").agg(*summary))
 
     def adjusted_ratings(self) -> DataFrame:
         """Each product's rating as a user of average temper would give it."""
@@ -78,3 +97,8 @@ class OffsetModel:
     def load(cls, spark: SparkSession, folder: str) -> "OffsetModel":
         products, users = spark.read.parquet(f"{folder}/products"), spark.read.parquet(f"{folder}/users")
         return cls(filesystem.read_json(spark, f"{folder}/mean.json"), products, users)
+
+
+def _gain(mean: float | None) -> Column:
+    """By how much a key's offset lowers the squared error of its ratings about ``mean``."""
+    return F.col("review_count") * F.col("offset") * (2 * (F.col("mean_rating") - F.lit(mean)) - F.col("offset"))

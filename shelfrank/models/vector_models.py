@@ -9,16 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from shelfrank.blocks import Block, list_array, read_blocks, squared_lengths
+from shelfrank.blocks import list_array, read_blocks, squared_lengths
 from shelfrank.defaults import DIMENSION
+from shelfrank.execution import materialize_measured
 from shelfrank.functions.ratings import clip_rating
-from shelfrank.models.linear import LinearMap, fit_ridge
+from shelfrank.functions.vectors import euclidean_length
+from shelfrank.models.linear import LinearMap, fit_ridge, fit_whitening
+from shelfrank.operators.pooling import mean_vectors
 from shelfrank.schemas import VECTOR, concat_schemas, struct_of
-from shelfrank.sources import filesystem
+from shelfrank.search.neighbors import nearest_neighbors
+from shelfrank.search.rules import Search
 from shelfrank.tasks import map_batches
 
 RIDGE_PENALTY = 0.5
-MAX_CATEGORIES = 256  # outputs of the category model; a catalog has about a dozen main categories
 
 
 def reduce_vectors(vectors: DataFrame, projection: LinearMap) -> DataFrame:
@@ -66,34 +69,49 @@ class StarsModel:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """One ridge regression per category on a product's vector; the highest score wins."""
+    """One ridge regression per category on a product's vector; the highest score wins.
 
-    linear: LinearMap
-    categories: list[str]
+    ``regressions`` has each ``category``'s ``weights`` and ``intercept``. As a table it holds any number of them.
+    """
+
+    regressions: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, dimension: int = DIMENSION) -> "CategoryModel":
-        """Learn the commonest values of ``main_category`` from rows that have one and an ``embedding``."""
-        counts = examples.groupBy("main_category").count().orderBy(F.desc("count"), "main_category")
-        categories = [row.main_category for row in counts.limit(MAX_CATEGORIES).collect()]
-
-        def memberships(block: Block) -> np.ndarray:
-            return block.column("main_category")[:, None] == np.array(categories, object)
-
-        rows = examples.select("main_category", "embedding")
-        return cls(fit_ridge(rows, memberships, len(categories), RIDGE_PENALTY, dimension), categories)
-
-    def predict(self, vector: Column) -> Column:
-        """The likeliest category; null if the model saw none."""
-        if not self.categories:
-            return F.lit(None).cast("string")
-        scored = F.arrays_zip(self.linear.of(vector).alias("score"), F.lit(self.categories).alias("category"))
-        return F.array_max(scored)["category"]
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.linear.save(spark, folder)
-        filesystem.write_json(spark, f"{folder}/categories.json", self.categories)
+        """Learn every ``main_category`` from rows that have one and an ``embedding``.
+
+        Beyond the scatter of all examples, a category's regression needs only the count and mean of its own.
+        """
+        whitening = fit_whitening(examples, RIDGE_PENALTY, dimension)
+        means, total = materialize_measured(mean_vectors(examples, "main_category", dimension), F.sum("vector_count"))
+
+        def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in read_blocks(batches, dimension):
+                counts = block.column("vector_count")
+                weights = counts[:, None] * whitening.apply(block.matrix)
+                intercepts = counts / total - weights @ whitening.centre
+                yield from block.with_columns(weights=list_array(weights), intercept=intercepts)
+
+        schema = "category string, vector_count bigint, weights array<double>, intercept double"
+        return cls(map_batches(means.withColumnRenamed("main_category", "category"), solve, schema))
+
+    def predict(self, rows: DataFrame, key: str, dimension: int = DIMENSION) -> DataFrame:
+        """The ``predicted_category`` of each unique ``key`` with a usable ``embedding``; none if the model saw none.
+
+        One more coordinate turns the highest score into the smallest distance (Bachrach et al., 2014), so the
+        exact nearest-neighbour join finds it for any number of categories.
+        """
+        taken = euclidean_length(F.col("weights")) ** 2 + 2 * F.col("intercept")
+        most = self.regressions.agg(F.max(taken)).first()[0]
+        lifted = F.array_append("weights", F.sqrt(F.lit(most) - taken)).alias("embedding")
+        categories = self.regressions.select(F.col("category").alias("predicted_category"), lifted)
+        queries = rows.select(key, F.array_append("embedding", F.lit(0).cast("float"))).toDF("query_id", "embedding")
+        best = nearest_neighbors(queries, categories, Search(1, item_id="predicted_category", dimension=dimension + 1))
+        return best.select(F.col("query_id").alias(key), "predicted_category")
+
+    def save(self, folder: str) -> None:
+        self.regressions.write.parquet(f"{folder}/regressions")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CategoryModel":
-        return cls(LinearMap.load(spark, folder), filesystem.read_json(spark, f"{folder}/categories.json"))
+        return cls(spark.read.parquet(f"{folder}/regressions"))

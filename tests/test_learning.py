@@ -9,6 +9,8 @@ import pytest
 from shelfrank import schemas
 from shelfrank.jobs import learning as jobs
 from shelfrank.models.linear import LinearMap, fit_principal_directions
+from shelfrank.models.offsets import OffsetModel
+from shelfrank.models.vector_models import RIDGE_PENALTY, CategoryModel
 from shelfrank.plans import learning, rankings
 from tests.builders import clustered_points, reviews, table, usable_rows, vectors
 from tests.helpers import assert_rows, rows_of
@@ -108,3 +110,29 @@ def test_estimated_priors_are_within_a_hundredth_in_rank(spark, data_root):
         for values, count, estimate, p in cases:
             assert count == values.count()
             assert values.quantile(p - 0.01, "lower") <= estimate <= values.quantile(p + 0.01, "higher")
+
+
+def test_hundreds_of_categories_are_all_predicted_as_by_plain_ridge_regression(spark, either_plan):
+    random = np.random.default_rng(3)
+    labels = np.concatenate([np.arange(380).repeat(3), random.integers(380, size=300)])
+    points = (np.eye(384)[labels] + random.normal(0, 0.01, (len(labels), 384))).astype("f4")
+    rows = table(spark, "main_category string, embedding array<float>", zip(map(str, labels), points.tolist()))
+    asked = np.vstack([np.eye(384)[:380], random.normal(0, 0.05, (200, 384))]).astype("f4")
+    found = CategoryModel.fit(rows).predict(table(spark, schemas.QUERY_VECTORS, enumerate(asked.tolist())), "query_id")
+
+    centre, targets = points.mean(axis=0, dtype=float), np.eye(380)[labels]
+    centred = points - centre
+    weights = np.linalg.solve(centred.T @ centred + RIDGE_PENALTY * np.eye(384), centred.T @ targets)
+    expected = ((asked - centre) @ weights + targets.mean(axis=0)).argmax(axis=1)
+    assert expected[:380].tolist() == list(range(380))
+    assert_rows(found, list(enumerate(map(str, expected))))
+
+
+def test_offsets_are_refitted_until_they_settle(spark):
+    rows = [(f"u{n // 6}", f"p{(n + 3) // 6}", 1.0 + n // 3 % 5) for n in range(30)]
+    rated = reviews(spark, "user_id parent_asin rating", rows)
+    names = sorted({name for row in rows for name in row[:2]})
+    design, stars = np.array([[name in row for name in names] for row in rows], float), [row[2] for row in rows]
+    solved = np.linalg.solve(design.T @ design + 5 * np.eye(len(names)), design.T @ (stars - np.mean(stars)))
+    model = OffsetModel.fit(rated, iterations=None, tolerance=1e-6)
+    assert np.allclose([row[-1] for row in rows_of(model.products)], solved[:6], atol=2e-3)
