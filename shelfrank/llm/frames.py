@@ -3,7 +3,7 @@
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from itertools import accumulate, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import Any
 
@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.execution import materialize
-from shelfrank.functions.ranges import integer_array
 from shelfrank.llm.arrays import run_starts
-from shelfrank.operators.ordering import Columns, total_before
 from shelfrank.session import scratch_folder, session_settings, stage_width
 from shelfrank.tasks import map_batches
 
@@ -66,16 +64,6 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def with_total_before(rows: DataFrame, amount: str, order: Columns, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over all earlier rows of the table. Only one sum per partition is collected."""
-    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    stored = materialize(rows.orderBy(*order).withColumns(places))
-    sums = dict(stored.groupBy("_part").agg(F.sum(amount)).collect())
-    firsts = accumulate((sums.get(part, 0) for part in range(max(sums, default=0))), initial=0)
-    total = F.get(integer_array(firsts), F.col("_part")) + total_before(amount, ["_part"], ["_place"])
-    return stored.withColumn(name, total).drop(*places)
-
-
 def map_groups(
     rows: DataFrame, key: str, function: Callable[[pa.Table], pa.RecordBatch], schema: StructType | str
 ) -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.execution import materialize, materialize_measured
-from shelfrank.llm.frames import let, quotient, store, with_total_before
+from shelfrank.llm.frames import let, quotient, store
 from shelfrank.llm.words import SPACE, WORD, word_count
 from shelfrank.operators.joins import Lookup
-from shelfrank.operators.ordering import number_rows, total_before
+from shelfrank.operators.ordering import number_rows, total_before, with_total_before
 from shelfrank.session import stage_width
 
 BLOCK_WORDS = 2048

@@ -2,7 +2,6 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
-import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.llm import token_groups

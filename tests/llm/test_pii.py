@@ -17,7 +17,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"ab@@..._-+ (\n017é😀１​", "4111111111111111", "255", " at ", " dot ", "[at]", "one ", "x.y", "+1 555"]
+FRAGMENTS = [*"ab@@..._-+ (\n017é😀１\u200b", *"4111111111111111,255, at , dot ,[at],one ,x.y,+1 555".split(",")]
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -52,7 +52,7 @@ def test_plain_spans_are_the_leftmost_matches_and_all_spans_lie_in_the_text(text
         ("email", "jane.doe42 at example.org"),
         ("email", "jane @ example.org"),
         ("email", "jаnе＠еxаmplе．оrg"),
-        ("email", "ja​ne@exam­ple.org"),
+        ("email", "ja\u200bne@exam­ple.org"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "192[.]0[.]2[.]17"),
         ("card", "４１１１ １１１１ １１１１ 𝟏𝟏𝟏𝟏"),
@@ -62,7 +62,7 @@ def test_plain_spans_are_the_leftmost_matches_and_all_spans_lie_in_the_text(text
     ],
 )
 def test_a_disguised_identifier_is_found_at_its_source_characters(kind, disguised):
-    text = f"😀 ﬁrst​ write: {disguised}, thanks"
+    text = f"😀 ﬁrst\u200b write: {disguised}, thanks"
     assert [(found, text[start:end]) for found, start, end, plain in spans_in(text) if not plain] == [(kind, disguised)]
 
 

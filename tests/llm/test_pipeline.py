@@ -23,7 +23,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
 
     assert sorted(row.doc_id for row in results["quality_rules"]) == sorted([*range(20), 2, 30, 31])
     assert sorted(row.doc_id for row in results["near_duplicates"]) == [*range(20), 30]
-    assert {row.text for row in results["personal_data"]} == {row[1] for row in rows[:20]} | {f"{prose(30, 99)} [EMAIL]"}
+    redacted = {row.text for row in results["personal_data"]}
+    assert redacted == {row[1] for row in rows[:20]} | {f"{prose(30, 99)} [EMAIL]"}
     words = Counter(row.source for row in results["source_mix"] for _ in split_words(row.text))
     assert words == {"a": 300, "b": 1800}
     assert Counter(row.doc_id for row in results["packing"]) == Counter(row.doc_id for row in results["source_mix"])

@@ -35,7 +35,7 @@ def measures(text: str | None) -> tuple[int, ...]:
 
 def test_the_measures_equal_a_plain_count(spark):
     draw = random.Random(1)
-    texts = [None, "", " \n \n", "a " * 8, "a " * 9, "😀 é\x0bx\x1c#\r\n😀\r\n😀\r", prose(1, 60_000) * 2]
+    texts = [None, "", " \n \n", "a " * 8, "a " * 9, "😀\xa0é\x0bx\x1c#\r\n😀\r\n😀\r", prose(1, 60_000) * 2]
     texts += ["".join(draw.choices(["a ", "b ", "a\n"], k=size)) for size in range(5, 200, 3)]
     rows = judge_quality(documents(spark, enumerate(texts)), report=REPORTED_MEASURES).collect()
     assert [tuple(row[name] for name in REPORTED_MEASURES) for row in rows] == list(map(measures, texts))
