@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -18,11 +19,9 @@ from shelfrank.operators.packing import pack_vectors
 from shelfrank.operators.ranking import SCORE
 from shelfrank.schemas import REVIEW_VECTORS
 from shelfrank.search.index import VectorIndex
-from shelfrank.search.neighbors import nearest_neighbors
-from shelfrank.search.pruning import pruned_neighbors, pruning_pays
-from shelfrank.search.rules import Search
+from shelfrank.search.pruning import ExactSearch
 from shelfrank.sources.product_table import ProductTable
-from shelfrank.sources.vector_store import read_vectors
+from shelfrank.sources.vector_store import vectors_for
 
 _log = logging.getLogger(__name__)
 
@@ -31,7 +30,8 @@ _log = logging.getLogger(__name__)
 class Recommender:
     """Encodes texts, finds their ``k`` nearest reviews and ranks the products behind those.
 
-    ``vectors`` is a table of review vectors, which is searched exactly, or an approximate index.
+    ``vectors`` is a table of review vectors, which is searched exactly, or an approximate index. An index that
+    records another encoder is refused; :func:`vectors_for` does the same for a store.
     """
 
     encoder: Encoder
@@ -70,11 +70,13 @@ class Recommender:
 
     def _nearest(self, encoded: DataFrame, query_count: int = 0) -> DataFrame:
         if isinstance(self.vectors, VectorIndex):
+            self.vectors.check_encoder(self.encoder.fingerprint)
             return self.vectors.search(encoded, self.k)
-        vectors, dimension = self.vectors.select(REVIEW_VECTORS.names), self.encoder.dimension
-        if pruning_pays(query_count, vectors):
-            return pruned_neighbors(encoded, vectors, self.k, dimension)
-        return nearest_neighbors(encoded, vectors, Search(k=self.k, dimension=dimension), query_count=query_count)
+        return self._exact.nearest(encoded, self.k, query_count)
+
+    @cached_property
+    def _exact(self) -> ExactSearch:
+        return ExactSearch(self.vectors.select(REVIEW_VECTORS.names), self.encoder.dimension)
 
 
 def recommend_from_files(
@@ -84,11 +86,12 @@ def recommend_from_files(
     products_path: str,
     k: int = NEIGHBORS,
     n: int | None = TOP_PRODUCTS,
+    batches: range | None = None,
 ) -> DataFrame:
-    """Recommend from a Parquet vector store and catalog, and log how many vectors were fit to search."""
+    """Recommend from a vector store, or some ``batches`` of it, and log how many vectors were fit to search."""
     spark = queries.sparkSession
     searched = Observation()
-    vectors = read_vectors(spark, vectors_path).where(is_usable(F.col("embedding"), encoder.dimension))
+    vectors = vectors_for(encoder, spark, vectors_path, batches).where(is_usable(F.col("embedding"), encoder.dimension))
     counted = vectors.observe(searched, F.count("*").alias("vectors"))
     keys = Lookup(hit_products(Recommender(encoder, counted, k).search(queries)))
     # Adaptive execution drops a stage that gave no rows from the plan, and its observation with it.

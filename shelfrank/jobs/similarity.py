@@ -1,7 +1,7 @@
 """Lists that are computed ahead for every product, review and user.
 
-Both sides of these searches grow with the data. So they are exact while that is cheap, and beyond it
-visit only the nearest cells.
+Both sides of these searches grow with the data. So a query visits only its nearest cells, unless the
+caller asks for the ``exact`` lists.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from shelfrank.functions.ratings import is_favourable
 from shelfrank.operators.joins import join_on_id
 from shelfrank.operators.pooling import unit_mean_vectors
 from shelfrank.schemas import REVIEW_VECTORS
-from shelfrank.search.cells import EXACT_PAIRS, approximate_neighbors
+from shelfrank.search.cells import approximate_neighbors
 from shelfrank.search.rules import Search
 
 SIMILAR_PRODUCTS = 10
@@ -20,24 +20,24 @@ RELATED_REVIEWS = 5
 
 
 def similar_products(
-    vectors: DataFrame, n: int = SIMILAR_PRODUCTS, dimension: int = DIMENSION, exact_pairs: int = EXACT_PAIRS
+    vectors: DataFrame, n: int = SIMILAR_PRODUCTS, dimension: int = DIMENSION, exact: bool = False
 ) -> DataFrame:
     """For every product, the ``n`` others whose pooled review vectors are nearest to its own."""
     products = unit_mean_vectors(vectors, "parent_asin", dimension).drop("vector_count")
     search = Search(k=n, item_id="parent_asin", differ_in="parent_asin", dimension=dimension)
-    hits = approximate_neighbors(None, products, search, exact_pairs=exact_pairs)
+    hits = approximate_neighbors(None, products, search, exact=exact)
     return hits.select(
         F.col("query_id").alias("parent_asin"), "rank", F.col("parent_asin").alias("similar_asin"), "distance"
     )
 
 
 def related_reviews(
-    vectors: DataFrame, n: int = RELATED_REVIEWS, dimension: int = DIMENSION, exact_pairs: int = EXACT_PAIRS
+    vectors: DataFrame, n: int = RELATED_REVIEWS, dimension: int = DIMENSION, exact: bool = False
 ) -> DataFrame:
     """For every review of a product, the ``n`` nearest reviews of other products."""
     keyed = vectors.select(REVIEW_VECTORS.names).where(F.col("parent_asin").isNotNull())
     search = Search(k=n, differ_in="parent_asin", dimension=dimension)
-    return approximate_neighbors(None, keyed, search, exact_pairs=exact_pairs).select(
+    return approximate_neighbors(None, keyed, search, exact=exact).select(
         F.col("query_id").alias("review_id"),
         "rank",
         F.col("review_id").alias("related_review_id"),
@@ -51,7 +51,7 @@ def suggestions_for_users(
     vectors: DataFrame,
     n: int = TOP_PRODUCTS,
     dimension: int = DIMENSION,
-    exact_pairs: int = EXACT_PAIRS,
+    exact: bool = False,
 ) -> DataFrame:
     """For every user, the ``n`` products nearest to their favourable reviews that they have not reviewed."""
     signed = reviews.where(F.col("user_id").isNotNull()).withColumnRenamed("user_id", "query_id")
@@ -60,5 +60,5 @@ def suggestions_for_users(
     known = signed.select("query_id", "parent_asin").distinct()
     products = unit_mean_vectors(vectors, "parent_asin", dimension).drop("vector_count")
     search = Search(k=n, item_id="parent_asin", dimension=dimension)
-    hits = approximate_neighbors(tastes.drop("vector_count"), products, search, known, exact_pairs)
+    hits = approximate_neighbors(tastes.drop("vector_count"), products, search, known, exact)
     return hits.withColumnRenamed("query_id", "user_id")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shelfrank.blocks import packed_array, read_blocks
+from shelfrank.blocks import list_array, packed_array, read_blocks
 from shelfrank.defaults import DIMENSION
 from shelfrank.functions.vectors import has_dimension
-from shelfrank.schemas import concat_schemas, struct_of
+from shelfrank.schemas import VECTOR, concat_schemas, struct_of
 from shelfrank.tasks import map_batches
 
 
@@ -27,6 +27,16 @@ def pack_vectors(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     return map_batches(of_dimension(vectors, dimension), pack, schema)
 
 
+def unpack_vectors(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+    """The rows with a usable ``embedding``, as an array of 32-bit floats."""
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in read_blocks(batches, dimension, rows=1):
+            yield from block.with_columns(embedding=list_array(block.matrix.astype("f4")))
+
+    return map_batches(vectors, unpack, concat_schemas(vectors.drop("embedding").schema, struct_of(embedding=VECTOR)))
+
+
 def of_dimension(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """The rows whose ``embedding`` is present and has the right length. Packed vectors all do."""
     return vectors if _is_packed(vectors) else vectors.where(has_dimension(F.col("embedding"), dimension))

@@ -1,162 +1,45 @@
-"""Approximate search that visits only the cells nearest to a query (an inverted file; Jégou et al., 2011).
+"""Approximate search of one large table by another, in which a query visits only its nearest cells."""
 
-A store of ``n`` vectors is divided into about ``sqrt(n)`` *cells* by k-means, and neighbouring cells form
-*zones*. Zones are the unit of storage and of shuffling: a query visits many cells, but these lie in few
-zones.
-"""
-
-import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from shelfrank.blocks import list_array, packed_array, read_blocks, squared_lengths
 from shelfrank.execution import materialize, materialize_counted, spread
-from shelfrank.functions.ranges import integer_array
 from shelfrank.functions.text import digest
 from shelfrank.operators.joins import join_on_id
 from shelfrank.operators.ordering import first_per_group
 from shelfrank.operators.packing import pack_vectors
-from shelfrank.schemas import concat_schemas, struct_of
-from shelfrank.search.clustering import assign_cells, centres_table, first_distinct_vectors, refine_centres
-from shelfrank.search.neighbors import nearest_neighbors, with_spare_hits
+from shelfrank.search.layout import probes_for, train_layout, widened_probes
+from shelfrank.search.neighbors import complete_short_lists, nearest_neighbors, with_spare_hits
 from shelfrank.search.rules import Search
-from shelfrank.tasks import map_batches
-
-MAX_CELLS = 16_384  # bounds the centres that every task receives
-EXACT_PAIRS = 10**9  # up to this many queries times items, comparing all is faster than building cells
-_TRAINING_ROWS_PER_CELL = 64
-_SEED_ROWS_PER_CELL = 8  # enough to find a distinct vector for every cell to start from
-_TRAINING_ITERATIONS = 3
-_ZONE_ROWS = 32_768
-_MIN_PROBES = 10
-_MIN_ROWS_PER_HIT = 7
-_PAIRS_PER_PRODUCT = 2**21
-_MAX_PROBED_SPARE = 256  # a query with more exclusions than this is searched exactly
-
-
-@dataclass(frozen=True)
-class CellLayout:
-    """The centre and the zone of each cell, in the order of the cells' numbers."""
-
-    centres: np.ndarray
-    zones: np.ndarray
-
-    @classmethod
-    def train(
-        cls, vectors: DataFrame, count: int, id_column: str, dimension: int, max_cells: int = MAX_CELLS
-    ) -> "CellLayout":
-        """Place the cells for a table of about ``count`` vectors, by k-means on a repeatable sample."""
-        cells = min(max_cells, max(1, math.isqrt(count)))
-        luck = F.xxhash64(id_column)
-
-        def drawn(rows_per_cell: int) -> Column:
-            return F.abs(luck.cast("double")) <= 2**63 * cells * rows_per_cell / max(count, 1)
-
-        chosen = vectors.where(drawn(_TRAINING_ROWS_PER_CELL)).select(id_column, "embedding")
-        sample = materialize(pack_vectors(chosen, dimension).hint("rebalance", id_column))
-        seeds = sample.where(drawn(_SEED_ROWS_PER_CELL))
-        start = first_distinct_vectors(seeds, luck, cells, dimension).astype(np.float32)
-        if not len(start):
-            return cls(np.zeros((1, dimension), np.float32), np.zeros(1, np.int32))
-        centres = refine_centres(sample, start, _TRAINING_ITERATIONS)
-        groups = _neighborhoods(centres, _ZONE_ROWS * cells // count)
-        zones = np.repeat(np.arange(len(groups), dtype=np.int32), [len(group) for group in groups])
-        return cls(np.concatenate(groups), zones)
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        return centres_table(spark, self.centres, zone=self.zones)
-
-    @classmethod
-    def from_table(cls, centres: DataFrame) -> "CellLayout":
-        table = centres.toArrow().sort_by("cell")
-        return cls(np.stack(table["embedding"].to_numpy()), table["zone"].to_numpy())
-
-    def default_probes(self, k: int) -> int:
-        """How many cells a query for ``k`` hits visits: more in a larger store, but a smaller share of it."""
-        cells = len(self.centres)
-        # A cell holds about as many vectors as there are cells.
-        to_choose_from = _MIN_ROWS_PER_HIT * k / cells
-        return math.ceil(max(_MIN_PROBES, to_choose_from, math.sqrt(cells) * math.log10(max(k, 5))))
-
-    def place(self, items: DataFrame) -> DataFrame:
-        """The usable items, packed, with their ``cell`` and ``zone``."""
-        placed = assign_cells(items, self.centres).drop("distance")
-        return placed.withColumn("zone", F.get(integer_array(self.zones), F.col("cell")).cast("int"))
-
-    def route(self, queries: DataFrame, probes: int) -> DataFrame:
-        """The usable queries, packed, with the ``cells`` that they visit and the ``zones`` of those."""
-        centres = self.centres
-        probes, step = min(probes, len(centres)), max(1, _PAIRS_PER_PRODUCT // len(centres))
-
-        def add_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lengths = squared_lengths(centres).astype(centres.dtype)
-            for block in read_blocks(batches, centres.shape[1]):
-                for start in range(0, len(block), step):
-                    part = block.slice(start, start + step)
-                    nearest = np.argpartition(lengths - 2 * part.matrix @ centres.T, probes - 1, axis=1)
-                    cells = list_array(nearest[:, :probes].astype(np.int32))
-                    yield from part.with_columns(embedding=packed_array(part.matrix), cells=cells)
-
-        added = struct_of(embedding=BinaryType(), cells=ArrayType(IntegerType()))
-        schema = concat_schemas(queries.drop("embedding").schema, added)
-        return self.with_zones(map_batches(queries, add_cells, schema))
-
-    def with_zones(self, queries: DataFrame) -> DataFrame:
-        """Add the ``zones`` in which each query's ``cells`` lie."""
-        zone_of = integer_array(self.zones).cast("array<int>")
-        return queries.withColumn("zones", F.array_distinct(F.transform("cells", lambda cell: zone_of[cell])))
 
 
 def approximate_neighbors(
-    queries: DataFrame | None,
-    items: DataFrame,
-    search: Search,
-    excluded: DataFrame | None = None,
-    exact_pairs: int = EXACT_PAIRS,
+    queries: DataFrame | None, items: DataFrame, search: Search, excluded: DataFrame | None = None, exact: bool = False
 ) -> DataFrame:
     """Like :func:`nearest_neighbors`, for two tables that may both be too large to compare in full.
 
-    Distances are true and every query gets all its ``k`` hits, but a few of the nearest may be missed.
-    Item ids must be unique. Without ``queries``, every item is a query under its own id.
+    Distances are true and every query gets all its ``k`` hits, but a few of the nearest may be missed, at any size.
+    With ``exact`` all pairs are compared instead. A query with many exclusions visits more cells. Item ids must be
+    unique. Without ``queries``, every item is a query under its own id.
     """
     items, item_count = materialize_counted(pack_vectors(items, search.dimension))
     if queries is None:
         queries, query_count = items.withColumn("query_id", F.col(search.item_id)), item_count
     else:
         queries, query_count = materialize_counted(pack_vectors(queries, search.dimension))
-    if query_count * item_count <= exact_pairs:
+    if exact:
         return nearest_neighbors(queries, spread(items), search, excluded, query_count)
 
-    probing, most_hits = spread(queries), search.k
+    layout = train_layout(items, item_count, search.item_id, search.dimension)
+    probing, probes, most_spare = spread(queries), probes_for(layout.cells, search.k), 0
     if excluded is not None:
-        probing = with_spare_hits(probing, excluded).where(F.col("_spare") <= _MAX_PROBED_SPARE)
-        most_hits += _MAX_PROBED_SPARE
-    layout = CellLayout.train(items, item_count, search.item_id, search.dimension)
-    members = materialize(layout.place(_without_surplus_copies(items, search, most_hits)))
-    routed = layout.route(probing, layout.default_probes(search.k))
-    hits = nearest_neighbors(routed, members, search, excluded, query_count)
+        probing, probes = with_spare_hits(probing, excluded), widened_probes(layout, search.k)
+        most_spare = probing.agg(F.max("_spare")).first()[0] or 0
+    members = materialize(layout.place(_without_surplus_copies(items, search, search.k + most_spare)))
+    hits = nearest_neighbors(layout.route(probing, probes), members, search, excluded, query_count)
     return complete_short_lists(hits, queries, items, search, excluded)
 
 
-def complete_short_lists(
-    hits: DataFrame, queries: DataFrame, items: DataFrame, search: Search, excluded: DataFrame | None = None
-) -> DataFrame:
-    """Search exactly for those ``queries`` that have fewer than ``k`` hits from their cells."""
-    hits = materialize(hits)
-    served = hits.where(F.col("rank") == search.k).select("query_id")
-    short, count = materialize_counted(queries.select("query_id").join(served, "query_id", "left_anti"))
-    if not count:
-        return hits
-    exact = nearest_neighbors(join_on_id(queries, short, "query_id", "left_semi"), items, search, excluded, count)
-    return hits.join(short, "query_id", "left_anti").unionByName(exact)
-
-
 def _without_surplus_copies(items: DataFrame, search: Search, k: int) -> DataFrame:
     """Leave out those copies of a vector that no query can hit, because ``k`` others always come first.
 
@@ -173,20 +56,3 @@ def _without_surplus_copies(items: DataFrame, search: Search, k: int) -> DataFra
     needed = first_per_group(copies, ["embedding"], [search.item_id], k)
     surplus = items.select(search.item_id).join(needed, search.item_id, "left_anti")
     return join_on_id(items, surplus, search.item_id, "left_anti").select(items.columns)
-
-
-def _neighborhoods(centres: np.ndarray, size: int) -> list[np.ndarray]:
-    """Groups of at most ``size`` nearby centres, or single ones, by dividing in two again and again."""
-    if len(centres) <= max(size, 1):
-        return [centres]
-    direction = np.linalg.svd(centres - centres.mean(axis=0, dtype=np.float64), full_matrices=False).Vh[0]
-    # Both halves keep a tenth at least, which bounds the depth of the recursion.
-    cut, least = len(centres) // 2, math.ceil(len(centres) / 10)
-    for _ in range(_TRAINING_ITERATIONS):
-        centres = centres[np.argsort(centres @ direction)]
-        low, high = (half.mean(axis=0, dtype=np.float64) for half in (centres[:cut], centres[cut:]))
-        direction = high - low
-        nearer_to_low = np.count_nonzero((centres - (low + high) / 2) @ direction < 0)
-        cut = np.clip(nearer_to_low, least, len(centres) - least)
-    centres = centres[np.argsort(centres @ direction)]
-    return _neighborhoods(centres[:cut], size) + _neighborhoods(centres[cut:], size)

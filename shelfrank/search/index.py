@@ -17,15 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import DIMENSION, NEIGHBORS
+from shelfrank.encoders.base import check_same_encoder
 from shelfrank.execution import materialize_counted
 from shelfrank.operators.joins import join_on_id
+from shelfrank.operators.packing import pack_vectors
 from shelfrank.schemas import REVIEW_VECTORS
-from shelfrank.search.cells import CellLayout, complete_short_lists
-from shelfrank.search.neighbors import nearest_neighbors
+from shelfrank.search.layout import Layout, probes_for, read_layout, train_layout
+from shelfrank.search.neighbors import complete_short_lists, nearest_neighbors
 from shelfrank.search.rules import Search
 from shelfrank.session import unique_name
 from shelfrank.sources import filesystem
 from shelfrank.sources.parquet import PACKED_VECTOR_FORMAT, appending_writer
+from shelfrank.sources.vector_store import record_encoder, recorded_encoder
 from shelfrank.sources.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
@@ -42,16 +45,22 @@ class VectorIndex:
         self._centres = VersionedTable(spark, f"{path}/centres")
 
     @classmethod
-    def build(cls, vectors: DataFrame, path: str, dimension: int = DIMENSION) -> "VectorIndex":
-        """Lay out cells for ``vectors`` and store all the usable ones in a new index."""
+    def build(
+        cls, vectors: DataFrame, path: str, dimension: int = DIMENSION, encoder: str | None = None
+    ) -> "VectorIndex":
+        """Store all usable ``vectors`` in a new index, with the fingerprint of their ``encoder`` if it is known."""
         index = cls(vectors.sparkSession, path)
         if index.exists():
             raise FileExistsError(f"There is an index at {path} already")
-        layout = CellLayout.train(vectors, vectors.count(), "review_id", dimension)
+        vectors, count = materialize_counted(pack_vectors(vectors.select(REVIEW_VECTORS.names), dimension))
+        layout = train_layout(vectors, count, "review_id", dimension)
         filesystem.make_folder(index.spark, f"{path}/entries")
+        if recorded_encoder(index.spark, path) is None:
+            record_encoder(index.spark, path, encoder)
+        index.check_encoder(encoder)
         index._centres.replace(layout.to_table(index.spark))
         index._append(vectors, layout)
-        _log.info("Built an index of %d cells at %s", len(layout.centres), path)
+        _log.info("Built an index of %d cells at %s", layout.cells, path)
         return index
 
     def exists(self) -> bool:
@@ -59,11 +68,16 @@ class VectorIndex:
         return self._centres.exists()
 
     @cached_property
-    def layout(self) -> CellLayout:
-        return CellLayout.from_table(self._centres.read())
+    def layout(self) -> Layout:
+        return read_layout(self._centres.read())
 
-    def add(self, vectors: DataFrame) -> None:
-        """Index the usable vectors of reviews that are not in the index yet."""
+    def check_encoder(self, fingerprint: str | None) -> None:
+        """Raise if the index has a record of its encoder, and this is another."""
+        check_same_encoder(recorded_encoder(self.spark, self.path), fingerprint, self.path)
+
+    def add(self, vectors: DataFrame, encoder: str | None = None) -> None:
+        """Index the usable vectors of reviews that are not in the index yet. ``encoder`` is their fingerprint."""
+        self.check_encoder(encoder)
         new_ids = vectors.select("review_id").join(self.entries(), "review_id", "left_anti")
         self._append(join_on_id(vectors, new_ids, "review_id", "left_semi"), self.layout)
 
@@ -86,13 +100,13 @@ class VectorIndex:
         Only the zones that some query visits are read. A query whose cells hold fewer than ``k`` entries
         is searched against the whole index instead.
         """
-        search = Search(k=k, dimension=self.layout.centres.shape[1])
-        routed, count = materialize_counted(self.layout.route(queries, probes or self.layout.default_probes(k)))
+        search = Search(k=k, dimension=self.layout.dimension)
+        routed, count = materialize_counted(self.layout.route(queries, probes or probes_for(self.layout.cells, k)))
         entries = self.entries().drop("addition")
         hits = nearest_neighbors(routed, entries, search, query_count=count)
         return complete_short_lists(hits, routed.drop("cells", "zones"), entries, search)
 
-    def _append(self, vectors: DataFrame, layout: CellLayout) -> None:
+    def _append(self, vectors: DataFrame, layout: Layout) -> None:
         entries = layout.place(vectors.select(REVIEW_VECTORS.names))
         clustered = entries.hint("rebalance", "zone").sortWithinPartitions("zone", "cell")
         writer = appending_writer(clustered.withColumn("addition", F.lit(unique_name("addition"))))

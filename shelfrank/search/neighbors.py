@@ -8,7 +8,7 @@ columns, which the hits carry along. There are two plans, chosen by the measured
 * Many queries meet the items in tiles of bounded size (see :mod:`shelfrank.search.tiles`).
 
 Either way, only each task's best hits go on to the final ranking. Queries that name the ``cells`` to
-visit (see :mod:`shelfrank.search.cells`) meet only the items of those cells.
+visit (see :mod:`shelfrank.search.layout`) meet only the items of those cells.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, DoubleType, StructType
 
 from shelfrank.blocks import BLOCK_ROWS, SEARCH_BLOCK_ROWS, Block, read_blocks, to_block
 from shelfrank.defaults import DIMENSION, NEIGHBORS
-from shelfrank.execution import collect_if_small, materialize
+from shelfrank.execution import collect_if_small, materialize, materialize_counted, materialize_measured
 from shelfrank.functions.ranges import is_among
 from shelfrank.operators.joins import join_on_id
 from shelfrank.operators.ordering import first_per_group, top_rows
@@ -37,6 +37,8 @@ _TASK_HIT_BYTES = 256 * 2**20  # memory that a task's hits may take
 _HIT_BYTES = 64
 _MANY_QUERIES = 256  # from here on, merging hits costs enough to call for larger blocks
 _MAX_SCAN_TASKS = 20_000  # bounds the hits that are ranked per query, however large the store is
+_MAX_RANKED_HITS = 4_000_000  # a query that could have more is first ranked in heats
+_HEATS = 64
 
 _ROUTING_COLUMNS = ("zone", "cell")
 
@@ -50,18 +52,24 @@ def nearest_neighbors(
 ) -> DataFrame:
     """Each query's nearest items: ``query_id``, ``rank`` from 1, the item's columns and ``distance``.
 
-    ``excluded`` lists distinct pairs of a ``query_id`` and an item id that must not be hits. A caller that
-    knows the rough ``query_count`` can pass it, which spares a vain attempt to fetch too many queries.
+    ``excluded`` lists distinct pairs of a ``query_id`` and an item id that must not be hits. Without it, a query
+    with a number of ``_spare`` hits gets that many beyond ``k``. A caller that knows the rough ``query_count`` can
+    pass it, which spares a vain attempt to fetch too many queries.
     """
     if excluded is None:
         hits = _task_hits(queries, items, search, query_count)
     else:
         found = _task_hits(with_spare_hits(queries, excluded), items, search, query_count)
         hits = found.join(excluded, ["query_id", search.item_id], "left_anti").select(found.columns)
-    order = ["distance", search.item_id]
+    order, columns, wanted = ["distance", search.item_id], hits.columns[1:], search.k
     if search.one_per:
         hits = first_per_group(hits.repartition("query_id"), ["query_id", search.one_per], order)
-    return top_rows(hits, ["query_id"], order, search.k).select("query_id", "rank", *hits.columns[1:])
+    if excluded is None and "_spare" in queries.columns:
+        hits, wanted = hits.join(queries.select("query_id", "_spare"), "query_id"), search.k + F.col("_spare")
+    elif search.k * _MAX_SCAN_TASKS > _MAX_RANKED_HITS:
+        dealt = hits.withColumn("_heat", F.pmod(F.hash(search.item_id), F.lit(_HEATS)))
+        hits = first_per_group(dealt, ["query_id", "_heat"], order, search.k)
+    return top_rows(hits, ["query_id"], order, wanted).select("query_id", "rank", *columns)
 
 
 def with_spare_hits(queries: DataFrame, excluded: DataFrame) -> DataFrame:
@@ -76,6 +84,19 @@ def with_spare_hits(queries: DataFrame, excluded: DataFrame) -> DataFrame:
     return join_on_id(queries, counts, "query_id", "left").fillna({"_spare": 0})
 
 
+def complete_short_lists(
+    hits: DataFrame, queries: DataFrame, items: DataFrame, search: Search, excluded: DataFrame | None = None
+) -> DataFrame:
+    """Search exactly for those ``queries`` that have fewer than ``k`` hits from their cells."""
+    hits = materialize(hits)
+    served = hits.where(F.col("rank") == search.k).select("query_id")
+    short, count = materialize_counted(queries.select("query_id").join(served, "query_id", "left_anti"))
+    if not count:
+        return hits
+    exact = nearest_neighbors(join_on_id(queries, short, "query_id", "left_semi"), items, search, excluded, count)
+    return hits.join(short, "query_id", "left_anti").unionByName(exact)
+
+
 def merge_hits(hits: DataFrame, more_hits: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     """The hits of a search over two sets of reviews, from the hits in each. Repeated hits count once."""
     both = hits.unionByName(more_hits).drop("rank").repartition("query_id").distinct()
@@ -99,15 +120,19 @@ def _task_hits(queries: DataFrame, items: DataFrame, search: Search, query_count
     ).toNullable()
     most = _queries_per_task(search)
     few = collect_if_small(queries, 4 * search.dimension, most) if query_count <= most else None
-    if few is None:
+    if few is None or few.num_rows > _queries_per_task(search, _mean_spare(few)):
         return _search_tiles(queries, items, search, schema)
     # Sorted queries make each task's hits arrive in the order that the ranking needs.
     return _search_by_broadcast(to_block(few.sort_by("query_id"), search.dimension), items, search, schema)
 
 
-def _queries_per_task(search: Search) -> int:
+def _queries_per_task(search: Search, mean_spare: float | None = None) -> int:
     hit_bytes = _HIT_BYTES + (4 * search.dimension if search.keep_vectors else 0)
-    return max(1, min(_TASK_QUERIES, _TASK_HIT_BYTES // ((search.k or 1) * hit_bytes)))
+    return max(1, min(_TASK_QUERIES, int(_TASK_HIT_BYTES / (((search.k or 1) + (mean_spare or 0)) * hit_bytes))))
+
+
+def _mean_spare(queries: pa.Table) -> float | None:
+    return pc.mean(queries["_spare"]).as_py() if "_spare" in queries.column_names else None
 
 
 def _named_hits(
@@ -134,7 +159,8 @@ def _search_by_broadcast(queries: Block, items: DataFrame, search: Search, schem
 
 
 def _search_tiles(queries: DataFrame, items: DataFrame, search: Search, schema: StructType) -> DataFrame:
-    queries = materialize(pack_vectors(queries, search.dimension))
+    spare = F.col("_spare") if "_spare" in queries.columns else F.lit(0)
+    queries, mean_spare = materialize_measured(pack_vectors(queries, search.dimension), F.avg(spare))
     if "cells" in queries.columns:
         queries = queries.withColumn("zone", F.explode("zones")).drop("zones")
     else:
@@ -144,4 +170,4 @@ def _search_tiles(queries: DataFrame, items: DataFrame, search: Search, schema:
     def scan(tile_queries: Block, tile_items: Iterable[Block]) -> Iterator[pa.RecordBatch]:
         return _named_hits(tile_queries, tile_items, search, columns)
 
-    return map_tiles(queries, items, scan, schema, _queries_per_task(search), search.dimension)
+    return map_tiles(queries, items, scan, schema, _queries_per_task(search, mean_spare), search.dimension)

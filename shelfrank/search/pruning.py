@@ -8,6 +8,7 @@ How much this saves depends on how clustered the vectors are. The result never d
 """
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from shelfrank.blocks import cached_slices, positions_by_group, read_blocks, squ
 from shelfrank.defaults import DIMENSION, NEIGHBORS
 from shelfrank.execution import materialize, materialize_counted, spread
 from shelfrank.operators.joins import join_on_id
-from shelfrank.search.cells import CellLayout
+from shelfrank.search.layout import CellLayout, cell_count
 from shelfrank.search.neighbors import merge_hits, nearest_neighbors
 from shelfrank.search.rules import Search
 from shelfrank.tasks import map_batches
@@ -31,25 +32,39 @@ _FIRST_PROBES = 4
 _ROUNDING_ALLOWANCE = 1e-9
 
 
-def pruning_pays(query_count: int, vectors: DataFrame) -> bool:
-    """Whether a search is large enough for :func:`pruned_neighbors` to beat a plain scan."""
-    return query_count >= MIN_QUERIES and vectors.count() >= MIN_VECTORS
+class ExactSearch:
+    """Exact searches of one table of ``vectors``. Its cells are laid out once, when a search is first large enough."""
 
+    def __init__(self, vectors: DataFrame, dimension: int = DIMENSION):
+        self.vectors, self.dimension = vectors, dimension
 
-def pruned_neighbors(
-    queries: DataFrame, vectors: DataFrame, k: int = NEIGHBORS, dimension: int = DIMENSION
-) -> DataFrame:
-    """The very hits of :func:`nearest_neighbors`, found by two searches of some cells each."""
-    search = Search(k=k, dimension=dimension)
-    layout = CellLayout.train(vectors, vectors.count(), "review_id", dimension, _MAX_CELLS)
-    members = materialize(layout.place(vectors).hint("rebalance", "cell").sortWithinPartitions("cell"))
-    routed, count = materialize_counted(layout.route(spread(materialize(queries)), _FIRST_PROBES))
-    near_hits = materialize(nearest_neighbors(routed, members, search, query_count=count))
+    def nearest(self, queries: DataFrame, k: int = NEIGHBORS, query_count: int = 0) -> DataFrame:
+        """The hits of about ``query_count`` queries, by a plain scan or, where that pays, by :meth:`pruned`."""
+        if query_count >= MIN_QUERIES and self._count >= MIN_VECTORS:
+            return self.pruned(queries, k)
+        return nearest_neighbors(queries, self.vectors, Search(k=k, dimension=self.dimension), query_count=query_count)
 
-    radii = near_hits.where(F.col("rank") == k).select("query_id", F.col("distance").alias("_radius"))
-    bounded = join_on_id(routed.drop("zones"), radii, "query_id", "left").fillna({"_radius": float("inf")})
-    rerouted = layout.with_zones(_route_within_radius(bounded, layout, _margins(members, layout)))
-    return merge_hits(near_hits, nearest_neighbors(rerouted, members, search, query_count=count), k)
+    def pruned(self, queries: DataFrame, k: int = NEIGHBORS) -> DataFrame:
+        """The very hits of :func:`nearest_neighbors`, found by two searches of some cells each."""
+        search, (layout, members, margins) = Search(k=k, dimension=self.dimension), self._cells
+        routed, count = materialize_counted(layout.route(spread(materialize(queries)), _FIRST_PROBES))
+        near_hits = materialize(nearest_neighbors(routed, members, search, query_count=count))
+
+        radii = near_hits.where(F.col("rank") == k).select("query_id", F.col("distance").alias("_radius"))
+        bounded = join_on_id(routed.drop("zones"), radii, "query_id", "left").fillna({"_radius": float("inf")})
+        rerouted = layout.with_zones(_route_within_radius(bounded, layout, margins))
+        return merge_hits(near_hits, nearest_neighbors(rerouted, members, search, query_count=count), k)
+
+    @cached_property
+    def _count(self) -> int:
+        return self.vectors.count()
+
+    @cached_property
+    def _cells(self) -> tuple[CellLayout, DataFrame, np.ndarray]:
+        cells = min(_MAX_CELLS, cell_count(self._count))
+        layout = CellLayout.train(self.vectors, self._count, "review_id", self.dimension, cells)
+        members = materialize(layout.place(self.vectors).hint("rebalance", "cell").sortWithinPartitions("cell"))
+        return layout, members, _margins(members, layout)
 
 
 def _centre_scores(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:

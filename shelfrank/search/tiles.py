@@ -7,7 +7,7 @@ rows simply gets more tiles. A task keeps a tile's queries in memory and streams
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.blocks import SEARCH_BLOCK_ROWS, Block, concat_blocks, read_blocks
+from shelfrank.execution import materialize_measured
+from shelfrank.operators.joins import Lookup
+from shelfrank.operators.ordering import with_total_before
 from shelfrank.operators.packing import pack_vectors
 from shelfrank.session import cores
 from shelfrank.tasks import map_batches
@@ -44,7 +47,7 @@ def map_tiles(
     first, height, width = F.col("_first_tile"), F.col("_query_slices"), F.col("_item_slices")
 
     def dealt(side: DataFrame, name: str, own_slice: Column, tiles: Column) -> DataFrame:
-        in_grid = side.join(F.broadcast(grids), "zone").withColumn("_slice", own_slice)
+        in_grid = grids.joined_to(side, "zone").withColumn("_slice", own_slice)
         return in_grid.select(F.explode(tiles).alias("tile"), F.struct(*side.columns).alias(name))
 
     row = F.pmod(F.hash("query_id"), height)
@@ -72,27 +75,24 @@ def map_tiles(
     return map_batches(placed.select(slot, "query", "item").sortWithinPartitions("slot"), run, schema)
 
 
-def _grids(queries: DataFrame, items: DataFrame, slice_queries: int) -> tuple[DataFrame, int]:
+def _grids(queries: DataFrame, items: DataFrame, slice_queries: int) -> tuple[Lookup, int]:
     """Each zone's slice counts and first tile number, and the number of tiles.
 
-    There is at most one zone per cell, which bounds this table. Slices are smaller than allowed where
-    there would otherwise be fewer tiles than cores.
+    Slices are smaller than allowed where there would otherwise be fewer tiles than cores.
     """
-    spark = queries.sparkSession
     sides = queries.select("zone", F.lit(True).alias("is_query")).union(items.select("zone", F.lit(False)))
-    counted = sides.groupBy("zone").agg(F.count_if("is_query"), F.count_if(~F.col("is_query"))).collect()
-    sizes = {zone: (asking, stored) for zone, asking, stored in counted if asking and stored}
+    counted = sides.groupBy("zone").agg(F.count_if("is_query"), F.count_if(~F.col("is_query")))
+    asking, stored = F.col("asking").cast("double"), F.col("stored")
+    meeting = counted.toDF("zone", "asking", "stored").where(asking * stored > 0)
+    sizes, pairs = materialize_measured(meeting, F.sum(asking * stored))
 
-    pairs_per_core = sum(map(math.prod, sizes.values())) / cores(spark)
+    pairs_per_core = (pairs or 0) / cores(queries.sparkSession)
     slice_queries = min(slice_queries, max(_MIN_SLICE_ROWS, math.sqrt(pairs_per_core)))
     slice_items = min(_MAX_SLICE_ITEMS, max(_MIN_SLICE_ROWS, pairs_per_core / slice_queries))
-    heights = [math.ceil(asking / slice_queries) for asking, _ in sizes.values()]
-    widths = [math.ceil(stored / slice_items) for _, stored in sizes.values()]
-    firsts = list(accumulate(map(math.prod, zip(heights, widths)), initial=0))
-
-    columns = {"zone": sizes, "_first_tile": firsts[:-1], "_query_slices": heights, "_item_slices": widths}
-    table = pa.table({name: pa.array(list(values), pa.int64()) for name, values in columns.items()})
-    return spark.createDataFrame(table), firsts[-1]
+    height, width = F.ceil(asking / slice_queries), F.ceil(stored / slice_items)
+    grids = sizes.select("zone", height, width, height * width).toDF("zone", "_query_slices", "_item_slices", "_tiles")
+    numbered = with_total_before(grids, "_tiles", ["zone"], "_first_tile").drop("_tiles")
+    return Lookup(numbered), grids.agg(F.sum("_tiles")).first()[0] or 0
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:

@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.isDirectory(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, as Spark's readers and writers understand it."""
     system, location = _resolve(spark, path)

@@ -1,26 +1,36 @@
 """The vector store: Parquet folders of review vectors, one per batch of consecutive review ids.
 
 A folder is labelled with its batch's first and last id, such as ``id_range=50000_99999``. A batch is the
-unit of work: it is small enough for one task and one file, and replacing it touches no other.
+unit of work: it is small enough for one task and one file, and replacing it touches no other. A file
+beside the batches records which encoder made them.
+
+A new store, or compacted batches, are written once into the sibling folder ``<path>.work``. One rename marks them as
+ready, and further renames put them in place and what they replace aside. Whoever opens the store next completes
+those moves if a run stopped among them. Nothing is deleted.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfrank.defaults import BATCH_ROWS
+from shelfrank.encoders.base import Encoder, check_same_encoder
 from shelfrank.functions.ranges import batch_label, in_range, is_among, range_number
 from shelfrank.schemas import REVIEW_VECTORS, concat_schemas, struct_of
-from shelfrank.session import stage_width
+from shelfrank.session import stage_width, unique_name
 from shelfrank.sources import filesystem
 from shelfrank.sources.parquet import appending_writer
 
 _log = logging.getLogger(__name__)
 
 _LABEL = "id_range"
+_RECORD = "_encoder.json"
+_READY_STORE = "ready_store"
+_READY_BATCHES = "ready_batches"
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
     # Row groups of about 12 MB let several tasks share the reading of one batch.
@@ -30,16 +40,60 @@ _WRITE_OPTIONS = {
 
 def read_vectors(spark: SparkSession, path: str) -> DataFrame:
     """All review vectors at ``path``, be it a store or any other Parquet file or folder."""
+    _finish_moves(spark, path)
     return spark.read.schema(REVIEW_VECTORS).parquet(path).select(REVIEW_VECTORS.names)
 
 
+def vectors_for(encoder: Encoder, spark: SparkSession, path: str, batches: range | None = None) -> DataFrame:
+    """The vectors at ``path``, or a range of their batches, for a search by text. Refuses another encoder's."""
+    vectors = read_vectors(spark, path)
+    check_same_encoder(recorded_encoder(spark, path), encoder.fingerprint, path)
+    if batches is None:
+        return vectors
+    if batch_rows := _stored_batch_rows(spark, path):
+        return VectorStore(spark, path, batch_rows).read(batches).select(REVIEW_VECTORS.names)
+    return vectors.where(in_range(F.col("review_id"), batches.start * BATCH_ROWS, batches.stop * BATCH_ROWS))
+
+
+def recorded_encoder(spark: SparkSession, folder: str) -> str | None:
+    """The fingerprint of the encoder behind a store or an index, if it has a record."""
+    return filesystem.read_json(spark, f"{folder}/{_RECORD}") if filesystem.is_folder(spark, folder) else None
+
+
+def record_encoder(spark: SparkSession, folder: str, fingerprint: str | None) -> None:
+    if fingerprint is not None:
+        filesystem.write_json(spark, f"{folder}/{_RECORD}", fingerprint)
+
+
 class VectorStore:
     """The store at ``path``. An empty one is created if there is none."""
 
     def __init__(self, spark: SparkSession, path: str, batch_rows: int = BATCH_ROWS):
         self.spark, self.path, self.batch_rows = spark, path, batch_rows
+        _finish_moves(spark, path)
         filesystem.make_folder(spark, path)
-        self._check_batch_rows()
+        # Batches of two sizes in one store would overlap.
+        if (stored := _stored_batch_rows(spark, path)) not in (None, batch_rows):
+            raise ValueError(f"{path} has batches of {stored}, not {batch_rows}")
+
+    def admit(self, encoder: Encoder) -> None:
+        """Refuse vectors from another encoder than the recorded one. An empty store records the first that comes."""
+        if self._is_new():
+            record_encoder(self.spark, self.path, encoder.fingerprint)
+        check_same_encoder(recorded_encoder(self.spark, self.path), encoder.fingerprint, self.path)
+
+    @contextmanager
+    def replacement(self) -> Iterator["VectorStore"]:
+        """An empty store to fill inside a ``with`` block. If that ends well, it takes this one's place."""
+        if self._is_new():
+            yield self
+        else:
+            yield from self._draft(_READY_STORE)
+
+    @contextmanager
+    def batch_replacements(self) -> Iterator["VectorStore"]:
+        """Like :meth:`replacement`, but only the batches that the new store holds are exchanged."""
+        yield from self._draft(_READY_BATCHES)
 
     def batch_of(self) -> Column:
         """The batch that a row's ``review_id`` belongs to."""
@@ -111,10 +165,42 @@ class VectorStore:
         rows = self.spark.read.schema(schema).parquet(self.path).withColumns(place)
         return rows if batches is None else rows.where(is_among("batch", batches))
 
-    def _check_batch_rows(self) -> None:
-        """Batches of two sizes in one store would overlap, so refuse a size other than the stored one."""
-        name = next(filesystem.names_in(self.spark, self.path, f"{_LABEL}="), None)
-        if name is not None:
-            first_id, last_id = map(int, name.removeprefix(f"{_LABEL}=").split("_"))
-            if last_id - first_id + 1 != self.batch_rows:
-                raise ValueError(f"{self.path} has batches of {last_id - first_id + 1}, not {self.batch_rows}")
+    def _is_new(self) -> bool:
+        return _stored_batch_rows(self.spark, self.path) is None and recorded_encoder(self.spark, self.path) is None
+
+    def _draft(self, ready_name: str) -> Iterator["VectorStore"]:
+        draft = VectorStore(self.spark, _work_path(self.path, unique_name("draft")), self.batch_rows)
+        yield draft
+        filesystem.rename(self.spark, draft.path, _work_path(self.path, ready_name))
+        _finish_moves(self.spark, self.path)
+
+
+def _stored_batch_rows(spark: SparkSession, path: str) -> int | None:
+    name = next(filesystem.names_in(spark, path, f"{_LABEL}="), None)
+    if name is None:
+        return None
+    first_id, last_id = map(int, name.removeprefix(f"{_LABEL}=").split("_"))
+    return last_id - first_id + 1
+
+
+def _work_path(path: str, name: str) -> str:
+    return f"{path.rstrip('/')}.work/{name}"
+
+
+def _finish_moves(spark: SparkSession, path: str) -> None:
+    """Put whatever is ready into the store at ``path``. What it replaces goes to a new ``retired`` folder."""
+    store, batches, retired = (_work_path(path, name) for name in (_READY_STORE, _READY_BATCHES, "retired"))
+    retired = unique_name(retired)
+
+    def set_aside(folder: str, name: str) -> None:
+        if filesystem.exists(spark, folder):
+            filesystem.make_folder(spark, retired)
+            filesystem.rename(spark, folder, f"{retired}/{name}")
+
+    if filesystem.exists(spark, store):
+        set_aside(path, "store")
+        filesystem.rename(spark, store, path)
+    for name in filesystem.names_in(spark, batches, f"{_LABEL}="):
+        set_aside(f"{path}/{name}", name)
+        filesystem.rename(spark, f"{batches}/{name}", f"{path}/{name}")
+    set_aside(batches, _READY_BATCHES)

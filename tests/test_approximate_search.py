@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.jobs import similarity
 from shelfrank.plans import approximate, recommend
+from shelfrank.search import layout
 from shelfrank.search.clustering import assign_cells, first_distinct_vectors, refine_centres
 from shelfrank.search.compression import CompressedStore
 from shelfrank.search.index import VectorIndex
@@ -21,6 +22,7 @@ from tests.builders import (
     vectors,
 )
 from tests.helpers import assert_rows, data_files, rows_of
+from tests.recall import related_truth, share_right, suggestion_truth, unit_means
 
 
 @pytest.fixture(scope="module")
@@ -45,41 +47,6 @@ def plain_centres(stored):
     return centres
 
 
-def share_right(found, truth, k):
-    """Check lists of query, rank, item and distance; return per query the share that is among its true ``k``.
-
-    ``truth`` has the distance of every query to every item, infinite for a pair that is not allowed.
-    """
-    lists = found.toDF("query", "rank", "item", "distance").toPandas().sort_values(["distance", "item"])
-    assert set(lists["query"]) == set(truth.index[np.isfinite(truth).any(axis=1)])
-    shares = []
-    for query, hits in lists.groupby("query"):
-        nearest = np.sort(truth.loc[query][np.isfinite].to_numpy())[:k]
-        assert hits["rank"].tolist() == list(range(1, len(nearest) + 1)) and hits["item"].is_unique
-        assert np.allclose(hits["distance"], truth.loc[query][hits["item"]], rtol=0, atol=1e-6)
-        shares.append((hits["distance"] <= nearest[-1] + 1e-6).mean())
-    return np.array(shares)
-
-
-def unit_means(keys, matrix):
-    means = pd.DataFrame(matrix, dtype=float).groupby(np.asarray(keys, object)).mean()
-    return means.div(np.maximum(np.linalg.norm(means, axis=1), 1e-300), axis=0)
-
-
-def related_truth(ids, keys, matrix):
-    keys = np.asarray(keys, object)
-    allowed = (keys[:, None] != keys) & pd.notna(keys) & pd.notna(keys)[:, None]
-    return pd.DataFrame(np.where(allowed, all_distances(matrix, matrix), np.inf), ids, ids)
-
-
-def suggestion_truth(review_rows, ids, keys, matrix):
-    liked = review_rows[review_rows.rating.between(4, 5)].set_index("review_id").user_id.reindex(ids)
-    users, products = unit_means(liked, matrix), unit_means(keys, matrix)
-    truth = pd.DataFrame(all_distances(users, products), users.index, products.index)
-    known = pd.crosstab(review_rows.user_id, review_rows.parent_asin).reindex_like(truth) > 0
-    return truth.mask(known, np.inf)
-
-
 def test_clustering_matches_a_plain_loop(spark, data_dir, stored, plain_centres):
     to_centres = all_distances(plain_centres, stored[1])
     expected = zip(stored[0]["review_id"], to_centres.argmin(axis=0), to_centres.min(axis=0))
@@ -173,17 +140,17 @@ def test_codes_have_the_promised_size_and_nearly_round_trip(spark, tmp_path):
     assert [(query, item) for query, _, item, _, estimate in hits if estimate < 0.01] == [(n, n) for n in range(200)]
 
 
-@pytest.mark.parametrize(("exact_pairs", "least"), [(10**9, 1.0), (0, 0.95)], ids=["exact", "by cells"])
-def test_similarity_lists_on_the_sample_tables(spark, data_dir, stored, exact_pairs, least):
+@pytest.mark.parametrize(("exact", "least"), [(True, 1.0), (False, 0.95)], ids=["exact", "by cells"])
+def test_similarity_lists_on_the_sample_tables(spark, data_dir, stored, exact, least):
     (ids, keys), matrix = (stored[0][name] for name in ("review_id", "parent_asin")), stored[1]
     store, texts = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("review_vectors", "reviews"))
 
-    related = similarity.related_reviews(store, exact_pairs=exact_pairs).drop("related_asin")
+    related = similarity.related_reviews(store, exact=exact).drop("related_asin")
     assert share_right(related, related_truth(ids, keys, matrix), 5).mean() >= least
     products = unit_means(keys, matrix)
-    similar = similarity.similar_products(store, exact_pairs=exact_pairs)
+    similar = similarity.similar_products(store, exact=exact)
     assert share_right(similar, related_truth(products.index, products.index, products), 10).mean() >= least
-    suggested = similarity.suggestions_for_users(texts, store, exact_pairs=exact_pairs)
+    suggested = similarity.suggestions_for_users(texts, store, exact=exact)
     truth = suggestion_truth(pd.read_parquet(f"{data_dir}/reviews.parquet"), ids, keys, matrix)
     assert share_right(suggested, truth, 5).mean() >= least
 
@@ -197,7 +164,29 @@ def test_lists_stay_whole_when_a_product_a_phrase_and_a_user_each_hold_a_third(s
     store = vectors(spark, zip(ids.tolist(), keys, matrix.tolist()))
     texts = reviews(spark, "parent_asin user_id rating", [(key, user, 5.0) for key, user in zip(keys, users)])
 
-    related = similarity.related_reviews(store, dimension=8, exact_pairs=0).drop("related_asin")
+    related = similarity.related_reviews(store, dimension=8).drop("related_asin")
     assert share_right(related, related_truth(ids, keys, matrix), 5).mean() >= 0.9
-    suggested = similarity.suggestions_for_users(texts, store, dimension=8, exact_pairs=0)
+    suggested = similarity.suggestions_for_users(texts, store, dimension=8)
     assert share_right(suggested, suggestion_truth(texts.toPandas(), ids, keys, matrix), 5).mean() >= 0.9
+
+
+def test_the_pairs_compared_grow_far_slower_than_the_square_of_the_store():
+    def pairs(count):
+        cells = layout.cell_count(count)
+        return count * layout.probes_for(cells, 5) * count / cells
+
+    assert all(pairs(100 * count) < 100**1.3 * pairs(count) for count in (10**7, 10**9, 10**11))
+
+
+def test_an_index_with_too_many_centres_to_broadcast_keeps_its_cells_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "CELL_ROWS", 25)
+    monkeypatch.setattr(layout, "BROADCAST_CELLS", 100)
+    points, queries = clustered_points(25_000, dimension=4), clustered_points(40, dimension=4, seed=1)
+    store = vectors(spark, [(place, "p", point) for place, point in enumerate(points.tolist())])
+    VectorIndex.build(store, str(tmp_path), dimension=4)
+
+    index = VectorIndex(spark, str(tmp_path))
+    sizes = [count for _, count in index.entries().groupBy("cell").count().collect()]
+    assert index.layout.depth == 1 and sum(sizes) == len(points) and len(sizes) > 800 and max(sizes) < 125
+    hits = index.search(query_vectors(spark, queries.tolist()), k=10).drop("parent_asin")
+    assert share_right(hits, pd.DataFrame(all_distances(queries, points)), 10).mean() >= 0.95

@@ -12,8 +12,9 @@ from shelfrank.blocks import Block
 from shelfrank.operators.packing import pack_vectors
 from shelfrank.search import neighbors, tiles
 from shelfrank.search.filters import filtered_hits, recommend_filtered
+from shelfrank.search.layout import CellLayout
 from shelfrank.search.neighbors import nearest_neighbors, neighbors_within
-from shelfrank.search.pruning import pruned_neighbors
+from shelfrank.search.pruning import ExactSearch
 from shelfrank.search.refinement import diverse_products, refine_by_feedback
 from shelfrank.search.rules import Search
 from shelfrank.search.shortlist import find_hits
@@ -80,10 +81,19 @@ def test_pruning_by_cells_changes_no_hit(spark, either_plan, k):
     items = np.vstack([clustered_points(1200), random.normal(0, 2, (300, 8))]).astype("f4")
     queries = np.vstack([clustered_points(60, seed=1), random.normal(0, 2, (60, 8))]).astype("f4")
     items[::3] = queries[0] = items[0]
-    hits = pruned_neighbors(query_vectors(spark, [*queries.tolist(), None]), numbered(spark, items), k, dimension=8)
+    hits = ExactSearch(numbered(spark, items), 8).pruned(query_vectors(spark, [*queries.tolist(), None]), k)
     assert_rows(hits.drop("parent_asin"), brute_force_hits(queries, items, k))
 
 
+def test_a_second_pruned_search_reuses_the_cells(spark, monkeypatch):
+    items = clustered_points(200)
+    search = ExactSearch(numbered(spark, items), 8)
+    search.pruned(query_vectors(spark, items[:2].tolist()), 3)
+    monkeypatch.delattr(CellLayout, "train")
+    hits = search.pruned(query_vectors(spark, items[2:4].tolist()), 3)
+    assert_rows(hits.drop("parent_asin"), brute_force_hits(items[2:4], items, 3))
+
+
 FLOATS = st.floats(width=32, allow_nan=False, allow_infinity=False) | st.sampled_from([0.0, 1.0, 4096.0, 4096.5])
 
 
