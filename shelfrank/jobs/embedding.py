@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import DIMENSION
@@ -13,7 +13,7 @@ from shelfrank.operators.joins import join_on_id
 from shelfrank.operators.packing import of_dimension
 from shelfrank.operators.vector_health import match_with_store
 from shelfrank.schemas import REVIEW_VECTORS
-from shelfrank.session import cores, scratch_folder
+from shelfrank.session import cores
 from shelfrank.sources.vector_store import VectorStore
 
 _log = logging.getLogger(__name__)
@@ -22,7 +22,17 @@ _MAX_ENCODING_TASKS = 100_000
 
 
 def embed_all(reviews: DataFrame, encoder: Encoder, store: VectorStore) -> int:
-    """Encode every review into the store, one file per batch, and count the rows."""
+    """Make the store hold exactly these reviews, one file per batch, and count the rows.
+
+    This is also how a store moves to another encoder. A stop leaves the old vectors under the old encoder's record
+    or the new under the new, never a mix.
+    """
+    with store.replacement() as empty:
+        return add_batches(reviews, encoder, empty)
+
+
+def add_batches(reviews: DataFrame, encoder: Encoder, store: VectorStore) -> int:
+    """Encode the reviews over the batches in which they occur, leave all others alone, and count the rows."""
     return _encode_into(store, _texts(reviews), encoder, reviews.count() // store.batch_rows)
 
 
@@ -59,14 +69,19 @@ def resume_embedding(reviews: DataFrame, encoder: Encoder, store: VectorStore) -
     )
 
 
-def repair_store(reviews: DataFrame, encoder: Encoder, store: VectorStore) -> DataFrame:
+def repair_store(
+    reviews: DataFrame, encoder: Encoder, store: VectorStore, outdated: Column | bool = False
+) -> DataFrame:
     """Give every review one row with its own product key, and return the ids whose vector was not reused.
 
-    A usable stored vector is kept and its text never reaches the encoder. Vectors of withdrawn reviews
-    are dropped. Only batches in which some row changes are rewritten.
+    A usable stored vector is kept and its text never reaches the encoder, unless the review is ``outdated``.
+    Vectors of withdrawn reviews are dropped. Only batches in which some row changes are rewritten.
     """
+    store.admit(encoder)
+    texts = reviews.select(*_texts(reviews).columns, F.lit(outdated).alias("outdated"))
+    usable = F.col("usable") & ~F.col("outdated").eqNullSafe(True)
     sound = F.col("reviewed") & F.col("usable") & F.col("same_product")
-    suspects = match_with_store(_texts(reviews), store.read(), encoder.dimension).where(~sound)
+    suspects = match_with_store(texts, store.read(), encoder.dimension).withColumn("usable", usable).where(~sound)
     to_encode = suspects.withColumn("text", F.when(~F.col("usable"), F.col("text")))
     in_place = F.col("reviewed") & F.col("stored") & F.col("same_product")
     still_null = in_place & ~F.col("has_vector") & F.col("embedding").isNull()
@@ -89,17 +104,15 @@ def repair_store(reviews: DataFrame, encoder: Encoder, store: VectorStore) -> Da
 def compact_store(store: VectorStore) -> DataFrame:
     """Rewrite each batch that lies in several files as one, and return the store's manifest.
 
-    The batches are first compacted into a copy. The old files are given up only once the copy is known to
-    have as many rows in every batch, and the copy remains as a backup.
+    The new files are written once, and take the place of the old only if they have as many rows in every batch.
     """
     expected = dict(store.manifest().where(F.col("files") > 1).select("batch", "stored_rows").collect())
     if expected:
-        copy = VectorStore(store.spark, scratch_folder(store.spark, "compacted"), store.batch_rows)
-        copy.replace(store.read(expected))
-        if dict(copy.read().groupBy("batch").count().collect()) != expected:
-            raise RuntimeError(f"The copy at {copy.path} has other row counts; {store.path} is unchanged")
-        _log.info("Compacting %d batches of %s from the copy at %s", len(expected), store.path, copy.path)
-        store.replace(copy.read())
+        with store.batch_replacements() as copy:
+            copy.replace(store.read(expected))
+            if dict(copy.read().groupBy("batch").count().collect()) != expected:
+                raise RuntimeError(f"The copy at {copy.path} has other row counts; {store.path} is unchanged")
+        _log.info("Compacted %d batches of %s", len(expected), store.path)
     return store.manifest()
 
 
@@ -113,6 +126,7 @@ def load_batches(store: VectorStore, batches: Collection[int], dimension: int =
 def _encode_into(
     store: VectorStore, texts: DataFrame, encoder: Encoder, batch_count: int, batches: Collection[int] = ()
 ) -> int:
+    store.admit(encoder)
     width = cores(store.spark)
     if batch_count < width:
         return store.replace(encoder.encode(texts.repartition(width, "review_id")), batches)

@@ -62,6 +62,8 @@ def test_an_error_while_reading_ahead_fails_the_task(impatient):
 
 def test_retried_tasks_store_and_count_every_row_once(spark, tmp_path):
     class FailingEncoder:
+        fingerprint = None
+
         def encode(self, rows):
             return failing_once(toy_encoder(spark).encode(rows))
 

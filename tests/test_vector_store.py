@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.encoders.base import ModelEncoder
+from shelfrank.encoders.base import EncoderMismatch, ModelEncoder
 from shelfrank.jobs import embedding
 from shelfrank.operators import pooling
 from shelfrank.operators.vector_health import audit_store, validity_by_batch
-from shelfrank.sources.vector_store import VectorStore
+from shelfrank.sources import filesystem
+from shelfrank.sources.vector_store import VectorStore, read_vectors, recorded_encoder, vectors_for
 from tests.builders import INF, NAN, clustered_points, reviews, toy_encoder, unit, vectors
 from tests.helpers import assert_rows, data_files, rows_of
 
@@ -131,6 +132,64 @@ def test_compaction_keeps_the_old_files_if_rows_went_missing(scattered, monkeypa
     assert files_by_label(scattered) == before
 
 
+@pytest.fixture
+def stop_at_rename(monkeypatch):
+    """Call it with a job and a number: the job stops when it comes to that rename of a folder, counting from 0."""
+
+    def run(job, number):
+        renames, rename = iter(range(number, -1, -1)), filesystem.rename
+
+        def rename_or_stop(spark, source, target):
+            if filesystem.is_folder(spark, source) and not next(renames):
+                raise InterruptedError
+            rename(spark, source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(filesystem, "rename", rename_or_stop)
+            job()
+
+    return run
+
+
+def test_compaction_moves_the_checked_files_in_and_a_stop_loses_no_batch(spark, scattered, stop_at_rename):
+    rows = rows_of(scattered.read())
+    stop_at_rename(lambda: embedding.compact_store(scattered), 2)
+    (checked,) = data_files(f"{scattered.path}.work/ready_batches")
+    assert_rows(VectorStore(spark, scattered.path, batch_rows=10).read(), rows)
+    assert [file.name for file in files_by_label(scattered)["0_9"]] == [checked.name]
+
+
+def test_a_full_run_drops_withdrawn_reviews_unless_it_only_adds(spark, store):
+    texts = reviews(spark, COLUMNS, [(1, "a", "soap"), (11, "a", "soap"), (21, "a", "comb")])
+    embedding.embed_all(texts.where("review_id < 20"), toy_encoder(spark), store)
+    assert embedding.add_batches(texts.where("review_id > 20"), toy_encoder(spark), store) == 1
+    assert store.read().count() == 3
+    assert embedding.embed_all(texts.where("review_id = 11"), toy_encoder(spark), store) == 1
+    assert_rows(store.read(), [(11, "a", 1, SOAP)])
+
+
+@pytest.mark.parametrize(("stop", "switched"), [(0, False), (1, True), (2, True)])
+def test_a_stopped_switch_leaves_one_encoder_with_its_own_vectors(spark, store, stop_at_rename, stop, switched):
+    texts, old = reviews(spark, COLUMNS, [(1, "a", "soap"), (11, "a", "soap")]), toy_encoder(spark)
+    new = ModelEncoder(lambda: lambda texts: np.tile([0, 0, 1], (len(texts), 1)), 3, "other")
+    embedding.embed_all(texts, old, store)
+    stop_at_rename(lambda: embedding.embed_all(texts, new, store), stop)
+
+    right, wrong, vector = (new, old, [0.0, 0.0, 1.0]) if switched else (old, new, SOAP)
+    assert_rows(vectors_for(right, spark, store.path), [(1, "a", vector), (11, "a", vector)])
+    for use in (embedding.add_batches, embedding.repair_store):
+        with pytest.raises(EncoderMismatch):
+            use(texts, wrong, store)
+    with pytest.raises(EncoderMismatch):
+        vectors_for(wrong, spark, store.path)
+
+
+def test_a_store_without_a_record_takes_any_encoder_and_claims_none(spark, scattered):
+    embedding.add_batches(reviews(spark, COLUMNS, [(21, "a", "soap")]), toy_encoder(spark), scattered)
+    assert recorded_encoder(spark, scattered.path) is None
+    assert_rows(vectors_for(toy_encoder(spark), spark, scattered.path), rows_of(read_vectors(spark, scattered.path)))
+
+
 def test_a_vector_counts_under_its_first_defect(spark):
     damaged = [None, [], [NAN], [INF, 0], [None, 1], [0, 0], [0, 1.02], [0, 1.009], [0.6, 0.8]]
     stored = vectors(spark, [(place, "a", vector) for place, vector in enumerate(damaged)])
