@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.execution import materialize, spread
-from shelfrank.jobs.ingest import parse_delivery
+from shelfrank.jobs.ingest import as_review_table, parse_delivery
+from shelfrank.jobs.resumable_ingest import ResumableIngest
 from shelfrank.operators.joins import Lookup, join_lookup
 from shelfrank.operators.ordering import number_rows
 from shelfrank.operators.records import accepted_records, accepted_reviews, newest_records, rejected_lines
 from shelfrank.schemas import PRODUCTS, REVIEW_FIELDS, REVIEW_RECORD
+from shelfrank.sources import filesystem
 from shelfrank.sources.parquet import staging_writer
 from shelfrank.sources.product_table import ProductTable
 from shelfrank.sources.versioned import VersionedTable
@@ -28,6 +30,18 @@ def open_review_table(spark: SparkSession, path: str, initial: DataFrame | None
     return table
 
 
+def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Reviews from plain Parquet, from a merged table, or from the ``accepted`` folder of a finished ingest."""
+    parent, _, name = filesystem.qualified(spark, path).rpartition("/")
+    merged, in_parts = open_review_table(spark, path), ResumableIngest(spark, parent)
+    if name == "accepted" and in_parts.is_started():
+        if not in_parts.is_finished():
+            raise RuntimeError(f"The ingest at {parent} is unfinished; run it again first")
+        return as_review_table(in_parts.accepted())
+    rows = merged.read() if merged.exists() else spark.read.parquet(path)
+    return as_review_table(rows) if "posted_ms" in rows.columns else rows
+
+
 def merge_reviews(
     table: VersionedTable, lines: DataFrame, report_folder: str, compact: bool = True
 ) -> DataFrame:
@@ -37,6 +51,13 @@ def merge_reviews(
     ``updated`` under its id, or ids. New ones are ``inserted`` under the next ids, in the order of their
     lines. With ``compact=False`` only these rows are written, which suits a small delivery to a huge table.
     """
+    changes = review_changes(table, lines, report_folder)
+    table.upsert(changes.drop("action"), compact)
+    return changes.select("review_id", "action")
+
+
+def review_changes(table: VersionedTable, lines: DataFrame, report_folder: str) -> DataFrame:
+    """The rows that :func:`merge_reviews` would write, each with its ``action``."""
     parsed, _ = parse_delivery(spread(lines), REVIEW_RECORD)
     staging_writer(rejected_lines(parsed)).save(f"{report_folder}/rejected")
 
@@ -48,10 +69,7 @@ def merge_reviews(
     unknown = winners.rows.join(updated.select("line_id").distinct(), "line_id", "left_anti")
     next_id = stored.agg(F.coalesce(F.max("review_id") + 1, F.lit(0))).first()[0]
     inserted = number_rows(unknown, ["line_id"], "review_id", next_id).withColumn("action", F.lit("inserted"))
-
-    changes = updated.unionByName(inserted)
-    table.upsert(changes.select(_REVIEW_COLUMNS), compact)
-    return changes.select("review_id", "action")
+    return updated.unionByName(inserted).select(*_REVIEW_COLUMNS, "action")
 
 
 def merge_products(table: ProductTable, lines: DataFrame, report_folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -31,7 +33,8 @@ def recommend_from_deliveries(
     """Each query's best catalog rows, starting from raw lines.
 
     Every stage reads what the one before it stored under ``folder`` and leaves a marker when it is done.
-    A later call with the same folder skips those stages, so new deliveries need a new folder.
+    A later call with the same folder skips those stages, so new deliveries need a new folder. The reviews
+    and the catalog are worked on side by side.
     """
     spark = queries.sparkSession
     reviews_folder, products_folder = f"{folder}/reviews", f"{folder}/products"
@@ -44,17 +47,19 @@ def recommend_from_deliveries(
     def publish_products() -> None:
         table.publish(newest_records(ingest.read_staged_products(spark, products_folder), "parent_asin"))
 
-    stages: dict[str, Callable[[], object]] = {
-        "stage_reviews": lambda: ingest.stage_reviews(review_lines, reviews_folder),
-        "stage_products": lambda: ingest.stage_products(product_lines, products_folder),
-        "embed_reviews": embed_reviews,
-        "publish_products": publish_products,
-    }
-    for name, stage in stages.items():
-        marker = f"{folder}/finished/{name}.json"
-        if filesystem.exists(spark, marker):
-            _log.info("Skipping %s, which is finished", name)
-        else:
-            stage()
-            filesystem.write_json(spark, marker, {"stage": name})
+    def run(**stages: Callable[[], object]) -> None:
+        for name, stage in stages.items():
+            marker = f"{folder}/finished/{name}.json"
+            if filesystem.exists(spark, marker):
+                _log.info("Skipping %s, which is finished", name)
+            else:
+                stage()
+                filesystem.write_json(spark, marker, {"stage": name})
+
+    stage_reviews = partial(ingest.stage_reviews, review_lines, reviews_folder)
+    stage_products = partial(ingest.stage_products, product_lines, products_folder)
+    with ThreadPoolExecutor(max_workers=1) as helper:
+        catalog_side = helper.submit(run, stage_products=stage_products, publish_products=publish_products)
+        run(stage_reviews=stage_reviews, embed_reviews=embed_reviews)
+        catalog_side.result()
     return Recommender(encoder, store.read(), k).recommend(queries, table.read(), n)

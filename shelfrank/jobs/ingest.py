@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from shelfrank.defaults import EXPORT_SHARDS, SHARD_ROWS
-from shelfrank.execution import materialize_measured, scan_width, spread
+from shelfrank.execution import materialize_counted, materialize_measured, scan_width, spread
 from shelfrank.operators.ordering import number_rows, number_stored_rows
 from shelfrank.operators.records import accepted_records, accepted_reviews, rejected_lines, sort_out
+from shelfrank.operators.schema_profile import infer_schema, profile_paths
 from shelfrank.schemas import PRODUCTS, REJECTED_LINES, REVIEW_RECORD, REVIEWS, STAGED_REVIEWS, struct_of
 from shelfrank.sources.parquet import staging_writer, write_shards
 
@@ -35,6 +36,20 @@ def stage_products(lines: DataFrame, target: str, schema: StructType = PRODUCTS)
     return counts
 
 
+def stage_inferred_products(lines: DataFrame, target: str, schema_records: int | None = None) -> LineCounts:
+    """Stage a catalog delivery under the schema of all its records, or of only the first ``schema_records``.
+
+    In that case the paths that occur only later, and so are not staged, are listed in the table ``dropped``.
+    """
+    if schema_records is not None:
+        dropped = profile_paths(lines, None).join(profile_paths(lines, schema_records), "path", "left_anti")
+        dropped, count = materialize_counted(dropped)
+        staging_writer(dropped).save(f"{target}/dropped")
+        if count:
+            _log.warning("%d paths occur only in later records and are not staged; see %s/dropped", count, target)
+    return stage_products(lines, target, infer_schema(lines, schema_records))
+
+
 def stage_reviews(lines: DataFrame, target: str, shard_rows: int = SHARD_ROWS) -> LineCounts:
     """Stage a review delivery in shards of consecutive rows.
 

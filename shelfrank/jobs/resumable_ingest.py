@@ -48,6 +48,13 @@ class ResumableIngest:
             finished.append(LineCounts(**record))
         return finished
 
+    def is_started(self) -> bool:
+        return filesystem.exists(self.spark, self._plan_path())
+
+    def is_finished(self) -> bool:
+        plan = filesystem.read_json(self.spark, self._plan_path())
+        return plan is not None and len(self.progress()) > len(plan["bounds"])
+
     def accepted(self) -> DataFrame:
         return self._read_finished("accepted", STAGED_REVIEWS)
 
@@ -72,7 +79,7 @@ class ResumableIngest:
         ).first()
         job = {"lines": count, "checksum": checksum, "shard_rows": shard_rows}
 
-        path = f"{self.target}/progress/plan.json"
+        path = self._plan_path()
         plan = filesystem.read_json(self.spark, path)
         if plan is None:
             plan = {"job": job, "bounds": sorted(set(starts or []))[1:]}
@@ -88,6 +95,9 @@ class ResumableIngest:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.target}/{kind}")
         return reader.parquet(*folders).select(schema.names)
 
+    def _plan_path(self) -> str:
+        return f"{self.target}/progress/plan.json"
+
     def _folder(self, kind: str, part: int) -> str:
         return f"{self.target}/{kind}/part={part}"
 

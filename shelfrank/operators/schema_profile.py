@@ -15,7 +15,7 @@ from shelfrank.execution import materialize, materialize_counted, spread
 from shelfrank.functions.json_values import json_object, json_type, members
 from shelfrank.operators.ordering import first_rows
 from shelfrank.schemas import struct_of
-from shelfrank.session import cores
+from shelfrank.session import stage_width
 from shelfrank.tasks import map_batches
 
 MAX_SCHEMA_PATHS = 10_000
@@ -30,15 +30,15 @@ _SCALAR_TYPES = {
 }
 
 
-def leading_objects(lines: DataFrame, count: int = SCHEMA_SAMPLE_RECORDS) -> DataFrame:
-    """The first ``count`` lines that are JSON objects.
+def leading_objects(lines: DataFrame, count: int | None = SCHEMA_SAMPLE_RECORDS) -> DataFrame:
+    """The first ``count`` lines that are JSON objects, or all of them.
 
     Only a leading stretch of the delivery is parsed, and a longer one if that holds too few objects.
     """
     is_object = json_object(F.col("line")).isNotNull()
-    total, stretch = lines.count(), 2 * count
-    if total <= count:
+    if count is None or (total := lines.count()) <= count:
         return lines.where(is_object)
+    stretch = 2 * count
     while True:
         objects, found = materialize_counted(first_rows(lines, "line_id", stretch).where(is_object))
         if found >= count or stretch >= total:
@@ -62,15 +62,16 @@ def profile_paths(lines: DataFrame, count: int = SCHEMA_SAMPLE_RECORDS) -> DataF
     return seen.select("path", inferred.alias("inferred_type"), "seen_types", "records")
 
 
-def infer_schema(lines: DataFrame, count: int = SCHEMA_SAMPLE_RECORDS) -> StructType:
-    """A schema under which to ingest a delivery, with every field of its first ``count`` objects.
+def infer_schema(lines: DataFrame, count: int | None = None, max_paths: int = MAX_SCHEMA_PATHS) -> StructType:
+    """A schema under which to ingest a delivery, with every field of all its objects, or of the first ``count``.
 
-    Where types conflict the commonest wins, and ingest will reject the lines with another.
+    Where types conflict the commonest wins, and ingest will reject the lines with another. More than ``max_paths``
+    paths and types are an error, since they mean that the field names are data.
     """
     tally = _tally_paths(leading_objects(lines, count)).groupBy("steps", "types").sum("lines")
-    found = tally.limit(MAX_SCHEMA_PATHS + 1).collect()
-    if len(found) > MAX_SCHEMA_PATHS:
-        raise ValueError(f"The records have over {MAX_SCHEMA_PATHS} paths and types; state their schema")
+    found = tally.limit(max_paths + 1).collect()
+    if len(found) > max_paths:
+        raise ValueError(f"The records have over {max_paths} paths and types; state their schema")
     types: dict[tuple, Counter] = defaultdict(Counter)
     for steps, names, records in found:
         types[tuple(steps)].update(dict.fromkeys(names, records))
@@ -112,14 +113,16 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         .groupBy("source_file", "field")
         .agg(F.sum("lines").alias("records"), commonest.alias("main_type"))
     )
-    # The names of a delivery's files fit in memory: reading the files starts by listing them.
-    files = counts.agg(F.collect_set("source_file")).scalar()
     first_file = counts.agg(F.min_by("source_file", "first_line_id")).scalar()
     in_first_file = typed.where(F.col("source_file") == first_file)
-    fields = counts.select("field").dropna().distinct()
+    first_types = in_first_file.select("field", F.col("main_type").alias("first_type"))
+    # Every file gets a row for every field. The files are dealt into shares, and each share receives the fields.
+    shares = stage_width(lines.sparkSession)
+    files = counts.select("source_file", F.pmod(F.hash("source_file"), F.lit(shares)).alias("share")).distinct()
+    fields = counts.select("field").dropna().distinct().join(first_types, "field", "left")
     return (
-        fields.join(in_first_file.select("field", F.col("main_type").alias("first_type")), "field", "left")
-        .withColumn("source_file", F.explode(files))
+        fields.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        .join(files, "share")
         .join(typed, ["source_file", "field"], "left")
         .select(
             "source_file",
@@ -142,12 +145,12 @@ def _tally_paths(objects: DataFrame) -> DataFrame:
         counts, steps_of = Counter(), {}
         for line in (line for batch in batches for line in batch["line"].to_pylist()):
             found = defaultdict(set)
-            waiting = [(name, (name,), value) for name, value in json.loads(line).items()]
+            waiting = [(name, (name,), value) for name, value in _members(json.loads(line))]
             for path, steps, value in waiting:
                 steps_of[path] = steps
                 found[path].add(_type_of(value))
                 if isinstance(value, dict):
-                    waiting += [(f"{path}.{name}", (*steps, name), member) for name, member in value.items()]
+                    waiting += [(f"{path}.{name}", (*steps, name), member) for name, member in _members(value)]
                 elif isinstance(value, list):
                     waiting += [(f"{path}[]", (*steps, None), element) for element in value]
             counts.update((path, frozenset(types)) for path, types in found.items())
@@ -161,10 +164,15 @@ def _tally_paths(objects: DataFrame) -> DataFrame:
             }
         )
 
-    lines = objects.select("line").repartition(cores(objects.sparkSession))
+    lines = spread(objects.select("line"))
     return map_batches(lines, tally, "path string, steps array<string>, types array<string>, lines bigint")
 
 
+def _members(record: dict[str, Any]) -> Iterator[tuple[str, Any]]:
+    """An object's names and values. Half a surrogate pair in a name becomes ``?``, as it does in Spark's parser."""
+    return ((name.encode(errors="replace").decode(), value) for name, value in record.items())
+
+
 def _type_of(value: Any) -> str:
     if type(value) is int:
         return "integer" if -(2**63) <= value < 2**63 else "float"

@@ -210,3 +210,16 @@ def test_conformance_outcomes(spark):
     outcomes = [("ok", 1, 0), ("null", 1, 20), ("wrong_type", 1, 30), ("missing", 2, 40)]
     others = [("Price", "unknown", 1, 0), ("", "not_object", 2, 10)]
     assert_rows(report, [("price", *outcome) for outcome in outcomes] + others)
+
+
+def test_half_a_surrogate_pair_in_a_field_name_is_borne(spark):
+    delivery = lines(spark, ['{"k\\ud83d": {"\\udc00": 1}}'])
+    assert_rows(profile_paths(delivery), [("k?", "object", "object", 1), ("k?.?", "integer", "integer", 1)])
+
+
+def test_a_schema_comes_from_all_records_and_a_prefix_reports_what_it_drops(spark, tmp_path):
+    late = F.when(F.col("id") == 150_000, '{"late": [1]}').otherwise('{"a": 1}')
+    delivery = spark.range(150_001).select("id", F.lit("f"), late).toDF("line_id", "source_file", "line")
+    assert infer_schema(delivery).names == ["a", "late"]
+    ingest.stage_inferred_products(delivery.where("line_id > 149990"), str(tmp_path), schema_records=2)
+    assert_rows(spark.read.parquet(f"{tmp_path}/dropped").select("path"), [("late",), ("late[]",)])
