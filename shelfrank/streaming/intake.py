@@ -18,10 +18,14 @@ from shelfrank.schemas import (
     struct_of,
 )
 from shelfrank.session import cores
+from shelfrank.sources import filesystem
+from shelfrank.sources.partitioned import PartitionedTable
 from shelfrank.sources.vector_store import VectorStore
-from shelfrank.sources.versioned import VersionedTable
 from shelfrank.streaming.outputs import AppendLog
 
+_ROWS_PER_BUCKET = 100_000
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 8192
+
 
 class ReviewIntake:
     """Stages review lines as they arrive: ``accepted`` records and ``rejected`` lines under ``target``."""
@@ -57,6 +61,7 @@ class VectorIntake:
         return reviews.select("review_id", "parent_asin", "text").writeStream.foreachBatch(self.process)
 
     def process(self, reviews: DataFrame, micro_batch: int) -> None:
+        self.store.admit(self.encoder)
         touched = reviews.agg(F.collect_set(self.store.batch_of())).first()[0]
         new = reviews.join(self.store.read(touched), "review_id", "left_anti")
         # Ranges of ids keep all cores busy and still leave few files per batch.
@@ -70,14 +75,20 @@ class VectorIntake:
 class CatalogIntake:
     """Merges catalog lines, in whatever order they arrive, into a table that starts as ``initial``.
 
-    Each row remembers the ``line_id`` that it came from, so an older line never overwrites a newer one.
+    Each row remembers the ``line_id`` that it came from, so an older line never overwrites a newer one. The
+    table lies in buckets of keys, as many as suit ``initial``, and an arrival opens only those of its own keys.
     """
 
     def __init__(self, spark: SparkSession, target: str, initial: DataFrame):
-        self.table = VersionedTable(spark, f"{target}/products", keys=["parent_asin"])
+        buckets = filesystem.read_json(spark, f"{target}/buckets.json")
+        if buckets is None:
+            buckets = min(_MIN_BUCKETS + initial.count() // _ROWS_PER_BUCKET, _MAX_BUCKETS)
+            filesystem.write_json(spark, f"{target}/buckets.json", buckets)
+        bucket = F.pmod(F.xxhash64("parent_asin"), F.lit(buckets))
+        self.table = PartitionedTable(spark, f"{target}/products", ["parent_asin"], bucket)
         self.rejected = AppendLog(spark, f"{target}/rejected", REJECTED_LINES)
         if not self.table.exists():
-            self.table.replace(initial.select(F.lit(None).cast("long").alias("line_id"), *PRODUCTS.names))
+            self.table.replace_parts(initial.select(F.lit(None).cast("long").alias("line_id"), *PRODUCTS.names))
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         return lines.writeStream.foreachBatch(self.process)
@@ -85,11 +96,11 @@ class CatalogIntake:
     def process(self, lines: DataFrame, micro_batch: int) -> None:
         parsed, _ = parse_delivery(spread(lines), PRODUCTS, key="parent_asin")
         self.rejected.append(rejected_lines(parsed), micro_batch)
-        arrived = newest_records(accepted_records(parsed), "parent_asin")
-        applied = self.table.read().select("parent_asin", F.col("line_id").alias("applied_line_id")).dropna()
+        arrived, buckets = self.table.materialize_with_parts(newest_records(accepted_records(parsed), "parent_asin"))
+        applied = self.table.read(buckets).select("parent_asin", F.col("line_id").alias("applied_line_id")).dropna()
         is_newer = F.col("applied_line_id").isNull() | (F.col("line_id") > F.col("applied_line_id"))
         newer = arrived.join(applied, "parent_asin", "left").where(is_newer)
-        self.table.upsert(newer.select("line_id", *PRODUCTS.names))
+        self.table.upsert(newer.select("line_id", *PRODUCTS.names), buckets)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfrank.defaults import TOP_PRODUCTS
-from shelfrank.execution import materialize, materialize_measured
+from shelfrank.execution import materialize
 from shelfrank.functions.text import words
 from shelfrank.functions.times import utc_day
 from shelfrank.operators.ordering import top_rows
 from shelfrank.operators.ranking import SCORE, best_per_group, score_against
 from shelfrank.operators.review_ratings import monthly_ratings, product_ratings
+from shelfrank.sources.partitioned import PartitionedTable
 from shelfrank.sources.versioned import VersionedTable
 
 TOP_PHRASES = 10
@@ -51,20 +52,20 @@ class _PeriodLeaders(ABC):
 
     def __init__(self, spark: SparkSession, target: str, n: int):
         self.n = n
-        self.figures = VersionedTable(spark, f"{target}/figures", keys=[self.period, self.key])
-        self.leaders = VersionedTable(spark, f"{target}/leaders", keys=[self.period, "rank"])
+        part = F.regexp_replace(self.period, "(?<=[0-9])-", "").cast("long")
+        self.figures = PartitionedTable(spark, f"{target}/figures", [self.period, self.key], part)
+        self.leaders = PartitionedTable(spark, f"{target}/leaders", [self.period, "rank"], part)
 
     @abstractmethod
     def rank(self, figures: DataFrame) -> DataFrame:
         """The leaders of each period in ``figures``."""
 
     def process(self, changed: DataFrame, micro_batch: int) -> None:
-        """Store the changed figures, and rank anew the periods that they belong to."""
-        changed, periods = materialize_measured(changed, F.collect_set(self.period))
+        """Store the changed figures, and rank anew the periods that they belong to. No other is opened."""
+        changed, periods = self.figures.materialize_with_parts(changed)
         if periods:
-            self.figures.upsert(changed)
-            # A period never loses keys, so its new leaders cover all of its old ranks.
-            self.leaders.upsert(self.rank(self.figures.read().where(F.col(self.period).isin(periods))))
+            self.figures.upsert(changed, periods)
+            self.leaders.replace_parts(self.rank(self.figures.read(periods)))
 
     def result(self) -> DataFrame:
         return self.leaders.read_or_empty(self.schema)

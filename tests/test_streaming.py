@@ -1,5 +1,6 @@
 """Streaming jobs under late, repeated and out-of-order arrivals, and a crash in the middle of each run."""
 
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import pytest
@@ -7,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from shelfrank import schemas
 from shelfrank.jobs.recommend import Recommender
+from shelfrank.sources import partitioned
 from shelfrank.sources.vector_store import VectorStore
 from shelfrank.streaming.intake import CatalogIntake, ReviewIntake, VectorIntake
 from shelfrank.streaming.leaderboards import MonthlyLeaders, PopularSearches, ProductScores
 from shelfrank.streaming.runner import arriving_files, run_stream
 from shelfrank.streaming.searches import RequestAnswers, StandingSearches
 from tests.builders import lines, products, query_vectors, reviews, table, toy_encoder, unit, vectors
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, data_files
 
 JANUARY, JUNE = datetime(2020, 1, 31, 23, 59, tzinfo=UTC), datetime(2023, 6, 1, tzinfo=UTC)
 RATING = "parent_asin rating posted_at"
@@ -120,3 +122,37 @@ def test_standing_searches_keep_the_nearest_of_all_arrivals(spark, target, deliv
     assert_rows(first, [(0, 1, "far", 4.25, 9.0), (0, 2, "near", 3.25, 9.0)])
     second = deliver(job, vectors(spark, [(1, "nearer", [1, 0]), (7, "far", [0, 2]), (2, "far", [0])]), crash=True)
     assert_rows(second, [(0, 1, "near", 3.0, 4.0), (0, 2, "nearer", 3.0, 4.0)])
+
+
+@contextmanager
+def unreadable(files):
+    """Damage made up for the tests: opening any of the files fails inside the ``with`` block."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_text("not Parquet")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_an_arrival_opens_no_other_month(spark, target, deliver, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_PENDING_CHANGES", 0)
+    job = MonthlyLeaders(spark, target)
+    deliver(job, reviews(spark, RATING, [("a", 5.0, JANUARY), ("c", 3.0, JUNE)]))
+    with unreadable(file for file in data_files(target) if file.parent.name == "part=202306"):
+        deliver(job, reviews(spark, RATING, [("b", 1.0, JANUARY)]))
+    found = job.result().select("review_month", "rank", "parent_asin")
+    assert_rows(found, [("2020-01", 1, "a"), ("2020-01", 2, "b"), ("2023-06", 1, "c")])
+
+
+def test_catalog_lines_open_no_other_bucket_even_when_changes_are_folded(spark, target, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_PENDING_CHANGES", 2)
+    job = CatalogIntake(spark, target, products(spark, [(f"p{place}", 1.0, 0) for place in range(50)]))
+    _, (own,) = job.table.materialize_with_parts(products(spark, [("p7",)]))
+    delivery = lines(spark, [{"parent_asin": "p7", "rating_number": count} for count in (1, 2, 3)])
+    with unreadable(file for file in data_files(target) if file.parent.name != f"part={own}"):
+        for number in range(3):
+            job.process(delivery.where(f"line_id = {10 * number}"), number)
+            assert_rows(job.table.read([own]).groupBy().sum("rating_number"), [(number + 1,)])
+    assert_rows(job.result().groupBy("rating_number").count(), [(0, 49), (3, 1)])
