@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 MAX_BROADCAST_SETTING = "spark.shelfrank.maxBroadcastBytes"
 _DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
+UNIX_SOCKETS_SETTING = "spark.python.unix.domain.socket.enabled"
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +25,11 @@ RECOMMENDED_SETTINGS = {
     # The JVM lower-cases text itself, which saves every executor seconds of loading ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over loopback TCP, a Python task with large input and output can stall.
+    UNIX_SOCKETS_SETTING: "true",
+    # Stream state has no watermark and keeps growing, so it lives on disk.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

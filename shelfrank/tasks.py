@@ -7,10 +7,12 @@ from threading import Event
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from shelfrank.session import UNIX_SOCKETS_SETTING
+
 Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
 BatchFunction = Callable[[Iterator[Batch]], Iterable[Batch]]
 
@@ -21,19 +23,27 @@ _MAX_AHEAD_BYTES = 256 * 2**20
 
 def map_batches(rows: DataFrame, function: BatchFunction[pa.RecordBatch], schema: StructType | str) -> DataFrame:
     """``rows.mapInArrow(function, schema)``, safe for functions whose input and output are both large."""
-    return rows.mapInArrow(lambda batches: keep_reading(function, batches), schema)
+    return rows.mapInArrow(_guarded(function, rows.sparkSession), schema)
 
 
 def map_column(argument: Column, function: BatchFunction[pa.Array], data_type: DataType | str) -> Column:
     """The column that ``function`` makes of a task's batches of ``argument``, one value for each."""
+    guarded = _guarded(function, SparkSession.active())
 
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return keep_reading(function, batches)
+        return guarded(batches)
 
     # Otherwise the optimizer would run the function a second time for any later filter on its result.
     return F.arrow_udf(mapped, data_type).asNondeterministic()(argument)
 
 
+def _guarded(function: BatchFunction[Batch], spark: SparkSession) -> Callable[[Iterator[Batch]], Iterator[Batch]]:
+    """``function`` as it is where tasks use Unix sockets, as is recommended, and else under :func:`keep_reading`."""
+    if spark.conf.get(UNIX_SOCKETS_SETTING, "false").lower() == "true":
+        return lambda batches: iter(function(batches))
+    return lambda batches: keep_reading(function, batches)
+
+
 def keep_reading(function: BatchFunction[Batch], batches: Iterable[Batch]) -> Iterator[Batch]:
     """``function(batches)``, taking in a little more input whenever an output is slow to leave.
 
