@@ -14,17 +14,20 @@ from shelfrank.encoders.base import Encoder
 from shelfrank.encoders.pretrained import pretrained_encoder
 from shelfrank.encoders.tokens import TokenEncoder
 from shelfrank.jobs import deliveries, embedding, ingest
+from shelfrank.jobs.deliveries import read_reviews
 from shelfrank.jobs.end_to_end import recommend_from_deliveries
 from shelfrank.jobs.recommend import Recommender, recommend_from_files
+from shelfrank.jobs.refresh import refresh
 from shelfrank.jobs.resumable_ingest import ResumableIngest
-from shelfrank.operators.schema_profile import infer_schema
+from shelfrank.operators.joins import fetch_columns
 from shelfrank.plans.registry import named_queries
 from shelfrank.search.index import VectorIndex
 from shelfrank.session import build_session
 from shelfrank.sources.lines import read_delivery
 from shelfrank.sources.parquet import write_table
 from shelfrank.sources.product_table import ProductTable
-from shelfrank.sources.vector_store import VectorStore, read_vectors
+from shelfrank.sources.vector_store import VectorStore, read_vectors, recorded_encoder, vectors_for
+from shelfrank.sources.versioned import VersionedTable
 from shelfrank.streaming import intake, leaderboards, searches
 from shelfrank.streaming.runner import StreamJob, arriving_files, run_stream
 
@@ -37,7 +40,8 @@ _OPTIONS = {
     "--shard-rows": dict(type=int, default=defaults.SHARD_ROWS, help="rows per shard"),
     "--shards": dict(type=int, default=defaults.EXPORT_SHARDS, help="number of shards"),
     "--parts": dict(type=int, help="work in this many parts, and resume after the last finished one"),
-    "--infer-schema": dict(action="store_true", help="take the schema from the first records"),
+    "--infer-schema": dict(action="store_true", help="take the schema from the records"),
+    "--schema-records": dict(type=int, help="infer it from only this many, and list the fields that this drops"),
     "--table": dict(required=True, help="name of the SQL table"),
     "--location": dict(help="folder of the SQL table's files"),
     "--report": dict(required=True, help="folder for the lines that are set aside"),
@@ -49,6 +53,9 @@ _OPTIONS = {
     "--query-vectors": dict(required=True, help="Parquet table of query_id and embedding"),
     "--batch-rows": dict(type=int, default=defaults.BATCH_ROWS, help="review ids per vector batch"),
     "--batch": dict(type=int, nargs="+", help="only these batch numbers"),
+    "--add": dict(action="store_true", help="keep the batches that the source has no review in"),
+    "--batch-range": dict(type=int, nargs=2, metavar=("FIRST", "LAST"), help="search only these batches"),
+    "--wording": dict(help="reviews from which to show each hit's stars and text"),
     "--indexed": dict(action="store_true", help="--vectors names an index"),
     "--text": dict(required=True, nargs="+", help="query texts"),
     "--neighbors": dict(type=int, default=defaults.NEIGHBORS, help="reviews retrieved per query"),
@@ -64,6 +71,8 @@ _OPTIONS = {
 _PRINTED_ROWS = 50
 _ENCODER = "encoder"  # stands for the choice between --model and --token-weights
 _STREAM = ("--inbox", "--target", "--checkpoint", "--interval")
+_DELIVERIES = ("--reviews", "--products", "--format")
+_STORED_TABLES = ("--target", "--initial", "--vectors", "--batch-rows", "--table", "--location")
 _RANKING = ("--neighbors", "--results", "--output")
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
@@ -86,23 +95,25 @@ def _ingest_reviews(spark: SparkSession, args: Namespace) -> None:
         ingest.stage_reviews(_lines(spark, args), args.target, args.shard_rows)
 
 
-@_command("--source", "--format", "--target", "--infer-schema")
+@_command("--source", "--format", "--target", "--infer-schema", "--schema-records")
 def _ingest_products(spark: SparkSession, args: Namespace) -> None:
     """Stage a catalog delivery as Parquet."""
-    lines = _lines(spark, args)
-    ingest.stage_products(lines, args.target, infer_schema(lines) if args.infer_schema else schemas.PRODUCTS)
+    if args.infer_schema or args.schema_records:
+        ingest.stage_inferred_products(_lines(spark, args), args.target, args.schema_records)
+    else:
+        ingest.stage_products(_lines(spark, args), args.target)
 
 
 @_command("--source", "--target", "--shards", "--output")
 def _export_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cut reviews into consecutive shards of equal size."""
-    return ingest.export_shards(_reviews(spark, args.source), args.target, args.shards)
+    return ingest.export_shards(read_reviews(spark, args.source), args.target, args.shards)
 
 
 @_command("--source", "--format", "--target", "--initial", "--report", "--changes-only")
 def _merge_reviews(spark: SparkSession, args: Namespace) -> None:
     """Merge a review delivery into a review table."""
-    table = deliveries.open_review_table(spark, args.target, args.initial and _reviews(spark, args.initial))
+    table = deliveries.open_review_table(spark, args.target, args.initial and read_reviews(spark, args.initial))
     deliveries.merge_reviews(table, _lines(spark, args), args.report, compact=not args.changes_only)
 
 
@@ -118,12 +129,14 @@ def _merge_products(spark: SparkSession, args: Namespace) -> None:
     deliveries.merge_products(_table(spark, args), _lines(spark, args), args.report)
 
 
-@_command("--source", "--target", "--batch-rows", "--batch", _ENCODER)
+@_command("--source", "--target", "--batch-rows", "--batch", "--add", _ENCODER)
 def _embed(spark: SparkSession, args: Namespace) -> None:
-    """Encode all reviews, or some batches of them, into a vector store."""
-    inputs = _reviews(spark, args.source), _encoder(spark, args), _store(spark, args)
+    """Replace a vector store by these reviews under this encoder, or encode some batches into it."""
+    inputs = read_reviews(spark, args.source), _encoder(spark, args), _store(spark, args)
     if args.batch:
         embedding.embed_batches(*inputs, args.batch)
+    elif args.add:
+        embedding.add_batches(*inputs)
     else:
         embedding.embed_all(*inputs)
 
@@ -131,14 +144,14 @@ def _embed(spark: SparkSession, args: Namespace) -> None:
 @_command("--source", "--target", "--batch-rows", _ENCODER, "--output")
 def _resume_embedding(spark: SparkSession, args: Namespace) -> DataFrame:
     """Encode the batches that are absent, unfinished or stale."""
-    reviews = _reviews(spark, args.source)
+    reviews = read_reviews(spark, args.source)
     return embedding.resume_embedding(reviews, _encoder(spark, args), _store(spark, args))
 
 
 @_command("--source", "--target", "--batch-rows", _ENCODER)
 def _repair_store(spark: SparkSession, args: Namespace) -> None:
     """Bring a vector store in line with the reviews, row by row."""
-    embedding.repair_store(_reviews(spark, args.source), _encoder(spark, args), _store(spark, args))
+    embedding.repair_store(read_reviews(spark, args.source), _encoder(spark, args), _store(spark, args))
 
 
 @_command("--target", "--batch-rows", "--output")
@@ -151,18 +164,28 @@ def _compact_store(spark: SparkSession, args: Namespace) -> DataFrame:
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Build an approximate index over a vector store, or add and remove reviews to match the store."""
     vectors, index = read_vectors(spark, args.vectors), VectorIndex(spark, args.target)
+    encoder = recorded_encoder(spark, args.vectors)
     if index.exists():
-        index.add(vectors)
+        index.add(vectors, encoder)
         index.remove(index.entries().select("review_id").join(vectors, "review_id", "left_anti"))
     else:
-        VectorIndex.build(vectors, args.target)
+        VectorIndex.build(vectors, args.target, encoder=encoder)
+
 
+@_command("--text", "--vectors", "--indexed", "--batch-range", "--wording", _ENCODER, "--neighbors", "--output")
+def _search(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the reviews nearest to query texts."""
+    hits = _recommender(spark, args, _batch_range(args)).search(_queries(spark, args))
+    if not args.wording:
+        return hits
+    return fetch_columns(hits, read_reviews(spark, args.wording).select("review_id", "rating", "text"), "review_id")
 
-@_command("--text", "--vectors", "--products", _ENCODER, *_RANKING, "--all-candidates")
+
+@_command("--text", "--vectors", "--batch-range", "--products", _ENCODER, *_RANKING, "--all-candidates")
 def _recommend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recommend products for query texts, from a vector store and a staged catalog."""
-    queries, encoder = _queries(spark, args), _encoder(spark, args)
-    return recommend_from_files(queries, encoder, args.vectors, args.products, args.neighbors, _count(args))
+    inputs = _queries(spark, args), _encoder(spark, args), args.vectors, args.products
+    return recommend_from_files(*inputs, args.neighbors, _count(args), _batch_range(args))
 
 
 @_command("--text", "--vectors", "--indexed", "--table", "--location", _ENCODER, *_RANKING, "--all-candidates")
@@ -179,7 +202,7 @@ def _answer_requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return _recommender(spark, args).answer(requests, products, args.results)
 
 
-@_command("--reviews", "--products", "--format", "--text", "--target", "--table", _ENCODER, *_RANKING)
+@_command(*_DELIVERIES, "--text", "--target", "--table", _ENCODER, *_RANKING)
 def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Go from raw deliveries to recommendations, skipping the stages that are finished."""
     reviews, products = (read_delivery(spark, path, args.format) for path in (args.reviews, args.products))
@@ -189,6 +212,22 @@ def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+@_command(*_DELIVERIES, *_STORED_TABLES, "--report", "--text", _ENCODER, *_RANKING)
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge two deliveries into the review table at --target, its vectors and the SQL table, then recommend."""
+    reviews = deliveries.open_review_table(spark, args.target, args.initial and read_reviews(spark, args.initial))
+    stored = reviews, VectorStore(spark, args.vectors, args.batch_rows), _table(spark, args)
+    lines = (read_delivery(spark, path, args.format) for path in (args.reviews, args.products))
+    queries, encoder = _queries(spark, args), _encoder(spark, args)
+    return refresh(*stored, *lines, queries, encoder, args.report, args.neighbors, args.results)
+
+
+@_command("--target")
+def _list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a versioned table that no new reader uses, for a retention job to remove."""
+    print(*VersionedTable(spark, args.target).superseded(), sep="\n")
+
+
 @_command(*_STREAM)
 def _stream_reviews(spark: SparkSession, args: Namespace) -> None:
     """Stage arriving review lines."""
@@ -252,13 +291,6 @@ def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_delivery(spark, args.source, args.format)
 
 
-def _reviews(spark: SparkSession, path: str) -> DataFrame:
-    """Reviews from plain Parquet, from the ``accepted`` folder of an ingest, or from a merged table."""
-    merged = deliveries.open_review_table(spark, path)
-    rows = merged.read() if merged.exists() else spark.read.parquet(path)
-    return ingest.as_review_table(rows) if "posted_ms" in rows.columns else rows
-
-
 def _table(spark: SparkSession, args: Namespace) -> ProductTable:
     return ProductTable(spark, args.table, args.location)
 
@@ -273,9 +305,16 @@ def _encoder(spark: SparkSession, args: Namespace) -> Encoder:
     return TokenEncoder(spark.read.parquet(args.token_weights))
 
 
-def _recommender(spark: SparkSession, args: Namespace) -> Recommender:
-    vectors = VectorIndex(spark, args.vectors) if args.indexed else read_vectors(spark, args.vectors)
-    return Recommender(_encoder(spark, args), vectors, args.neighbors)
+def _recommender(spark: SparkSession, args: Namespace, batches: range | None = None) -> Recommender:
+    if args.indexed and batches is not None:
+        raise ValueError("An index is not divided into batches")
+    encoder = _encoder(spark, args)
+    vectors = VectorIndex(spark, args.vectors) if args.indexed else vectors_for(encoder, spark, args.vectors, batches)
+    return Recommender(encoder, vectors, args.neighbors)
+
+
+def _batch_range(args: Namespace) -> range | None:
+    return args.batch_range and range(args.batch_range[0], args.batch_range[1] + 1)
 
 
 def _queries(spark: SparkSession, args: Namespace) -> DataFrame:

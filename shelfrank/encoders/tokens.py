@@ -131,5 +131,5 @@ def weighted_sums(
     for length, alike in positions_by_group(np.diff(bounds)).items():
         for rows in np.array_split(alike, min(len(alike), length * len(alike) // _TERMS_PER_PRODUCT + 1)):
             terms = bounds[rows, None] + np.arange(length)
-            sums[rows] = (factor[terms][:, None, :] @ matrix.take(terms, axis=0))[:, 0]
+            sums[rows] = (factor[terms][:, None, :] @ matrix.take(source[terms], axis=0))[:, 0]
     return sums

@@ -18,7 +18,7 @@ from shelfrank.defaults import PRIOR_QUANTILE, TOP_PRODUCTS
 from shelfrank.execution import materialize_counted
 from shelfrank.functions.ratings import best_first
 from shelfrank.operators.columns import lower_case_names
-from shelfrank.operators.figures import condensed_figures, merged_figures, plain_figures
+from shelfrank.operators.figures import condensed_figures, merged_figures, plain_figures, tie_order
 from shelfrank.operators.joins import Lookup, join_lookup, rows_with_keys
 from shelfrank.operators.ordering import number_within_groups, top_rows
 from shelfrank.operators.ranking import SCORE, priors, score_column
@@ -97,8 +97,7 @@ class Candidates:
 
     def ranked(self, by: Sequence[str] = PER_QUERY, first_by: Sequence[Column] = ()) -> DataFrame:
         """Each query's best rows with their priors, score and ``rank`` from 1. ``first_by`` precedes the score."""
-        votes, rating = (F.desc_nulls_last(name) for name in ("rating_number", "average_rating"))
-        order = [*first_by, best_first(SCORE), "parent_asin", votes, rating, *self.ties]
+        order = [*first_by, best_first(SCORE), "parent_asin", *tie_order(), *self.ties]
         rows = self.rows.withColumn("_query", F.struct(*by))
         if self.is_crowded:
             rows = join_lookup(rows, priors(rows, ["_query"], self.quantile, F.col("copies")), "_query")

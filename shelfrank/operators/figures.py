@@ -19,6 +19,11 @@ from shelfrank.operators.quantiles import Quantile, exact_quantiles
 FIGURES = ("parent_asin", "average_rating", "rating_number")
 
 
+def tie_order() -> list[Column]:
+    """How rows with the same score and key are ordered."""
+    return [F.desc_nulls_last("rating_number"), F.desc_nulls_last("average_rating")]
+
+
 def plain_figures(products: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The figures of each row, and ``also`` some further columns."""
     rows = products.select(*FIGURES, *also).withColumn("average_rating", finite(F.col("average_rating")))
@@ -45,9 +50,12 @@ def condensed_figures(figures: DataFrame, asked: DataFrame, n: int, quantile: fl
     sized = sizes.joined_to(figures, "parent_asin")
 
     # Scores rise or fall steadily with the votes unless these, or their median, are negative.
-    steady = F.coalesce(votes >= 0, F.lit(True)) & (F.col("sound") > most_negative + 1)
-    listed = _contenders(sized.where(steady), n).unionByName(sized.where(~steady)).select(figures.columns)
-    listed = first_per_group(listed, FIGURES, figures.columns, n).withColumn("copies", F.lit(0))
+    steady = (votes >= 0) & (F.col("sound") > most_negative + 1)
+    has_score = votes.isNotNull() & F.col("average_rating").isNotNull()
+    scored = _contenders(sized.where(has_score & steady), n).unionByName(sized.where(has_score & ~steady))
+    unscored = first_per_group(sized.where(~has_score), ["parent_asin"], [*tie_order(), *figures.columns], n)
+    listed = first_per_group(scored, FIGURES, figures.columns, n).unionByName(unscored)
+    listed = listed.select(figures.columns).withColumn("copies", F.lit(0))
     counted = _clamped(sized, most_rows - F.col("rows") + 1, quantile).withColumn("listed", F.lit(False))
     return listed.unionByName(counted, allowMissingColumns=True)
 
@@ -75,17 +83,17 @@ def _contenders(figures: DataFrame, n: int) -> DataFrame:
     """At least those rows that some priors could put among their key's ``n`` best.
 
     More votes help a rating above the prior and harm one below it. So a row is out of the running once, among rows
-    rated at least as well, ``n`` have more votes and ``n`` have fewer. Any share of the key's rows can show that.
+    rated at least as well, ``n`` have no fewer votes and ``n`` have no more. Any share of the key can show that.
     """
     shares = F.ceil(F.col("rows") / ROWS_PER_SALT)
     share = ["parent_asin", "_share"]
-    same_rating = Window.partitionBy(*share, "average_rating")
-    rated_as_well = Window.partitionBy(*share).orderBy(F.desc_nulls_last("average_rating"))
     marked = figures.withColumn("_share", F.pmod(F.xxhash64(*FIGURES, F.spark_partition_id()), shares))
     marked = marked.repartition(*share).withColumn("_contender", F.lit(False))
     for votes in (F.col("rating_number"), -F.col("rating_number")):
-        has_n = F.row_number().over(same_rating.orderBy(votes.desc_nulls_last())) >= n
-        bar = F.max("_reached_by_n").over(rated_as_well)
+        order = [F.desc("average_rating"), votes.desc(), *figures.columns]
+        has_n = F.row_number().over(Window.partitionBy(*share, "average_rating").orderBy(*order)) >= n
+        earlier = Window.partitionBy(*share).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        beats_bar = F.coalesce(votes > F.max("_reached_by_n").over(earlier), F.lit(True))
         marked = marked.withColumn("_reached_by_n", F.when(has_n, votes))
-        marked = marked.withColumn("_contender", F.col("_contender") | F.coalesce(votes >= bar, F.lit(True)))
+        marked = marked.withColumn("_contender", F.col("_contender") | beats_bar)
     return marked.where("_contender").select(figures.columns)

@@ -33,7 +33,7 @@ def usable(source: str) -> str:
     return f"(SELECT *, embedding::DOUBLE[] AS v FROM {source} WHERE {USABLE})"
 
 
-def encoded(source: str) -> str:
+def encoded(source: str, token_weights: str = "encoder_tokens") -> str:
     """The rows of ``source`` with the ``embedding`` of their ``text``."""
     return f"""(
         WITH input AS (SELECT * FROM {source}),
@@ -43,7 +43,7 @@ def encoded(source: str) -> str:
         ),
         weights AS (
             SELECT token, generate_subscripts(embedding, 1) AS i, unnest(embedding)::DOUBLE AS weight
-            FROM encoder_tokens
+            FROM {token_weights}
         ),
         sums AS (SELECT text, i, sum(weight) AS total FROM tokens JOIN weights USING (token) GROUP BY ALL),
         lengths AS (

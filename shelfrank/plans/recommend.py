@@ -1,25 +1,36 @@
 """Recommendations: the products behind a query's nearest reviews, ranked by Bayesian average."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.encoders.base import EncoderMismatch
+from shelfrank.encoders.tokens import TokenEncoder
 from shelfrank.execution import materialize, spread
 from shelfrank.functions.ratings import comparable, is_favourable
+from shelfrank.functions.text import has_text
+from shelfrank.functions.vectors import normalized
 from shelfrank.jobs import recommend as jobs
-from shelfrank.jobs.deliveries import apply_product_records
+from shelfrank.jobs.deliveries import apply_product_records, open_review_table
+from shelfrank.jobs.embedding import embed_all
 from shelfrank.jobs.end_to_end import recommend_from_deliveries
 from shelfrank.jobs.ingest import parse_delivery
+from shelfrank.jobs.refresh import refresh
 from shelfrank.operators.candidates import RECOMMENDATION_COLUMNS, Candidates, hit_products, rank_changes, recommend
 from shelfrank.operators.joins import Lookup, fetch_columns, join_on_id, rows_with_keys
 from shelfrank.operators.ranking import SCORE
 from shelfrank.operators.records import accepted_records
+from shelfrank.operators.relevance import evaluate_rankings
 from shelfrank.plans._inputs import (
+    empty_store,
     exact_recommender,
     published_products,
     query_vector_hits,
     stored,
     token_encoder,
     usable_query_ids,
+    working_store,
 )
 from shelfrank.schemas import PRODUCTS
 from shelfrank.search.filters import recommend_filtered
@@ -27,6 +38,7 @@ from shelfrank.search.neighbors import nearest_neighbors
 from shelfrank.search.rules import Search
 from shelfrank.session import scratch_folder, unique_name
 from shelfrank.sources.dataset import Dataset
+from shelfrank.sources.vector_store import vectors_for
 
 SWEPT_NEIGHBOR_COUNTS = (10, 50, 100, 500, 2000)
 
@@ -137,5 +149,45 @@ def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_changes(recommend(hits, products), recommend(hits, refreshed))
 
 
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the five products of each judged search against assessors' grades, ranked by rating or by nearness."""
+    data = Dataset(spark, data_dir)
+    queries = data["judged_queries"].where(has_text(F.col("text")))
+    candidates = Candidates.of(exact_recommender(data).search(queries), data["products"])
+    return evaluate_rankings(queries, candidates, data["judgments"])
+
+
+def refresh_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both deliveries into the stored reviews, vectors and catalog, and answer each query text from those."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "refresh")
+    reviews = open_review_table(spark, f"{folder}/review_table", data["reviews"])
+    inputs = data["review_lines"], data["product_lines"], data["search_queries"], token_encoder(data)
+    return refresh(reviews, working_store(data), published_products(data), *inputs, folder)
+
+
+def switch_store_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a store to unit-length token weights, and show before and after which encoder it answers or refuses."""
+    data = Dataset(spark, data_dir)
+    store, queries = empty_store(data), data["search_queries"].where(has_text(F.col("text")))
+    unit_weights = data["encoder_tokens"].withColumn("embedding", normalized(F.col("embedding")).embedding)
+    encoders = {"old": token_encoder(data), "new": TokenEncoder(unit_weights)}
+
+    def attempt(stage: str, name: str) -> DataFrame:
+        try:
+            recommender = jobs.Recommender(encoders[name], vectors_for(encoders[name], spark, store.path))
+        except EncoderMismatch:
+            rows = queries.select("query_id", F.lit(0).alias("rank"))
+        else:
+            rows = recommend(recommender.search(queries), data["products"])
+        return rows.withColumns({"stage": F.lit(stage), "encoder": F.lit(name), "refused": F.col("rank") == 0})
+
+    attempts = []
+    for stage, encoder in zip(("before", "after"), encoders.values()):
+        embed_all(data["reviews"], encoder, store)
+        attempts += [attempt(stage, name) for name in encoders]
+    together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), attempts)
+    return together.select("stage", "encoder", "query_id", "rank", "refused", "parent_asin", SCORE)
+
+
 def _candidates(data: Dataset) -> Candidates:
     return Candidates.of(query_vector_hits(data), data["products"])

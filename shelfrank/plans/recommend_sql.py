@@ -16,7 +16,7 @@ from shelfrank.plans._sql import (
     usable,
 )
 from shelfrank.plans.catalog_sql import UPSERT_PRODUCTS_SQL
-from shelfrank.plans.ingest_sql import ACCEPTED_REVIEWS, NEWEST_PRODUCTS
+from shelfrank.plans.ingest_sql import ACCEPTED_REVIEWS, MERGE_REVIEW_DELIVERY_SQL, NEWEST_PRODUCTS
 
 _TEXT_QUERIES = encoded("search_queries")
 _RANKED_CATALOG_ROWS = ranked(
@@ -130,3 +130,62 @@ SELECT query_id, parent_asin, min(was.rank) AS rank_before, min(now.rank) AS ran
 FROM {top_five("found")} was FULL JOIN {top_five("found", "refreshed")} now USING (query_id, parent_asin)
 GROUP BY query_id, parent_asin
 """
+
+EVALUATE_RECOMMENDATIONS_SQL = f"""
+WITH found AS {hits(encoded("judged_queries"))},
+grades AS (
+    SELECT query_id, parent_asin, max(grade) AS grade,
+        row_number() OVER (PARTITION BY query_id ORDER BY max(grade) DESC) AS ideal_rank
+    FROM judgments WHERE grade IN (1, 2) AND parent_asin IS NOT NULL GROUP BY query_id, parent_asin
+),
+keys AS (
+    SELECT query_id, parent_asin, row_number() OVER (PARTITION BY query_id ORDER BY min(rank)) AS nearness
+    FROM found SEMI JOIN products USING (parent_asin) GROUP BY query_id, parent_asin
+),
+lists AS (
+    SELECT query_id, 'bayesian' AS ranking, parent_asin, min(rank) AS place FROM {top_five("found")} GROUP BY ALL
+    UNION ALL
+    SELECT query_id, 'nearest', parent_asin, nearness FROM keys WHERE nearness <= 5
+)
+SELECT query_id, ranking, count(grade) AS relevant_products, count(nearness) AS relevant_candidates,
+    count(place) AS relevant_listed,
+    coalesce(sum(grade / log2(place + 1)), 0) / sum(grade / log2(ideal_rank + 1)) FILTER (ideal_rank <= 5) AS ndcg
+FROM (SELECT query_id, unnest(['bayesian', 'nearest']) AS ranking FROM judged_queries WHERE text <> '')
+LEFT JOIN grades USING (query_id)
+LEFT JOIN keys USING (query_id, parent_asin)
+LEFT JOIN lists USING (query_id, ranking, parent_asin)
+GROUP BY query_id, ranking
+"""
+
+REFRESH_FROM_DELIVERIES_SQL = f"""
+WITH merged AS ({MERGE_REVIEW_DELIVERY_SQL}),
+kept AS (
+    SELECT review_id, embedding
+    FROM {usable("review_vectors")} JOIN reviews USING (review_id) JOIN merged USING (review_id)
+    WHERE reviews.text IS NOT DISTINCT FROM merged.text
+),
+vectors AS (
+    SELECT review_id, parent_asin, coalesce(kept.embedding, fresh.embedding) AS embedding, action
+    FROM {encoded("merged")} fresh LEFT JOIN kept USING (review_id)
+),
+found AS {hits(_TEXT_QUERIES, "vectors")}
+SELECT query_id, best.rank, parent_asin, bayes_average_rating, count(*) AS hit_count,
+    count(*) FILTER (action = 'inserted') AS new_hits
+FROM {top_five("found", f"({UPSERT_PRODUCTS_SQL})")} best JOIN found USING (query_id, parent_asin)
+GROUP BY ALL
+"""
+
+SWITCH_STORE_ENCODER_SQL = f"""
+WITH unit_tokens AS (
+    SELECT token, list_transform(embedding, lambda x: x / if(norm > 0, norm, 1))::FLOAT[] AS embedding
+    FROM (SELECT *, sqrt(list_dot_product(embedding::DOUBLE[], embedding::DOUBLE[])) AS norm FROM encoder_tokens)
+)
+SELECT 'before' AS stage, 'old' AS encoder, query_id, rank, false AS refused, parent_asin, bayes_average_rating
+FROM {top_five(hits(_TEXT_QUERIES, encoded("reviews")))}
+UNION ALL
+SELECT 'after', 'new', query_id, rank, false, parent_asin, bayes_average_rating
+FROM {top_five(hits(encoded("search_queries", "unit_tokens"), encoded("reviews", "unit_tokens")))}
+UNION ALL
+SELECT stage, encoder, query_id, 0, true, NULL, NULL
+FROM search_queries, (VALUES ('before', 'new'), ('after', 'old')) AS refusals(stage, encoder) WHERE text <> ''
+"""

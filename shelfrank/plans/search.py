@@ -18,6 +18,7 @@ from shelfrank.plans._inputs import (
     usable_query_ids,
 )
 from shelfrank.search.evaluation import hit_overlap
+from shelfrank.search.keywords import fuse_hits, keyword_hits
 from shelfrank.search.neighbors import merge_hits, nearest_neighbors, neighbors_within
 from shelfrank.search.refinement import diverse_products, refine_by_feedback
 from shelfrank.search.rules import Search
@@ -38,6 +39,13 @@ def search_reviews_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_columns(hits, data["reviews"].select("review_id", "rating", "title", "text"), "review_id")
 
 
+def hybrid_search_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find 100 reviews for each query text by its exact words and its meaning together."""
+    data = Dataset(spark, data_dir)
+    queries = data["search_queries"]
+    return fuse_hits(keyword_hits(queries, data["reviews"]), exact_recommender(data).search(queries))
+
+
 def reviews_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all reviews within a squared distance of 0.6 of each query vector."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,6 @@
 """What the exact searches return, in DuckDB SQL."""
 
-from shelfrank.plans._sql import distances, encoded, hits, nearest, usable
+from shelfrank.plans._sql import WORDS, distances, encoded, hits, nearest, usable
 
 _TEXT_QUERIES = encoded("search_queries")
 
@@ -71,3 +71,32 @@ anew AS {encoded("(SELECT * EXCLUDE (embedding) FROM as_stored)")}
 SELECT query_id, hit_count, shared_hits, shared_products
 FROM {_overlap("queries", hits("queries", "as_stored"), hits("queries", "anew"))}
 """
+
+HYBRID_SEARCH_REVIEWS_SQL = f"""
+WITH texts AS (SELECT review_id, {WORDS} AS words FROM reviews WHERE len(words) > 0),
+postings AS (
+    SELECT *, count(*) AS f FROM (SELECT review_id, len(words) AS w, unnest(words) AS word FROM texts) GROUP BY ALL
+),
+weighted AS (
+    SELECT *, count(*) OVER (PARTITION BY word) AS d
+    FROM postings, (SELECT count(*) AS total, avg(len(words)) AS mean FROM texts)
+),
+scores AS (
+    SELECT query_id, review_id,
+        sum(ln(1 + (total - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * w / mean))) AS score
+    FROM (SELECT DISTINCT query_id, unnest({WORDS}) AS word FROM search_queries) JOIN weighted USING (word)
+    GROUP BY ALL
+),
+by_keyword AS (
+    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, review_id)::INT AS keyword_rank
+    FROM scores QUALIFY keyword_rank <= 100
+),
+fused AS (
+    SELECT query_id, review_id, keyword_rank, rank AS vector_rank,
+        coalesce(1 / (60 + keyword_rank), 0) + coalesce(1 / (60 + rank), 0) AS fused_score
+    FROM by_keyword FULL JOIN {hits(_TEXT_QUERIES)} USING (query_id, review_id)
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(fused_score, 9) DESC, review_id)::INT AS rank,
+    review_id, keyword_rank, vector_rank, fused_score
+FROM fused QUALIFY rank <= 100
+"""

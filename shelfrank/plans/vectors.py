@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.encoders.pretrained import pretrained_encoder
 from shelfrank.execution import scan_width
 from shelfrank.functions.vectors import normalized
 from shelfrank.jobs import embedding
@@ -24,6 +25,14 @@ def embed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def embed_reviews_pretrained(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+    """Like embed_reviews, with the ONNX sentence model in a folder, by default the data's ``sentence_model``."""
+    data = Dataset(spark, data_dir)
+    store, encoder = empty_store(data), pretrained_encoder(spark, model_folder or f"{data.folder}/sentence_model")
+    embedding.embed_all(data["reviews"], encoder, store)
+    return store.read()
+
+
 def embed_review_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode batch 10 of the reviews over what the store holds for it, and return the whole store."""
     data = Dataset(spark, data_dir)

@@ -102,3 +102,7 @@ SEARCH_QUERIES = struct_of(
 QUERY_VECTORS = struct_of(query_id=LongType(), embedding=VECTOR)
 
 ENCODER_TOKENS = struct_of(token=StringType(), embedding=VECTOR)
+
+JUDGED_QUERIES = struct_of(query_id=LongType(), text=StringType())
+
+JUDGMENTS = struct_of(judgment_id=LongType(), query_id=LongType(), parent_asin=StringType(), grade=LongType())

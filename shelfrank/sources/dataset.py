@@ -7,6 +7,8 @@ from shelfrank import schemas
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "encoder_tokens": schemas.ENCODER_TOKENS,
+    "judged_queries": schemas.JUDGED_QUERIES,
+    "judgments": schemas.JUDGMENTS,
     "product_lines": schemas.LINES,
     "products": schemas.PRODUCTS,
     "query_vectors": schemas.QUERY_VECTORS,

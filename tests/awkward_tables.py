@@ -119,4 +119,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ],
         "query_vectors": [{"query_id": 2**60 + place, "embedding": vector()} for place in range(12)],
         "encoder_tokens": [{"token": token, "embedding": direction()} for token in (START_TOKEN, *_WORDS)],
+        "judged_queries": [{"query_id": place, "text": text()} for place in range(12)],
+        "judgments": [
+            {
+                "judgment_id": place,
+                "query_id": skewed(2, random.randrange(2, 14), None),
+                "parent_asin": key(),
+                "grade": random.choice([0, 0, 1, 2, 3, -1, None]),
+            }
+            for place in range(400)
+        ],
     }

@@ -11,7 +11,7 @@ TOKENS = ["[UNK]", "[CLS]", "soap", "comb"]
 _FLOAT, _INT64 = 1, 7
 
 
-def write_model(folder: Path) -> None:
+def write_model(folder: Path, width: int = len(TOKENS)) -> None:
     tokenizer = Tokenizer(models.WordLevel({token: id_ for id_, token in enumerate(TOKENS)}, "[UNK]"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     tokenizer.post_processor = processors.TemplateProcessing(single="[CLS] $A", special_tokens=[("[CLS]", 1)])
@@ -20,14 +20,14 @@ def write_model(folder: Path) -> None:
     tokenizer.enable_padding(length=8)
     tokenizer.save(str(folder / TOKENIZER_FILE))
 
-    size = len(TOKENS)
+    weights = np.eye(len(TOKENS), width, dtype="f4").tobytes()
     graph = _message(
         (1, _message((1, "weights"), (1, "input_ids"), (2, "states"), (4, "Gather"))),
         (2, "lookup"),
-        (5, _message((1, size), (1, size), (2, _FLOAT), (8, "weights"), (9, np.eye(size, dtype="f4").tobytes()))),
+        (5, _message((1, len(TOKENS)), (1, width), (2, _FLOAT), (8, "weights"), (9, weights))),
         (11, _tensor("input_ids", _INT64, "batch", "tokens")),
         (11, _tensor("attention_mask", _INT64, "batch", "tokens")),
-        (12, _tensor("states", _FLOAT, "batch", "tokens", size)),
+        (12, _tensor("states", _FLOAT, "batch", "tokens", width)),
     )
     (folder / MODEL_FILE).write_bytes(_message((1, 8), (7, graph), (8, _message((2, 13)))))
 

@@ -7,9 +7,11 @@ import pytest
 
 from shelfrank import schemas
 from shelfrank.cli import main
+from shelfrank.encoders.base import EncoderMismatch
 from shelfrank.jobs import end_to_end
 from shelfrank.plans.registry import named_queries
 from shelfrank.session import unique_name
+from shelfrank.sources.versioned import VersionedTable
 from tests.builders import lines, query_vectors, reviews, table, toy_encoder
 from tests.helpers import assert_rows, data_files
 
@@ -96,6 +98,62 @@ def test_keeping_a_store_and_its_index_current(spark, run, read, tmp_path):
     assert_rows(read("shards").select("label"), [("0_2",), ("2_4",)])
 
 
+def test_an_unfinished_ingest_is_refused(run, tmp_path):
+    run("ingest-reviews --source @reviews.jsonl --target @reviews --parts 2")
+    (tmp_path / "reviews/progress/part-1.json").unlink()
+    with pytest.raises(RuntimeError, match="unfinished"):
+        run("embed --source @reviews/accepted --target @vectors --token-weights @weights")
+
+
+def test_searching_some_batches_and_with_the_wrong_encoder(spark, run, read, tmp_path):
+    run("ingest-reviews --source @reviews.jsonl --target @reviews")
+    run("ingest-products --source @products.jsonl --target @products")
+    run("embed --source @reviews/accepted --target @vectors --token-weights @weights --batch-rows 1")
+    run(f"search {ASK} --vectors @vectors --wording @reviews/accepted --output @hits")
+    assert_rows(read("hits").select("query_id", "review_id", "text"), [(1, 0, "soap"), (2, 1, "comb")])
+    for command in ("search", "recommend --products @products/accepted"):
+        run(f"{command} {ASK} --vectors @vectors --batch-range 1 2 --output @{command[:6]}")
+        assert_rows(read(command[:6]).select("parent_asin"), [("brush",), ("brush",)])
+
+    read("weights").where("token != 'void'").write.parquet(str(tmp_path / "other"))
+    run("index --vectors @vectors --target @index")
+    for place in ("@vectors", "@index --indexed"):
+        with pytest.raises(EncoderMismatch):
+            run(f"search --text soap --token-weights @other --vectors {place}")
+    run("embed --source @reviews/accepted --target @vectors --token-weights @other --batch-rows 1")
+    with pytest.raises(EncoderMismatch):
+        run("index --vectors @vectors --target @index")
+
+
+def test_a_stopped_refresh_is_recovered_and_a_repeated_one_changes_no_vector(run, read, tmp_path, monkeypatch, capsys):
+    def crash(*arguments):
+        raise InterruptedError
+
+    delivery = [REVIEWS[1] | {"text": "soap soap"}, {"parent_asin": "bar", "user_id": "w", "text": "comb"}]
+    (tmp_path / "more.jsonl").write_text("\n".join(map(json.dumps, delivery)))
+    catalog = f"--table {unique_name('products')} --location @table"
+    run("ingest-reviews --source @reviews.jsonl --target @reviews")
+    run("ingest-products --source @reviews.jsonl --target @products")
+    run(f"publish-products --source @products/accepted {catalog}")
+    run("embed --source @reviews/accepted --target @vectors --token-weights @weights --batch-rows 1")
+    untouched = data_files(tmp_path / "vectors/id_range=0_0")
+
+    stored = f"--target @merged --initial @reviews/accepted --vectors @vectors --batch-rows 1 {catalog}"
+    command = f"refresh --reviews @more.jsonl --products @products.jsonl {stored} --report @report {ASK}"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "upsert", crash)
+        run(command)
+    run(command)
+    assert_rows(read("report/answers"), [(1, 1, "bar", 4.0, 1, 0), (2, 1, "bar", 4.0, 1, 1)])
+    files = data_files(tmp_path / "vectors")
+    run(command)
+    assert data_files(tmp_path / "vectors") == files and set(untouched) < set(files)
+
+    capsys.readouterr()
+    run("list-superseded --target @table")
+    assert len(capsys.readouterr().out.split()) == 3
+
+
 def test_catalog_commands(spark, run, read):
     place = f"--table {unique_name('products')} --location @table"
     run("ingest-products --source @products.jsonl --target @inferred --infer-schema")
