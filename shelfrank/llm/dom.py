@@ -25,11 +25,14 @@ _ENDS["tr"] = {"td", "th", "tr"}
 
 # Words in class names, ids and roles that mark what surrounds an article, a header, and the article itself.
 _CHROME_NAME = re.compile(
-    r"\b(?:ads?|adsense|advert\w*|alert|aside|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
-    r"|cookie\w*|copyright|dialog|discussion|disqus|foot|footer|gdpr|legal|login|masthead|menu\w*|modal|nav|navbar"
-    r"|navigation|newsletter|notice|pager|pagination|popup|promo\w*|recommended|related|replies|reply|responses?"
-    r"|search|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|topbar|trending|widgets?)\b"
+    r"\b(?:main|site|sub|top)?(?:ad|adsense|advert\w*|alert|aside|banner|breadcrumb|comment|complementary|consent"
+    r"|contentinfo|cookie\w*|copyright|dialog|discussion|disqus|foot|footer|gdpr|legal|login|masthead|menu|modal|nav"
+    r"|navigation|newsletter|notice|pager|pagination|popup|promo\w*|recommended|related|replies|reply|response"
+    r"|search|share|sharing|side|signup|social|sponsor\w*|subscribe|tags|toolbar|topbar|trending|widget)"
+    r"s?(?:area|bar|box|form|links|list|slot)?\b"
 )
+# Class names that only say something about an element, such as "has-sidebar" or "category-advertising".
+_MODIFIER_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _HEADER_NAME = re.compile(r"\b(?:head|header)\b")
 _CONTENT_NAME = re.compile(r"\b(?:article|body|content|entry|main|post|story|text)\b")
 # Words of legal notices, adverts and comment threads.
@@ -54,8 +57,18 @@ class Node:
     has_title: bool = False
     has_main: bool = False
     has_field: bool = False
+    has_chrome: bool = False
     in_chrome: bool = False
 
+    @property
+    def is_marked_as_chrome(self) -> bool:
+        return self.tag in _CHROME or bool(self.names and _CHROME_NAME.search(self.names))
+
+    def wraps_story(self, root: "Node") -> bool:
+        """Whether it holds the article whatever its name says, as does one large form around a whole page."""
+        is_large = 3 * self.unlinked > root.unlinked
+        return self.has_main or (is_large and (self.has_title or (self.tag == "form" and self.has_chrome)))
+
 
 class _Open(NamedTuple):
     tag: str
@@ -83,7 +96,8 @@ class _TreeBuilder(HTMLParser):
         while tag in _BLOCKS and (inner := self.nodes[self._open[-1].node].tag) in ("p", *_ENDS.get(tag, ())):
             self.handle_endtag(inner)
         values = {name: value or "" for name, value in attrs}
-        names = _NAME_BREAK.sub(" ", " ".join(values.get(name, "") for name in ("class", "id", "role"))).lower()
+        names = _MODIFIER_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+        names = _NAME_BREAK.sub(" ", names).lower()
         _, node, unseen, linked = self._open[-1]
         unseen = unseen or tag in _UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         if tag in _BLOCKS and not unseen:
@@ -137,13 +151,12 @@ class Page:
             parent.chars += node.chars
             parent.unlinked += node.unlinked
             parent.has_title |= node.has_title or (node.tag == "h1" and node.unlinked > 0)
-            parent.has_main |= node.has_main or node.tag == "main"
+            node.has_main |= node.tag == "main" or (node.tag == "article" and node.has_title)
+            parent.has_main |= node.has_main and parent.tag != "aside"
+            parent.has_chrome |= node.has_chrome or (node.tag != "fieldset" and node.is_marked_as_chrome)
         for node in nodes[1:]:
             parent = nodes[node.parent]
-            # Wrappers of a whole page bear names such as "with-sidebar", or are one large form.
-            wraps_story = node.has_main or (node.has_title and 3 * node.unlinked > nodes[0].unlinked)
-            is_chrome = node.tag in _CHROME or bool(node.names and _CHROME_NAME.search(node.names))
-            node.in_chrome = parent.in_chrome or (is_chrome and not wraps_story)
+            node.in_chrome = parent.in_chrome or (node.is_marked_as_chrome and not node.wraps_story(nodes[0]))
             if node.text and not node.in_chrome:
                 parent.near_prose += node.unlinked * (parent.tag in _CONTAINERS or parent.tag == "td")
                 nodes[parent.parent].near_prose += node.unlinked if parent.chars == node.chars else 0
