@@ -2,7 +2,6 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import Any
@@ -24,14 +23,20 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 class Shared:
-    """A broadcast ``value`` whose classes travel with it, because executors need not have this package."""
+    """A broadcast ``value`` whose classes travel with it, because executors need not have this package.
+
+    A Python worker unpacks it once, and keeps it for its further tasks of the job.
+    """
 
     def __init__(self, spark: SparkSession, value: Any):
-        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+        self._forms = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
 
-    @cached_property
+    @property
     def value(self) -> Any:
-        return pickle.loads(self._pickled.value)
+        forms = self._forms.value
+        if "pickled" in forms:
+            forms["live"] = pickle.loads(forms.pop("pickled"))
+        return forms["live"]
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:

@@ -5,6 +5,7 @@ The pieces are dealt at random into shards of bounded size, so each shard has th
 packed by itself. That costs less than one sequence per shard.
 """
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfrank.execution import materialize_counted
 from shelfrank.llm.arrays import list_array
 from shelfrank.llm.bins import best_fit_decreasing, improve_by_swaps
-from shelfrank.llm.frames import map_groups, portions
+from shelfrank.llm.frames import Shared, map_groups, portions
 from shelfrank.llm.tokenizing import BatchTokenizer, read_tokenizer
 from shelfrank.tasks import map_batches
 
@@ -24,7 +25,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 PIECES_PER_SHARD = 16384
 
-_PORTION_BYTES = 12 * 2**20
+_PORTION_BYTES = 8 * 2**20
 
 
 def pack_documents(
@@ -95,14 +96,14 @@ def _place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut_into_pieces(texts: DataFrame, definition: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
+    shared = Shared(texts.sparkSession, BatchTokenizer(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        # A task has one core, and every further thread would keep a cache of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for portion in portions(batches, "text", _PORTION_BYTES):
-            tokenizer = tokenizer or BatchTokenizer(shared.value)
             figures, contents = [], []
-            for row, encoded in enumerate(tokenizer.encode(portion["text"])):
+            for row, encoded in enumerate(shared.value.encode(portion["text"])):
                 ids = np.append(encoded, end_id).astype("<i4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, (start, end) in enumerate(zip([0, *ends], ends)):

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shelfrank.llm.arrays import sorted_distinct
@@ -13,6 +14,9 @@ from shelfrank.llm.arrays import sorted_distinct
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _STRETCHES_PER_CALL = 8192
+_MEMO_BYTES = 32 * 2**20
+_IDS = pa.list_(pa.int32())
+_PUNCTUATION = b".,;:!?"
 # The bytes with which a white-space character outside ASCII can begin in UTF-8.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -25,39 +29,56 @@ def read_tokenizer(path: str | None = None) -> str:
 class BatchTokenizer:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, untruncated.
 
-    A byte-level tokenizer never merges across the last white space ahead of a word. Texts are cut there into
-    *stretches*, most of which recur. For any other kind of tokenizer a stretch is a whole text.
+    A byte-level tokenizer never merges across the last white space ahead of a word, nor across the end of a word
+    into punctuation. Texts are cut there into *stretches*, most of which recur, and a memo of bounded size keeps
+    their ids. For any other kind of tokenizer a stretch is a whole text.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._begins_word = self._word_leads()
+        self._begins_word, self._ends_word = self._safe_bytes()
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.ChunkedArray) -> list[np.ndarray]:
         """The ids of each text. Null counts as empty."""
         whole = pa.concat_arrays(texts.fill_null("").cast(pa.large_string()).chunks)
         offsets = np.frombuffer(whole.buffers()[1], np.int64, len(whole) + 1)
         data = np.frombuffer(whole.buffers()[2], np.uint8, offsets[-1])
-        spaces = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
-        cuts = sorted_distinct(np.concatenate([offsets, spaces[self._begins_word[data[spaces + 1]]]]))
+        cuts = sorted_distinct(np.concatenate([offsets, *self._cuts(data)]))
         stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), whole.buffers()[2])
         coded = stretches.dictionary_encode()
-        ids = self._encode_each(coded.dictionary).take(coded.indices)
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
         ends = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets[1:-1])]
         return np.split(ids.values.to_numpy(), ends)
 
+    def _cuts(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        spaces = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
+        marks = np.flatnonzero(self._ends_word[data[1:]]) + 1
+        after_letter = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
+        return spaces[self._begins_word[data[spaces + 1]]], marks[after_letter]
+
+    def _ids_of(self, stretches: pa.Array) -> pa.ListArray:
+        places = pc.index_in(stretches, self._known).fill_null(-1).to_numpy().copy()
+        new = stretches.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        # The commonest stretches come early, so a full memo simply stops growing.
+        if self._known.nbytes + new.nbytes + ids.nbytes <= _MEMO_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
     def _encode_each(self, stretches: pa.Array) -> pa.ListArray:
         parts = []
         for start in range(0, len(stretches), _STRETCHES_PER_CALL):
             some = stretches[start : start + _STRETCHES_PER_CALL].to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        return pa.chunked_array(parts, _IDS).combine_chunks()
 
-    def _word_leads(self) -> np.ndarray:
-        """For each byte, whether a text may be cut ahead of the white space before it."""
+    def _safe_bytes(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each byte, whether a text may be cut ahead of white space before it, and between a letter and it."""
         splitter = self._tokenizer.pre_tokenizer
         settings = json.loads(splitter.__getstate__()) if splitter else {}
         added = self._tokenizer.get_added_tokens_decoder().values()
@@ -68,4 +89,5 @@ class BatchTokenizer:
         )
         leads = (np.arange(256) > 0x20) & is_plain
         leads[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-        return leads
+        marks = set(_PUNCTUATION).difference(*(token.content.encode() for token in added))
+        return leads, np.isin(np.arange(256), list(marks)) & is_plain

@@ -16,7 +16,7 @@ from shelfrank.llm.queries import packed_pieces, read_table
 from shelfrank.llm.tokenizing import BatchTokenizer, read_tokenizer
 from tests.llm.corpus import assert_clashes_survive, documents, prose, table, with_clashes
 
-FRAGMENTS = [" ", " ", "\n", "\n", "\t", "\xa0", "\u3000", "\x1c", "the", "'s", "é", "7", ".", "<", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\xa0\u3000\x1cé7.,!<'", "the", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
