@@ -49,19 +49,22 @@ def pack_documents(
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, per_shard: int = PIECES_PER_SHARD) -> DataFrame:
-    """Add ``sequence_id`` and a gapless ``offset`` to rows whose ``length`` is between 1 and ``capacity``."""
-    # The lot comes from a row's stored place, which separates even exact copies and survives a retried task.
-    lot = F.xxhash64(F.monotonically_increasing_id()).alias("lot")
-    stored, count = materialize_counted(pieces.select(lot, F.struct("*").alias("row")))
+    """Add ``sequence_id`` and a gapless ``offset`` to rows whose ``length`` is between 1 and ``capacity``.
+
+    Only the lengths go to the packing tasks.
+    """
+    # Dealing by a row's stored place separates even exact copies, and survives a retried task.
+    place = F.monotonically_increasing_id().alias("place")
+    stored, count = materialize_counted(pieces.select(place, F.struct("*").alias("row")))
     shards = count // per_shard + 1
-    dealt = stored.withColumn("shard", F.pmod("lot", F.lit(shards)))
+    dealt = stored.select(F.pmod(F.xxhash64("place"), F.lit(shards)).alias("shard"), "place", "row.length")
 
     def pack(shard: pa.Table) -> pa.RecordBatch:
-        rows = shard.sort_by("lot")["row"].combine_chunks()
-        sequences, offsets = _place(rows.field("length").to_numpy(zero_copy_only=False), capacity)
-        return pa.record_batch({"row": rows, "id": sequences * shards + shard["shard"][0].as_py(), "offset": offsets})
+        number, places, lengths = (column.to_numpy() for column in shard.sort_by("place").columns)
+        sequences, offsets = _place(lengths, capacity)
+        return pa.record_batch({"place": places, "id": sequences * shards + number, "offset": offsets})
 
-    packed = map_groups(dealt, "shard", pack, dealt.select("row").schema.add("id", "long").add("offset", "long"))
+    packed = stored.join(map_groups(dealt, "shard", pack, "place long, id long, offset long").hint("merge"), "place")
     placed = F.col("row").withField("sequence_id", F.col("id")).withField("offset", F.col("offset"))
     return packed.select(placed.alias("row")).select("row.*")
 
