@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each piece of each row in sequences of 2,048 tokens. A null text is packed as an empty one."""
-    return pack_documents(spread(docs))
+    """The token ids of each piece of each row, and its place in sequences of 2,048. A null text counts as empty."""
+    return pack_documents(spread(docs), with_ids=True)
 
 
 STAGES = [
