@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import DIMENSION
@@ -116,11 +116,15 @@ def compact_store(store: VectorStore) -> DataFrame:
     return store.manifest()
 
 
-def load_batches(store: VectorStore, batches: Collection[int], dimension: int = DIMENSION) -> DataFrame:
-    """The vectors of the right length in the given batches, as one table."""
-    vectors = of_dimension(store.read(batches), dimension)
-    _log.info("Loaded %d vectors of dimension %d", vectors.count(), dimension)
-    return vectors
+def load_batches(
+    store: VectorStore, batches: Collection[int], dimension: int = DIMENSION, report: Observation | str = "loaded"
+) -> DataFrame:
+    """The vectors of the right length in the given batches, as one table.
+
+    The scan that reads them also reports their number and dimension, to an observation or as named metrics.
+    """
+    figures = F.count("*").alias("valid_rows"), F.lit(dimension).alias("dimension")
+    return of_dimension(store.read(batches), dimension).observe(report, *figures)
 
 
 def _encode_into(

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from shelfrank.defaults import EXPORT_SHARDS, SHARD_ROWS
-from shelfrank.execution import materialize_counted, materialize_measured, scan_width, spread
-from shelfrank.operators.ordering import number_rows, number_stored_rows
+from shelfrank.execution import materialize_counted, materialize_measured, spread
+from shelfrank.operators.ordering import number_rows, number_sorted_runs
 from shelfrank.operators.records import accepted_records, accepted_reviews, rejected_lines, sort_out
 from shelfrank.operators.schema_profile import infer_schema, profile_paths
 from shelfrank.schemas import PRODUCTS, REJECTED_LINES, REVIEW_RECORD, REVIEWS, STAGED_REVIEWS, struct_of
+from shelfrank.session import cores
 from shelfrank.sources.parquet import staging_writer, write_shards
 
 _log = logging.getLogger(__name__)
@@ -63,10 +64,11 @@ def stage_review_range(
     lines: DataFrame, accepted_path: str, rejected_path: str, first_row_id: int, shard_rows: int
 ) -> LineCounts:
     """Stage consecutive lines of a review delivery, numbering the accepted ones from ``first_row_id``."""
-    # Sorting comes before parsing, or the sample that places the range bounds would parse every line too.
-    ranges = lines.repartitionByRange(scan_width(lines), "line_id")
-    parsed, counts = parse_delivery(ranges.sortWithinPartitions("line_id"), REVIEW_RECORD)
-    numbered = number_stored_rows(accepted_reviews(parsed), "row_id", first_row_id)
+    width = cores(lines.sparkSession)
+    if lines.rdd.getNumPartitions() < width:
+        lines = lines.repartitionByRange(width, "line_id")
+    parsed, counts = parse_delivery(lines.sortWithinPartitions("line_id"), REVIEW_RECORD)
+    numbered = number_sorted_runs(accepted_reviews(parsed), "line_id", "source_file", "row_id", first_row_id)
     write_shards(numbered, "row_id", shard_rows, accepted_path)
     staging_writer(rejected_lines(parsed)).save(rejected_path)
     return counts

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.execution import materialize
+from shelfrank.execution import collect_if_small, materialize
 from shelfrank.functions.ranges import integer_array
 from shelfrank.operators.joins import join_lookup
 
@@ -54,6 +55,24 @@ def number_stored_rows(stored: DataFrame, name: str, start: int = 0) -> DataFram
     return stored.withColumn(name, F.get(integer_array(firsts), F.spark_partition_id()) + position)
 
 
+def number_sorted_runs(stored: DataFrame, id_column: str, run: str, name: str, start: int = 0) -> DataFrame:
+    """Number rows by their unique ids, given a checkpoint, or a filter of one, whose partitions are sorted by them.
+
+    A *run* is a partition's rows with one value of ``run``, such as a file name. Where the runs' ranges of ids do
+    not overlap, their counts give the numbers and nothing is shuffled. Otherwise the table is sorted.
+    """
+    marks = {"_run": F.struct(F.spark_partition_id().alias("part"), run), "_place": F.monotonically_increasing_id()}
+    marked = stored.withColumns(marks)
+    figures = marked.groupBy("_run").agg(F.min(id_column), F.max(id_column), F.count("*"), F.min("_place"))
+    runs = collect_if_small(figures.toDF("_run", "low", "high", "size", "first").orderBy("low"), row_bytes=256)
+    if runs is None or (runs["high"].to_numpy()[:-1] > runs["low"].to_numpy()[1:]).any():
+        return number_rows(stored, [id_column], name, start)
+    sizes = runs["size"].to_numpy()
+    shifts = pa.table({"_run": runs["_run"], "_shift": start + sizes.cumsum() - sizes - runs["first"].to_numpy()})
+    shifted = marked.join(F.broadcast(stored.sparkSession.createDataFrame(shifts)), "_run")
+    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop(*marks, "_shift")
+
+
 def with_total_before(rows: DataFrame, amount: str, order: Columns, name: str) -> DataFrame:
     """Add the sum of ``amount`` over all earlier rows of the table. Only one sum per partition is collected."""
     places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}

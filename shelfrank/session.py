@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     # The JVM lower-cases text itself, which saves every executor seconds of loading ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and streams repeat more stages than the default of 100 compiled classes covers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Over loopback TCP, a Python task with large input and output can stall.
     UNIX_SOCKETS_SETTING: "true",
     # Stream state has no watermark and keeps growing, so it lives on disk.

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.execution import collect_if_small, spread
+from shelfrank.execution import collect_if_small, materialize, spread
 from shelfrank.operators.joins import Lookup, fetch_columns, hot_keys, join_lookup, salted_join
-from shelfrank.operators.ordering import first_rows, number_rows, number_within_groups, top_rows
+from shelfrank.operators.ordering import first_rows, number_rows, number_sorted_runs, number_within_groups, top_rows
 from shelfrank.operators.quantiles import Quantile, exact_quantiles
 from shelfrank.session import MAX_BROADCAST_SETTING, session_settings
 from tests.builders import INF, NAN, table
@@ -37,6 +37,14 @@ def test_a_group_is_numbered_across_partitions(spark):
     assert_rows(numbered.select("id"), list(zip(range(90))))
 
 
+@pytest.mark.parametrize(("file", "in_order"), [("id div 7", True), ("id % 7", False)])
+def test_rows_that_lie_in_order_are_numbered_without_a_sort(spark, file, in_order):
+    rows = materialize(spark.range(0, 100, 1, 5).withColumn("file", F.expr(file))).where("id % 2 = 0")
+    numbered = number_sorted_runs(rows, "id", "file", "number", start=3)
+    assert ("BroadcastHashJoin" in plan_of(numbered)) == in_order
+    assert_rows(numbered.drop("file"), [(2 * place, 3 + place) for place in range(50)])
+
+
 def test_first_rows_go_by_id(spark):
     rows = table(spark, "id long", zip([70, -3, 2**62, 8]))
     assert_rows(first_rows(rows, "id", 2), [(-3,), (8,)])

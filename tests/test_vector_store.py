@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shelfrank.encoders.base import EncoderMismatch, ModelEncoder
@@ -69,7 +70,9 @@ def test_loading_checks_only_length_and_opens_only_its_batches(spark, store):
     store.append(vectors(spark, [(1, None, [NAN, None, 0]), (2, "a", [1]), (3, "a", None), (31, "a", OLD)]))
     # Damage made up for the test: reading this file would fail.
     files_by_label(store)["30_39"][0].write_text("not Parquet")
-    assert_rows(embedding.load_batches(store, range(3), dimension=3), [(1, None, 0, [NAN, None, 0.0])])
+    report = Observation()
+    assert_rows(embedding.load_batches(store, range(3), 3, report), [(1, None, 0, [NAN, None, 0.0])])
+    assert report.get == {"valid_rows": 1, "dimension": 3}
 
 
 def test_resuming_rebuilds_batches_whose_ids_differ(spark, store):
