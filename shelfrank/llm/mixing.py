@@ -150,7 +150,8 @@ class Mix:
         counts = self._draw_counts().withColumn("earlier", total_before("count", ["stream"], ["shard"]))
         draw = F.explode(F.sequence("earlier", F.col("earlier") + F.col("count") - 1)).alias("draw")
         shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(self._seed), "stream", "draw"))
-        slots = counts.repartition("shard").select("shard", "stream", draw)
+        # Adaptive execution would merge the few counts into one task, not knowing that each stands for many slots.
+        slots = counts.repartition(stage_width(counts.sparkSession), "shard").select("shard", "stream", draw)
         slots = self._sources.joined_to(slots.withColumn("slot", F.row_number().over(shuffled) - 1), "stream")
         epoch, turn = quotient(F.col("draw"), F.col("blocks")), F.col("draw") % F.col("blocks")
         # The short block at a source's end comes last in each epoch, so the words before any draw are known.
