@@ -28,7 +28,7 @@ CELLS = 32
 # A digest goes to one cell in each of this many equal sections of a table.
 _SECTIONS = 4
 _CHECK_SEED = 0
-_DIFFERENCE = "struct<removed array<long>, added array<long>, likeness double, cells long>"
+_DIFFERENCE = "removed array<long>, added array<long>, likeness double, cells long"
 
 
 class _Digests(NamedTuple):
@@ -71,6 +71,9 @@ class _Digests(NamedTuple):
     def sketch(self, documents: int, cells: int) -> np.ndarray:
         return self.add_to(np.zeros((documents, cells, 3), np.int64))
 
+    def encoded(self, documents: int, cells: int) -> pa.Array:
+        return pa.array([base64.b64encode(table) for table in self.sketch(documents, cells).astype("<i8")], pa.string())
+
 
 def paragraph_digests(text: bytes) -> list[int]:
     """A signed 64-bit digest for each non-blank line, trimmed. Each repeat of a line gets a digest of its own."""
@@ -86,15 +89,13 @@ def fingerprint(text: Column, cells: int = CELLS) -> Column:
     _check_size(cells)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            tables = _Digests.of_texts(utf8_texts(texts)).sketch(len(texts), cells)
-            yield pa.array([base64.b64encode(table) for table in tables.astype("<i8")], pa.string())
+        return (_Digests.of_texts(utf8_texts(texts)).encoded(len(texts), cells) for texts in batches)
 
     return map_column(text, encode, "string")
 
 
 def compare_fingerprints(old: Column, new: Column) -> Column:
-    """What :func:`compare_versions` gives, from two stored fingerprints alone.
+    """The difference that :func:`compare_versions` gives, from two stored fingerprints alone.
 
     Null if either is null, if their sizes differ, or if more differs than they can tell: about half as many
     paragraphs as they have cells.
@@ -111,16 +112,22 @@ def compare_versions(old: Column, new: Column, cells: int = CELLS) -> Column:
     """The difference between the fingerprints of two texts, enlarged as often as it takes to peel it.
 
     Gives the :func:`paragraph_digests` that were ``removed`` and ``added``, the number of ``cells`` that sufficed,
-    and ``likeness``: the shared paragraphs as a share of all, from 0 to 1. Null counts as empty, and two texts
-    without paragraphs are alike. Being a column expression, it touches no other column or row.
+    ``likeness``, the shared paragraphs as a share of all, and the ``old_fingerprint`` and ``new_fingerprint`` at
+    the first size. Null counts as empty, two texts without paragraphs are alike, and a text may be of any length.
+    Being a column expression, it touches no other column or row.
     """
     _check_size(cells)
 
     def compare(batches: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield _reconcile(*(_Digests.of_texts(utf8_texts(side)) for side in batch.flatten()), len(batch), cells)
-
-    return map_column(F.struct(old.alias("old"), new.alias("new")), compare, _DIFFERENCE)
+            sides = [_Digests.of_texts(utf8_texts(side)) for side in batch.flatten()]
+            found = pa.RecordBatch.from_struct_array(_reconcile(*sides, len(batch), cells))
+            for name, side in zip(("old_fingerprint", "new_fingerprint"), sides):
+                found = found.append_column(name, side.encoded(len(batch), cells))
+            yield found.to_struct_array()
+
+    fields = f"{_DIFFERENCE}, old_fingerprint string, new_fingerprint string"
+    return map_column(F.struct(old.alias("old"), new.alias("new")), compare, fields)
 
 
 def _check_size(cells: int) -> None:

@@ -24,7 +24,8 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
         old, new = (set(paragraph_digests(text.encode())) for text in (row.old, row.new))
         assert (row.direct.removed, row.direct.added) == (sorted(old - new), sorted(new - old))
         assert row.direct.likeness == pytest.approx(len(old & new) / len(old | new) if old | new else 1)
-        assert row.stored == (row.direct if row.direct.cells == CELLS else None)
+        assert row.stored == (row.direct[:4] if row.direct.cells == CELLS else None)
+        assert (row.first, row.second) == (row.direct.old_fingerprint, row.direct.new_fingerprint)
 
 
 def test_the_table_grows_with_the_difference_and_not_with_the_text(spark):
