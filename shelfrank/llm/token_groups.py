@@ -24,6 +24,7 @@ from shelfrank.llm.arrays import sorted_distinct
 from shelfrank.llm.components import connected_components
 from shelfrank.llm.frames import let, quotient, store
 from shelfrank.operators.joins import Lookup, hot_keys, join_lookup, salted_join
+from shelfrank.session import stage_width
 from shelfrank.tasks import map_batches
 
 GROUP_SIZE = 512
@@ -82,7 +83,8 @@ class TokenGroups:
 
         With ``spanning``, only enough pairs (node, other) to connect the same sets: fewer than one per set opened.
         """
-        pairs = materialize(candidates)
+        # Salts follow partitions, so the pairs of a much-asked group must lie in many.
+        pairs = materialize(candidates.repartition(stage_width(candidates.sparkSession), "asking", "group"))
 
         def fetch(rows: DataFrame, by: str, *columns: Column | str) -> DataFrame:
             stored = self.groups.select(F.col("group").alias(by), *columns)
@@ -93,6 +95,7 @@ class TokenGroups:
             return bound >= self._needed(F.greatest(query["size"], F.col("smallest")))
 
         bounded = fetch(fetch(pairs, "group", "union", "smallest"), "asking", "members")
+        # As a generator's output the bounds are not computed a second time for the filter.
         qualifying = bounded.select("group", F.explode(F.array(F.filter("members", may_link))).alias("queries"))
         opened = fetch(qualifying.where(F.size("queries") > 0), "group", "members").drop("group")
         inside = self.groups.select("members").where(F.size("members") > 1)
