@@ -5,8 +5,8 @@ unit of work: it is small enough for one task and one file, and replacing it tou
 beside the batches records which encoder made them.
 
 A new store, or compacted batches, are written once into the sibling folder ``<path>.work``. One rename marks them as
-ready, and further renames put them in place and what they replace aside. Whoever opens the store next completes
-those moves if a run stopped among them. Nothing is deleted.
+ready, and further renames put them in place and what they replace aside. If a run stops among those moves, the next
+writer completes them. Readers never move anything, and nothing is deleted.
 """
 
 import logging
@@ -40,23 +40,24 @@ _WRITE_OPTIONS = {
 
 def read_vectors(spark: SparkSession, path: str) -> DataFrame:
     """All review vectors at ``path``, be it a store or any other Parquet file or folder."""
-    _finish_moves(spark, path)
-    return spark.read.schema(REVIEW_VECTORS).parquet(path).select(REVIEW_VECTORS.names)
+    return spark.read.schema(REVIEW_VECTORS).parquet(_current(spark, path)).select(REVIEW_VECTORS.names)
 
 
 def vectors_for(encoder: Encoder, spark: SparkSession, path: str, batches: range | None = None) -> DataFrame:
     """The vectors at ``path``, or a range of their batches, for a search by text. Refuses another encoder's."""
-    vectors = read_vectors(spark, path)
     check_same_encoder(recorded_encoder(spark, path), encoder.fingerprint, path)
     if batches is None:
-        return vectors
-    if batch_rows := _stored_batch_rows(spark, path):
-        return VectorStore(spark, path, batch_rows).read(batches).select(REVIEW_VECTORS.names)
-    return vectors.where(in_range(F.col("review_id"), batches.start * BATCH_ROWS, batches.stop * BATCH_ROWS))
+        return read_vectors(spark, path)
+    folder = _current(spark, path)
+    if batch_rows := _stored_batch_rows(spark, folder):
+        return _scan(spark, folder, batch_rows, batches).select(REVIEW_VECTORS.names)
+    ids = in_range(F.col("review_id"), batches.start * BATCH_ROWS, batches.stop * BATCH_ROWS)
+    return read_vectors(spark, path).where(ids)
 
 
-def recorded_encoder(spark: SparkSession, folder: str) -> str | None:
+def recorded_encoder(spark: SparkSession, path: str) -> str | None:
     """The fingerprint of the encoder behind a store or an index, if it has a record."""
+    folder = _current(spark, path)
     return filesystem.read_json(spark, f"{folder}/{_RECORD}") if filesystem.is_folder(spark, folder) else None
 
 
@@ -78,6 +79,7 @@ class VectorStore:
 
     def admit(self, encoder: Encoder) -> None:
         """Refuse vectors from another encoder than the recorded one. An empty store records the first that comes."""
+        _finish_moves(self.spark, self.path)
         if self._is_new():
             record_encoder(self.spark, self.path, encoder.fingerprint)
         check_same_encoder(recorded_encoder(self.spark, self.path), encoder.fingerprint, self.path)
@@ -85,6 +87,7 @@ class VectorStore:
     @contextmanager
     def replacement(self) -> Iterator["VectorStore"]:
         """An empty store to fill inside a ``with`` block. If that ends well, it takes this one's place."""
+        _finish_moves(self.spark, self.path)
         if self._is_new():
             yield self
         else:
@@ -101,12 +104,13 @@ class VectorStore:
 
     def read(self, batches: Collection[int] | None = None) -> DataFrame:
         """``review_id``, ``parent_asin``, ``batch`` and ``embedding``. Only the given batches are opened."""
-        return self._scan(batches).select("review_id", "parent_asin", "batch", "embedding")
+        rows = _scan(self.spark, self.path, self.batch_rows, batches)
+        return rows.select("review_id", "parent_asin", "batch", "embedding")
 
     def manifest(self) -> DataFrame:
         """Per batch with rows: its label, number of files, rows, null vectors and extreme ids."""
         return (
-            self._scan()
+            _scan(self.spark, self.path, self.batch_rows)
             .groupBy("batch", F.col(_LABEL).alias("label"))
             .agg(
                 F.count_distinct("file").alias("files"),
@@ -158,13 +162,6 @@ class VectorStore:
         _log.info("Wrote %d vectors in %d batches to %s", count, len(batches), self.path)
         return count, batches
 
-    def _scan(self, batches: Collection[int] | None = None) -> DataFrame:
-        schema = concat_schemas(REVIEW_VECTORS, struct_of(**{_LABEL: StringType()}))
-        first_id = F.substring_index(_LABEL, "_", 1).cast("long")
-        place = {"batch": range_number(first_id, self.batch_rows), "file": F.col("_metadata.file_name")}
-        rows = self.spark.read.schema(schema).parquet(self.path).withColumns(place)
-        return rows if batches is None else rows.where(is_among("batch", batches))
-
     def _is_new(self) -> bool:
         return _stored_batch_rows(self.spark, self.path) is None and recorded_encoder(self.spark, self.path) is None
 
@@ -175,6 +172,14 @@ class VectorStore:
         _finish_moves(self.spark, self.path)
 
 
+def _scan(spark: SparkSession, path: str, batch_rows: int, batches: Collection[int] | None = None) -> DataFrame:
+    schema = concat_schemas(REVIEW_VECTORS, struct_of(**{_LABEL: StringType()}))
+    first_id = F.substring_index(_LABEL, "_", 1).cast("long")
+    place = {"batch": range_number(first_id, batch_rows), "file": F.col("_metadata.file_name")}
+    rows = spark.read.schema(schema).parquet(path).withColumns(place)
+    return rows if batches is None else rows.where(is_among("batch", batches))
+
+
 def _stored_batch_rows(spark: SparkSession, path: str) -> int | None:
     name = next(filesystem.names_in(spark, path, f"{_LABEL}="), None)
     if name is None:
@@ -187,10 +192,18 @@ def _work_path(path: str, name: str) -> str:
     return f"{path.rstrip('/')}.work/{name}"
 
 
+def _current(spark: SparkSession, path: str) -> str:
+    """The folder from which to read the store at ``path``: a ready replacement counts even before it is moved."""
+    if filesystem.exists(spark, _work_path(path, _READY_BATCHES)):
+        raise RuntimeError(f"A compaction of {path} is running or has stopped; wait for it, or run it again")
+    ready = _work_path(path, _READY_STORE)
+    return ready if filesystem.exists(spark, ready) else path
+
+
 def _finish_moves(spark: SparkSession, path: str) -> None:
     """Put whatever is ready into the store at ``path``. What it replaces goes to a new ``retired`` folder."""
-    store, batches, retired = (_work_path(path, name) for name in (_READY_STORE, _READY_BATCHES, "retired"))
-    retired = unique_name(retired)
+    store, batches = _work_path(path, _READY_STORE), _work_path(path, _READY_BATCHES)
+    retired = _work_path(path, unique_name("retired"))
 
     def set_aside(folder: str, name: str) -> None:
         if filesystem.exists(spark, folder):

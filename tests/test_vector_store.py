@@ -158,6 +158,8 @@ def test_compaction_moves_the_checked_files_in_and_a_stop_loses_no_batch(spark,
     rows = rows_of(scattered.read())
     stop_at_rename(lambda: embedding.compact_store(scattered), 2)
     (checked,) = data_files(f"{scattered.path}.work/ready_batches")
+    with pytest.raises(RuntimeError, match="compaction"):
+        read_vectors(spark, scattered.path)
     assert_rows(VectorStore(spark, scattered.path, batch_rows=10).read(), rows)
     assert [file.name for file in files_by_label(scattered)["0_9"]] == [checked.name]
 
