@@ -29,4 +29,14 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given lengths."""
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+    return pa.ListArray.from_arrays(_offsets(lengths), values)
+
+
+def binary_array(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Like :func:`list_array`, with each list as its raw bytes, which Spark copies in one piece."""
+    buffers = map(pa.py_buffer, (_offsets(lengths * values.itemsize), values.view(np.uint8)))
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, *buffers])
+
+
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)

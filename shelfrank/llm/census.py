@@ -12,14 +12,13 @@ The number of buckets follows the number of hashes, so a task's memory does not
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfrank.llm.arrays import list_array, run_starts, scramble
+from shelfrank.llm.arrays import binary_array, list_array, run_starts, scramble
 from shelfrank.llm.frames import map_groups, portions
 from shelfrank.llm.words import utf8_texts
 from shelfrank.session import stage_width
@@ -43,8 +42,7 @@ class _Entries(NamedTuple):
         bucket = (scramble(routes) % buckets).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         starts = run_starts(bucket[order])
-        spans = list(pairwise([*starts, len(order)]))
-        packed = [pa.array([column[a:b].tobytes() for a, b in spans], pa.binary()) for column in self.take(order)]
+        packed = [binary_array(column, np.diff(starts, append=len(order))) for column in self.take(order)]
         return pa.record_batch([bucket[order[starts]].astype(np.int64), *packed], ["bucket", *self._fields])
 
 

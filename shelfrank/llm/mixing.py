@@ -82,9 +82,11 @@ class Mix:
         self._documents, self._block_words, self._shard_blocks, self._seed = documents, block_words, shard_blocks, seed
         size = word_count(F.col("text")).alias("size")
         sized = documents.select("doc_id", _stream().alias("stream"), _row_key(), size)
-        order = ["stream", F.xxhash64(F.lit(seed), "key"), "key"]
+        # The stored place lets the sort divide even a crowd of identical rows between tasks.
+        placed = materialize(sized.withColumn("stored_at", F.monotonically_increasing_id()))
+        order = ["stream", F.xxhash64(F.lit(seed), "key"), "key", "stored_at"]
         # ``position`` counts words through all sources, and tells apart any two rows that have words.
-        self._rows = store(with_total_before(materialize(sized), "size", order, "position"), "mix_rows")
+        self._rows = store(with_total_before(placed, "size", order, "position").drop("stored_at"), "mix_rows")
         sources = self._rows.groupBy("stream").agg(
             F.sum("size").alias("source_size"), F.min("position").alias("origin")
         )
