@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.defaults import DIMENSION
 from shelfrank.encoders.base import Encoder
-from shelfrank.execution import materialize_measured
-from shelfrank.operators.joins import join_on_id
+from shelfrank.execution import materialize
+from shelfrank.operators.joins import Lookup, join_on_id
 from shelfrank.operators.packing import of_dimension
 from shelfrank.operators.vector_health import match_with_store
 from shelfrank.schemas import REVIEW_VECTORS
@@ -54,8 +54,11 @@ def resume_embedding(reviews: DataFrame, encoder: Encoder, store: VectorStore) -
         F.bool_or(F.col("reviewed").isNull() | F.col("stored").isNull()).alias("rebuilt"),
         F.count("stored").alias("rows_before"),
     )
-    before, stale = materialize_measured(compared, F.collect_list(F.when(F.col("rebuilt"), F.col("batch"))))
-    embed_batches(reviews, encoder, store, stale)
+    before = materialize(compared)
+    stale = Lookup(before.where("rebuilt").select("batch"))
+    if stale.count:
+        _encode_into(store, store.rows_for_listed(_texts(reviews), stale), encoder, stale.count)
+        _clear_unreviewed(store, stale, reviews)
 
     first_id = F.col("batch") * store.batch_rows
     return before.join(store.manifest(), "batch", "left").select(
@@ -85,19 +88,19 @@ def repair_store(
     to_encode = suspects.withColumn("text", F.when(~F.col("usable"), F.col("text")))
     in_place = F.col("reviewed") & F.col("stored") & F.col("same_product")
     still_null = in_place & ~F.col("has_vector") & F.col("embedding").isNull()
-    edits, changed = materialize_measured(
-        encoder.encode(to_encode), F.collect_set(F.when(~still_null, store.batch_of()))
-    )
+    edits = materialize(encoder.encode(to_encode))
+    changed = Lookup(edits.where(~still_null).select(store.batch_of().alias("batch")).distinct())
     fresh = edits.where(F.col("reviewed") & ~F.col("usable"))
 
-    if changed:
+    if changed.count:
         keep = (F.col("reviewed") & F.col("usable")).alias("keep")
         decisions = edits.select("review_id", keep, F.col("parent_asin").alias("right_asin"))
-        marked = join_on_id(store.read(changed), decisions, "review_id", "left")
+        marked = join_on_id(store.read_listed(changed), decisions, "review_id", "left")
         key = F.when(F.col("keep"), F.col("right_asin")).otherwise(F.col("parent_asin"))
         reused = marked.where(F.coalesce("keep", F.lit(True))).withColumn("parent_asin", key)
         columns = REVIEW_VECTORS.names
-        store.replace(reused.select(columns).union(store.rows_for(fresh, changed).select(columns)), changed)
+        store.replace(reused.select(columns).union(store.rows_for_listed(fresh, changed).select(columns)))
+        _clear_unreviewed(store, changed, reviews)
     return fresh.select("review_id")
 
 
@@ -106,13 +109,13 @@ def compact_store(store: VectorStore) -> DataFrame:
 
     The new files are written once, and take the place of the old only if they have as many rows in every batch.
     """
-    expected = dict(store.manifest().where(F.col("files") > 1).select("batch", "stored_rows").collect())
-    if expected:
+    expected = Lookup(store.manifest().where(F.col("files") > 1).select("batch", "stored_rows"))
+    if expected.count:
         with store.batch_replacements() as copy:
-            copy.replace(store.read(expected))
-            if dict(copy.read().groupBy("batch").count().collect()) != expected:
+            copy.replace(store.read_listed(expected))
+            if not expected.rows.subtract(copy.read().groupBy("batch").count()).isEmpty():
                 raise RuntimeError(f"The copy at {copy.path} has other row counts; {store.path} is unchanged")
-        _log.info("Compacted %d batches of %s", len(expected), store.path)
+        _log.info("Compacted %d batches of %s", expected.count, store.path)
     return store.manifest()
 
 
@@ -140,5 +143,10 @@ def _encode_into(
     return store.replace(encoder.encode(gathered), batches, gathered=True)
 
 
+def _clear_unreviewed(store: VectorStore, batches: Lookup, reviews: DataFrame) -> None:
+    unreviewed = batches.rows.subtract(reviews.select(store.batch_of()).distinct())
+    store.clear(row.batch for row in unreviewed.toLocalIterator())
+
+
 def _texts(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", "parent_asin", "text")

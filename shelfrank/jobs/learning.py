@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import DIMENSION
-from shelfrank.execution import materialize, materialize_measured
+from shelfrank.execution import estimated_bytes, materialize, materialize_measured
 from shelfrank.functions.ratings import is_rated
 from shelfrank.models.offsets import OffsetModel
 from shelfrank.models.prior_search import compare_priors
@@ -16,6 +16,7 @@ from shelfrank.operators.joins import Lookup, join_on_id
 from shelfrank.operators.ordering import number_rows
 from shelfrank.operators.pooling import unit_mean_vectors
 from shelfrank.operators.review_ratings import rated_reviews
+from shelfrank.session import max_broadcast_bytes
 
 _log = logging.getLogger(__name__)
 
@@ -39,7 +40,10 @@ def predict_stars(
     spark, rating = reviews.sparkSession, F.col("rating")
     held_out = F.when(is_rated(rating), _is_held_out(holdout_start))
     role = F.when(held_out, "test").when(~held_out, "train").otherwise("other")
-    labels = Lookup(reviews.select("review_id", role.alias("role"), "rating")).hinted()
+    labels = reviews.select("review_id", role.alias("role"), "rating")
+    # Labels whose files alone are too large to broadcast need not be copied to be measured.
+    if estimated_bytes(labels) <= max_broadcast_bytes(spark):
+        labels = Lookup(labels).hinted()
     examples = vectors.select("review_id", "embedding").join(labels, "review_id")
     StarsModel.fit(examples.where(F.col("role") == "train"), dimension).save(spark, model_folder)
 

@@ -10,7 +10,7 @@ writer completes them. Readers never move anything, and nothing is deleted.
 """
 
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType
 from shelfrank.defaults import BATCH_ROWS
 from shelfrank.encoders.base import Encoder, check_same_encoder
 from shelfrank.functions.ranges import batch_label, in_range, is_among, range_number
+from shelfrank.operators.joins import Lookup
 from shelfrank.schemas import REVIEW_VECTORS, concat_schemas, struct_of
 from shelfrank.session import stage_width, unique_name
 from shelfrank.sources import filesystem
@@ -107,6 +108,13 @@ class VectorStore:
         rows = _scan(self.spark, self.path, self.batch_rows, batches)
         return rows.select("review_id", "parent_asin", "batch", "embedding")
 
+    def read_listed(self, batches: Lookup) -> DataFrame:
+        """Like :meth:`read`, for a table with any number of ``batch`` numbers."""
+        # Spark skips folders at run time only for a join whose other side has a filter.
+        listed = batches.hinted().where(F.col("batch") >= -(2**63))
+        rows = self.read()
+        return rows.join(listed, "batch", "left_semi").select(rows.columns)
+
     def manifest(self) -> DataFrame:
         """Per batch with rows: its label, number of files, rows, null vectors and extreme ids."""
         return (
@@ -127,6 +135,10 @@ class VectorStore:
         span = rows.where(in_range(F.col("review_id"), start * self.batch_rows, end * self.batch_rows))
         return span.withColumn("_batch", self.batch_of()).where(is_among("_batch", batches)).drop("_batch")
 
+    def rows_for_listed(self, rows: DataFrame, batches: Lookup) -> DataFrame:
+        """Like :meth:`rows_for`, for a table of ``batch`` numbers."""
+        return rows.withColumn("batch", self.batch_of()).join(batches.hinted(), "batch", "left_semi").drop("batch")
+
     def gather(self, rows: DataFrame, min_partitions: int = 1) -> DataFrame:
         """Bring each batch's rows into one partition, dealing the batches out evenly."""
         width = max(stage_width(self.spark), min_partitions)
@@ -138,28 +150,32 @@ class VectorStore:
         Any of ``batches`` that does not occur is left without rows. ``gathered`` says that the vectors
         still lie as :meth:`gather` placed them, which saves their shuffle.
         """
-        count, written = self._write(vectors if gathered else self.gather(vectors), overwrite=True)
-        for batch in set(batches) - written:
+        count, written = self._write(vectors if gathered else self.gather(vectors), True, batches)
+        self.clear(set(batches) - written)
+        return count
+
+    def clear(self, batches: Iterable[int]) -> None:
+        """Leave the given batches without rows."""
+        for batch in batches:
             first_id = batch * self.batch_rows
             folder = f"{self.path}/{_LABEL}={first_id}_{first_id + self.batch_rows - 1}"
             if filesystem.exists(self.spark, folder):
-                vectors.select(REVIEW_VECTORS.names).limit(0).write.mode("overwrite").parquet(folder)
-        return count
+                self.spark.createDataFrame([], REVIEW_VECTORS).limit(0).write.mode("overwrite").parquet(folder)
 
     def append(self, vectors: DataFrame) -> int:
         """Add vectors as further files of their batches, without a shuffle, and count the rows."""
         return self._write(vectors, overwrite=False)[0]
 
-    def _write(self, vectors: DataFrame, overwrite: bool) -> tuple[int, set[int]]:
-        seen = Observation()
-        rows = vectors.select(REVIEW_VECTORS.names).observe(
-            seen, F.count("*").alias("rows"), F.collect_set(self.batch_of()).alias("batches")
-        )
-        labelled = rows.withColumn(_LABEL, batch_label(self.batch_of(), self.batch_rows))
+    def _write(self, vectors: DataFrame, overwrite: bool, watched: Collection[int] = ()) -> tuple[int, set[int]]:
+        """The number of rows written, and which of the ``watched`` batches they belong to."""
+        seen, watched_batch = Observation(), F.when(is_among("batch", watched), F.col("batch"))
+        rows = vectors.select(*REVIEW_VECTORS.names, self.batch_of().alias("batch"))
+        rows = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(watched_batch).alias("batches"))
+        labelled = rows.drop("batch").withColumn(_LABEL, batch_label(self.batch_of(), self.batch_rows))
         writer = labelled.write.mode("overwrite") if overwrite else appending_writer(labelled)
         writer.options(**_WRITE_OPTIONS).partitionBy(_LABEL).parquet(self.path)
         count, batches = seen.get["rows"], set(seen.get["batches"])
-        _log.info("Wrote %d vectors in %d batches to %s", count, len(batches), self.path)
+        _log.info("Wrote %d vectors to %s", count, self.path)
         return count, batches
 
     def _is_new(self) -> bool:

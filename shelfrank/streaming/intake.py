@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType, StringType
 from shelfrank.encoders.base import Encoder
 from shelfrank.execution import spread
 from shelfrank.jobs.ingest import parse_delivery
+from shelfrank.operators.joins import Lookup
 from shelfrank.operators.records import accepted_records, accepted_reviews, newest_records, rejected_lines
 from shelfrank.schemas import (
     PRODUCTS,
@@ -62,8 +63,8 @@ class VectorIntake:
 
     def process(self, reviews: DataFrame, micro_batch: int) -> None:
         self.store.admit(self.encoder)
-        touched = reviews.agg(F.collect_set(self.store.batch_of())).first()[0]
-        new = reviews.join(self.store.read(touched), "review_id", "left_anti")
+        touched = Lookup(reviews.select(self.store.batch_of().alias("batch")).distinct())
+        new = reviews.join(self.store.read_listed(touched), "review_id", "left_anti")
         # Ranges of ids keep all cores busy and still leave few files per batch.
         ranges = new.repartitionByRange(cores(self.store.spark), "review_id")
         self.store.append(self.encoder.encode(ranges))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.encoders.base import EncoderMismatch, ModelEncoder
 from shelfrank.jobs import embedding
 from shelfrank.operators import pooling
+from shelfrank.operators.joins import Lookup
 from shelfrank.operators.vector_health import audit_store, validity_by_batch
 from shelfrank.sources import filesystem
 from shelfrank.sources.vector_store import VectorStore, read_vectors, recorded_encoder, vectors_for
@@ -73,6 +74,7 @@ def test_loading_checks_only_length_and_opens_only_its_batches(spark, store):
     report = Observation()
     assert_rows(embedding.load_batches(store, range(3), 3, report), [(1, None, 0, [NAN, None, 0.0])])
     assert report.get == {"valid_rows": 1, "dimension": 3}
+    assert_rows(store.read_listed(Lookup(spark.range(3).toDF("batch"))).select("review_id"), [(1,), (2,), (3,)])
 
 
 def test_resuming_rebuilds_batches_whose_ids_differ(spark, store):
