@@ -5,7 +5,9 @@ import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from html.parser import HTMLParser
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -39,12 +41,13 @@ _CONTENT_NAME = re.compile(r"\b(?:article|body|content|entry|main|post|story|tex
 _NOTICE = re.compile(r"©|advertis|cookie|copyright|log in|newsletter|privacy|reply|sign in|sponsored|subscribe|wrote:")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_BREAK = re.compile(r"[_0-9]|(?<=[a-z])(?=[A-Z])")
-_NOTICE_CHARS = 300
+# Less text than this is a notice or a motto rather than a story.
+_SHORT_CHARS = 300
 
 
 @dataclass(slots=True)
 class Node:
-    """An element or, with ``text``, a block. The counts and ``has_`` flags cover the subtree."""
+    """An element or, with ``text``, a block. Its ``has_`` flags cover the subtree, and ``holds_`` what is close."""
 
     parent: int
     depth: int
@@ -56,8 +59,9 @@ class Node:
     near_prose: int = 0
     has_title: bool = False
     has_main: bool = False
-    has_field: bool = False
     has_chrome: bool = False
+    holds_field: bool = False
+    holds_notice: bool = False
     in_chrome: bool = False
 
     @property
@@ -66,7 +70,7 @@ class Node:
 
     def wraps_story(self, root: "Node") -> bool:
         """Whether it holds the article whatever its name says, as does one large form around a whole page."""
-        is_large = 3 * self.unlinked > root.unlinked
+        is_large = self.unlinked > max(root.unlinked / 3, _SHORT_CHARS / 2)
         return self.has_main or (is_large and (self.has_title or (self.tag == "form" and self.has_chrome)))
 
 
@@ -90,7 +94,7 @@ class _TreeBuilder(HTMLParser):
         if tag in ("br", "hr"):
             self._end_block()
         if tag in ("input", "textarea", "button"):
-            self.nodes[self._open[-1].node].has_field = True
+            self.nodes[self._open[-1].node].holds_field = True
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         while tag in _BLOCKS and (inner := self.nodes[self._open[-1].node].tag) in ("p", *_ENDS.get(tag, ())):
@@ -158,46 +162,68 @@ class Page:
             parent = nodes[node.parent]
             node.in_chrome = parent.in_chrome or (node.is_marked_as_chrome and not node.wraps_story(nodes[0]))
             if node.text and not node.in_chrome:
-                parent.near_prose += node.unlinked * (parent.tag in _CONTAINERS or parent.tag == "td")
-                nodes[parent.parent].near_prose += node.unlinked if parent.chars == node.chars else 0
+                # A paragraph's text counts for the element around the paragraph.
+                holder = nodes[parent.parent] if parent.chars == node.chars and parent.tag != "td" else parent
+                holder.near_prose += node.unlinked
+                node.holds_notice = node.chars < _SHORT_CHARS and bool(_NOTICE.search(node.text.lower()))
+                holder.holds_notice |= node.holds_notice and holder.chars < 2 * _SHORT_CHARS and not holder.has_title
 
     def marked_blocks(self) -> list[str]:
         """The blocks that the markup itself declares to be the article."""
-        inside = self._below(self._articles())
+        inside = self._below(self._tagged("article") or self._tagged("main"))
         return [node.text for node, is_in in zip(self.nodes, inside) if is_in and node.text and not node.in_chrome]
 
     def features(self) -> np.ndarray:
-        """A row for each node: its own markup and text, and where it lies relative to the likely article."""
-        nodes = self.nodes
-        densest = max(range(len(nodes)), key=lambda number: nodes[number].near_prose)
-        titles = self._free(lambda node: node.tag == "h1")
-        title = [max((number for number in titles if number < densest), default=titles[0])] if titles else []
-        title = [number for number in titles if nodes[number].parent == densest][:1] or title
+        """A row for each node: its own markup and text, and whether it is in, above or beside telling elements."""
+        nodes, articles = self.nodes, self._tagged("article")
+        densest = max(range(len(nodes)), key=lambda at: (not nodes[at].holds_notice, nodes[at].near_prose))
+        title = self._title(densest)
+        box, sequel = self._around_title(*title) if title else ([], [])
         regions = (
-            self._articles(),
-            self._free(lambda node: _CONTENT_NAME.search(node.names)),
-            self._free(lambda node: node.tag == "header" or _HEADER_NAME.search(node.names)),
-            self._free(lambda node: node.has_field and not node.has_title),
-            [densest],
+            [number for number in articles if nodes[number].has_title],
+            [number for number in articles if not nodes[number].has_title],
+            self._tagged("main"),
+            self._free(lambda node: node.names and _CONTENT_NAME.search(node.names)),
+            self._free(lambda node: node.tag == "header" or (node.names and _HEADER_NAME.search(node.names))),
+            self._free(lambda node: (node.holds_field and not node.has_title) or node.holds_notice),
+            [densest] if densest else [],
             title,
-            [nodes[number].parent for number in title],
+            box,
+            sequel,
         )
-        columns = [np.arange(len(nodes)) < min([densest, *title])]
+        columns = [np.arange(len(nodes)) < min(title, default=0)]
         for tops in regions:
             below, above = self._below(tops), self._above(tops)
             columns += [below, above, ~(below | above) & bool(tops)]
         own = np.array([_own_features(node, nodes[node.parent], nodes[0]) for node in nodes], np.float32)
         # What lies in a comment thread or a sidebar gains nothing from being long or close to the article.
         free = np.array([[not node.in_chrome] for node in nodes])
-        return np.hstack([np.column_stack([own, *columns]) * free, ~free])
+        return np.hstack([np.hstack([own, np.array(columns).T]) * free, ~free])
+
+    def _title(self, densest: int) -> list[int]:
+        """The likeliest headline, if any. Of two ``h1``, the first tends to be the site's name."""
+        first_rank = self._tagged("h1")
+        beside_prose = [number for number in first_rank if densest and self.nodes[number].parent == densest]
+        return beside_prose[:1] or first_rank[:2][-1:] or self._tagged("h2")[:1]
 
-    def _articles(self) -> list[int]:
-        return self._free(lambda node: node.tag == "article") or self._free(lambda node: node.tag == "main")
+    def _around_title(self, number: int) -> tuple[list[int], list[int]]:
+        """The smallest element, short of the root, with more text than the title, and its child after the title."""
+        nodes = self.nodes
+        while (box := nodes[number].parent) and nodes[box].unlinked == nodes[number].unlinked:
+            number = box
+        later = (at for at in range(number + 1, len(nodes)) if nodes[at].parent == box and not nodes[at].in_chrome)
+        return [box] if box else [], list(islice(later, 1))
+
+    def _tagged(self, tag: str) -> list[int]:
+        return self._free(lambda node: node.tag == tag)
 
     def _free(self, test: Callable[[Node], object]) -> list[int]:
         """The elements with some unlinked text, outside the chrome, that pass ``test``."""
-        free = ((number, node) for number, node in enumerate(self.nodes) if node.unlinked and not node.in_chrome)
-        return [number for number, node in free if node.tag and test(node)]
+        return [number for number, node in self._free_elements if test(node)]
+
+    @cached_property
+    def _free_elements(self) -> list[tuple[int, Node]]:
+        return [(at, node) for at, node in enumerate(self.nodes) if node.tag and node.unlinked and not node.in_chrome]
 
     def _below(self, tops: list[int]) -> np.ndarray:
         """Which nodes are one of ``tops`` or inside one."""
@@ -233,5 +259,8 @@ def _own_features(node: Node, parent: Node, root: Node) -> tuple[float, ...]:
         linked,
         linked > 0.6,
         node.text.endswith((".", "!", "?", "。")),
-        len(node.text) < _NOTICE_CHARS and bool(_NOTICE.search(node.text.lower())),
+        node.holds_notice,
+        tag == "h3",
+        linked > 0.1,
+        parent is root,
     )
