@@ -158,15 +158,16 @@ GROUP BY query_id, ranking
 """
 
 REFRESH_FROM_DELIVERIES_SQL = f"""
-WITH merged AS ({MERGE_REVIEW_DELIVERY_SQL}),
+WITH merged AS MATERIALIZED ({MERGE_REVIEW_DELIVERY_SQL}),
 kept AS (
     SELECT review_id, embedding
     FROM {usable("review_vectors")} JOIN reviews USING (review_id) JOIN merged USING (review_id)
     WHERE reviews.text IS NOT DISTINCT FROM merged.text
 ),
-vectors AS (
-    SELECT review_id, parent_asin, coalesce(kept.embedding, fresh.embedding) AS embedding, action
-    FROM {encoded("merged")} fresh LEFT JOIN kept USING (review_id)
+vectors AS MATERIALIZED (
+    SELECT review_id, parent_asin, embedding, action FROM merged JOIN kept USING (review_id)
+    UNION ALL
+    SELECT review_id, parent_asin, embedding, action FROM {encoded("merged ANTI JOIN kept USING (review_id)")}
 ),
 found AS {hits(_TEXT_QUERIES, "vectors")}
 SELECT query_id, best.rank, parent_asin, bayes_average_rating, count(*) AS hit_count,
