@@ -36,22 +36,22 @@ def usable(source: str) -> str:
 def encoded(source: str, token_weights: str = "encoder_tokens") -> str:
     """The rows of ``source`` with the ``embedding`` of their ``text``."""
     return f"""(
-        WITH input AS (SELECT * FROM {source}),
+        WITH input AS (SELECT *, md5_number(text) AS text_id FROM {source}),
         tokens AS (
-            SELECT text, unnest(['<start>'] || {WORDS}) AS token
-            FROM (SELECT DISTINCT text FROM input WHERE text <> '')
+            SELECT text_id, unnest(['<start>'] || {WORDS}) AS token
+            FROM (SELECT DISTINCT text_id, text FROM input WHERE text <> '')
         ),
         weights AS (
             SELECT token, generate_subscripts(embedding, 1) AS i, unnest(embedding)::DOUBLE AS weight
             FROM {token_weights}
         ),
-        sums AS (SELECT text, i, sum(weight) AS total FROM tokens JOIN weights USING (token) GROUP BY ALL),
+        sums AS (SELECT text_id, i, sum(weight) AS total FROM tokens JOIN weights USING (token) GROUP BY ALL),
         lengths AS (
-            SELECT text, list(total ORDER BY i) AS totals, sqrt(sum(total * total)) AS norm
-            FROM sums GROUP BY text HAVING norm > 0
+            SELECT text_id, list(total ORDER BY i) AS totals, sqrt(sum(total * total)) AS norm
+            FROM sums GROUP BY text_id HAVING norm > 0
         )
-        SELECT input.*, list_transform(totals, lambda x: x / norm)::FLOAT[] AS embedding
-        FROM input LEFT JOIN lengths USING (text)
+        SELECT input.* EXCLUDE (text_id), list_transform(totals, lambda x: x / norm)::FLOAT[] AS embedding
+        FROM input LEFT JOIN lengths USING (text_id)
     )"""
 
 

@@ -158,13 +158,13 @@ GROUP BY query_id, ranking
 """
 
 REFRESH_FROM_DELIVERIES_SQL = f"""
-WITH merged AS MATERIALIZED ({MERGE_REVIEW_DELIVERY_SQL}),
+WITH merged AS ({MERGE_REVIEW_DELIVERY_SQL}),
 kept AS (
     SELECT review_id, embedding
     FROM {usable("review_vectors")} JOIN reviews USING (review_id) JOIN merged USING (review_id)
     WHERE reviews.text IS NOT DISTINCT FROM merged.text
 ),
-vectors AS MATERIALIZED (
+vectors AS (
     SELECT review_id, parent_asin, embedding, action FROM merged JOIN kept USING (review_id)
     UNION ALL
     SELECT review_id, parent_asin, embedding, action FROM {encoded("merged ANTI JOIN kept USING (review_id)")}
