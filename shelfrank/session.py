@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     # A vector row is 1.5 KB wide; batches of this length stay in the processor's cache.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # A byte of vectors is costly to decode, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
