@@ -84,8 +84,7 @@ def map_groups(
                 yield keys[start], batch[start:end]
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in groupby(runs(batches), itemgetter(0)):
-            yield function(pa.Table.from_batches([part for _, part in parts]))
+        return map(function, _tables(runs(batches)))
 
     dealt = rows.repartitionById(stage_width(rows.sparkSession), F.col(key).cast("int"))
     return map_batches(dealt.sortWithinPartitions(key), mapped, schema)
@@ -104,5 +103,16 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Itera
             for start, end in pairwise([*run_starts(numbers), len(numbers)]):
                 yield numbers[start], batch[start:end]
 
-    for _, parts in groupby(numbered(), itemgetter(0)):
+    return _tables(numbered())
+
+
+def _tables(numbered: Iterable[tuple[int, pa.RecordBatch]]) -> Iterator[pa.Table]:
+    """One table for each run of batches with the same number.
+
+    Allocators hold on to what the work on a table freed, and an idle worker would keep it from its executor for good.
+    So it is handed back after each.
+    """
+    for _, parts in groupby(numbered, itemgetter(0)):
         yield pa.Table.from_batches([part for _, part in parts])
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()

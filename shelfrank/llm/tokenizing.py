@@ -14,7 +14,7 @@ from shelfrank.llm.arrays import sorted_distinct
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _STRETCHES_PER_CALL = 8192
-_MEMO_BYTES = 32 * 2**20
+_MEMO_BYTES = 16 * 2**20
 _IDS = pa.list_(pa.int32())
 _PUNCTUATION = b".,;:!?"
 # The bytes with which a white-space character outside ASCII can begin in UTF-8.
