@@ -9,8 +9,10 @@ The tables of a whole batch of documents are built and peeled together.
 """
 
 import base64
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +26,10 @@ from shelfrank.llm.words import utf8_texts
 from shelfrank.tasks import map_column
 
 CELLS = 32
+PARAGRAPH_BYTES = 512
 
+_SENTENCE_END = re.compile(r"[.!?]\s+|。".encode())
+_SENTENCES_PER_PARAGRAPH = 3
 # A digest goes to one cell in each of this many equal sections of a table.
 _SECTIONS = 4
 _CHECK_SEED = 0
@@ -75,10 +80,25 @@ class _Digests(NamedTuple):
         return pa.array([base64.b64encode(table) for table in self.sketch(documents, cells).astype("<i8")], pa.string())
 
 
+def paragraphs(text: bytes) -> Iterator[bytes]:
+    """The non-blank lines, trimmed.
+
+    A line beyond ``PARAGRAPH_BYTES`` may be a whole text that has lost its breaks, and any edit would change all of
+    it. So it is cut after about every third sentence. A sentence's own hash decides, so an edit moves no other cut.
+    """
+    for line in filter(None, map(bytes.strip, text.split(b"\n"))):
+        if len(line) <= PARAGRAPH_BYTES:
+            yield line
+            continue
+        sentences = pairwise([0, *(found.end() for found in _SENTENCE_END.finditer(line))])
+        cuts = [end for at, end in sentences if not xxhash.xxh3_64_intdigest(line[at:end]) % _SENTENCES_PER_PARAGRAPH]
+        yield from (line[at:end].rstrip() for at, end in pairwise([0, *cuts, len(line)]) if at < end)
+
+
 def paragraph_digests(text: bytes) -> list[int]:
-    """A signed 64-bit digest for each non-blank line, trimmed. Each repeat of a line gets a digest of its own."""
+    """A signed 64-bit digest for each of the :func:`paragraphs`. Each repeat of one gets a digest of its own."""
     seen, digests = Counter(), []
-    for paragraph in filter(None, map(bytes.strip, text.split(b"\n"))):
+    for paragraph in paragraphs(text):
         digests.append(xxhash.xxh3_64_intdigest(paragraph, seen[paragraph]) - 2**63)
         seen[paragraph] += 1
     return digests

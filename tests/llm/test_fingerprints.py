@@ -2,8 +2,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.llm.fingerprints import CELLS, compare_fingerprints, compare_versions, fingerprint, paragraph_digests
-from tests.llm.corpus import table, with_clashes
+from shelfrank.llm.fingerprints import (
+    CELLS,
+    compare_fingerprints,
+    compare_versions,
+    fingerprint,
+    paragraph_digests,
+    paragraphs,
+)
+from tests.llm.corpus import prose, table, with_clashes
 
 
 def lines(numbers) -> str:
@@ -35,6 +42,20 @@ def test_the_table_grows_with_the_difference_and_not_with_the_text(spark):
     assert 200 < rewritten.direct.cells <= 1024 and rewritten.stored is None
 
 
+@pytest.mark.parametrize("stop", [". ", "。"])
+def test_an_edit_in_a_text_without_line_breaks_changes_only_its_own_paragraph(spark, stop):
+    sentences = [prose(seed, 9) + stop for seed in range(300)]
+    old, new = "".join(sentences), "".join([*sentences[:100], f"Inserted{stop}", *sentences[100:]])
+    assert b"".join(paragraphs(old.encode())).replace(b" ", b"") == old.replace(" ", "").encode()
+    (row,) = compared(spark, [(old, new)])
+    assert len(row.stored.removed) <= 1 <= len(row.stored.added) <= 2 and row.stored.likeness > 0.95
+
+
+def test_short_lines_and_lines_without_sentences_stay_whole():
+    short, endless = b". ".join(b"%d" % number for number in range(50)), b"word " * 10_000 + b"end"
+    assert list(paragraphs(b" %b\r\n\n%b" % (short, endless))) == [short, endless]
+
+
 def test_null_is_empty_and_equal_texts_have_equal_fingerprints(spark):
     rows = compared(spark, [(None, ""), (None, " \n"), ("é\nb", "é\nb"), ("é\nb", "é\nb"), (None, "a")])
     assert [row.first == row.second for row in rows] == [True, True, True, True, False]
