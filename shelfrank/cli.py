@@ -92,7 +92,7 @@ def _ingest_reviews(spark: SparkSession, args: Namespace) -> None:
     if args.parts:
         ResumableIngest(spark, args.target).run(_lines(spark, args), args.parts, args.shard_rows)
     else:
-        ingest.stage_reviews(_lines(spark, args), args.target, args.shard_rows)
+        ingest.stage_review_files(spark, args.source, args.target, args.format, args.shard_rows)
 
 
 @_command("--source", "--format", "--target", "--infer-schema", "--schema-records")
@@ -101,7 +101,7 @@ def _ingest_products(spark: SparkSession, args: Namespace) -> None:
     if args.infer_schema or args.schema_records:
         ingest.stage_inferred_products(_lines(spark, args), args.target, args.schema_records)
     else:
-        ingest.stage_products(_lines(spark, args), args.target)
+        ingest.stage_product_files(spark, args.source, args.target, args.format)
 
 
 @_command("--source", "--target", "--shards", "--output")

@@ -19,6 +19,7 @@ from shelfrank.operators.records import accepted_records, accepted_reviews, reje
 from shelfrank.operators.schema_profile import infer_schema, profile_paths
 from shelfrank.schemas import PRODUCTS, REJECTED_LINES, REVIEW_RECORD, REVIEWS, STAGED_REVIEWS, struct_of
 from shelfrank.session import cores
+from shelfrank.sources.lines import NUMBERED_FORMAT, FileOrder, read_delivery, scan_lines
 from shelfrank.sources.parquet import staging_writer, write_shards
 
 _log = logging.getLogger(__name__)
@@ -74,6 +75,34 @@ def stage_review_range(
     return counts
 
 
+def stage_product_files(spark: SparkSession, source: str, target: str, file_format: str = "jsonl") -> LineCounts:
+    """:func:`stage_products` for the files at ``source``. They are parsed as they are read, and copied only then."""
+    scan = _parallel_scan(spark, source, file_format)
+    if scan is None:
+        return stage_products(read_delivery(spark, source, file_format), target)
+    parsed, counts = parse_delivery(scan, PRODUCTS)
+    numbered = FileOrder(parsed, "place").number(parsed, "line_id")
+    staging_writer(accepted_records(numbered)).save(f"{target}/accepted")
+    staging_writer(rejected_lines(numbered)).save(f"{target}/rejected")
+    return counts
+
+
+def stage_review_files(
+    spark: SparkSession, source: str, target: str, file_format: str = "jsonl", shard_rows: int = SHARD_ROWS
+) -> LineCounts:
+    """:func:`stage_reviews` for the files at ``source``. They are parsed as they are read, and copied only then."""
+    scan = _parallel_scan(spark, source, file_format)
+    if scan is None:
+        return stage_reviews(read_delivery(spark, source, file_format), target, shard_rows)
+    parsed, counts = parse_delivery(scan, REVIEW_RECORD)
+    all_lines = FileOrder(parsed, "place")
+    accepted = parsed.where(F.col("reason").isNull()).withColumn("row_place", F.monotonically_increasing_id())
+    numbered = FileOrder(accepted, "row_place").number(all_lines.number(accepted, "line_id"), "row_id")
+    write_shards(accepted_reviews(numbered, "row_id"), "row_id", shard_rows, f"{target}/accepted")
+    staging_writer(rejected_lines(all_lines.number(parsed, "line_id"))).save(f"{target}/rejected")
+    return counts
+
+
 def parse_delivery(lines: DataFrame, schema: StructType, key: str | None = None) -> tuple[DataFrame, LineCounts]:
     """Parse every line once, into a checkpoint from which accepted and rejected lines can both be read."""
     tally = F.struct(F.count_if(F.col("reason").isNull()), F.count("reason"))
@@ -115,3 +144,11 @@ def export_shards(reviews: DataFrame, target: str, shards: int = EXPORT_SHARDS)
         F.min("review_id").alias("min_review_id"),
         F.max("review_id").alias("max_review_id"),
     )
+
+
+def _parallel_scan(spark: SparkSession, source: str, file_format: str) -> DataFrame | None:
+    """The scan of unnumbered files, unless it would leave cores idle while parsing, as one gzip file does."""
+    if file_format == NUMBERED_FORMAT:
+        return None
+    scan = scan_lines(spark, source, file_format)
+    return scan if scan.rdd.getNumPartitions() >= cores(spark) else None

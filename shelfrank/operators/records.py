@@ -29,9 +29,9 @@ def sort_out(lines: DataFrame, schema: StructType, key: str | None = None) -> Da
     return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), line))
 
 
-def accepted_records(sorted_out: DataFrame) -> DataFrame:
-    """The accepted lines: ``line_id``, ``source_file`` and a column per schema field."""
-    return sorted_out.where(F.col("reason").isNull()).select("line_id", "source_file", "record.*")
+def accepted_records(sorted_out: DataFrame, *more: str) -> DataFrame:
+    """The accepted lines: ``line_id``, ``source_file``, a column per schema field and any ``more`` columns."""
+    return sorted_out.where(F.col("reason").isNull()).select("line_id", "source_file", "record.*", *more)
 
 
 def rejected_lines(sorted_out: DataFrame) -> DataFrame:
@@ -39,9 +39,9 @@ def rejected_lines(sorted_out: DataFrame) -> DataFrame:
     return sorted_out.where(F.col("reason").isNotNull()).select("line_id", "source_file", "line", "reason")
 
 
-def accepted_reviews(sorted_out: DataFrame) -> DataFrame:
+def accepted_reviews(sorted_out: DataFrame, *more: str) -> DataFrame:
     """Accepted review lines, with the ``timestamp`` field under a name that gives its unit."""
-    return accepted_records(sorted_out).withColumnRenamed("timestamp", "posted_ms")
+    return accepted_records(sorted_out, *more).withColumnRenamed("timestamp", "posted_ms")
 
 
 def newest_records(records: DataFrame, key: str) -> DataFrame:

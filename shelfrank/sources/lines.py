@@ -1,16 +1,16 @@
 """Deliveries of raw records, read as numbered JSON lines."""
 
-from itertools import accumulate
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.execution import materialize
 from shelfrank.functions.text import compact_json
-from shelfrank.operators.joins import join_lookup
+from shelfrank.operators.joins import Lookup
 from shelfrank.schemas import LINES
 
+NUMBERED_FORMAT = "lines"
+
 
 def read_delivery(spark: SparkSession, path: str, file_format: str = "jsonl") -> DataFrame:
     """A delivery as ``line_id``, ``source_file`` and ``line``.
@@ -18,29 +18,38 @@ def read_delivery(spark: SparkSession, path: str, file_format: str = "jsonl") ->
     ``file_format`` is ``jsonl`` for plain or compressed files of JSON lines, or ``lines`` for a Parquet table
     that has those three columns. Any other names a Spark file format, whose records each become a line.
     """
-    if file_format == "lines":
+    if file_format == NUMBERED_FORMAT:
         return spark.read.schema(LINES).parquet(path)
+    stored = materialize(scan_lines(spark, path, file_format))
+    return FileOrder(stored, "place").number(stored, "line_id").select("line_id", "source_file", "line")
+
+
+def scan_lines(spark: SparkSession, path: str, file_format: str = "jsonl") -> DataFrame:
+    """Each ``source_file`` and ``line``, with the file's ``split`` and a ``place`` that counts up within that."""
     if file_format == "jsonl":
-        return _numbered_lines(spark.read.option("lineSep", "\n").text(path), F.col("value"))
-    return _numbered_lines(spark.read.load(path, file_format), compact_json(F.struct("*")))
+        files, line = spark.read.option("lineSep", "\n").text(path), F.col("value")
+    else:
+        files, line = spark.read.load(path, file_format), compact_json(F.struct("*"))
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    origin = {"source_file": F.col("split.file_path"), "place": F.monotonically_increasing_id()}
+    return files.select(split, line.alias("line")).withColumns(origin)
 
 
-def _numbered_lines(files: DataFrame, line: Column) -> DataFrame:
-    """Number a file scan's rows from 0 by file name and place in the file.
+class FileOrder:
+    """The order of scanned lines by file name and ``place``, given a checkpoint of them or a filter of one.
 
-    The numbers do not depend on how Spark splits the files. One count per split is collected to find
-    them, and the lines themselves are not sorted.
+    It does not depend on how Spark splits the files. One count per split is collected to find it, and the lines
+    themselves are not sorted.
     """
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    spark, text = files.sparkSession, files.select(split, line.alias("line"))
-    lines = materialize(text.withColumn("place", F.monotonically_increasing_id()))
-
-    sizes = lines.groupBy("split").agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
-    splits = sizes.orderBy("split").toArrow()
-    first_ids = list(accumulate(splits["size"].to_pylist(), initial=0))[:-1]
-    offsets = spark.createDataFrame(splits.append_column("first_id", pa.array(first_ids, pa.int64())))
-    return join_lookup(lines, offsets, "split").select(
-        (F.col("first_id") + F.col("place") - F.col("first_place")).alias("line_id"),
-        F.col("split.file_path").alias("source_file"),
-        "line",
-    )
+
+    def __init__(self, stored: DataFrame, place: str):
+        figures = stored.groupBy("split").agg(F.count("*").alias("size"), F.min(place).alias("first"))
+        splits = figures.orderBy("split").toArrow()
+        sizes = splits["size"].to_numpy()
+        shifts = pa.table({"split": splits["split"], "_shift": sizes.cumsum() - sizes - splits["first"].to_numpy()})
+        self._place, self._shifts = place, Lookup(stored.sparkSession.createDataFrame(shifts))
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Give some of the lines their numbers among all of them, from 0."""
+        shifted = self._shifts.joined_to(rows, "split")
+        return shifted.withColumn(name, F.col(self._place) + F.col("_shift")).drop("_shift")

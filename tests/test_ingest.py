@@ -118,6 +118,26 @@ def test_file_lines_are_numbered_the_same_however_they_are_split(spark, tmp_path
         assert_rows(read_delivery(spark, str(tmp_path)).drop("source_file"), list(enumerate(texts)))
 
 
+@pytest.mark.parametrize(
+    "from_files, from_lines",
+    [(ingest.stage_review_files, ingest.stage_reviews), (ingest.stage_product_files, ingest.stage_products)],
+)
+def test_files_are_staged_without_a_raw_copy(spark, tmp_path, monkeypatch, either_plan, from_files, from_lines):
+    # Every fourth line is cut off on purpose, and one file has no sound line.
+    texts = ["{" if place % 4 == 1 or 40 <= place < 45 else f'{{"title": "t{place}"}}' for place in range(90)]
+    source, direct, copied = (tmp_path / name for name in ("raw", "direct", "copied"))
+    source.mkdir()
+    for name, some in enumerate((texts[:40], texts[40:45], texts[45:])):
+        (source / f"{name}.jsonl").write_text("\n".join(some))
+    counts = from_lines(read_delivery(spark, str(source)), str(copied))
+    monkeypatch.delattr(ingest, "read_delivery")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
+        assert from_files(spark, str(source), str(direct)) == counts
+    for name in ("accepted", "rejected"):
+        found, expected = (spark.read.parquet(str(folder / name)) for folder in (direct, copied))
+        assert found.dtypes == expected.dtypes and rows_of(found) == rows_of(expected)
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_records_in_other_formats_are_held_to_the_same_schema(spark, tmp_path, file_format):
     records = table(spark, "rating int, text string, channel string", [(5, "b\n", "app"), (None, "a", None)])
