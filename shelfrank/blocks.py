@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 BLOCK_ROWS = 8192
 SEARCH_BLOCK_ROWS = 32_768  # for searches with many queries, which merge their hits after every block
+PIECE_ROWS = 1024  # for work that makes several double-precision copies of its rows
 _CACHED_ROWS = 128
 
 
@@ -80,16 +81,33 @@ def to_block(table: pa.Table, dimension: int) -> Block:
 
 def read_blocks(batches: Iterable[pa.RecordBatch], dimension: int, rows: int = BLOCK_ROWS) -> Iterator[Block]:
     """Gather the usable vectors of a task's input into blocks of about ``rows`` rows, none empty."""
+    tables = (pa.Table.from_batches([batch[piece]]) for batch in batches for piece in pieces(len(batch)))
+    return gather_blocks((to_block(table, dimension) for table in tables), rows)
+
+
+def gather_blocks(blocks: Iterable[Block], rows: int = BLOCK_ROWS) -> Iterator[Block]:
+    """Join consecutive blocks until they have ``rows`` rows. The parts are let go before the whole is handed on."""
     waiting: list[Block] = []
-    for batch in batches:
-        block = to_block(pa.Table.from_batches([batch]), dimension)
-        if len(block):
-            waiting.append(block)
-        if sum(map(len, waiting)) >= rows:
-            yield concat_blocks(waiting)
-            waiting = []
+
+    def joined() -> Block:
+        whole = concat_blocks(waiting)
+        waiting.clear()
+        return whole
+
+    count = 0
+    for block in filter(len, blocks):
+        waiting.append(block)
+        count += len(block)
+        if count >= rows:
+            count = 0
+            yield joined()
     if waiting:
-        yield concat_blocks(waiting)
+        yield joined()
+
+
+def pieces(rows: int, size: int = PIECE_ROWS) -> Iterator[slice]:
+    """Runs of at most ``size`` of so many ``rows``."""
+    return (slice(start, start + size) for start in range(0, rows, size))
 
 
 def list_array(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Array:
@@ -118,7 +136,7 @@ def byte_matrix(packed: pa.Array) -> np.ndarray:
 
 def cached_slices(rows: int) -> Iterator[slice]:
     """Runs of rows short enough for their temporary arrays to stay in the processor's cache."""
-    return (slice(start, start + _CACHED_ROWS) for start in range(0, rows, _CACHED_ROWS))
+    return pieces(rows, _CACHED_ROWS)
 
 
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:

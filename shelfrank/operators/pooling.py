@@ -14,10 +14,10 @@ from pyspark.sql.types import BinaryType, DataType, LongType, StructType
 
 from shelfrank.blocks import (
     Block,
-    concat_blocks,
     group_codes,
     list_array,
     packed_array,
+    pieces,
     positions_by_group,
     read_blocks,
     to_block,
@@ -90,7 +90,7 @@ def sum_matrices(
     partial = map_batches(rows.coalesce(tasks), task_total, _schema("row", LongType(), BinaryType()))
     if tasks * shape[0] * width * 8 > max_broadcast_bytes(spark):
         partial = _merge(partial, "row", width, BinaryType(), lambda sums: packed_array(sums.matrix))
-    collected = _sum_by_key(to_block(partial.toArrow(), width), "row")
+    collected = _sum_by_key([to_block(partial.toArrow(), width)], "row")
     result = np.zeros(shape)
     result[collected.column("row")] = collected.matrix
     return result
@@ -116,7 +116,7 @@ def _merge(
         return np.array([len(sums) - 1])
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sums in _fold(read_blocks(batches, dimension), key, last_key):
+        for sums in _fold(read_blocks(batches, dimension, rows=1), key, last_key):
             yield from sums.with_columns(embedding=finish(sums))
 
     ordered = partial.repartition(key).sortWithinPartitions(key)
@@ -127,24 +127,28 @@ def _fold(blocks: Iterable[Block], key: str, carry: Callable[[Block], np.ndarray
     """Sum each block by key. The sums that ``carry`` picks join the next block, and the others leave."""
     carried: list[Block] = []
     for block in blocks:
-        sums = _sum_by_key(concat_blocks([*carried, _sum_by_key(block, key)]), key)
+        sums = _sum_by_key([*carried, block], key)
         picked = carry(sums)
-        carried = [sums.take(picked)]
-        yield sums.take(np.delete(np.arange(len(sums)), picked))
+        carried, leaving = [sums.take(picked)], np.delete(np.arange(len(sums)), picked)
+        for piece in pieces(len(leaving)):
+            yield sums.take(leaving[piece])
+        del block, sums
     yield from carried
 
 
-def _sum_by_key(block: Block, key: str) -> Block:
-    """One row per key of the block, in order of first appearance."""
-    codes = group_codes(block.rows[key])
-    groups = positions_by_group(codes)
-    firsts = np.array([positions[0] for positions in groups.values()], np.int64)
-    totals = block.matrix[firsts].astype(np.float64)
-    for code, positions in groups.items():
-        if len(positions) > 1:
-            totals[code] = block.matrix[positions].sum(axis=0, dtype=np.float64)
-    counts = np.bincount(codes, block.column("vector_count")).astype(np.int64)
-    return Block(pa.table({key: block.rows[key].take(firsts), "vector_count": counts}), totals)
+def _sum_by_key(blocks: list[Block], key: str) -> Block:
+    """One row per key of the blocks, in order of first appearance. The sums are made in place."""
+    rows = pa.concat_tables([block.rows for block in blocks], promote_options="default")
+    codes = group_codes(rows[key])
+    firsts = np.unique(codes, return_index=True)[1]
+    # Adding to -0.0 changes no value, not even the sign of a zero.
+    totals = np.full((len(firsts), blocks[0].matrix.shape[1]), -0.0)
+    for block, own_codes in zip(blocks, np.split(codes, np.cumsum([len(block) for block in blocks]))):
+        for code, positions in positions_by_group(own_codes).items():
+            members = block.matrix[positions]
+            totals[code] += members.sum(axis=0, dtype=np.float64) if len(members) > 1 else members[0]
+    counts = np.bincount(codes, rows["vector_count"].to_numpy()).astype(np.int64)
+    return Block(pa.table({key: rows[key].take(firsts), "vector_count": counts}), totals)
 
 
 def _schema(key: str, key_type: DataType, vector_type: DataType) -> StructType:

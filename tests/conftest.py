@@ -1,7 +1,7 @@
 """The Spark session and the sample tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -48,3 +48,12 @@ def either_plan(request: pytest.FixtureRequest) -> None:
     """Runs a test once with the plans for small tables and once with those for large ones."""
     if request.param == "shuffle":
         request.getfixturevalue("no_broadcast")
+
+
+@pytest.fixture
+def task_functions(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[Callable]:
+    """Gathers the functions that plans hand to ``mapInArrow``, so that a test can run them by itself."""
+    frame, functions = type(spark.range(0)), []
+    plan = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda rows, run, schema: functions.append(run) or plan(rows, run, schema))
+    return functions

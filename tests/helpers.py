@@ -1,6 +1,8 @@
 """Comparing results, and looking at plans and files."""
 
 import math
+import tracemalloc
+from collections.abc import Iterable, Sized
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -58,6 +60,15 @@ def data_files(folder: Path | str) -> list[Path]:
     return sorted(Path(folder).rglob("part-*.parquet"))
 
 
+def rows_and_peak_megabytes(outputs: Iterable[Sized]) -> tuple[int, float]:
+    """How many rows the lazy ``outputs`` have, and the most memory that Python and NumPy take to make them."""
+    tracemalloc.start()
+    try:
+        return sum(map(len, outputs)), tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+
+
 def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
