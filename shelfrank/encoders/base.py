@@ -1,6 +1,6 @@
 """What an encoder is, and how any sentence model becomes one."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.blocks import list_array, unit_rows
+from shelfrank.blocks import list_array, pieces, unit_rows
 from shelfrank.defaults import DIMENSION
 from shelfrank.schemas import VECTOR
 from shelfrank.tasks import BatchFunction, map_column
@@ -74,8 +74,15 @@ class ModelEncoder:
 
 
 def with_embedding(rows: DataFrame, embed: BatchFunction[pa.Array], argument: Column) -> DataFrame:
-    """Replace ``text`` by the vectors that ``embed`` makes of batches of ``argument``."""
-    return rows.withColumn("embedding", map_column(argument, embed, VECTOR)).drop("text")
+    """Replace ``text`` by the vectors that ``embed`` makes of batches of ``argument``.
+
+    A vector takes far more memory than its text, so the batches are kept short however long the session makes them.
+    """
+
+    def embed_pieces(batches: Iterator[pa.Array]) -> Iterable[pa.Array]:
+        return embed(batch[piece] for batch in batches for piece in pieces(len(batch)))
+
+    return rows.withColumn("embedding", map_column(argument, embed_pieces, VECTOR)).drop("text")
 
 
 def unit_vector_array(matrix: np.ndarray, present: np.ndarray) -> pa.Array:
