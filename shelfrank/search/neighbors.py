@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructType
 
-from shelfrank.blocks import BLOCK_ROWS, SEARCH_BLOCK_ROWS, Block, read_blocks, to_block
+from shelfrank.blocks import BLOCK_ROWS, Block, read_blocks, to_block
 from shelfrank.defaults import DIMENSION, NEIGHBORS
 from shelfrank.execution import collect_if_small, materialize, materialize_counted, materialize_measured
 from shelfrank.functions.ranges import is_among
@@ -35,7 +35,6 @@ from shelfrank.tasks import map_batches
 _TASK_QUERIES = 32_768  # most queries that one task works on
 _TASK_HIT_BYTES = 256 * 2**20  # memory that a task's hits may take
 _HIT_BYTES = 64
-_MANY_QUERIES = 256  # from here on, merging hits costs enough to call for larger blocks
 _MAX_SCAN_TASKS = 20_000  # bounds the hits that are ranked per query, however large the store is
 _MAX_RANKED_HITS = 4_000_000  # a query that could have more is first ranked in heats
 _HEATS = 64
@@ -140,7 +139,7 @@ def _named_hits(
 ) -> Iterator[pa.RecordBatch]:
     query_ids = queries.rows["query_id"].combine_chunks()
     for hits in find_hits(queries, items, search):
-        for batch in hits.to_batches(max_chunksize=SEARCH_BLOCK_ROWS):
+        for batch in hits.to_batches(max_chunksize=BLOCK_ROWS):
             yield pa.record_batch([query_ids.take(batch["_query"]), *batch.select(columns[1:]).columns], columns)
 
 
@@ -148,11 +147,10 @@ def _search_by_broadcast(queries: Block, items: DataFrame, search: Search, schem
     if "cells" in queries.rows.column_names:
         for column, visited in (("zone", "zones"), ("cell", "cells")):
             items = items.where(is_among(column, pc.list_flatten(queries.rows[visited]).unique().to_pylist()))
-    block_rows = SEARCH_BLOCK_ROWS if len(queries) >= _MANY_QUERIES else BLOCK_ROWS
     shared, columns = items.sparkSession.sparkContext.broadcast((queries.rows, queries.matrix)), schema.names
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = read_blocks(batches, search.dimension, block_rows)
+        blocks = read_blocks(batches, search.dimension)
         return _named_hits(Block(*shared.value), blocks, search, columns)
 
     return map_batches(of_dimension(items, search.dimension).coalesce(_MAX_SCAN_TASKS), scan, schema)

@@ -18,6 +18,7 @@ from shelfrank.blocks import (
     group_codes,
     packed_array,
     pair_distances,
+    pieces,
     positions_by_group,
     squared_lengths,
 )
@@ -25,7 +26,9 @@ from shelfrank.search.rules import Search
 
 _PAIRS_PER_PRODUCT = 2**21  # estimated in one matrix product
 _ITEMS_PER_PRODUCT = 8192
-_PAIRS_PER_MERGE = 2**21  # screened pairs that may wait to be measured
+_PAIRS_PER_MERGE = 2**18  # screened pairs that may wait to be measured
+_HITS_PER_SHORTLIST = 2**17  # hits that are sorted together
+_MAX_HELD_HITS = 2**19  # hits that a search by cells keeps from one block to the next
 _SINGLE_PRECISION_LIMIT = 1e30  # squared lengths beyond this could overflow a 32-bit product
 
 
@@ -33,16 +36,25 @@ def find_hits(queries: Block, items: Iterable[Block], search: Search) -> Iterato
     """The hits among ``items``: item columns, ``distance``, and the query's position as ``_query``.
 
     A query may name the ``cells`` that it visits, a ``_radius`` of its own, and ``_spare`` hits to keep beyond ``k``.
+    A search by cells passes its hits on early if they become too many, so it may give a query more than it wants.
     """
-    shortlist = _Shortlist(queries, search)
+    wanted = (search.k or 1) + np.sum(queries.column_or("_spare", 0)) / max(len(queries), 1)
+    groups = pieces(len(queries), max(1, int(_HITS_PER_SHORTLIST / wanted)))
+    shortlists = [_Shortlist(queries.slice(group.start, group.stop), search, group.start) for group in groups]
+    most_wanted = max((int(shortlist.wanted.max()) for shortlist in shortlists), default=1)
+    by_cells = "cells" in queries.rows.column_names
     for block in items:
-        for pairs in shortlist.near_pairs(block):
-            if search.k is None:
-                yield pairs
-            else:
-                shortlist.merge(pairs)
-    if shortlist.hits is not None:
-        yield shortlist.hits
+        block = _arranged(block, search, most_wanted)
+        for shortlist in shortlists:
+            for pairs in shortlist.near_pairs(block):
+                if search.k is None:
+                    yield pairs
+                else:
+                    shortlist.add(pairs)
+            if by_cells and shortlist.held * len(shortlists) > _MAX_HELD_HITS:
+                yield from shortlist.drain()
+    for shortlist in shortlists:
+        yield from shortlist.drain()
 
 
 class _Estimates(NamedTuple):
@@ -54,19 +66,22 @@ class _Estimates(NamedTuple):
 
 
 class _Shortlist:
-    """The hits so far of a block of queries, and per query a distance that no further hit can exceed."""
+    """The hits so far of the queries from the ``first`` on, and for each a distance that no further hit can exceed."""
 
-    def __init__(self, queries: Block, search: Search):
-        self.queries, self.search = queries, search
-        self.hits: pa.Table | None = None
+    def __init__(self, queries: Block, search: Search, first: int):
+        self.queries, self.search, self.first = queries, search, first
+        self.hits: list[pa.Table] = []
         self.reach = np.full(len(queries), queries.column_or("_radius", search.radius), float)
         self.wanted = np.full(len(queries), search.k or 2**31) + queries.column_or("_spare", 0)
         self.lengths = squared_lengths(queries.matrix)
         self.visitors = _visitors_by_cell(queries) if "cells" in queries.rows.column_names else None
 
+    @property
+    def held(self) -> int:
+        return sum(map(len, self.hits))
+
     def near_pairs(self, items: Block) -> Iterator[pa.Table]:
         """The pairs of a query and one of ``items`` that are within reach, with exact distances."""
-        items = self._arranged(items)
         found, waiting = [], 0
         for query_rows, item_rows, part in self._meetings(items):
             lengths = np.einsum("ij,ij->i", part.matrix, part.matrix)
@@ -80,13 +95,25 @@ class _Shortlist:
         if waiting:
             yield self._measure(items, found)
 
-    def merge(self, pairs: pa.Table) -> None:
-        """Keep the best of the hits so far and the new ``pairs``."""
-        search = self.search
-        both = pairs if self.hits is None else pa.concat_tables([self.hits, pairs])
+    def add(self, pairs: pa.Table) -> None:
+        """Take in new ``pairs``. They wait until there are enough to be worth sorting the earlier hits again."""
+        if len(pairs):
+            self.hits.append(pairs)
+            if len(self.hits) == 1 or self.held > 1.5 * len(self.hits[0]):
+                self._merge()
+
+    def drain(self) -> Iterator[pa.Table]:
+        """Give up the best hits so far. The reach that they have set remains."""
+        if len(self.hits) > 1:
+            self._merge()
+        if self.hits:
+            yield self.hits.pop()
+
+    def _merge(self) -> None:
+        search, both = self.search, pa.concat_tables(self.hits).combine_chunks()
         keys = [(name, "ascending") for name in ("_query", "distance", search.item_id)]
         order = pc.sort_indices(both, keys).to_numpy()
-        query = both["_query"].to_numpy()[order]
+        query = both["_query"].to_numpy()[order] - self.first
         if search.one_per:
             group = query * len(both) + group_codes(both[search.one_per])[order]
             firsts = np.sort(np.unique(group, return_index=True)[1])
@@ -94,15 +121,7 @@ class _Shortlist:
         rank = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
         last = rank == self.wanted[query]
         self.reach[query[last]] = both["distance"].to_numpy()[order[last]]
-        self.hits = both.take(order[rank <= self.wanted[query]])
-
-    def _arranged(self, items: Block) -> Block:
-        search = self.search
-        if search.one_per:
-            return items.take(np.argsort(group_codes(items.rows[search.one_per]), kind="stable"))
-        if search.k is None or search.differ_in or search.allowed:
-            return items
-        return _without_surplus_copies(items, search.item_id, int(self.wanted.max(initial=1)))
+        self.hits = [both.take(order[rank <= self.wanted[query]])]
 
     def _meetings(self, items: Block) -> Iterator[tuple[np.ndarray, np.ndarray, Block]]:
         """Which queries meet which items: all of them, or cell by cell those that visit the cell."""
@@ -190,7 +209,15 @@ class _Shortlist:
         if self.search.keep_vectors:
             pairs = pairs.append_column("embedding", packed_array(items.matrix[item_rows[near]]))
         pairs = pairs.append_column("distance", pa.array(distances[near]))
-        return pairs.append_column("_query", pa.array(query_rows[near], pa.int64()))
+        return pairs.append_column("_query", pa.array(self.first + query_rows[near], pa.int64()))
+
+
+def _arranged(items: Block, search: Search, most_wanted: int) -> Block:
+    if search.one_per:
+        return items.take(np.argsort(group_codes(items.rows[search.one_per]), kind="stable"))
+    if search.k is None or search.differ_in or search.allowed:
+        return items
+    return _without_surplus_copies(items, search.item_id, most_wanted)
 
 
 def _visitors_by_cell(queries: Block) -> dict[int, np.ndarray]:

@@ -10,7 +10,7 @@ from hypothesis.extra.numpy import arrays
 from shelfrank import schemas
 from shelfrank.blocks import Block
 from shelfrank.operators.packing import pack_vectors
-from shelfrank.search import neighbors, tiles
+from shelfrank.search import neighbors, shortlist, tiles
 from shelfrank.search.filters import filtered_hits, recommend_filtered
 from shelfrank.search.layout import CellLayout
 from shelfrank.search.neighbors import nearest_neighbors, neighbors_within
@@ -19,7 +19,7 @@ from shelfrank.search.refinement import diverse_products, refine_by_feedback
 from shelfrank.search.rules import Search
 from shelfrank.search.shortlist import find_hits
 from tests.builders import NAN, all_distances, brute_force_hits, clustered_points, query_vectors, table, vectors
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, rows_and_peak_megabytes, rows_of
 
 COMPASS = [
     (0, "a", [1, 0]),
@@ -85,6 +85,27 @@ def test_pruning_by_cells_changes_no_hit(spark, either_plan, k):
     assert_rows(hits.drop("parent_asin"), brute_force_hits(queries, items, k))
 
 
+def test_many_queries_are_searched_in_little_memory():
+    items = Block(pa.table({"review_id": np.arange(16_384)}), clustered_points(16_384))
+    queries = Block(pa.table({"query_id": np.arange(10_000)}), clustered_points(10_000, seed=1))
+    hits, megabytes = rows_and_peak_megabytes(find_hits(queries, [items], Search(k=100, dimension=8)))
+    assert hits == 100 * len(queries) and megabytes < 64
+
+
+def test_hits_that_are_passed_on_early_still_hold_the_nearest(monkeypatch):
+    monkeypatch.setattr(shortlist, "_HITS_PER_SHORTLIST", 35)
+    monkeypatch.setattr(shortlist, "_MAX_HELD_HITS", 50)
+    points, asking = clustered_points(900), clustered_points(30, seed=1)
+    points[::3] = asking[0] = points[0]
+    items = Block(pa.table({"review_id": np.arange(900), "cell": np.arange(900) % 2}), points)
+    blocks = [items.slice(start, start + 100) for start in range(800, -1, -100)]
+    queries = Block(pa.table({"cells": [[0, 1]] * 30}), asking)
+    hits = pa.concat_tables(find_hits(queries, blocks, Search(k=5, dimension=8))).to_pandas()
+    best = hits.sort_values(["_query", "distance", "review_id"]).groupby("_query").head(5)
+    assert len(hits) > len(best)
+    assert best.review_id.tolist() == [item for _, _, item, _ in brute_force_hits(asking, points, 5)]
+
+
 def test_a_second_pruned_search_reuses_the_cells(spark, monkeypatch):
     items = clustered_points(200)
     search = ExactSearch(numbered(spark, items), 8)
