@@ -46,7 +46,9 @@ class BatchTokenizer:
         whole = pa.concat_arrays(texts.fill_null("").cast(pa.large_string()).chunks)
         offsets = np.frombuffer(whole.buffers()[1], np.int64, len(whole) + 1)
         data = np.frombuffer(whole.buffers()[2], np.uint8, offsets[-1])
-        cuts = sorted_distinct(np.concatenate([offsets, *self._cuts(data)]))
+        spaces, marks = self._cuts(data)
+        # White space that ends a text is not ahead of the next text's first word.
+        cuts = sorted_distinct(np.concatenate([offsets, spaces[~np.isin(spaces + 1, offsets)], marks]))
         stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), whole.buffers()[2])
         coded = stretches.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)

@@ -91,3 +91,9 @@ def test_the_sample_corpus_packs_within_a_hundredth_of_the_bound(spark, data_dir
     assert sum(piece.length for piece in pieces) == total
     assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length]) for row in pieces)
     assert assert_gapless(pieces, 2048) <= 1.01 * total / 2048
+
+
+def test_white_space_that_ends_a_text_is_not_cut_for_the_next_text(tokenizers):
+    (plain, batched), texts = tokenizers, ["one\n\n", "two"]
+    found = [ids.tolist() for ids in batched.encode(pa.chunked_array([texts]))]
+    assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
