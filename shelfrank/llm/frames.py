@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from shelfrank.execution import materialize
 from shelfrank.llm.arrays import run_starts
 from shelfrank.session import scratch_folder, session_settings, stage_width
-from shelfrank.tasks import map_batches
+from shelfrank.tasks import map_batches, release_memory
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -107,12 +107,7 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Itera
 
 
 def _tables(numbered: Iterable[tuple[int, pa.RecordBatch]]) -> Iterator[pa.Table]:
-    """One table for each run of batches with the same number.
-
-    Allocators hold on to what the work on a table freed, and an idle worker would keep it from its executor for good.
-    So it is handed back after each.
-    """
+    """One table for each run of batches with the same number. What the work on one freed is handed back after it."""
     for _, parts in groupby(numbered, itemgetter(0)):
         yield pa.Table.from_batches([part for _, part in parts])
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_memory()

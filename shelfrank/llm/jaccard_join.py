@@ -26,7 +26,7 @@ from shelfrank.llm.token_groups import GROUP_SIZE, all_links, least_overlap, spa
 from shelfrank.llm.words import utf8_texts, window_hashes
 from shelfrank.operators.joins import Lookup, join_lookup
 from shelfrank.operators.ordering import first_per_group
-from shelfrank.tasks import map_batches
+from shelfrank.tasks import map_batches, small_batches
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -51,12 +51,14 @@ class JaccardJoin:
         self._documents, self._group_size = documents, group_size
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         texts = documents.select("doc_id", _node().alias("node"), "text")
-        self._rows, total = materialize_measured(_count_shingles(texts, shingle_words), F.sum("n_shingles"))
+        with small_batches(documents.sparkSession):
+            self._rows, total = materialize_measured(_count_shingles(texts, shingle_words), F.sum("n_shingles"))
         shingles = partial(_shingles, width=shingle_words)
         shared = shared_hashes(texts.withColumnRenamed("node", "owner"), shingles, total or 0).toDF("node", "tokens")
         sizes = self._rows.select("node", F.col("n_shingles").alias("size")).distinct()
         may_link = F.size("tokens") >= least_overlap(F.col("size"), self._threshold)
-        self._sets = materialize_and_free(shared.join(sizes.hint("merge"), "node").where(may_link))
+        with small_batches(documents.sparkSession):
+            self._sets = materialize_and_free(shared.join(sizes.hint("merge"), "node").where(may_link))
 
     def classes(self) -> DataFrame:
         """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach."""
@@ -102,7 +104,8 @@ class JaccardJoin:
 
     def _rooted(self) -> DataFrame:
         """The rows with a ``root`` that is the same throughout a class."""
-        roots = connected_components(spanning_links(self._sets, self._threshold, self._group_size))
+        with small_batches(self._sets.sparkSession):
+            roots = connected_components(spanning_links(self._sets, self._threshold, self._group_size))
         root = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).otherwise(F.xxhash64("node", "doc_id"))
         return join_lookup(self._rows, roots, "node", "left").withColumn("root", root)
 

@@ -19,13 +19,13 @@ from shelfrank.llm.arrays import list_array
 from shelfrank.llm.bins import best_fit_decreasing, improve_by_swaps
 from shelfrank.llm.frames import Shared, map_groups, portions
 from shelfrank.llm.tokenizing import BatchTokenizer, read_tokenizer
-from shelfrank.tasks import map_batches
+from shelfrank.tasks import map_batches, small_batches
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 PIECES_PER_SHARD = 16384
 
-_PORTION_BYTES = 4 * 2**20
+_PORTION_BYTES = 2**20
 
 
 def pack_documents(
@@ -55,7 +55,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, per_shard: i
     """
     # Dealing by a row's stored place separates even exact copies, and survives a retried task.
     place = F.monotonically_increasing_id().alias("place")
-    stored, count = materialize_counted(pieces.select(place, F.struct("*").alias("row")))
+    with small_batches(pieces.sparkSession):
+        stored, count = materialize_counted(pieces.select(place, F.struct("*").alias("row")))
     shards = count // per_shard + 1
     dealt = stored.select(F.pmod(F.xxhash64("place"), F.lit(shards)).alias("shard"), "place", "row.length")
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.blocks import pieces
 from shelfrank.llm.transducers import DEOBFUSCATION, Normalised
 from shelfrank.tasks import map_column
 
@@ -42,7 +43,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in (batch[piece] for batch in batches for piece in pieces(len(batch))):
             yield pa.array([spans_in(text or "") for text in texts.to_pylist()], _SPANS_TYPE)
 
     return documents.withColumn("spans", map_column(F.col("text"), find, _SPANS))
@@ -55,7 +56,7 @@ def redact_personal_data(documents: DataFrame) -> DataFrame:
     """
 
     def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in (batch[piece] for batch in batches for piece in pieces(len(batch))):
             yield pa.array([_redacted(text or "") for text in texts.to_pylist()], pa.string())
 
     return documents.withColumn("text", F.coalesce(map_column(F.col("text"), redact, "string"), "text"))

@@ -13,7 +13,7 @@ from shelfrank.llm.arrays import sorted_distinct
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_STRETCHES_PER_CALL = 8192
+_STRETCHES_PER_CALL = 1024
 _MEMO_BYTES = 16 * 2**20
 _IDS = pa.list_(pa.int32())
 _PUNCTUATION = b".,;:!?"
@@ -62,7 +62,10 @@ class BatchTokenizer:
         return spaces[self._begins_word[data[spaces + 1]]], marks[after_letter]
 
     def _ids_of(self, stretches: pa.Array) -> pa.ListArray:
-        places = pc.index_in(stretches, self._known).fill_null(-1).to_numpy().copy()
+        # The memo is looked up in the batch, since a hash table of the memo would be several times its size.
+        found = pc.index_in(self._known, stretches).fill_null(-1).to_numpy()
+        places = np.full(len(stretches), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = stretches.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
         ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])

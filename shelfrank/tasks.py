@@ -3,6 +3,7 @@
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from threading import Event
 from typing import TypeVar
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from shelfrank.session import UNIX_SOCKETS_SETTING
+from shelfrank.session import UNIX_SOCKETS_SETTING, session_settings
 
 Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
 BatchFunction = Callable[[Iterator[Batch]], Iterable[Batch]]
@@ -19,6 +20,7 @@ BatchFunction = Callable[[Iterator[Batch]], Iterable[Batch]]
 _PATIENCE_SECONDS = 1.0
 _RELIEF_BYTES = 8 * 2**20
 _MAX_AHEAD_BYTES = 256 * 2**20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def map_batches(rows: DataFrame, function: BatchFunction[pa.RecordBatch], schema: StructType | str) -> DataFrame:
@@ -37,11 +39,26 @@ def map_column(argument: Column, function: BatchFunction[pa.Array], data_type: D
     return F.arrow_udf(mapped, data_type).asNondeterministic()(argument)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs that run inside a ``with`` block send wide rows to Python only a few megabytes at a time."""
+    return session_settings(spark, _SMALL_BATCHES)
+
+
+def release_memory() -> None:
+    """Hand back what the allocators have kept of freed memory, which a worker would otherwise hold for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _guarded(function: BatchFunction[Batch], spark: SparkSession) -> Callable[[Iterator[Batch]], Iterator[Batch]]:
     """``function`` as it is where tasks use Unix sockets, as is recommended, and else under :func:`keep_reading`."""
-    if spark.conf.get(UNIX_SOCKETS_SETTING, "false").lower() == "true":
-        return lambda batches: iter(function(batches))
-    return lambda batches: keep_reading(function, batches)
+    may_stall = spark.conf.get(UNIX_SOCKETS_SETTING, "false").lower() != "true"
+
+    def guarded(batches: Iterator[Batch]) -> Iterator[Batch]:
+        yield from keep_reading(function, batches) if may_stall else function(batches)
+        release_memory()
+
+    return guarded
 
 
 def keep_reading(function: BatchFunction[Batch], batches: Iterable[Batch]) -> Iterator[Batch]:
