@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_ROWS = 8192
-SEARCH_BLOCK_ROWS = 32_768  # for searches with many queries, which merge their hits after every block
 PIECE_ROWS = 1024  # for work that makes several double-precision copies of its rows
 _CACHED_ROWS = 128
 

@@ -8,7 +8,7 @@ from shelfrank.functions.text import digest
 from shelfrank.operators.joins import join_on_id
 from shelfrank.operators.ordering import first_per_group
 from shelfrank.operators.packing import pack_vectors
-from shelfrank.search.layout import probes_for, train_layout, widened_probes
+from shelfrank.search.layout import join_zone_rows, probes_for, train_layout, widened_probes
 from shelfrank.search.neighbors import complete_short_lists, nearest_neighbors, with_spare_hits
 from shelfrank.search.rules import Search
 
@@ -30,7 +30,7 @@ def approximate_neighbors(
     if exact:
         return nearest_neighbors(queries, spread(items), search, excluded, query_count)
 
-    layout = train_layout(items, item_count, search.item_id, search.dimension)
+    layout = train_layout(items, item_count, search.item_id, search.dimension, join_zone_rows(item_count))
     probing, probes, most_spare = spread(queries), probes_for(layout.cells, search.k), 0
     if excluded is not None:
         probing, probes = with_spare_hits(probing, excluded), widened_probes(layout, search.k)

@@ -10,7 +10,7 @@ search of that table. So a layout grows in depth, like a B-tree.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ BROADCAST_CELLS = 16_384  # the most centres that are sent to every task
 _SEED_ROWS_PER_CELL = 8  # enough to find a distinct vector for every cell to start from
 _TRAINING_ITERATIONS = 3
 _ZONE_ROWS = 32_768
+_MAX_ZONE_ROWS = 196_608
+_JOIN_ZONES = 8
 _MIN_PROBES = 10
 _MIN_ROWS_PER_HIT = 7
 _PAIRS_PER_PRODUCT = 2**21
@@ -53,6 +55,14 @@ def probes_for(cells: int, k: int) -> int:
     return math.ceil(max(_MIN_PROBES, _MIN_ROWS_PER_HIT * k / rows, (cells * rows) ** 0.25 * math.log10(max(k, 5))))
 
 
+def join_zone_rows(vectors: int) -> int:
+    """The size of zones for a search by a whole table, in which a query is shuffled once for each zone that it visits.
+
+    Zones grow with the store, rather than multiply, until they are as large as a task can hold.
+    """
+    return min(max(vectors // _JOIN_ZONES, _ZONE_ROWS), _MAX_ZONE_ROWS)
+
+
 def rows_per_cell(cells: int) -> int:
     return min(cells, CELL_ROWS)
 
@@ -66,14 +76,16 @@ class CellLayout:
     depth = 0
 
     @classmethod
-    def train(cls, vectors: DataFrame, count: int, id_column: str, dimension: int, cells: int) -> "CellLayout":
+    def train(
+        cls, vectors: DataFrame, count: int, id_column: str, dimension: int, cells: int, zone_rows: int = _ZONE_ROWS
+    ) -> "CellLayout":
         """Place up to ``cells`` cells by k-means over all of about ``count`` vectors."""
         seeds = vectors.where(_drawn(id_column, cells * _SEED_ROWS_PER_CELL, count))
         start = first_distinct_vectors(seeds, F.xxhash64(id_column), cells, dimension).astype(np.float32)
         if not len(start):
             return cls(np.zeros((1, dimension), np.float32), np.zeros(1, np.int32))
         centres = refine_centres(vectors, start, _TRAINING_ITERATIONS)
-        groups = _neighborhoods(centres, _ZONE_ROWS * cells // count)
+        groups = _neighborhoods(centres, zone_rows * cells // count)
         zones = np.repeat(np.arange(len(groups), dtype=np.int32), [len(group) for group in groups])
         return cls(np.concatenate(groups), zones)
 
@@ -126,6 +138,7 @@ class NestedLayout:
     centres: DataFrame
     cells: int
     outer: "Layout"
+    zone_rows: int = _ZONE_ROWS
 
     @classmethod
     def train(cls, vectors: DataFrame, count: int, id_column: str, dimension: int, cells: int) -> "NestedLayout":
@@ -171,7 +184,7 @@ class NestedLayout:
             nearest_neighbors(routed, self.centres, search, query_count=count), asking, self.centres, search
         )
         visits = nearest.groupBy(F.col("query_id").alias("_asker")).agg(F.collect_list("centre").alias("cells"))
-        cells_per_zone = max(1, _ZONE_ROWS // CELL_ROWS)
+        cells_per_zone = max(1, self.zone_rows // CELL_ROWS)
         zones = F.array_distinct(F.transform("cells", lambda cell: range_number(cell, cells_per_zone).cast("int")))
         return join_on_id(queries, visits, "_asker").withColumn("zones", zones).drop(*marks)
 
@@ -179,15 +192,15 @@ class NestedLayout:
 Layout = CellLayout | NestedLayout
 
 
-def train_layout(vectors: DataFrame, count: int, id_column: str, dimension: int) -> Layout:
+def train_layout(vectors: DataFrame, count: int, id_column: str, dimension: int, zone_rows: int = _ZONE_ROWS) -> Layout:
     """The layout for a table of about ``count`` vectors. It is scanned several times."""
     cells = cell_count(count)
     if cells > BROADCAST_CELLS:
         nested = NestedLayout.train(vectors, count, id_column, dimension, cells)
         # There are none where hardly any of the vectors are usable.
         if nested.cells:
-            return nested
-    return CellLayout.train(vectors, count, id_column, dimension, min(cells, BROADCAST_CELLS))
+            return replace(nested, zone_rows=zone_rows)
+    return CellLayout.train(vectors, count, id_column, dimension, min(cells, BROADCAST_CELLS), zone_rows)
 
 
 def read_layout(table: DataFrame) -> Layout:

@@ -30,7 +30,7 @@ from shelfrank.schemas import concat_schemas, struct_of
 from shelfrank.search.rules import Search
 from shelfrank.search.shortlist import find_hits
 from shelfrank.search.tiles import map_tiles
-from shelfrank.tasks import map_batches
+from shelfrank.tasks import map_batches, small_batches
 
 _TASK_QUERIES = 32_768  # most queries that one task works on
 _TASK_HIT_BYTES = 256 * 2**20  # memory that a task's hits may take
@@ -87,7 +87,8 @@ def complete_short_lists(
     hits: DataFrame, queries: DataFrame, items: DataFrame, search: Search, excluded: DataFrame | None = None
 ) -> DataFrame:
     """Search exactly for those ``queries`` that have fewer than ``k`` hits from their cells."""
-    hits = materialize(hits)
+    with small_batches(hits.sparkSession):
+        hits = materialize(hits)
     served = hits.where(F.col("rank") == search.k).select("query_id")
     short, count = materialize_counted(queries.select("query_id").join(served, "query_id", "left_anti"))
     if not count:

@@ -2,12 +2,15 @@
 
 Queries and items that have to meet share a ``zone``. Each zone's queries and items are cut into slices,
 as many as their counts call for, and a *tile* is one slice of each. A zone that holds a third of all
-rows simply gets more tiles. A task keeps a tile's queries in memory and streams its items past them.
+rows simply gets more tiles. A task keeps a tile's items, and takes its queries past them a block at a time. So
+the items need not be shuffled again for each block of queries.
+
+Rows travel, and wait in a task, as *bundles*: runs of rows for one tile, compressed together without loss.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -16,18 +19,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.blocks import SEARCH_BLOCK_ROWS, Block, concat_blocks, read_blocks
+from shelfrank.blocks import Block, byte_matrix, gather_blocks, packed_array, pieces, positions_by_group, read_blocks
 from shelfrank.execution import materialize_measured
 from shelfrank.operators.joins import Lookup
 from shelfrank.operators.ordering import with_total_before
-from shelfrank.operators.packing import pack_vectors
+from shelfrank.operators.packing import of_dimension
 from shelfrank.session import cores
 from shelfrank.tasks import map_batches
 
 TileFunction = Callable[[Block, Iterable[Block]], Iterable[pa.RecordBatch]]
 
 _MAX_SLICE_ITEMS = 262_144
+_MAX_SLICE_QUERIES = 524_288
 _MIN_SLICE_ROWS = 1024
+_BLOCK_QUERIES = 16_384
+_BUNDLE_ROWS = 512
 _MAX_TASKS = 100_000
 
 
@@ -36,46 +42,53 @@ def map_tiles(
     items: DataFrame,
     function: TileFunction,
     schema: StructType,
-    slice_queries: int,
+    block_queries: int,
     dimension: int,
 ) -> DataFrame:
     """Apply ``function`` to every tile, so that each query meets each item of its zone exactly once.
 
-    The queries must be packed. Both sides are read twice, first only to count the rows per zone.
+    It gets up to about ``block_queries`` queries at a time. Both sides are read twice, first only to count the rows
+    per zone.
     """
-    grids, tile_count = _grids(queries, items, slice_queries)
+    grids, tile_count = _grids(queries, items)
+    block_queries = min(block_queries, _BLOCK_QUERIES)
     first, height, width = F.col("_first_tile"), F.col("_query_slices"), F.col("_item_slices")
 
-    def dealt(side: DataFrame, name: str, own_slice: Column, tiles: Column) -> DataFrame:
-        in_grid = grids.joined_to(side, "zone").withColumn("_slice", own_slice)
-        return in_grid.select(F.explode(tiles).alias("tile"), F.struct(*side.columns).alias(name))
+    def dealt(side: DataFrame, is_query: bool, own_slice: Column, tiles: Column) -> DataFrame:
+        in_grid = grids.joined_to(side, "zone").withColumn("_slice", own_slice).withColumn("_tile", F.explode(tiles))
+        # One number that sorts each tile's items just before its queries.
+        slotted = in_grid.select((2 * F.col("_tile") + int(is_query)).alias("_slot"), *side.columns)
+        return _bundled(slotted, dimension, min(_BUNDLE_ROWS, block_queries) if is_query else _BUNDLE_ROWS)
 
     row = F.pmod(F.hash("query_id"), height)
     column = F.pmod(F.hash(*items.drop("embedding").columns, F.spark_partition_id()), width)
     own = F.col("_slice")
     along_row = F.sequence(first + own * width, first + (own + 1) * width - 1)
     down_column = F.sequence(first + own, first + height * width - 1, width)
-    both = dealt(queries, "query", row, along_row).unionByName(
-        dealt(pack_vectors(items, dimension), "item", column, down_column), allowMissingColumns=True
-    )
+    asking = dealt(queries, True, row, along_row)
+    both = asking.union(dealt(of_dimension(items, dimension), False, column, down_column))
+
+    def opened(bundles: Iterable[tuple[int, bytes]]) -> Iterator[Block]:
+        return (_from_bundle(bundle, dimension) for _, bundle in bundles)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current: dict[int, Block] = {}
-        for (tile, is_item), pieces in groupby(_pieces(batches), itemgetter(0)):
-            blocks = read_blocks(map(itemgetter(1), pieces), dimension, SEARCH_BLOCK_ROWS)
-            if not is_item:
-                current = {tile: concat_blocks(list(blocks))}
-            elif tile in current:
-                yield from function(current[tile], blocks)
+        arriving = ((slot.as_py(), bundle.as_py()) for batch in batches for slot, bundle in zip(*batch.columns))
+        held: dict[int, list[tuple[int, bytes]]] = {}
+        for slot, bundles in groupby(arriving, itemgetter(0)):
+            tile, is_query = divmod(slot, 2)
+            if not is_query:
+                held.clear()
+                held[tile] = _bundles_by_cell(gather_blocks(opened(bundles)))
+            elif tile in held:
+                for block in gather_blocks(opened(bundles), block_queries):
+                    yield from function(block, gather_blocks(opened(held[tile])))
 
     tasks = min(max(tile_count, 1), _MAX_TASKS)
-    placed = both.repartitionById(tasks, F.pmod("tile", F.lit(tasks)).cast("int"))
-    # One number that sorts each tile's queries just before its items.
-    slot = (2 * F.col("tile") + F.col("item").isNotNull().cast("int")).alias("slot")
-    return map_batches(placed.select(slot, "query", "item").sortWithinPartitions("slot"), run, schema)
+    placed = both.repartitionById(tasks, F.pmod(F.shiftright("slot", 1), F.lit(tasks)).cast("int"))
+    return map_batches(placed.sortWithinPartitions("slot"), run, schema)
 
 
-def _grids(queries: DataFrame, items: DataFrame, slice_queries: int) -> tuple[Lookup, int]:
+def _grids(queries: DataFrame, items: DataFrame) -> tuple[Lookup, int]:
     """Each zone's slice counts and first tile number, and the number of tiles.
 
     Slices are smaller than allowed where there would otherwise be fewer tiles than cores.
@@ -87,7 +100,7 @@ def _grids(queries: DataFrame, items: DataFrame, slice_queries: int) -> tuple[Lo
     sizes, pairs = materialize_measured(meeting, F.sum(asking * stored))
 
     pairs_per_core = (pairs or 0) / cores(queries.sparkSession)
-    slice_queries = min(slice_queries, max(_MIN_SLICE_ROWS, math.sqrt(pairs_per_core)))
+    slice_queries = min(_MAX_SLICE_QUERIES, max(_MIN_SLICE_ROWS, math.sqrt(pairs_per_core)))
     slice_items = min(_MAX_SLICE_ITEMS, max(_MIN_SLICE_ROWS, pairs_per_core / slice_queries))
     height, width = F.ceil(asking / slice_queries), F.ceil(stored / slice_items)
     grids = sizes.select("zone", height, width, height * width).toDF("zone", "_query_slices", "_item_slices", "_tiles")
@@ -95,11 +108,45 @@ def _grids(queries: DataFrame, items: DataFrame, slice_queries: int) -> tuple[Lo
     return Lookup(numbered), grids.agg(F.sum("_tiles")).first()[0] or 0
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-    """Cut sorted batches wherever the tile or the side changes."""
-    for batch in batches:
-        slots = batch["slot"].to_numpy()
-        for start, end in pairwise([*np.flatnonzero(np.diff(slots, prepend=-1)), len(slots)]):
-            tile, is_item = divmod(int(slots[start]), 2)
-            side = batch["item" if is_item else "query"]
-            yield (tile, is_item), pa.RecordBatch.from_struct_array(side[start:end])
+def _bundled(rows: DataFrame, dimension: int, size: int) -> DataFrame:
+    """The usable vectors as a ``slot`` and a ``bundle`` of at most ``size`` rows that have this ``_slot``."""
+
+    def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in read_blocks(batches, dimension):
+            contents = Block(block.rows.drop_columns("_slot"), block.matrix)
+            slots, bundles = zip(*_bundles(contents, block.column("_slot"), size))
+            yield pa.record_batch({"slot": pa.array(slots, pa.int64()), "bundle": pa.array(bundles, pa.binary())})
+
+    return map_batches(rows, bundle, "slot long, bundle binary")
+
+
+def _bundles_by_cell(items: Iterable[Block]) -> list[tuple[int, bytes]]:
+    """The items in the order of their cells, if they have any, so that a cell's visitors meet all of it at once."""
+    bundles = []
+    for block in items:
+        bundles += _bundles(block, np.broadcast_to(block.column_or("cell", 0), len(block)), _BUNDLE_ROWS)
+    return sorted(bundles, key=itemgetter(0))
+
+
+def _bundles(block: Block, groups: np.ndarray, size: int) -> Iterator[tuple[int, bytes]]:
+    for group, positions in positions_by_group(groups).items():
+        for piece in pieces(len(positions), size):
+            yield group, _to_bundle(block.take(positions[piece]))
+
+
+def _to_bundle(block: Block) -> bytes:
+    """The first bytes of all floats are stored together, then the second, and so on, which compresses better."""
+    planes = np.ascontiguousarray(block.matrix).view(np.uint8).reshape(-1, block.matrix.itemsize).T
+    table = block.rows.append_column("embedding", packed_array(planes.reshape(len(block), -1)))
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bundle(bundle: bytes, dimension: int) -> Block:
+    table = pa.ipc.open_stream(bundle, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    raw = byte_matrix(table["embedding"].combine_chunks())
+    planes = raw.reshape(raw.shape[1] // dimension, -1)
+    matrix = np.stack(planes, axis=1).view(f"<f{len(planes)}").reshape(-1, dimension)
+    return Block(table.drop_columns("embedding"), matrix)
