@@ -2,23 +2,35 @@
 
 import json
 import os
+import string
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfrank.llm.arrays import sorted_distinct
+from shelfrank.llm.arrays import binary_array
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_STRETCHES_PER_CALL = 1024
+_STRETCHES_PER_RUN = 64
 _MEMO_BYTES = 16 * 2**20
-_IDS = pa.list_(pa.int32())
-_PUNCTUATION = b".,;:!?"
+# To an added token that must stand alone, an underscore is part of a word.
+_PUNCTUATION = string.punctuation.replace("_", "").encode()
 # The bytes with which a white-space character outside ASCII can begin in UTF-8.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# Latin, Greek and Cyrillic letters, on which the Unicode tables of Arrow and of the tokenizer agree.
+_ONE_WORD = r"^ ?[^\P{L}\x{530}-\x{10FFFF}]+$"
+# A byte-level vocabulary writes a visible byte as itself, and numbers the others from 256.
+_HIDDEN = np.isin(np.arange(256), [*range(0x21), *range(0x7F, 0xA1), 0xAD])
+_SYMBOLS = np.where(_HIDDEN, 255 + _HIDDEN.cumsum(), np.arange(256)).astype("<u2")
+# UTF-8 never has this byte.
+_SEPARATOR = "\xff"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -31,7 +43,11 @@ class BatchTokenizer:
 
     A byte-level tokenizer never merges across the last white space ahead of a word, nor across the end of a word
     into punctuation. Texts are cut there into *stretches*, most of which recur, and a memo of bounded size keeps
-    their ids. For any other kind of tokenizer a stretch is a whole text.
+    their ids. New stretches are joined into *runs* at such places, because the tokenizer spends more on taking an
+    input than on one word in it. Those that are a single word need no splitting, and go straight to the
+    tokenizer's model. For any other kind of tokenizer a stretch is a whole text.
+
+    The ids of a stretch are held as the bytes of 32-bit numbers, which Arrow copies faster than lists.
     """
 
     def __init__(self, definition: str):
@@ -39,48 +55,84 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._begins_word, self._ends_word = self._safe_bytes()
-        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self._widths = self._token_widths()
+        self._memo = _Memo()
 
     def encode(self, texts: pa.ChunkedArray) -> list[np.ndarray]:
         """The ids of each text. Null counts as empty."""
         whole = pa.concat_arrays(texts.fill_null("").cast(pa.large_string()).chunks)
-        offsets = np.frombuffer(whole.buffers()[1], np.int64, len(whole) + 1)
-        data = np.frombuffer(whole.buffers()[2], np.uint8, offsets[-1])
-        spaces, marks = self._cuts(data)
-        # White space that ends a text is not ahead of the next text's first word.
-        cuts = sorted_distinct(np.concatenate([offsets, spaces[~np.isin(spaces + 1, offsets)], marks]))
-        stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), whole.buffers()[2])
-        coded = stretches.dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
-        ends = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets[1:-1])]
-        return np.split(ids.values.to_numpy(), ends)
-
-    def _cuts(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        offsets, safe = _byte_offsets(whole), self._safe_cuts(whole)
+        safe[offsets] = True
+        cuts = np.flatnonzero(safe)
+        coded = _cut_at(whole, cuts).dictionary_encode()
+        ids = self._ids_of(coded.dictionary, coded.indices.to_numpy())
+        bounds = _byte_offsets(ids.cast(pa.large_binary()))[np.searchsorted(cuts, offsets)] // 4
+        return np.split(np.frombuffer(ids.buffers()[2], np.int32, bounds[-1]), bounds[1:-1])
+
+    def _safe_cuts(self, texts: pa.LargeStringArray) -> np.ndarray:
+        """For each place in the bytes of ``texts``, the end included, whether a cut there is known to change no id."""
+        offsets, data = _byte_offsets(texts), _bytes_of(texts)
+        safe = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
+        safe[spaces] = self._begins_word[data[spaces + 1]]
+        # White space that ends a text is not ahead of the next text's first word.
+        safe[offsets - 1] = False
         marks = np.flatnonzero(self._ends_word[data[1:]]) + 1
-        after_letter = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
-        return spaces[self._begins_word[data[spaces + 1]]], marks[after_letter]
-
-    def _ids_of(self, stretches: pa.Array) -> pa.ListArray:
-        # The memo is looked up in the batch, since a hash table of the memo would be several times its size.
-        found = pc.index_in(self._known, stretches).fill_null(-1).to_numpy()
-        places = np.full(len(stretches), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = stretches.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
-        # The commonest stretches come early, so a full memo simply stops growing.
-        if self._known.nbytes + new.nbytes + ids.nbytes <= _MEMO_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
-        return ids.take(places)
-
-    def _encode_each(self, stretches: pa.Array) -> pa.ListArray:
-        parts = []
-        for start in range(0, len(stretches), _STRETCHES_PER_CALL):
-            some = stretches[start : start + _STRETCHES_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.chunked_array(parts, _IDS).combine_chunks()
+        safe[marks] = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
+        safe[1:] |= safe[:-1] & (data == 0x0A)
+        return safe
+
+    def _ids_of(self, stretches: pa.LargeStringArray, wanted: np.ndarray) -> pa.BinaryArray:
+        """The ids of the distinct ``stretches`` at each of the ``wanted`` positions."""
+        contents = stretches.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, contents), np.uint32, len(contents))
+        known, known_ids = self._memo.find(stretches, hashes)
+        new = stretches.filter(~known)
+        new_ids = self._encode_new(new)
+        self._memo.add(new, hashes[~known], new_ids)
+        return pa.concat_arrays([known_ids, new_ids]).take(_chosen_first(known)[wanted])
+
+    def _encode_new(self, stretches: pa.LargeStringArray) -> pa.BinaryArray:
+        if self._widths is None or not len(stretches):
+            return binary_array(*_encode_each(self._tokenizer, stretches.to_pylist()))
+        is_word = pc.match_substring_regex(stretches, _ONE_WORD).to_numpy(zero_copy_only=False)
+        parts = [self._encode_words(stretches.filter(is_word)), self._encode_in_runs(stretches.filter(~is_word))]
+        return pa.concat_arrays(parts).take(_chosen_first(is_word))
+
+    def _encode_words(self, words: pa.LargeStringArray) -> pa.BinaryArray:
+        """The model takes many words as one, each closed by a separator that it merges with nothing."""
+        model, offsets = self._tokenizer.model, _byte_offsets(words)
+        symbols = _SYMBOLS[np.insert(_bytes_of(words), offsets[1:], ord(_SEPARATOR))].tobytes().decode("utf-16-le")
+        starts = (offsets[:-1] + np.arange(len(words)))[::_STRETCHES_PER_RUN]
+        runs = [symbols[start:end] for start, end in pairwise([*starts, len(symbols)])]
+        ids, _ = _encode_each(Tokenizer(model), runs)
+        closes = ids == model.token_to_id(_SEPARATOR)
+        return binary_array(ids[~closes], np.diff(np.flatnonzero(closes), prepend=-1) - 1)
+
+    def _encode_in_runs(self, stretches: pa.LargeStringArray) -> pa.BinaryArray:
+        offsets = _byte_offsets(stretches)
+        joined = self._safe_cuts(stretches)[offsets]
+        joined[::_STRETCHES_PER_RUN] = False
+        ids, _ = _encode_each(self._tokenizer, _cut_at(stretches, offsets[~joined]).to_pylist())
+        return binary_array(ids, np.diff(np.searchsorted(self._widths[ids].cumsum(), offsets, "right")))
+
+    def _token_widths(self) -> np.ndarray | None:
+        """How many bytes of text each id stands for, if the model does nothing but merge the bytes of a text."""
+        model, vocabulary = self._tokenizer.model, self._tokenizer.get_vocab()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        only_merges = (
+            self._begins_word.any()
+            and isinstance(model, BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.ignore_merges)
+            and [token for token in vocabulary if _SEPARATOR in token] == [_SEPARATOR]
+            and all(model.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+            and all(token.content.isascii() and not token.content.isalpha() for token in added)
+        )
+        if not only_merges:
+            return None
+        widths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        widths[list(vocabulary.values())] = list(map(len, vocabulary))
+        return widths
 
     def _safe_bytes(self) -> tuple[np.ndarray, np.ndarray]:
         """For each byte, whether a text may be cut ahead of white space before it, and between a letter and it."""
@@ -96,3 +148,58 @@ class BatchTokenizer:
         leads[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
         marks = set(_PUNCTUATION).difference(*(token.content.encode() for token in added))
         return leads, np.isin(np.arange(256), list(marks)) & is_plain
+
+
+class _Memo:
+    """The ids of stretches met before, behind sorted hashes, so that a lookup reads only the entries that it needs."""
+
+    def __init__(self):
+        # No stretch is empty. This entry has the greatest hash, so that every search ends at some entry.
+        self._stretches, self._ids = pa.array([""], pa.large_string()), pa.array([b""])
+        self._hashes, self._places = np.array([2**32 - 1], np.uint32), np.zeros(1, np.int32)
+
+    def find(self, stretches: pa.LargeStringArray, hashes: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
+        """Which of the ``stretches`` are known, and the ids of those. An equal hash counts only with equal text."""
+        # Searches in ascending order are several times faster.
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        places[order] = self._places[np.searchsorted(self._hashes, hashes[order])]
+        known = pc.equal(self._stretches.take(places), stretches).to_numpy(zero_copy_only=False)
+        return known, self._ids.take(places[known])
+
+    def add(self, stretches: pa.LargeStringArray, hashes: np.ndarray, ids: pa.BinaryArray) -> None:
+        order = np.argsort(hashes).astype(np.int32)
+        parts = (self._stretches, self._ids, self._hashes, self._places, stretches, ids, hashes, order)
+        # The commonest stretches come early, so a full memo simply stops growing.
+        if not len(stretches) or sum(part.nbytes for part in parts) > _MEMO_BYTES:
+            return
+        slots = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, slots, hashes[order])
+        self._places = np.insert(self._places, slots, len(self._stretches) + order)
+        self._stretches, self._ids = pa.concat_arrays([self._stretches, stretches]), pa.concat_arrays([self._ids, ids])
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``texts`` in a row, and how many each has."""
+    ids, ends = [], [0]
+    for text in texts:
+        ids += tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ends.append(len(ids))
+    return np.fromiter(ids, np.int32, len(ids)), np.diff(ends)
+
+
+def _chosen_first(chosen: np.ndarray) -> np.ndarray:
+    """Where each item lies once the ``chosen`` ones are put ahead of the others."""
+    return np.where(chosen, chosen.cumsum(), chosen.sum() + (~chosen).cumsum()) - 1
+
+
+def _byte_offsets(texts: pa.LargeStringArray | pa.LargeBinaryArray) -> np.ndarray:
+    return np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
+
+
+def _bytes_of(texts: pa.LargeStringArray) -> np.ndarray:
+    return np.frombuffer(texts.buffers()[2], np.uint8, _byte_offsets(texts)[-1])
+
+
+def _cut_at(texts: pa.LargeStringArray, cuts: np.ndarray) -> pa.LargeStringArray:
+    """The bytes of ``texts``, not copied, as the strings between consecutive ``cuts``."""
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2])

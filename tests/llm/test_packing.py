@@ -2,13 +2,17 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import chain, combinations, permutations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel, Whitespace
 
 from shelfrank.llm.bins import best_fit_decreasing, improve_by_swaps
 from shelfrank.llm.packing import assemble_sequences, pack_documents, pack_pieces
@@ -33,6 +37,11 @@ def assert_gapless(pieces, capacity: int) -> int:
     return len(filled)
 
 
+def assert_same_ids(plain: Tokenizer, batched: BatchTokenizer, texts: list[str]) -> None:
+    found = [ids.tolist() for ids in batched.encode(pa.chunked_array([texts]))]
+    assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1, max_size=5))
 def test_cutting_texts_into_stretches_changes_no_id(tokenizers, texts):
@@ -97,3 +106,55 @@ def test_white_space_that_ends_a_text_is_not_cut_for_the_next_text(tokenizers):
     (plain, batched), texts = tokenizers, ["one\n\n", "two"]
     found = [ids.tolist() for ids in batched.encode(pa.chunked_array([texts]))]
     assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_new_words_reach_the_tokenizer_many_to_an_input(tokenizers):
+    # The words are made up for the test.
+    batched, texts = BatchTokenizer(read_tokenizer()), [prose(seed, 1000).replace("e", "3") for seed in range(5)]
+    batched._tokenizer = watched = Mock(wraps=batched._tokenizer, model=batched._tokenizer.model)
+    assert_same_ids(tokenizers[0], batched, texts)
+    assert 0 < sum(len(call.args[0]) for call in watched.encode_batch_fast.call_args_list) < 250
+
+
+def test_known_words_cost_neither_the_tokenizer_nor_a_pass_over_the_memo(tokenizers):
+    batched, pool = BatchTokenizer(read_tokenizer()), pa.default_memory_pool()
+    # The words are made up for the test.
+    for seed in range(3):
+        batched.encode(pa.chunked_array([[prose(seed, 20_000)]]))
+    batched._tokenizer = watched = Mock(wraps=batched._tokenizer)
+    before = pool.total_bytes_allocated()
+    assert_same_ids(tokenizers[0], batched, [prose(seed, 10) for seed in range(3)])
+    assert pool.total_bytes_allocated() - before < 2**16 and not watched.mock_calls
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(tokenizers, monkeypatch):
+    monkeypatch.setattr(xxhash, "xxh32_intdigest", len)
+    batched, draw = BatchTokenizer(read_tokenizer()), random.Random(0)
+    # The jumbled texts are made up for the test.
+    for _ in range(200):
+        texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(12))) for _ in range(40)]
+        assert_same_ids(tokenizers[0], batched, texts)
+
+
+@pytest.mark.parametrize("quirk", ["missing byte", "word suffix", "added accent", "added word", "other splitter"])
+def test_a_tokenizer_that_does_more_than_merge_bytes_keeps_its_ids(quirk):
+    alphabet = sorted(set(ByteLevel.alphabet()) - ({"o"} if quirk == "missing byte" else set()))
+    vocabulary = {token: number for number, token in enumerate([*alphabet, *(f"{byte}</w>" for byte in alphabet)])}
+    plain = Tokenizer(BPE(vocabulary, [], end_of_word_suffix="</w>" if quirk == "word suffix" else ""))
+    plain.pre_tokenizer = Whitespace() if quirk == "other splitter" else ByteLevel(add_prefix_space=False)
+    plain.add_tokens({"added accent": ["é,"], "added word": ["or"]}.get(quirk, []))
+    assert_same_ids(plain, BatchTokenizer(plain.to_str()), ["one café, or 2 or 3", " more, or one more"])
+
+
+@pytest.mark.parametrize(("token", "merges"), [("one", []), ("e\xff", [("e", "\xff")])])
+def test_a_model_that_would_read_joined_words_differently_gets_them_apart(token, merges):
+    vocabulary = {each: number for number, each in enumerate([*ByteLevel.alphabet(), token])}
+    plain = Tokenizer(BPE(vocabulary, merges, ignore_merges=not merges))
+    plain.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    assert_same_ids(plain, BatchTokenizer(plain.to_str()), ["one more", "one"])
+
+
+def test_letters_marks_and_spaces_of_many_scripts_keep_their_ids(tokenizers):
+    # The jumbled texts are made up for the test.
+    characters = map(chr, [*range(0x3100), 0x4E2D, 0xFEFF, 0x1F600])
+    assert_same_ids(*tokenizers, [f"{each} a{each}s {each}{each}\n\n{each}t \n{each}" for each in characters])
